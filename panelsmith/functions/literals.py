@@ -1,0 +1,14 @@
+"""Small lookup values as columns."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: Any, data_type: str) -> Column:
+    """A nested list or dict as a single typed literal, so the plan does not grow with its length."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
