@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions import aggregates
-from panelsmith.functions.literals import constant
+from panelsmith.functions.expressions import constant
 from panelsmith.functions.proteomics import one_vs_rest_label
 from panelsmith.operators.matrix import Matrix
 

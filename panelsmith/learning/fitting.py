@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.functions import metrics
-from panelsmith.functions.literals import constant
+from panelsmith.functions.expressions import constant
 from panelsmith.learning.newton import Problem, Search
 from panelsmith.learning.passes import Tiling, solve
 from panelsmith.operators.matrix import Matrix, assemble

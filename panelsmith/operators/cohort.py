@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.functions.literals import constant
+from panelsmith.functions.expressions import constant
 from panelsmith.functions.proteomics import is_detected, one_vs_rest_label
 from panelsmith.operators.matrix import Matrix
 from panelsmith.runtime import stack

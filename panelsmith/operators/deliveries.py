@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.functions.expressions import computed_once
 from panelsmith.functions.proteomics import peptide_count, sample_id
 from panelsmith.functions.text import parse_number, split_fields
 
@@ -36,24 +37,22 @@ def _headers(lines: DataFrame) -> DataFrame:
         lines.where("line_no = 0")
         .withColumn("separator", _separator())
         .where("separator IS NOT NULL")
-        .withColumn("ids", F.transform(_fields(), lambda header: sample_id(header)))
+        .withColumn("ids", computed_once(F.transform(_fields(), lambda header: sample_id(header))))
         .selectExpr("file_path", "separator", "size(ids) AS n_fields", "slice(ids, 2, size(ids)) AS ids")
     )
 
 
 def _with_blocks(headers: DataFrame) -> DataFrame:
     """A quantification file has intensities in the first half of its sample columns, then evidence."""
-    return headers.selectExpr(
-        "* EXCEPT (ids)",
-        "slice(ids, 1, int(size(ids) / 2)) AS value_ids",
-        "reverse(slice(ids, int(size(ids) / 2) + 1, size(ids))) AS evidence_ids_from_end",
+    evidence = F.expr("reverse(slice(ids, int(size(ids) / 2) + 1, size(ids)))")
+    return headers.withColumn("evidence_ids_from_end", computed_once(evidence)).selectExpr(
+        "* EXCEPT (ids)", "slice(ids, 1, int(size(ids) / 2)) AS value_ids"
     )
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     joined = lines.where("line_no <> 0 AND line_text <> ''").join(headers, "file_path")
-    # As a generated column, the fields are parsed once instead of again in every filter on them.
-    return joined.withColumn("fields", F.explode(F.array(_fields())))
+    return joined.withColumn("fields", computed_once(_fields()))
 
 
 def _cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def _cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return (
         _data_lines(lines, headers)
         .where("fields[0] <> '' AND size(fields) <= n_fields")
-        .selectExpr("file_path", "line_no", "inline(columns)", "fields[0] AS feature", "fields")
+        .selectExpr("file_path", "line_no", "inline_outer(columns)", "fields[0] AS feature", "fields")
         .where("sample_name <> ''")
     )
 

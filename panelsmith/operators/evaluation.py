@@ -27,7 +27,7 @@ def valid_exports(exported: DataFrame) -> DataFrame:
 
 def invalid_exports(exported: DataFrame) -> DataFrame:
     """The exported rows whose probability is null, NaN or out of range."""
-    return exported.where(f"probability IS NULL OR NOT {_IS_PROBABILITY}")
+    return exported.where(f"probability IS NULL OR isnan(probability) OR NOT {_IS_PROBABILITY}")
 
 
 def with_outcome(predictions: DataFrame) -> DataFrame:

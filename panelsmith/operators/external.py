@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.functions.literals import constant
+from panelsmith.functions.expressions import computed_once, constant
 from panelsmith.functions.proteomics import sample_id
 from panelsmith.functions.text import parse_number, split_fields, split_lines
 from panelsmith.operators.latest import keep_latest
@@ -21,8 +21,8 @@ FEATURE_COLUMN = "Gene names"
 def _with_header(files: DataFrame) -> DataFrame:
     """Adds the ``header`` fields and ``key_col``, which is negative or null if the file is not usable."""
     first_line = F.regexp_replace(F.substring_index("file_text", "\n", 1), r"\r\z", "")
-    parsed = files.withColumn("header", F.explode(F.array(split_fields(first_line, ","))))
-    return parsed.withColumn("key_col", F.array_position("header", FEATURE_COLUMN).cast("int") - 1)
+    parsed = files.withColumn("header", computed_once(split_fields(first_line, ",")))
+    return parsed.withColumn("key_col", computed_once(F.array_position("header", FEATURE_COLUMN).cast("int") - 1))
 
 
 def _usable(files: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _feature_lines(files: DataFrame) -> DataFrame:
         _usable(files)
         .select("file_path", "key_col", F.posexplode(split_lines("file_text")).alias("line_no", "line"))
         .where("line_no > 0")
-        .withColumn("fields", F.explode(F.array(split_fields(F.col("line"), ","))))
+        .withColumn("fields", computed_once(split_fields(F.col("line"), ",")))
     )
     return lines.selectExpr("file_path", "get(fields, key_col) AS feature", "line_no", "fields").where("feature <> ''")
 

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.functions.literals import constant
+from panelsmith.functions.expressions import bind, constant
 from panelsmith.runtime import MAX_FEATURES, local_frame, materialize
 
 
@@ -76,7 +76,7 @@ def known_features(names: Iterable[str], known: Iterable[str]) -> tuple[str, ...
 
 def pick(positions: Column, vector: str = "vector") -> Column:
     """The vector's values at the given positions."""
-    return F.transform(positions, lambda position: F.col(vector)[position])
+    return bind(vector, lambda values: F.transform(positions, lambda position: values[position]))
 
 
 def assemble(

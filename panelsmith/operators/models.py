@@ -10,7 +10,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.functions.literals import constant
+from panelsmith.functions.expressions import bind, constant
 from panelsmith.functions.numeric import finite_or_null, sigmoid
 from panelsmith.operators.matrix import Matrix
 from panelsmith.runtime import MAX_MODEL_TERMS, collect_bounded, local_frame
@@ -99,22 +99,20 @@ def model_scores(matrix: Matrix, models: Sequence[Model]) -> Column:
     ]
     term_type = "struct<at: int, coefficient: double, mean: double, scale: double>"
 
-    def value(term: Column) -> Column:
-        return F.get("vector", term["at"])
+    known = constant(listed, f"array<struct<name: string, intercept: double, terms: array<{term_type}>>>")
 
-    def add(score: Column, term: Column) -> Column:
-        return score + F.zeroifnull(term["coefficient"] * (value(term) - term["mean"]) / term["scale"])
+    def scored(model: Column, values: Column) -> Column:
+        def add(score: Column, term: Column) -> Column:
+            return score + F.zeroifnull(term["coefficient"] * (F.get(values, term["at"]) - term["mean"]) / term["scale"])
 
-    def scored(model: Column) -> Column:
+        missing = F.filter(model["terms"], lambda term: F.get(values, term["at"]).isNull())
         return F.struct(
             model["name"].alias("target_name"),
             F.aggregate(model["terms"], model["intercept"], add).alias("score"),
-            F.size(F.filter(model["terms"], lambda term: value(term).isNull())).cast("bigint").alias("n_missing"),
+            F.size(missing).cast("bigint").alias("n_missing"),
         )
 
-    return F.transform(
-        constant(listed, f"array<struct<name: string, intercept: double, terms: array<{term_type}>>>"), scored
-    )
+    return bind("vector", lambda values: F.transform(known, lambda model: scored(model, values)))
 
 
 def score_samples(matrix: Matrix, models: Sequence[Model], absent: Literal["error", "skip"] = "error") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions import aggregates
 from panelsmith.functions.draws import normal
-from panelsmith.functions.literals import constant
+from panelsmith.functions.expressions import constant
 from panelsmith.operators.matrix import Matrix
 from panelsmith.runtime import MAX_FEATURES, collect_bounded, local_frame
 from panelsmith.settings import Imputation
