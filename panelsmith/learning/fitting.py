@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.functions import metrics
-from panelsmith.functions.expressions import constant
+from panelsmith.functions.expressions import bind, constant
 from panelsmith.learning.newton import Problem, Search
 from panelsmith.learning.passes import Tiling, solve
 from panelsmith.operators.matrix import Matrix, assemble
 from panelsmith.operators.models import INTERCEPT, Model, Term
 from panelsmith.operators.moments import Moments
-from panelsmith.operators.splitting import LabelCounts, count_labels, deal, deal_inputs, shuffle_labels
+from panelsmith.operators.splitting import DEAL_TYPE, LabelCounts, count_labels, deal, plan_deal, shuffle_labels
 from panelsmith.operators.stability import metric_terms, term_kind
 from panelsmith.runtime import local_frame, materialize
 
@@ -99,7 +99,8 @@ class TrainingSet:
         places = assemble(cells, ["sample_name"], "place", list(counts)).rows.selectExpr(
             "sample_name", "CAST(vector AS array<bigint>) AS places"
         )
-        rows = matrix.rows.select("sample_name", "vector").join(places, "sample_name")
+        # Spark takes an array for one value when it estimates sizes, and might broadcast the vectors.
+        rows = matrix.rows.select("sample_name", "vector").join(places.hint("merge"), "sample_name")
         return cls(matrix.with_rows(materialize(rows)), counts, seed)
 
     def has_each_label(self, target: str, times: int) -> bool:
@@ -231,23 +232,22 @@ def _row_roles(fit: Fit, folding: Folding, counts: LabelCounts) -> tuple[np.ndar
 def _tiles(data: TrainingSet, tiling: Tiling, deals: Sequence[Mapping], folding: Folding) -> DataFrame:
     """Spread the rows over tiles, each row with its code in every deal that the tile's lane uses."""
     target_at = {name: at for at, name in enumerate(data.counts)}
-    lane_deals = constant(
-        [
-            [{"at": target_at[name], "counts": data.counts[name], "repeat": repeat} for name, repeat in lane]
-            for lane in deals
-        ],
-        "array<array<struct<at: int, counts: array<bigint>, repeat: int>>>",
-    )
 
-    def inputs(planned: Column) -> Column:
-        place = F.col("places")[planned["at"]]
-        label, position = (place % 2).cast("int"), F.shiftright(place, 1)
-        return deal_inputs(label, position, planned["counts"], data.seed, folding.purpose, planned["repeat"])
+    def planned(name: str, repeat: int) -> dict:
+        plans = plan_deal(data.counts[name], folding.hands, data.seed, folding.purpose, repeat)
+        return {"target": target_at[name], "plans": plans}
 
-    def code(row: Column) -> Column:
-        return F.coalesce(2 * deal(row, folding.hands) + row["label"], F.lit(-1)).cast("smallint")
+    def code(dealing: Column) -> Column:
+        place = F.col("places")[dealing["target"]]
+        label, position = place % 2, F.shiftright(place, 1)
+        hand = bind(dealing["plans"][label], lambda plan: deal(position, plan, folding.hands))
+        return F.coalesce(2 * hand + label, F.lit(-1)).cast("smallint")
 
-    codes = F.transform(F.transform(lane_deals[F.col("lane")], inputs), code)
+    lane_deals = constant(
+        [[planned(*key) for key in lane] for lane in deals],
+        f"array<array<struct<target: int, plans: array<{DEAL_TYPE}>>>>",
+    )
+    codes = F.transform(lane_deals[F.col("lane")], code)
     return (
         data.matrix.rows.selectExpr("*", f"explode(sequence(0, {tiling.lanes - 1})) AS lane")
         .withColumn("tile", F.expr(f"int(pmod(xxhash64(sample_name), {tiling.shards})) * {tiling.lanes} + lane"))

@@ -11,6 +11,7 @@ several lanes only when the shards alone would leave cores idle.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -127,21 +128,33 @@ def _pilot(tiling: Tiling, problems: Sequence[Problem], batches: Iterable[pa.Rec
     rows = pa.Table.from_batches(held).slice(0, tiling.pilot_rows)
     shard, lane = divmod(rows["tile"][0].as_py(), tiling.lanes)
     share = [fit for fit in range(len(problems)) if tiling.lane(fit) == lane][shard :: tiling.shards]
-    starts, solved = {}, {}
+    siblings, origins, starts = Counter(problems[fit].family for fit in share), {}, {}
     for fit, design, codes in _views({fit: problems[fit] for fit in share}, rows):
         problem = problems[fit]
-        if len(np.unique(codes[problem.weights[codes] > 0] & 1)) < 2:
+        if not np.bincount(codes & 1, problem.weights[codes], minlength=2).all():
             continue
-        search = start_at(solved.get(problem.family, np.zeros(design.shape[1])))
-        while not search.converged and search.iterations < MAX_ITERATIONS // 4:
-            search = advance(problem, search, measure(problem, search, design, codes))
-        solved[problem.family] = search.best
+        origin = origins.get(problem.family, np.zeros(design.shape[1]))
+        if problem.family not in origins and siblings[problem.family] > 3:
+            # Fits on different folds all lie near the fit on the rows of every fold.
+            weights = np.tile(problem.weights.reshape(-1, 2).max(axis=0), len(problem.weights) // 2)
+            weights[-1] = 0
+            origin = _iterate(problem._replace(weights=weights), origin, design, codes).best
+            origins[problem.family] = origin
+        search = _iterate(problem, origin, design, codes)
+        origins.setdefault(problem.family, search.best)
         # With a single shard the next pass only has to confirm the point, which takes no curvature.
         working = search.working if tiling.shards > 1 else search.working[:0]
         starts[fit] = Search(search.best, working, search.best, iterations=search.iterations)
     yield from _search_batches(starts)
 
 
+def _iterate(problem: Problem, origin: np.ndarray, design: np.ndarray, codes: np.ndarray) -> Search:
+    search = start_at(origin)
+    while not search.converged and search.iterations < MAX_ITERATIONS // 4:
+        search = advance(problem, search, measure(problem, search, design, codes))
+    return search
+
+
 def _measure_tile(tiling: Tiling, work: Mapping, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:

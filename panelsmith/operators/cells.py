@@ -69,4 +69,4 @@ def current_matrix(
 ) -> Matrix:
     """A vector of current values for every measured sample, over the given ``features`` or else all."""
     features = feature_names(rows) if features is None else features
-    return assemble(current_cells(rows, [value, *also]), ["sample_name"], value, features, also)
+    return assemble(rows, ["sample_name"], value, features, also, latest_by=PLACE)

@@ -20,6 +20,11 @@ ZSCORE_FOLDER = "zscore/"
 SEPARATORS = {".csv": ",", ".tsv": "\t", ".txt": "\t"}
 
 
+def in_folder(lines: DataFrame, folder: str) -> DataFrame:
+    """The lines of the files below :data:`QUANT_FOLDER` or :data:`ZSCORE_FOLDER`."""
+    return lines.where(F.col("file_path").startswith(folder))
+
+
 def _separator() -> Column:
     path = F.lower("file_path")
     return F.coalesce(*(F.when(path.endswith(extension), mark) for extension, mark in SEPARATORS.items()))

@@ -16,6 +16,6 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ag
     shuffle.
     """
     carried = [name for name in rows.columns if name not in (*keys, *aggregates)]
-    latest = F.expr(f"max_by(struct({', '.join(carried)}), struct({', '.join(order)})) AS latest")
+    latest = F.expr(f"max(struct({', '.join(dict.fromkeys([*order, *carried]))})) AS latest")
     grouped = rows.groupBy(*keys).agg(latest, *(value.alias(name) for name, value in aggregates.items()))
-    return grouped.selectExpr(*keys, "latest.*", *aggregates)
+    return grouped.selectExpr(*keys, *(f"latest.{name}" for name in carried), *aggregates)

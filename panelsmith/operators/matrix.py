@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions.expressions import bind, constant
+from panelsmith.operators.latest import keep_latest
 from panelsmith.runtime import MAX_FEATURES, local_frame, materialize
 
 
@@ -59,12 +60,11 @@ class Matrix:
         )
         return expanded.withColumn("vector", pick(F.col("_positions"))).drop("_positions")
 
-    def melt(self, keys: Sequence[str], **arrays: Column | str) -> DataFrame:
-        """One row per sample and ``feature``. Each of ``arrays`` runs parallel to the features."""
+    def melt(self, keys: Sequence[str], **arrays: str) -> DataFrame:
+        """One row per sample and ``feature``. ``arrays`` names, for each new column, an array like the vector."""
         features = F.posexplode(constant(self.features, "array<string>")).alias("_position", "feature")
-        spread = self.rows.withColumns({name: F.col(array) if isinstance(array, str) else array for name, array in arrays.items()})
-        return spread.select(*keys, *arrays, features).selectExpr(
-            *keys, "feature", *(f"{name}[_position] AS {name}" for name in arrays)
+        return self.rows.select("*", features).selectExpr(
+            *keys, "feature", *(f"{array}[_position] AS {name}" for name, array in arrays.items())
         )
 
 
@@ -80,22 +80,30 @@ def pick(positions: Column, vector: str = "vector") -> Column:
 
 
 def assemble(
-    cells: DataFrame, keys: Sequence[str], value: str, features: Sequence[str], also: Sequence[str] = ()
+    cells: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    features: Sequence[str],
+    also: Sequence[str] = (),
+    latest_by: Sequence[str] = (),
 ) -> Matrix:
-    """Gather long cells, at most one per key and ``feature``, into one vector per key.
+    """Gather long cells into one vector per key.
 
-    The columns in ``also`` become arrays of the same name beside the vector. Every key gets a row, even
-    if none of its features is listed. A group never holds more than ``len(features)`` entries.
+    A key may have several cells for a ``feature`` only if ``latest_by`` says which of them counts, so a group
+    never holds more than ``len(features)`` entries. The columns in ``also`` become arrays of the same name
+    beside the vector. Every key gets a row, even if none of its features is listed.
     """
     if len(features) > MAX_FEATURES:
         raise ValueError(f"Found more than {MAX_FEATURES} features.")
     index = local_frame(cells.sparkSession, enumerate(features), "position int, feature string")
     arrays = ["vector", *also]
-    gathered = (
-        cells.withColumnRenamed(value, "vector")
-        .join(F.broadcast(index), "feature", "left")
-        .groupBy(*keys)
-        .agg(F.expr(f"collect_list(IF(position IS NULL, NULL, struct(position, {', '.join(arrays)}))) AS present"))
+    placed = cells.join(F.broadcast(index), "feature", "left").selectExpr(
+        *keys, "position", *latest_by, f"{value} AS vector", *also
+    )
+    if latest_by:
+        placed = keep_latest(placed, [*keys, "position"], latest_by)
+    gathered = placed.groupBy(*keys).agg(
+        F.expr(f"collect_list(IF(position IS NULL, NULL, struct(position, {', '.join(arrays)}))) AS present")
     )
     absent = F.array_except(constant(list(range(len(features))), "array<int>"), "present.position")
     entry_type = f"array<struct<position: int, {', '.join(f'{name}: double' for name in arrays)}>>"

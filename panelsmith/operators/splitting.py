@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelsmith.functions.draws import random_bits
 from panelsmith.operators.ranking import shuffle_within
 from panelsmith.runtime import MAX_TARGETS, collect_bounded, local_frame
 
 IS_TRAIN = "split_name = 'train'"
 IS_HELD_OUT = "split_name = 'held_out'"
 
+DEAL_TYPE = (
+    "struct<size: bigint, start: bigint, width: bigint, in_columns: bigint, turn: bigint, "
+    "shifts: array<bigint>, salt: bigint>"
+)
+
 
 class LabelCounts(NamedTuple):
     """A target's number of rows with label 0 and with label 1."""
@@ -67,20 +72,27 @@ def _training_quotas(sizes: DataFrame, group: Sequence[str], stratum: str) -> Da
     return shares.select(*group, stratum, (F.col("whole") + gets_one_more.cast("bigint")).alias("stratum_train"))
 
 
-def deal_inputs(label: Column, position: Column, counts: Column, seed: int, purpose: str, repeat: Column) -> Column:
-    """What :func:`deal` needs to know of a row in one repeat. ``counts`` holds the sizes of label 0 and 1."""
-    size, draw = counts[label], random_bits(seed, purpose, repeat, label)
-    return F.struct(
-        label.alias("label"),
-        ((position + F.pmod(draw, size)) % size).alias("place"),
-        size.alias("size"),
-        (label * counts[0]).alias("start"),
-        draw.alias("draw"),
-    )
+def plan_deal(counts: LabelCounts, hands: int, seed: int | None, purpose: str, repeat: int) -> list[dict]:
+    """The random choices of one repeat for label 0 and label 1, as values of :data:`DEAL_TYPE`."""
+    plans = []
+    for label, size in enumerate(counts):
+        draw, width = random.Random(f"{purpose}:{seed}:{repeat}:{label}"), max(1, size // hands)
+        plans.append(
+            {
+                "size": size,
+                "start": label * counts.negatives,
+                "width": width,
+                "in_columns": size - size % hands,
+                "turn": draw.getrandbits(62) % max(1, size),
+                "shifts": [draw.getrandbits(62) % width for _ in range(hands)],
+                "salt": draw.getrandbits(62),
+            }
+        )
+    return plans
 
 
-def deal(row: Column, hands: int) -> Column:
-    """Deal a label's shuffled rows into ``hands`` hands, anew for every repeat.
+def deal(position: Column, plan: Column, hands: int) -> Column:
+    """The hand of the row at ``position`` among its label's shuffled rows, under that label's ``plan``.
 
     Hands get as many rows as they would by dealing in turn, label 1 going on where label 0 ended. So they
     differ by at most one row, both per label and in total.
@@ -89,12 +101,11 @@ def deal(row: Column, hands: int) -> Column:
     layout is dealt from a random first hand. Rows in different columns land independently. That takes
     one sort for any number of repeats, instead of one sort per repeat.
     """
-    place, size, draw = row["place"], row["size"], row["draw"]
-    width = F.greatest(F.call_function("div", size, F.lit(hands)), F.lit(1))
+    place, width = (position + plan["turn"]) % plan["size"], plan["width"]
     line = F.call_function("div", place, width)
-    column = F.pmod(place + F.shiftright(F.xxhash64(draw, line), 1), width)
-    hand = F.when(place < size - size % hands, line + F.hash(draw, column)).otherwise(place)
-    return F.pmod(hand + row["start"], F.lit(hands)).cast("int")
+    column = (place + plan["shifts"][line]) % width
+    hand = F.when(place < plan["in_columns"], line + F.hash(plan["salt"] + column)).otherwise(place)
+    return F.pmod(hand + plan["start"], F.lit(hands)).cast("int")
 
 
 def shuffle_labels(labelled: DataFrame, seed: int) -> DataFrame:
@@ -106,14 +117,15 @@ def assign_folds(labelled: DataFrame, repeats: Mapping[str, int], folds: int, se
     """One row per labelled row and repeat of its target, adding ``repeat_no`` and ``fold_no``."""
     plans = local_frame(
         labelled.sparkSession,
-        [(name, list(counts), list(range(repeats[name]))) for name, counts in count_labels(labelled).items()],
-        "target_name string, counts array<bigint>, repeats array<int>",
+        [
+            (name, [plan_deal(counts, folds, seed, purpose, repeat) for repeat in range(repeats[name])])
+            for name, counts in count_labels(labelled).items()
+        ],
+        f"target_name string, plans array<array<{DEAL_TYPE}>>",
     )
-    inputs = deal_inputs(F.col("label"), F.col("position"), F.col("counts"), seed, purpose, F.col("repeat_no"))
     return (
         shuffle_labels(labelled, seed)
         .join(F.broadcast(plans), "target_name")
-        .withColumn("repeat_no", F.explode("repeats"))
-        .withColumn("inputs", inputs)
-        .select(*labelled.columns, "repeat_no", deal(F.col("inputs"), folds).alias("fold_no"))
+        .selectExpr("*", "posexplode(plans) AS (repeat_no, plan)")
+        .select(*labelled.columns, "repeat_no", deal(F.col("position"), F.expr("plan[label]"), folds).alias("fold_no"))
     )

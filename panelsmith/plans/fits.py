@@ -74,7 +74,7 @@ def ridge_probabilities(
         "scores": evaluate(predictions, ["target_name", "split_name"]),
         **fit_findings(outputs, screened, fitted),
     }
-    return outputs.write_all(tables, by={"probabilities": ["split_name"]})["probabilities"]
+    return outputs.write_all(tables, by={"probabilities": ["split_name"]})["probabilities"].read()
 
 
 def fit_elastic_net(spark: SparkSession, data_dir: str, method: Method = Method()) -> DataFrame:
@@ -123,7 +123,7 @@ def elastic_net_repeats(
         "fold_coefficients": fitted.terms().select("target_name", "repeat_no", "fold_no", *_TERM),
         **fit_findings(outputs, screened, fitted),
     }
-    return outputs.write_all(tables, by={"fold_coefficients": ["target_name"]})["fold_coefficients"]
+    return outputs.write_all(tables, by={"fold_coefficients": ["target_name"]})["fold_coefficients"].read()
 
 
 def nested_cv_ridge(
@@ -168,7 +168,7 @@ def holdout_elastic_net(
     )
     outputs = Outputs(spark, output_dir, "holdout_elastic_net")
     tables = {"fold_coefficients": terms, **fit_findings(outputs, screened, fitted)}
-    return outputs.write_all(tables, by={"fold_coefficients": ["target_name"]})["fold_coefficients"]
+    return outputs.write_all(tables, by={"fold_coefficients": ["target_name"]})["fold_coefficients"].read()
 
 
 def holdout_ridge(
@@ -188,7 +188,7 @@ def holdout_ridge(
     scored = score_samples(pooled, fitted.models()).select("target_name", "sample_name", "probability", "predicted")
     outputs = Outputs(spark, output_dir, "holdout_ridge")
     joined = members.join(scored, ["target_name", "sample_name"]).select(*PREDICTION_COLUMNS)
-    predictions = outputs.write("probabilities", joined, by=["split_name"])
+    predictions = outputs.write("probabilities", joined, by=["split_name"]).read()
     outputs.write_all(
         {
             "coefficients": terms_frame(spark, fitted.models()),

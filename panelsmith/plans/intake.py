@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelsmith.operators import cells, deliveries, sheet
-from panelsmith.operators.latest import keep_latest
 from panelsmith.plans.study import Study
-from panelsmith.sources.outputs import Outputs, UpsertTable
+from panelsmith.sources.outputs import Merge, Outputs, UpsertTable
 
 
 def read_sample_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,13 +24,13 @@ def read_sample_metadata(spark: SparkSession, data_dir: str, output_dir: str | N
         "unnamed_rows": sheet.unnamed_entries(entries),
         "unreadable_percentages": sheet.unreadable_percentages(entries),
     }
-    return Outputs(spark, output_dir, "read_sample_metadata").write_all(tables)["samples"]
+    return Outputs(spark, output_dir, "read_sample_metadata").write_all(tables)["samples"].read()
 
 
 def validate_matrix_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the format and shape of every delivered file, so that bad ones are noticed before loading."""
     report = deliveries.file_report(Study(spark, data_dir).table("matrix_lines"))
-    return Outputs(spark, output_dir, "validate_matrix_files").write("file_report", report)
+    return Outputs(spark, output_dir, "validate_matrix_files").write("file_report", report).read()
 
 
 def ingest_quant_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,7 +61,7 @@ def current_measurements(spark: SparkSession, data_dir: str, output_dir: str | N
         "measurements": cells.current_cells(cells.quant_rows(raw), ["batch_id", "intensity", "peptides"]),
         "unidentified_rows": cells.unidentified_rows(raw),
     }
-    return Outputs(spark, output_dir, "current_measurements").write_all(tables)["measurements"]
+    return Outputs(spark, output_dir, "current_measurements").write_all(tables)["measurements"].read()
 
 
 def merge_delivered_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,7 +72,7 @@ def merge_delivered_batches(spark: SparkSession, data_dir: str, output_dir: str
     """
     study = Study(spark, data_dir)
     path = Outputs(spark, output_dir, "merge_delivered_batches").path("measurements")
-    table = UpsertTable(spark, path, _merge_measurements)
+    table = UpsertTable(spark, path, Merge(cells.CELL_KEY, ["source_file", *cells.PLACE], {"stored": "bool_or(stored)"}))
     measurement = [*cells.CELL_KEY, "intensity", "line_no", "col_no"]
     delivered = deliveries.melt_quant_lines(_delivered(study, deliveries.QUANT_FOLDER))
     table.upsert(study.quant_rows().selectExpr(*measurement, "batch_id", "string(NULL) AS source_file", "true AS stored"))
@@ -83,12 +81,8 @@ def merge_delivered_batches(spark: SparkSession, data_dir: str, output_dir: str
     return table.read().selectExpr(*cells.CELL_KEY, "intensity", outcome, "source_file")
 
 
-def _merge_measurements(rows: DataFrame) -> DataFrame:
-    return keep_latest(rows, cells.CELL_KEY, ["source_file", *cells.PLACE], stored=F.bool_or("stored"))
-
-
 def _delivered(study: Study, folder: str) -> DataFrame:
-    return study.table("matrix_lines").where(F.col("file_path").startswith(folder))
+    return deliveries.in_folder(study.table("matrix_lines"), folder)
 
 
 def _ingest(lines: DataFrame, melt: Callable[[DataFrame], DataFrame], outputs: Outputs) -> DataFrame:
@@ -97,4 +91,4 @@ def _ingest(lines: DataFrame, melt: Callable[[DataFrame], DataFrame], outputs: O
         "rejected_files": deliveries.rejected_files(lines),
         "quarantined_lines": deliveries.quarantined_lines(lines),
     }
-    return outputs.write_all(tables)["cells"]
+    return outputs.write_all(tables)["cells"].read()

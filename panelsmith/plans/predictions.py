@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators import evaluation
 from panelsmith.operators.evaluation import RUN
-from panelsmith.operators.latest import keep_latest
 from panelsmith.operators.splitting import IS_HELD_OUT
 from panelsmith.plans.study import Study
 from panelsmith.runtime import concurrently
-from panelsmith.sources.outputs import Outputs, UpsertTable
+from panelsmith.sources.outputs import Merge, Outputs, UpsertTable
 
 
 def classification_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +69,9 @@ def publish_latest_predictions(spark: SparkSession, data_dir: str, output_dir: s
     """
     exported = Study(spark, data_dir).table("run_predictions")
     outputs = Outputs(spark, output_dir, "publish_latest_predictions")
-    newest = partial(keep_latest, keys=["target_name", "sample_name"], order=["run_id", "row_id"])
+    newest = Merge(keys=["target_name", "sample_name"], order=["run_id", "row_id"])
     published = UpsertTable(spark, outputs.path("predictions"), newest, partition_by=["target_name"])
-    quarantine = UpsertTable(spark, outputs.path("quarantined_rows"), lambda rows: rows.distinct())
+    quarantine = UpsertTable(spark, outputs.path("quarantined_rows"), Merge(keys=["row_id"], order=["row_id"]))
     concurrently(
         spark,
         partial(published.upsert, evaluation.valid_exports(exported)),

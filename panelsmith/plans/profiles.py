@@ -159,8 +159,8 @@ def _report_empty(outputs: Outputs, moments: Mapping[str, Moments]) -> None:
 
 def _imputed_cells(matrix: Matrix, moments: Mapping[str, Moments], imputation: Imputation, value: str) -> DataFrame:
     filled = impute(matrix, moments, imputation, value)
-    gap = gap_distributions(matrix.features, moments, imputation)
-    return filled.melt(["sample_name"], observed="observed", filled="vector", gap=gap).selectExpr(
+    described = filled.with_rows(filled.rows.withColumn("gaps", gap_distributions(matrix.features, moments, imputation)))
+    return described.melt(["sample_name"], observed="observed", filled="vector", gap="gaps").selectExpr(
         "sample_name",
         "feature",
         "observed",

@@ -82,7 +82,7 @@ def refit_standardized(
         + [(model.name, INTERCEPT, model.intercept, None, None) for model in models],
         "target_name string, term_name string, term_value double, scaler_mean double, scaler_scale double",
     )
-    held_out = stored["scores"].where(IS_HELD_OUT).select("target_name", F.inline(metric_terms()))
+    held_out = stored["scores"].read().where(IS_HELD_OUT).select("target_name", F.inline(metric_terms()))
     strengths = local_frame(spark, [(d.target, d.c) for d in choice.designs], "target_name string, ridge_c double")
     return (
         coefficients.unionByName(held_out, allowMissingColumns=True)
@@ -135,7 +135,7 @@ def compare_panels(
         [(d.target, d.variant, len(d.features), len(shared[d.target]), d.c) for final in finals for d, _ in final.results],
         "target_name string, variant string, n_features bigint, n_shared bigint, ridge_c double",
     )
-    scores = evaluate(stored["probabilities"], [*tuning.DESIGN, "split_name"]).groupBy(*tuning.DESIGN).agg(
+    scores = evaluate(stored["probabilities"].read(), [*tuning.DESIGN, "split_name"]).groupBy(*tuning.DESIGN).agg(
         F.expr(f"max(mcc) FILTER (WHERE {IS_TRAIN}) AS train_mcc"),
         F.expr(f"zeroifnull(max(mcc) FILTER (WHERE {IS_HELD_OUT})) AS held_out_mcc"),
         F.expr(f"zeroifnull(max(f1_positive) FILTER (WHERE {IS_HELD_OUT})) AS held_out_f1"),

@@ -72,7 +72,7 @@ def build_feature_catalog(
         "unreadable_files": run_files.unreadable_files(files, run_files.IS_FINAL_LIST),
     }
     outputs = Outputs(spark, output_dir, "build_feature_catalog")
-    return outputs.write_all(tables, by={"catalog": ["catalog_key"]})["catalog"]
+    return outputs.write_all(tables, by={"catalog": ["catalog_key"]})["catalog"].read()
 
 
 def marker_recurrence(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:

@@ -100,7 +100,7 @@ def class_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = Study(spark, data_dir).samples().where("class_code IS NOT NULL")
     sizes = materialize(classified.groupBy("class_code").agg(F.count("*").alias("n_samples")))
     smallest, largest = (F.lit(size) for size in sizes.agg(F.min("n_samples"), F.max("n_samples")).first())
-    ranked = running_total(sizes.withColumn("chart", F.lit(0)), ["chart"], [F.desc("n_samples"), "class_code"], F.lit(1))
+    ranked = running_total(sizes, [], [F.desc("n_samples"), "class_code"], F.lit(1))
     return ranked.select(
         "class_code",
         "n_samples",

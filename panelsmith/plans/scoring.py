@@ -67,7 +67,7 @@ def score_saved_split(
         ),
         "rejected_models": outputs.findings("Models rejected for absent features", absent, _ABSENT),
     }
-    return outputs.write_all(tables, by={"probabilities": ["target_name", "split_name"]})["probabilities"]
+    return outputs.write_all(tables, by={"probabilities": ["target_name", "split_name"]})["probabilities"].read()
 
 
 def saved_model_report(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def score_mean_coefficients(spark: SparkSession, data_dir: str, output_dir: str
         ),
         "absent_features": outputs.findings("Features that the cohort lacks", absent_features(models, measured), _ABSENT),
     }
-    return outputs.write_all(tables)["probabilities"]
+    return outputs.write_all(tables)["probabilities"].read()
 
 
 def call_tumour_type(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
@@ -175,4 +175,4 @@ def score_external_cohort(
         "unusable_files": external.unusable_files(files),
     }
     outputs = Outputs(spark, output_dir, "score_external_cohort")
-    return outputs.write_all(tables, by={"probabilities": ["target_name"]})["probabilities"]
+    return outputs.write_all(tables, by={"probabilities": ["target_name"]})["probabilities"].read()

@@ -36,11 +36,13 @@ def stability_panel(
     """
     tested = materialize(_tested_terms(spark, data_dir, method))
     panel = stability.ranked_panel(tested, RUN)
+    # The texts are tiny, but each costs a file, so they are spread over all cores whatever their size.
+    texts = stability.panel_texts(panel, RUN).repartition(spark.sparkContext.defaultParallelism, *RUN)
     outputs = Outputs(spark, output_dir, "stability_panel")
     concurrently(
         spark,
         partial(outputs.write, "statistics", tested),
-        partial(outputs.write, "panels", stability.panel_texts(panel, RUN), RUN, "text"),
+        partial(outputs.write, "panels", texts, RUN, "text"),
     )
     return panel.select(*RUN, "feature", "panel_rank", "mean_value", "p_adjusted")
 

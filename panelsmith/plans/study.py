@@ -18,7 +18,7 @@ from panelsmith.operators.saved_split import split_matrix
 from panelsmith.operators.sheet import current_samples
 from panelsmith.operators.stability import distinct_values
 from panelsmith.runtime import MAX_FEATURES, MAX_TARGETS, collect_bounded, concurrently
-from panelsmith.session import apply_split_floors
+from panelsmith.session import apply_job_defaults
 from panelsmith.settings import Exclusions, Target
 from panelsmith.sources.artifacts import ModelStore
 from panelsmith.sources.files import read_text_files
@@ -32,7 +32,7 @@ class Study:
     """Lazy views of the tables in ``data_dir``. Only settings, feature names and models are collected."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        apply_split_floors(spark)
+        apply_job_defaults(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
 

@@ -6,20 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Long measurement tables compress to a few bytes per row and sample vectors fan out a hundredfold,
-# so a megabyte is a lot of work. These floors keep modest inputs on all cores; on large inputs the
-# usual upper limits decide instead.
-SPLIT_FLOORS = {
+# What the jobs use unless the session says otherwise.
+JOB_DEFAULTS = {
+    # Measurements compress to a few bytes per row and sample vectors fan out a hundredfold, so a megabyte
+    # is a lot of work. These floors keep modest inputs on all cores; large inputs never come near them.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Split a hot join key, such as one huge file, even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,8 +30,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def apply_split_floors(spark: SparkSession) -> None:
-    """Use :data:`SPLIT_FLOORS` wherever the session has no value of its own."""
-    for key, value in SPLIT_FLOORS.items():
+def apply_job_defaults(spark: SparkSession) -> None:
+    """Use :data:`JOB_DEFAULTS` wherever the session has no value of its own."""
+    for key, value in JOB_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

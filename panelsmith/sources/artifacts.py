@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.operators.latest import keep_latest
 from panelsmith.operators.matrix import Matrix
-from panelsmith.sources.outputs import Table, UpsertTable
+from panelsmith.sources.outputs import Merge, Table, UpsertTable
 
 
 def nest_terms(terms: DataFrame, saved_in: int = 0) -> DataFrame:
@@ -23,8 +21,7 @@ class ModelStore:
     """Models with their scalers, one per target. Saving a target again replaces only that target."""
 
     def __init__(self, spark: SparkSession, path: str):
-        newest = partial(keep_latest, keys=["target_name"], order=["saved_in"])
-        self._table = UpsertTable(spark, path, newest, partition_by=["target_name"])
+        self._table = UpsertTable(spark, path, Merge(["target_name"], ["saved_in"]), partition_by=["target_name"])
 
     def save(self, terms: DataFrame) -> None:
         """Store the models in a table of ``target_name, term_name, coefficient, scaler_mean, scaler_var``."""

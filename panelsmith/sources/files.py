@@ -42,8 +42,8 @@ def read_sample_sheet(spark: SparkSession, path: str, headings: Mapping[str, str
     sheet = read_table(spark, path)
     require_columns(sheet, headings.values(), path)
     fields = [F.col(f"`{heading}`").cast("string").alias(name) for name, heading in headings.items()]
-    placed = sheet.select(*fields, F.lit(0).alias("sheet"), *_file_order("struct(_metadata.file_path, {})"))
-    return accumulate_ranges(placed, ["sheet"], ["_row"], F.lit(1)).selectExpr("preceding + 1 AS sheet_row", *headings)
+    placed = sheet.select(*fields, *_file_order("struct(_metadata.file_path, {})"))
+    return accumulate_ranges(placed, [], ["_row"], F.lit(1)).selectExpr("preceding + 1 AS sheet_row", *headings)
 
 
 def read_matrix_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,11 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a new file that appears whole or not at all."""
+        self.write_text(f"{name}.pending", text)
+        self.move_in(f"{self.path}/{name}.pending", name)
+
     def move_in(self, source: str, name: str) -> None:
         """Give a freshly written file or folder its final name, which must be unused."""
         self._files.mkdirs(self._locate(""))

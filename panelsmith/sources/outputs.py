@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import quote
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelsmith.operators.latest import keep_latest
 from panelsmith.runtime import concurrently, local_frame, scratch_path
 from panelsmith.sources.filesystem import Folder, literal_glob
 
@@ -37,6 +38,21 @@ FORMAT_OPTIONS = {
 }
 
 
+class Merge(NamedTuple):
+    """How upserted rows combine: per ``keys``, the row with the greatest ``order`` counts.
+
+    ``aggregates`` are SQL expressions over all of a key's rows, by the column they replace. The outcome must
+    not depend on how rows are ordered, grouped or repeated; that is what makes replays and late data harmless.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    aggregates: Mapping[str, str] = {}
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, self.keys, self.order, **{name: F.expr(sql) for name, sql in self.aggregates.items()})
+
+
 class Version(NamedTuple):
     """A completed write. It supersedes the versions from ``first`` up to itself."""
 
@@ -44,6 +60,7 @@ class Version(NamedTuple):
     first: int
     file_format: str
     schema: dict
+    merge: Sequence | None = None
 
 
 class Table:
@@ -58,21 +75,20 @@ class Table:
         self.folder = Folder(spark, path)
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
-
-    def exists(self) -> bool:
-        return bool(self._live_versions())
+        self.merge: Merge | None = None
 
     def read(self, if_absent: StructType | str | None = None) -> DataFrame:
         """The current content. A table that was never written is an error, or empty with the schema ``if_absent``."""
         if versions := self._live_versions():
-            return self._scan(versions)
+            rows = self._scan(versions)
+            return rows if len(versions) == 1 else Merge(*versions[0].merge).apply(rows)
         if if_absent is None:
             raise FileNotFoundError(f"No completed write in {self.folder.path}.")
         return local_frame(self.spark, [], if_absent)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content and return it as stored."""
-        return self._scan([self._write(rows, self.next_number(), first=1)])
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's content."""
+        self._write(rows, self.next_number(), first=1)
 
     def adopt(self, written: str | None, schema: StructType) -> None:
         """Make a folder that Spark has just written the table's content. ``None`` stands for no rows."""
@@ -109,12 +125,11 @@ class Table:
             stored = stored.drop(*self.partition_by)
         writer = stored.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         writer.partitionBy(*folders).save(self._path(number))
-        return self._complete(Version(number, first, self.file_format, stored.drop(*folders).schema.jsonValue()))
+        schema = stored.drop(*folders).schema.jsonValue()
+        return self._complete(Version(number, first, self.file_format, schema, self.merge))
 
     def _complete(self, version: Version) -> Version:
-        marker = f"{_version_name(version.number)}/{MARKER}"
-        self.folder.write_text(f"{marker}.pending", json.dumps(version._asdict()))
-        self.folder.move_in(f"{self.folder.path}/{marker}.pending", marker)
+        self.folder.publish_text(f"{_version_name(version.number)}/{MARKER}", json.dumps(version._asdict()))
         return version
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
@@ -124,6 +139,7 @@ class Table:
             format=newest.file_format,
             schema=StructType.fromJson(newest.schema),
             recursiveFileLookup=True,
+            nullValue="\0",
             **FORMAT_OPTIONS[newest.file_format],
         )
 
@@ -131,13 +147,10 @@ class Table:
 class UpsertTable(Table):
     """A keyed table whose upserts cost as much as the change, not as much as the table.
 
-    ``merge`` reduces rows to one per key and keeps their columns. It must give the same answer however
-    the rows are ordered, grouped or repeated; that is what makes replays and late data harmless.
+    Changes are merged when they are read. The rule is stored with them, so a plain :class:`Table` reads it too.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, merge: Merge, partition_by: Sequence[str] = ()):
         super().__init__(spark, path, partition_by)
         self.merge = merge
 
@@ -147,15 +160,11 @@ class UpsertTable(Table):
             span *= FOLD_EVERY
         folded = [version for version in self._live_versions() if version.number > number - span]
         if folded:
-            rows = rows.unionByName(super()._scan(folded))
-        self._write(self.merge(rows), number, first=folded[-1].first if folded else number)
+            rows = rows.unionByName(self._scan(folded))
+        self._write(self.merge.apply(rows), number, first=folded[-1].first if folded else number)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return super().replace(self.merge(rows))
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        rows = super()._scan(versions)
-        return rows if len(versions) == 1 else self.merge(rows)
+    def replace(self, rows: DataFrame) -> None:
+        super().replace(self.merge.apply(rows))
 
 
 class Outputs:
@@ -169,13 +178,15 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, rows: DataFrame, by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
-        """Replace one table and return it as stored."""
-        return Table(self.spark, self.path(name), by, file_format).replace(rows)
+    def write(self, name: str, rows: DataFrame, by: Sequence[str] = (), file_format: str = "parquet") -> Table:
+        """Replace one table."""
+        table = Table(self.spark, self.path(name), by, file_format)
+        table.replace(rows)
+        return table
 
     def write_all(
         self, tables: Mapping[str, DataFrame], by: Mapping[str, Sequence[str]] | None = None
-    ) -> dict[str, DataFrame]:
+    ) -> dict[str, Table]:
         """Replace several tables side by side. ``by`` names the partition columns of those that have any."""
         writes = [partial(self.write, name, rows, (by or {}).get(name, ())) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, *writes)))

@@ -50,6 +50,12 @@ def read_study_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return spark.read.schema(SCHEMAS[name]).parquet(literal_glob(table_path(data_dir, name)))
 
 
+def create_study_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write a table with its declared columns and types. It must not exist yet."""
+    typed = rows.select(*(rows[field.name].cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
+    typed.write.parquet(table_path(data_dir, name))
+
+
 def stream_study_table(spark: SparkSession, data_dir: str, name: str, files_per_increment: int) -> DataFrame:
     """Follow a table as files are added to it."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_increment)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelsmith.session import apply_split_floors
+from panelsmith.session import apply_job_defaults
 from panelsmith.sources.outputs import Outputs
 from panelsmith.sources.tables import stream_study_table
 
@@ -17,7 +17,8 @@ from panelsmith.sources.tables import stream_study_table
 LISTED_BATCHES = 1_000
 
 
-class Pace(NamedTuple):
+@dataclass(frozen=True)
+class Pace:
     """How a stream proceeds.
 
     By default it works off the files that have arrived and stops, which suits a scheduler. With an
@@ -30,7 +31,7 @@ class Pace(NamedTuple):
 
 def follow(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
     """The rows of a study table as a stream."""
-    apply_split_floors(spark)
+    apply_job_defaults(spark)
     return stream_study_table(spark, str(data_dir), table, pace.files_per_increment)
 
 
@@ -52,9 +53,10 @@ def for_each_increment(
 
 
 def in_same_batches(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    """The stored rows that may share a ``batch_id`` with the increment, by a filter that reaches the scan."""
+    """The stored rows that share a ``batch_id`` with the increment, by a filter that reaches the scan."""
     batches = increment.select("batch_id").distinct()
     listed = [row.batch_id for row in batches.take(LISTED_BATCHES + 1)]
     if len(listed) <= LISTED_BATCHES:
-        return stored.where(F.col("batch_id").isin(listed))
-    return stored.where(F.col("batch_id").between(*batches.agg(F.min("batch_id"), F.max("batch_id")).first()))
+        return stored.where(f"batch_id IN ({', '.join(map(str, listed)) or 'NULL'})")
+    in_range = stored.where(F.col("batch_id").between(*batches.agg(F.min("batch_id"), F.max("batch_id")).first()))
+    return in_range.join(batches, "batch_id", "left_semi")

@@ -7,25 +7,25 @@ to repeat. To resume, run a job again with the same ``output_dir``.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.functions.proteomics import is_detected
 from panelsmith.operators.cells import CELL_KEY, PLACE, quant_rows
-from panelsmith.operators.latest import keep_latest
 from panelsmith.operators.matrix import assemble
 from panelsmith.operators.models import model_features, score_samples
 from panelsmith.operators.run_files import log_summaries
 from panelsmith.operators.sheet import typed_entries
 from panelsmith.plans.study import Study
-from panelsmith.sources.outputs import Outputs, UpsertTable
+from panelsmith.sources.outputs import Merge, Outputs, UpsertTable
 from panelsmith.streaming.increments import Pace, follow, for_each_increment, in_same_batches, run_stream
 
 _BATCH_SAMPLE = ["batch_id", "sample_name"]
 _WEEK_FEATURE = ["week_start", "feature"]
-_WEEKLY_SUMS = ("n_rows", "n_detected", "n_missing", "intensity_sum")
+_WEEKLY_TOTALS = (
+    "week_start date, feature string, n_rows bigint, n_detected bigint, n_missing bigint, intensity_sum double, "
+    "increment_no bigint"
+)
 
 
 def stream_measurement_upsert(
@@ -35,7 +35,7 @@ def stream_measurement_upsert(
     outputs = Outputs(spark, output_dir, "stream_measurement_upsert")
     rows = quant_rows(follow(spark, data_dir, "quant_cells", pace))
     flagged = rows.withColumn("detected", is_detected(F.col("peptides")).cast("int")).drop("peptides")
-    table = UpsertTable(spark, outputs.path("measurements"), partial(keep_latest, keys=CELL_KEY, order=PLACE))
+    table = UpsertTable(spark, outputs.path("measurements"), Merge(CELL_KEY, PLACE))
     for_each_increment(flagged, lambda increment, _: table.upsert(increment), outputs, pace)
     return table.read(if_absent=flagged.schema).select(*CELL_KEY, "batch_id", "measured_at", "intensity", "detected")
 
@@ -47,7 +47,7 @@ def stream_metadata_upsert(
     outputs = Outputs(spark, output_dir, "stream_metadata_upsert")
     entries = typed_entries(follow(spark, data_dir, "sample_metadata", pace))
     entries = entries.withColumn("first_entry", F.struct("sheet_row", "class_code"))
-    merge = partial(keep_latest, keys=["sample_name"], order=["sheet_row"], first_entry=F.min("first_entry"))
+    merge = Merge(["sample_name"], ["sheet_row"], {"first_entry": "min(first_entry)"})
     table = UpsertTable(spark, outputs.path("samples"), merge)
     for_each_increment(entries, lambda increment, _: table.upsert(increment), outputs, pace)
     return table.read(if_absent=entries.schema).selectExpr(
@@ -77,28 +77,23 @@ def stream_score_batches(
     """Keep ``probabilities`` for every sample of every batch under all saved models.
 
     A batch may arrive in pieces, so the values that the models use are kept in ``model_inputs``, and the
-    samples that an increment touches are scored again.
+    batches that an increment touches are scored again.
     """
     outputs = Outputs(spark, output_dir, "stream_score_batches")
     models = Study(spark, data_dir).models(models_dir)
     features = model_features(models)
-    newest_value = partial(keep_latest, keys=[*_BATCH_SAMPLE, "feature"], order=["line_no", "col_no"])
-    newest_score = partial(keep_latest, keys=[*_BATCH_SAMPLE, "target_name"], order=["increment_no"])
-    inputs = UpsertTable(spark, outputs.path("model_inputs"), partial(newest_value, increment_no=F.max("increment_no")))
-    scores = UpsertTable(spark, outputs.path("probabilities"), newest_score)
+    inputs = UpsertTable(spark, outputs.path("model_inputs"), Merge([*_BATCH_SAMPLE, "feature"], ["line_no", "col_no"]))
+    scores = UpsertTable(spark, outputs.path("probabilities"), Merge([*_BATCH_SAMPLE, "target_name"], ["increment_no"]))
 
     def revise(increment: DataFrame, increment_no: int) -> None:
-        inputs.upsert(increment.withColumn("increment_no", F.lit(increment_no).cast("bigint")))
+        # Features that no model uses collapse into one null entry, which only records that the sample was there.
+        used = F.when(F.col("feature").isin(list(features)), F.col("feature")).alias("feature")
+        inputs.upsert(quant_rows(increment).select("sample_name", used, *PLACE, "intensity"))
         known = in_same_batches(inputs.read(), increment)
-        touched = known.where(F.col("increment_no") == increment_no)
-        matrix = assemble(known.join(touched, _BATCH_SAMPLE, "left_semi"), _BATCH_SAMPLE, "intensity", features)
-        scored = score_samples(matrix, models).withColumn("increment_no", F.lit(increment_no).cast("bigint"))
-        scores.upsert(scored.drop("score", "predicted"))
-
-    # Features that no model uses collapse into one null entry, which only records that the sample was there.
-    rows = quant_rows(follow(spark, data_dir, "quant_cells", pace)).select(*CELL_KEY, *PLACE, "intensity")
-    used = rows.withColumn("feature", F.when(F.col("feature").isin(list(features)), F.col("feature")))
-    for_each_increment(used, revise, outputs, pace)
+        matrix = assemble(known, _BATCH_SAMPLE, "intensity", features)
+        scores.upsert(_stamped(score_samples(matrix, models).drop("score", "predicted"), increment_no))
+
+    for_each_increment(follow(spark, data_dir, "quant_cells", pace), revise, outputs, pace)
     schema = "batch_id bigint, sample_name string, target_name string, n_missing bigint, probability double"
     return scores.read(if_absent=schema).drop("increment_no")
 
@@ -112,10 +107,26 @@ def stream_weekly_detection(
     comes. ``weekly_totals`` records the last increment added to each total, so a replay is not added twice.
     """
     outputs = Outputs(spark, output_dir, "stream_weekly_detection")
-    seen = UpsertTable(spark, outputs.path("seen_rows"), _first_sightings)
-    newest_total = partial(keep_latest, keys=_WEEK_FEATURE, order=["increment_no"])
-    totals = UpsertTable(spark, outputs.path("weekly_totals"), newest_total)
-    rows = quant_rows(follow(spark, data_dir, "quant_cells", pace)).select(
+    seen = UpsertTable(spark, outputs.path("seen_rows"), Merge(PLACE, [], {"increment_no": "min(increment_no)"}))
+    totals = UpsertTable(spark, outputs.path("weekly_totals"), Merge(_WEEK_FEATURE, ["increment_no"]))
+
+    def add(increment: DataFrame, increment_no: int) -> None:
+        is_new = F.col("increment_no") == increment_no
+        before = totals.read(if_absent=_WEEKLY_TOTALS)
+        if before.where(is_new).isEmpty():
+            seen.upsert(_stamped(_weekly_contributions(increment), increment_no))
+            fresh = in_same_batches(seen.read(), increment).where(is_new).drop(*PLACE)
+            sums = [F.sum(name).alias(name) for name in ("n_rows", "n_detected", "n_missing", "intensity_sum")]
+            after = fresh.unionByName(before).groupBy(*_WEEK_FEATURE).agg(*sums, F.max("increment_no").alias("increment_no"))
+            totals.upsert(after.where(is_new))
+
+    for_each_increment(follow(spark, data_dir, "quant_cells", pace), add, outputs, pace)
+    mean = "try_divide(intensity_sum, n_rows - n_missing) AS mean_intensity"
+    return totals.read(if_absent=_WEEKLY_TOTALS).selectExpr(*_WEEK_FEATURE, "n_rows", "n_detected", "n_missing", mean)
+
+
+def _weekly_contributions(raw: DataFrame) -> DataFrame:
+    return quant_rows(raw).select(
         *PLACE,
         F.expr("trunc(date_from_unix_date(int(floor(unix_seconds(measured_at) / 86400))), 'week') AS week_start"),
         "feature",
@@ -123,29 +134,8 @@ def stream_weekly_detection(
         is_detected(F.col("peptides")).cast("bigint").alias("n_detected"),
         F.expr("bigint(intensity IS NULL) AS n_missing"),
         F.col("intensity").alias("intensity_sum"),
-        F.expr("0L AS increment_no"),
-    )
-    totals_schema = rows.drop(*PLACE).schema
-
-    def add(increment: DataFrame, increment_no: int) -> None:
-        fresh = increment.withColumn("increment_no", F.lit(increment_no).cast("bigint")).distinct()
-        if seen.exists():
-            earlier = in_same_batches(seen.read(), increment).where(F.col("increment_no") < increment_no)
-            fresh = fresh.join(earlier, list(PLACE), "left_anti")
-        before = totals.read(if_absent=totals_schema)
-        if before.where(F.col("increment_no") == increment_no).isEmpty():
-            sums = [F.sum(name).alias(name) for name in _WEEKLY_SUMS]
-            added = fresh.drop(*PLACE).unionByName(before).groupBy(*_WEEK_FEATURE)
-            updated = added.agg(*sums, F.max("increment_no").alias("increment_no"))
-            totals.upsert(updated.where(F.col("increment_no") == increment_no))
-        seen.upsert(increment.select(*PLACE, F.lit(increment_no).cast("bigint").alias("increment_no")))
-
-    for_each_increment(rows, add, outputs, pace)
-    return totals.read(if_absent=totals_schema).selectExpr(
-        *_WEEK_FEATURE, "n_rows", "n_detected", "n_missing", "try_divide(intensity_sum, n_rows - n_missing) AS mean_intensity"
     )
 
 
-def _first_sightings(places: DataFrame) -> DataFrame:
-    first = places.groupBy(*PLACE).agg(F.min("increment_no").alias("increment_no"))
-    return first.sortWithinPartitions("batch_id")
+def _stamped(rows: DataFrame, increment_no: int) -> DataFrame:
+    return rows.withColumn("increment_no", F.lit(increment_no).cast("bigint"))

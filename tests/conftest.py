@@ -13,6 +13,7 @@ from tests.support import write_study
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from panelsmith.sources.outputs import Table
 from panelsmith.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -41,6 +42,11 @@ def read_table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
+def stored(spark, output_dir, name):
+    """A table that a job wrote."""
+    return Table(spark, f"{output_dir}/{name}").read()
+
+
 def query(data_dir, sql):
     """Run DuckDB SQL over a study's tables."""
     with duckdb.connect() as connection:
@@ -103,6 +109,16 @@ def ridge_scores(values, labels, c, scored):
     return point[0] + (scored - centre) @ point[1:]
 
 
+def elastic_scores(values, labels, c, l1_ratio, scored):
+    """The scores of the rows ``scored`` under an unweighted elastic net, fitted by proximal gradient steps."""
+    design = np.column_stack([np.ones(len(values)), values])
+    point, step = np.zeros(design.shape[1]), 4 / (c * np.linalg.norm(design, 2) ** 2)
+    for _ in range(5000):
+        point -= step * c * (sigmoid(design @ point) - labels) @ design
+        point[1:] = np.sign(point[1:]) * np.maximum(np.abs(point[1:]) - step * l1_ratio, 0) / (1 + step * (1 - l1_ratio))
+    return point[0] + scored @ point[1:]
+
+
 def confusion(labels, predicted):
     return np.bincount(2 * np.asarray(labels, dtype=int) + np.asarray(predicted, dtype=int), minlength=4).tolist()
 
