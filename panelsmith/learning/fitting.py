@@ -209,7 +209,7 @@ def run_fits(data: TrainingSet, fits: Sequence[Fit], folding: Folding = Folding(
                 tested=tested,
                 l1_ratio=float(fit.l1_ratio),
                 tolerance=1e-8 + 1e-11 * fit.c * sum(data.counts[fit.target]),
-                family=families.setdefault((fit.target, fit.variant, fit.features, fit.c, fit.l1_ratio), len(families)),
+                family=families.setdefault((fit.target, fit.variant, fit.features, fit.c, fit.l1_ratio), number),
             )
         )
     searches = solve(_tiles(data, tiling, deals, folding), tiling, problems)

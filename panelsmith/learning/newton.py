@@ -20,7 +20,8 @@ class Problem(NamedTuple):
     """One fit as tasks see it.
 
     A row's code in column ``deal`` is 2 * hand + label, or -1 if the row is not the target's.
-    ``weights`` and ``tested`` are looked up by that code.
+    ``weights`` and ``tested`` are looked up by that code. ``family`` is the number of the first fit that
+    differs from this one only in its folds.
     """
 
     columns: tuple[int, ...]
@@ -31,6 +32,12 @@ class Problem(NamedTuple):
     tolerance: float
     family: int
 
+    def on_all_rows(self) -> Problem:
+        """The same fit without leaving out any fold, to be solved roughly as a starting point."""
+        weights = np.tile(self.weights.reshape(-1, 2).max(axis=0), len(self.weights) // 2)
+        weights[-2:] = 0
+        return self._replace(weights=weights, tolerance=0.01 + 1e5 * self.tolerance)
+
 
 class Search(NamedTuple):
     """Where a fit stands: the ``point`` to measure next, and the best one so far with its scores."""

@@ -67,16 +67,33 @@ def solve(tiles: DataFrame, tiling: Tiling, problems: Sequence[Problem]) -> list
     """Run every problem to its optimum over all rows of ``tiles``, which has ``tile, vector, codes``."""
     tiles = tiles.persist()
     try:
-        searches = {fit: start_at(np.zeros(len(problem.columns) + 1)) for fit, problem in enumerate(problems)}
-        searches |= _collect(tiles.mapInArrow(partial(_pilot, tiling, problems), _SEARCHES))
-        while work := _next_work(tiling, problems, searches):
-            searches |= _run_pass(tiles, tiling, work)
-        return list(searches.values())
+        numbered = dict(enumerate(problems))
+        return list(_converge(tiles, tiling, numbered, _starting_points(tiles, tiling, numbered)).values())
     finally:
         tiles.unpersist()
 
 
-def _next_work(tiling: Tiling, problems: Sequence[Problem], searches: Mapping[int, Search]) -> dict:
+def _starting_points(tiles: DataFrame, tiling: Tiling, problems: Mapping[int, Problem]) -> dict[int, Search]:
+    """Fits on different folds all lie near their family's fit on all rows, so that one is solved first."""
+    if tiling.shards == 1 or all(fit == problem.family for fit, problem in problems.items()):
+        return _run_pilot(tiles, tiling, problems)
+    wholes = {fit: problem.on_all_rows() for fit, problem in problems.items() if fit == problem.family}
+    solved = _converge(tiles, tiling, wholes, _run_pilot(tiles, tiling, wholes))
+    return {fit: start_at(solved[problem.family].best) for fit, problem in problems.items()}
+
+
+def _run_pilot(tiles: DataFrame, tiling: Tiling, problems: Mapping[int, Problem]) -> dict[int, Search]:
+    from_zero = {fit: start_at(np.zeros(len(problem.columns) + 1)) for fit, problem in problems.items()}
+    return from_zero | _collect(tiles.mapInArrow(partial(_pilot, tiling, problems), _SEARCHES))
+
+
+def _converge(tiles: DataFrame, tiling: Tiling, problems: Mapping[int, Problem], searches: dict) -> dict[int, Search]:
+    while work := _next_work(tiling, problems, searches):
+        searches = searches | _run_pass(tiles, tiling, work)
+    return searches
+
+
+def _next_work(tiling: Tiling, problems: Mapping[int, Problem], searches: Mapping[int, Search]) -> dict:
     """The unfinished fits whose Hessians fit in a task together; the others wait for a later pass."""
     work, load = {}, [0] * tiling.lanes
     for fit, search in searches.items():
@@ -113,7 +130,9 @@ def _views(problems: Mapping[int, Problem], rows: pa.RecordBatch | pa.Table) ->
         yield fit, design, codes[:, problem.deal].astype(np.intp)
 
 
-def _pilot(tiling: Tiling, problems: Sequence[Problem], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pilot(
+    tiling: Tiling, problems: Mapping[int, Problem], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Find starting points for a share of the lane's fits on the tile's first rows.
 
     This only saves passes. Whether a point is optimal is always decided over all rows.
@@ -127,7 +146,7 @@ def _pilot(tiling: Tiling, problems: Sequence[Problem], batches: Iterable[pa.Rec
         return
     rows = pa.Table.from_batches(held).slice(0, tiling.pilot_rows)
     shard, lane = divmod(rows["tile"][0].as_py(), tiling.lanes)
-    share = [fit for fit in range(len(problems)) if tiling.lane(fit) == lane][shard :: tiling.shards]
+    share = [fit for fit in problems if tiling.lane(fit) == lane][shard :: tiling.shards]
     siblings, origins, starts = Counter(problems[fit].family for fit in share), {}, {}
     for fit, design, codes in _views({fit: problems[fit] for fit in share}, rows):
         problem = problems[fit]
@@ -135,11 +154,7 @@ def _pilot(tiling: Tiling, problems: Sequence[Problem], batches: Iterable[pa.Rec
             continue
         origin = origins.get(problem.family, np.zeros(design.shape[1]))
         if problem.family not in origins and siblings[problem.family] > 3:
-            # Fits on different folds all lie near the fit on the rows of every fold.
-            weights = np.tile(problem.weights.reshape(-1, 2).max(axis=0), len(problem.weights) // 2)
-            weights[-1] = 0
-            origin = _iterate(problem._replace(weights=weights), origin, design, codes).best
-            origins[problem.family] = origin
+            origin = origins[problem.family] = _iterate(problem.on_all_rows(), origin, design, codes).best
         search = _iterate(problem, origin, design, codes)
         origins.setdefault(problem.family, search.best)
         # With a single shard the next pass only has to confirm the point, which takes no curvature.

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.operators.ranking import running_total
-from panelsmith.runtime import materialize
+from panelsmith.runtime import local_frame
 
 # Spark's exact percentile holds a group's values in one task's memory, so it only gets groups up to here.
 IN_MEMORY_VALUES = 100_000
 
+# Up to this many larger groups are set apart by a broadcast list. Beyond it, all groups are sorted.
+LISTED_GROUPS = 100_000
+
 
 def exact_quantiles(
     rows: DataFrame, by: str, value: str, shares: Mapping[str, float], in_memory_values: int = IN_MEMORY_VALUES
@@ -23,9 +26,13 @@ def exact_quantiles(
     Larger groups are sorted across tasks. ``rows`` is read more than once.
     """
     values = rows.select(by, F.col(value).alias("value")).where("value IS NOT NULL")
-    large = materialize(values.groupBy(by).count().where(F.col("count") > in_memory_values).select(by))
-    if large.isEmpty():
+    oversized = values.groupBy(by).count().where(F.col("count") > in_memory_values).select(by)
+    keys = oversized.take(LISTED_GROUPS + 1)
+    if not keys:
         return _in_memory(values, by, shares)
+    if len(keys) > LISTED_GROUPS:
+        return _across_tasks(values, by, shares)
+    large = F.broadcast(local_frame(rows.sparkSession, keys, oversized.schema))
     return _in_memory(values.join(large, by, "left_anti"), by, shares).unionByName(
         _across_tasks(values.join(large, by, "left_semi"), by, shares)
     )
