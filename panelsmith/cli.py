@@ -85,7 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        headline = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=headline, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the study folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -102,7 +103,12 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if isinstance(default, bool):
         return {"action": "store_true"}
     if is_dataclass(default):
-        return {"default": default, "type": partial(_from_json, default), "metavar": "JSON", "help": f"changes to {default}"}
+        return {
+            "default": default,
+            "type": partial(_from_json, default),
+            "metavar": "JSON",
+            "help": f"changes to {default}",
+        }
     if default is None:
         return {"nargs": "+"} if parameter.annotation.startswith("Sequence") else {}
     return {"default": default, "type": type(default), "help": f"default: {default}"}

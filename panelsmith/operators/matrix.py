@@ -38,6 +38,9 @@ class Matrix:
     def where(self, condition: Column | str) -> Matrix:
         return self.with_rows(self.rows.where(condition))
 
+    def drop(self, *columns: str) -> Matrix:
+        return self.with_rows(self.rows.drop(*columns))
+
     def join(self, details: DataFrame, how: str = "inner") -> Matrix:
         """Attach sample details by ``sample_name``, never by position."""
         return self.with_rows(self.rows.join(details, "sample_name", how))

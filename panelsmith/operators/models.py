@@ -65,7 +65,10 @@ def models_from_terms(terms: DataFrame) -> list[Model]:
 
 def terms_frame(spark: SparkSession, models: Iterable[Model]) -> DataFrame:
     """Models as a table with a row per term, the inverse of :func:`models_from_terms`."""
-    rows = [(model.name, *term) for model in models for term in (*model.terms, (INTERCEPT, model.intercept, None, None))]
+    rows = []
+    for model in models:
+        rows += [(model.name, *term) for term in model.terms]
+        rows.append((model.name, INTERCEPT, model.intercept, None, None))
     return local_frame(spark, rows, TERMS_SCHEMA)
 
 
@@ -103,7 +106,8 @@ def model_scores(matrix: Matrix, models: Sequence[Model]) -> Column:
 
     def scored(model: Column, values: Column) -> Column:
         def add(score: Column, term: Column) -> Column:
-            return score + F.zeroifnull(term["coefficient"] * (F.get(values, term["at"]) - term["mean"]) / term["scale"])
+            centred = F.get(values, term["at"]) - term["mean"]
+            return score + F.zeroifnull(term["coefficient"] * centred / term["scale"])
 
         missing = F.filter(model["terms"], lambda term: F.get(values, term["at"]).isNull())
         return F.struct(

@@ -93,7 +93,8 @@ def impute(matrix: Matrix, moments: Mapping[str, Moments], imputation: Imputatio
 
     def filled(value: Column, position: Column) -> Column:
         gap = distributions[position]
-        return F.coalesce(value, gap["mean"] + gap["sd"] * normal(imputation.seed, purpose, "sample_name", gap["feature"]))
+        draw = normal(imputation.seed, purpose, "sample_name", gap["feature"])
+        return F.coalesce(value, gap["mean"] + gap["sd"] * draw)
 
     rows = matrix.rows.withColumnRenamed("vector", "observed")
     return matrix.with_rows(rows.withColumn("vector", F.transform("observed", filled)))

@@ -69,7 +69,8 @@ def format_run_log(target: Target, method: Method, summary: Mapping, outer_folds
             f"Best parameters: {{'C': {summary['elnet_c']}, 'l1_ratio': {summary['l1_ratio']}}}",
             f"Number of significant proteins: {summary['panel_size']}",
             *(
-                f"Repeat {fold.repeat_no}, fold {fold.outer_fold}: best parameter={{'C': {Decimal(str(fold.best_c)):f}}}, "
+                f"Repeat {fold.repeat_no}, fold {fold.outer_fold}: "
+                f"best parameter={{'C': {Decimal(str(fold.best_c)):f}}}, "
                 f"Score={fold.inner_mcc:.4f}, Outer Validation MCC Score: {fold.outer_mcc:.4f}"
                 for fold in sorted(outer_folds, key=lambda fold: (fold.repeat_no, fold.outer_fold))
             ),

@@ -86,15 +86,16 @@ def adjust_false_discoveries(tests: DataFrame, family: Sequence[str]) -> DataFra
     return scaled.withColumn("p_adjusted", F.least(F.min("p_adjusted").over(from_largest), F.lit(1.0)))
 
 
-def significance(statistics: DataFrame, run: Sequence[str], rate: float, features_only: bool = False) -> DataFrame:
-    """Test a run's terms against zero and mark those that are ``significant`` at a false discovery ``rate``.
+def significance(statistics: DataFrame, run: Sequence[str], method: Method) -> DataFrame:
+    """Test a run's terms against zero and mark those that are ``significant`` at the method's false discovery rate.
 
     By default the intercept and the scores belong to the family of tests, which makes it slightly more
     lenient than a family of the features alone.
     """
-    family = statistics.where("kind = 'feature'") if features_only else statistics
-    adjusted = adjust_false_discoveries(wald_test(family), run).withColumn("significant", F.col("p_adjusted") <= rate)
-    return adjusted.withColumns({p: F.expr(f"IF({p} < {SMALLEST_SHOWN_P}, 0d, {p})") for p in ("p_value", "p_adjusted")})
+    family = statistics.where("kind = 'feature'") if method.test_features_only else statistics
+    adjusted = adjust_false_discoveries(wald_test(family), run)
+    shown = {p: F.expr(f"IF({p} < {SMALLEST_SHOWN_P}, 0d, {p})") for p in ("p_value", "p_adjusted")}
+    return adjusted.withColumns({**shown, "significant": F.col("p_adjusted") <= method.false_discovery_rate})
 
 
 def ranked_panel(tested: DataFrame, run: Sequence[str]) -> DataFrame:
@@ -104,10 +105,9 @@ def ranked_panel(tested: DataFrame, run: Sequence[str]) -> DataFrame:
     return panel.withColumn("panel_rank", F.row_number().over(order))
 
 
-def panel_texts(panel: DataFrame, run: Sequence[str]) -> DataFrame:
-    """Each run's panel as one ``value``, with a name per line in rank order."""
-    text = "array_join(sort_array(collect_list(struct(panel_rank, feature))).feature, '\\n') AS value"
-    return panel.groupBy(*run).agg(F.expr(text))
+def panel_lists(panel: DataFrame, run: Sequence[str]) -> DataFrame:
+    """Each run's ``features`` as one array in rank order."""
+    return panel.groupBy(*run).agg(F.expr("sort_array(collect_list(struct(panel_rank, feature))).feature AS features"))
 
 
 def grade_runs(terms: DataFrame, run: Sequence[str]) -> DataFrame:

@@ -12,9 +12,8 @@ from panelsmith.learning import tuning
 from panelsmith.learning.fitting import Fit, TrainingSet, run_fits
 from panelsmith.operators.cohort import label_samples
 from panelsmith.operators.evaluation import evaluate, mcc_interval
-from panelsmith.operators.matrix import Matrix
-from panelsmith.operators.models import score_samples, terms_frame
-from panelsmith.operators.splitting import IS_TRAIN, count_labels, split_strata
+from panelsmith.operators.models import model_features, score_samples, terms_frame
+from panelsmith.operators.splitting import IS_HELD_OUT, IS_TRAIN, count_labels, split_strata
 from panelsmith.plans.fit_support import (
     PREDICTION_COLUMNS,
     fit_findings,
@@ -82,7 +81,9 @@ def fit_elastic_net(spark: SparkSession, data_dir: str, method: Method = Method(
     study = Study(spark, data_dir)
     data = training_set(standardized_on_training(study.saved_split().materialize())[0], study.target_names)
     fitted = run_fits(data, screen_designs(data, _elastic_designs(study, method), rows_per_label=1).designs)
-    return fitted.coefficients().select("target_name", "term_name", "coefficient", "objective", "n_iterations", "converged")
+    return fitted.coefficients().select(
+        "target_name", "term_name", "coefficient", "objective", "n_iterations", "converged"
+    )
 
 
 def elastic_net_grid_search(
@@ -181,7 +182,8 @@ def holdout_ridge(
     study = Study(spark, data_dir)
     pooled = study.panel_split().materialize()
     sizes = count_labels(label_samples(pooled.rows, study.target_names))
-    members = _hold_out(label_samples(pooled.rows, [name for name, counts in sizes.items() if min(counts) >= 2]), method)
+    divisible = [name for name, counts in sizes.items() if min(counts) >= 2]
+    members = _hold_out(label_samples(pooled.rows, divisible), method)
     data = TrainingSet.build(pooled, members.where(IS_TRAIN))
     screened = screen_designs(data, _ridge_designs(study, method), rows_per_label=1)
     fitted = run_fits(data, screened.designs)
@@ -201,6 +203,21 @@ def holdout_ridge(
     )
 
 
+def holdout_scores(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, method: Method = Method()
+) -> DataFrame:
+    """The older check of given models: their confusion counts, MCC and F1 scores on the 20% that it holds out.
+
+    Features that the split lacks add nothing.
+    """
+    study = Study(spark, data_dir)
+    models = study.models(models_dir)
+    pooled = study.saved_split(model_features(models)).materialize()
+    held_out = _hold_out(label_samples(pooled.rows, [model.name for model in models]), method).where(IS_HELD_OUT)
+    scored = score_samples(pooled, models, absent="skip").select("target_name", "sample_name", "predicted")
+    return evaluate(held_out.join(scored, ["target_name", "sample_name"]), ["target_name"])
+
+
 def _ridge_designs(study: Study, method: Method) -> list[Fit]:
     return [Fit(name, panel, method.default_c) for name, panel in study.panels.items()]
 
@@ -211,5 +228,6 @@ def _elastic_designs(study: Study, method: Method) -> list[Fit]:
 
 def _hold_out(labelled: DataFrame, method: Method) -> DataFrame:
     """Split every target's rows anew, stratified by label."""
-    rows = labelled.select("target_name", "sample_name", "class_code", "label", F.lit(HOLDOUT_SHARE).alias("split_size"))
+    share = F.lit(HOLDOUT_SHARE).alias("split_size")
+    rows = labelled.select("target_name", "sample_name", "class_code", "label", share)
     return materialize(split_strata(rows, "label", method.fold_seed, by=["target_name"]))

@@ -72,10 +72,12 @@ def merge_delivered_batches(spark: SparkSession, data_dir: str, output_dir: str
     """
     study = Study(spark, data_dir)
     path = Outputs(spark, output_dir, "merge_delivered_batches").path("measurements")
-    table = UpsertTable(spark, path, Merge(cells.CELL_KEY, ["source_file", *cells.PLACE], {"stored": "bool_or(stored)"}))
+    newest = Merge(cells.CELL_KEY, ["source_file", *cells.PLACE], {"stored": "bool_or(stored)"})
+    table = UpsertTable(spark, path, newest)
     measurement = [*cells.CELL_KEY, "intensity", "line_no", "col_no"]
+    batches = study.quant_rows()
     delivered = deliveries.melt_quant_lines(_delivered(study, deliveries.QUANT_FOLDER))
-    table.upsert(study.quant_rows().selectExpr(*measurement, "batch_id", "string(NULL) AS source_file", "true AS stored"))
+    table.upsert(batches.selectExpr(*measurement, "batch_id", "string(NULL) AS source_file", "true AS stored"))
     table.upsert(delivered.selectExpr(*measurement, "0L AS batch_id", "file_path AS source_file", "false AS stored"))
     outcome = "CASE WHEN source_file IS NULL THEN 'kept' WHEN stored THEN 'updated' ELSE 'inserted' END AS outcome"
     return table.read().selectExpr(*cells.CELL_KEY, "intensity", outcome, "source_file")

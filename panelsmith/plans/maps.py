@@ -26,7 +26,9 @@ def sample_neighbors(spark: SparkSession, data_dir: str, target: str = DEFAULT_T
     return (
         neighbors.join(scaled.rows.select("sample_name", "class_code"), "sample_name")
         .join(theirs, "neighbor_name")
-        .selectExpr("sample_name", "neighbor_rank", "neighbor_name", "distance", "class_code <=> neighbor_class AS same_class")
+        .selectExpr(
+            "sample_name", "neighbor_rank", "neighbor_name", "distance", "class_code <=> neighbor_class AS same_class"
+        )
     )
 
 

@@ -66,8 +66,7 @@ def panel_model_frame(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes ``frames/<target>``, with a named column per panel feature.
     """
     study = Study(spark, data_dir)
-    split = study.panel_split()
-    split = split.with_rows(split.rows.drop("tcc_group")).materialize()
+    split = study.panel_split().drop("tcc_group").materialize()
     frames = {
         f"frames/{folder_name(name)}": named_columns(split.with_rows(label_samples(split.rows, [name])).restrict(panel))
         for name, panel in study.filled_panels.items()

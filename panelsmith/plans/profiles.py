@@ -40,7 +40,7 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     overall = pooled(moments.values())
     return local_frame(
         spark,
-        [(feature, found.n_values, found.mean, found.sd, overall.mean, overall.sd) for feature, found in moments.items()],
+        [(feature, own.n_values, own.mean, own.sd, overall.mean, overall.sd) for feature, own in moments.items()],
         "feature string, n_values bigint, mean_value double, sd_value double, overall_mean double, overall_sd double",
     )
 
@@ -98,7 +98,8 @@ def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(intensity IS NULL) AS n_missing"),
         F.expr("size(collect_set(detected_feature))").cast("bigint").alias("n_detected_features"),
     )
-    return counts.join(exact_quantiles(rows, "sample_name", "intensity", {"median_intensity": 0.5}), "sample_name", "left")
+    medians = exact_quantiles(rows, "sample_name", "intensity", {"median_intensity": 0.5})
+    return counts.join(medians, "sample_name", "left")
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +160,8 @@ def _report_empty(outputs: Outputs, moments: Mapping[str, Moments]) -> None:
 
 def _imputed_cells(matrix: Matrix, moments: Mapping[str, Moments], imputation: Imputation, value: str) -> DataFrame:
     filled = impute(matrix, moments, imputation, value)
-    described = filled.with_rows(filled.rows.withColumn("gaps", gap_distributions(matrix.features, moments, imputation)))
+    gaps = gap_distributions(matrix.features, moments, imputation)
+    described = filled.with_rows(filled.rows.withColumn("gaps", gaps))
     return described.melt(["sample_name"], observed="observed", filled="vector", gap="gaps").selectExpr(
         "sample_name",
         "feature",

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.learning import tuning
-from panelsmith.learning.fitting import Fit, run_fits
+from panelsmith.learning.fitting import Fit, Fitted, run_fits
 from panelsmith.operators.evaluation import errors, evaluate, mcc_interval
 from panelsmith.operators.matrix import Matrix, known_features
-from panelsmith.operators.models import INTERCEPT, terms_frame
-from panelsmith.operators.moments import matrix_moments, scaler_frame, standardize, without_gaps
+from panelsmith.operators.models import INTERCEPT, Model, terms_frame
+from panelsmith.operators.moments import Moments, matrix_moments, scaler_frame, standardize, without_gaps
 from panelsmith.operators.saved_split import left_out_rows
 from panelsmith.operators.splitting import IS_HELD_OUT, IS_TRAIN
 from panelsmith.operators.stability import metric_terms, term_kind
@@ -22,6 +24,7 @@ from panelsmith.plans.study import Study, all_features
 from panelsmith.runtime import concurrently, local_frame, stack
 from panelsmith.settings import Method, check_targets
 from panelsmith.sources.artifacts import ModelStore, load_matrix
+from panelsmith.sources.files import read_feature_lists
 from panelsmith.sources.outputs import Outputs
 
 _TARGET_FEATURE = "target_name string, feature string"
@@ -32,38 +35,40 @@ def refit_standardized(
     data_dir: str,
     output_dir: str | None = None,
     split_dir: str | None = None,
+    lists_dir: str | None = None,
     method: Method = Method(),
 ) -> DataFrame:
     """Refit every target's panel on standardised values, so that the model can be taken to other cohorts.
 
-    Uses the ``saved_split`` table or, given ``split_dir``, a split exported by ``export_cohort_split``. Returns
-    each model's coefficients with their scaling, and its held-out scores.
+    Returns each model's coefficients with their scaling, and its held-out scores. In place of the study's saved
+    split and feature lists, ``split_dir`` may name a split from ``export_cohort_split`` and ``lists_dir`` the
+    output of a selection or training job.
 
     Saves the ``models`` and the ``scaler`` of all features. Writes ``probabilities``, each set's ``scores`` with
     the confusion matrix, the ``cross_validation`` MCC, the ``votes`` for C, ``misclassified_samples``,
     ``unknown_features`` in the lists, ``left_out_rows``, ``skipped_targets`` and ``unconverged_fits``.
     """
     study = Study(spark, data_dir)
-    outputs = Outputs(spark, output_dir, "refit_standardized")
     split, input_reports = _load_split(study, split_dir)
     check_targets(study.targets, only=["nested_repeats"])
-    panels = {target.name: known_features(target.feature_list, split.features) for target in study.targets}
-    unknown = [(t.name, name) for t in study.targets for name in dict.fromkeys(t.feature_list) if name not in split.index]
+    lists = read_feature_lists(spark, lists_dir) if lists_dir else {t.name: t.feature_list for t in study.targets}
+    panels = {name: known_features(lists.get(name, ()), split.features) for name in study.target_names}
+    unknown = sorted({(name, feature) for name in lists for feature in lists[name] if feature not in split.index})
 
     scaler = matrix_moments(split.where(IS_TRAIN))
-    scaled = standardize(split.restrict(all_features(panels)), scaler)
-    data = training_set(scaled, study.target_names, method.fold_seed)
+    data = training_set(standardize(split.restrict(all_features(panels)), scaler), list(panels), method.fold_seed)
     screened = screen_designs(data, [Fit(name, panel) for name, panel in panels.items()], rows_per_label=1)
     choice = tuning.choose_ridge_strength(data, screened.designs, study.targets, method)
     fitted = tuning.fit_and_cross_validate(data, choice.designs, method)
     models = fitted.whole().models(scaler)
 
+    outputs = Outputs(spark, output_dir, "refit_standardized")
     predictions = predict_split(split, models)
     tables = {
-        "scaler": scaler_frame(spark, scaler),
         "probabilities": predictions,
         "scores": evaluate(predictions, ["target_name", "split_name"]),
         "misclassified_samples": errors(predictions.where(IS_HELD_OUT)),
+        "scaler": scaler_frame(spark, scaler),
         "cross_validation": mcc_interval(fitted.folds().scores(), ["target_name"], "mcc"),
         "votes": choice.votes,
         "unknown_features": outputs.findings("Listed names that the split lacks", unknown, _TARGET_FEATURE),
@@ -72,24 +77,10 @@ def refit_standardized(
     }
     stored, _ = concurrently(
         spark,
-        partial(outputs.write_all, tables, by={"probabilities": ["target_name", "split_name"]}),
+        partial(outputs.write_all, tables, by={"probabilities": ["split_name"]}),
         partial(ModelStore(spark, outputs.path("models")).save, terms_frame(spark, models)),
     )
-
-    coefficients = local_frame(
-        spark,
-        [(model.name, term.feature, term.coefficient, term.mean, term.scale) for model in models for term in model.terms]
-        + [(model.name, INTERCEPT, model.intercept, None, None) for model in models],
-        "target_name string, term_name string, term_value double, scaler_mean double, scaler_scale double",
-    )
-    held_out = stored["scores"].read().where(IS_HELD_OUT).select("target_name", F.inline(metric_terms()))
-    strengths = local_frame(spark, [(d.target, d.c) for d in choice.designs], "target_name string, ridge_c double")
-    return (
-        coefficients.unionByName(held_out, allowMissingColumns=True)
-        .join(strengths, "target_name")
-        .withColumn("kind", term_kind())
-        .select("target_name", "kind", "term_name", "term_value", "ridge_c", "scaler_mean", "scaler_scale")
-    )
+    return _model_report(models, choice.designs, stored["scores"].read().where(IS_HELD_OUT))
 
 
 def compare_panels(
@@ -105,21 +96,21 @@ def compare_panels(
     old = {target.name: known_features(target.old_feature_list, study.split_features) for target in study.targets}
     shared = {name: known_features(new[name], old[name]) for name in new}
     split = study.saved_split(all_features(new) + all_features(old)).materialize()
-    scaler = matrix_moments(split.where(IS_TRAIN))
-    raw = training_set(split, study.target_names, method.fold_seed)
-    scaled = replace(raw, matrix=standardize(raw.matrix, scaler))
-    variants = {"old_raw": (old, raw, None), "new_raw": (new, raw, None), "new_scaled": (new, scaled, scaler)}
-    candidates = [Fit(name, panel, variant=v) for v, (panels, _, _) in variants.items() for name, panel in panels.items()]
-    screened = screen_designs(raw, candidates, rows_per_label=1)
-
-    def build(variant: str) -> tuple[Fitted, Fitted, DataFrame, DataFrame]:
-        _, data, applied_scaler = variants[variant]
-        designs = [design for design in screened.designs if design.variant == variant]
-        choice = tuning.choose_ridge_strength(data, designs, study.targets, method)
-        final = run_fits(data, choice.designs)
-        models = final.models(applied_scaler)
+    scaler, data = concurrently(
+        spark, partial(matrix_moments, split.where(IS_TRAIN)), partial(training_set, split, list(new), method.fold_seed)
+    )
+    variants = [_Variant("old_raw", old), _Variant("new_raw", new), _Variant("new_scaled", new, scaler)]
+    candidates = [Fit(name, panel, variant=v.name) for v in variants for name, panel in v.panels.items()]
+    screened = screen_designs(data, candidates, rows_per_label=1)
+
+    def build(variant: _Variant) -> tuple[Fitted, Fitted, DataFrame, DataFrame]:
+        values = replace(data, matrix=standardize(data.matrix, variant.scaler)) if variant.scaler else data
+        designs = [design for design in screened.designs if design.variant == variant.name]
+        choice = tuning.choose_ridge_strength(values, designs, study.targets, method)
+        final = run_fits(values, choice.designs)
+        models = final.models(variant.scaler)
         frames = terms_frame(spark, models), predict_split(split, models)
-        return choice.fitted, final, *(frame.withColumn("variant", F.lit(variant)) for frame in frames)
+        return choice.fitted, final, *(frame.withColumn("variant", F.lit(variant.name)) for frame in frames)
 
     nested, finals, coefficients, predictions = zip(*concurrently(spark, *(partial(build, v) for v in variants)))
     outputs = Outputs(spark, output_dir, "compare_panels")
@@ -129,18 +120,14 @@ def compare_panels(
         "shared_features": local_frame(spark, [(name, f) for name in shared for f in shared[name]], _TARGET_FEATURE),
         **fit_findings(outputs, screened, *nested, *finals),
     }
-    stored = outputs.write_all(tables, by={"probabilities": ["variant"]})
-    sizes = local_frame(
-        spark,
-        [(d.target, d.variant, len(d.features), len(shared[d.target]), d.c) for final in finals for d, _ in final.results],
-        "target_name string, variant string, n_features bigint, n_shared bigint, ridge_c double",
-    )
-    scores = evaluate(stored["probabilities"].read(), [*tuning.DESIGN, "split_name"]).groupBy(*tuning.DESIGN).agg(
-        F.expr(f"max(mcc) FILTER (WHERE {IS_TRAIN}) AS train_mcc"),
-        F.expr(f"zeroifnull(max(mcc) FILTER (WHERE {IS_HELD_OUT})) AS held_out_mcc"),
-        F.expr(f"zeroifnull(max(f1_positive) FILTER (WHERE {IS_HELD_OUT})) AS held_out_f1"),
-    )
-    return sizes.join(scores, list(tuning.DESIGN))
+    stored = outputs.write_all(tables, by={"probabilities": ["variant"]})["probabilities"].read()
+    return _comparison([design for final in finals for design, _ in final.results], shared, stored)
+
+
+class _Variant(NamedTuple):
+    name: str
+    panels: Mapping[str, tuple[str, ...]]
+    scaler: Mapping[str, Moments] | None = None
 
 
 def _load_split(study: Study, split_dir: str | None) -> tuple[Matrix, dict[str, DataFrame]]:
@@ -152,3 +139,41 @@ def _load_split(study: Study, split_dir: str | None) -> tuple[Matrix, dict[str,
     study.check("target_settings", "split_columns", "saved_split")
     left_out = left_out_rows(study.table("saved_split"), study.split_features)
     return study.saved_split().materialize(), {"left_out_rows": left_out}
+
+
+def _model_report(models: Sequence[Model], designs: Sequence[Fit], held_out_scores: DataFrame) -> DataFrame:
+    spark = held_out_scores.sparkSession
+    strengths = {design.target: design.c for design in designs}
+    terms = [(m.name, t.feature, t.coefficient, strengths[m.name], t.mean, t.scale) for m in models for t in m.terms]
+    terms += [(model.name, INTERCEPT, model.intercept, strengths[model.name], None, None) for model in models]
+    coefficients = local_frame(
+        spark,
+        terms,
+        "target_name string, term_name string, term_value double, ridge_c double, scaler_mean double, "
+        "scaler_scale double",
+    )
+    scores = (
+        local_frame(spark, strengths.items(), "target_name string, ridge_c double")
+        .join(held_out_scores, "target_name", "left")
+        .select("target_name", "ridge_c", F.inline(metric_terms()))
+    )
+    report = coefficients.unionByName(scores, allowMissingColumns=True)
+    return report.select("target_name", term_kind().alias("kind"), *report.columns[1:])
+
+
+def _comparison(designs: Sequence[Fit], shared: Mapping[str, Sequence[str]], predictions: DataFrame) -> DataFrame:
+    sizes = local_frame(
+        predictions.sparkSession,
+        [(d.target, d.variant, len(d.features), len(shared[d.target]), d.c) for d in designs],
+        "target_name string, variant string, n_features bigint, n_shared bigint, ridge_c double",
+    )
+    scores = (
+        evaluate(predictions, [*tuning.DESIGN, "split_name"])
+        .groupBy(*tuning.DESIGN)
+        .agg(
+            F.expr(f"max(mcc) FILTER (WHERE {IS_TRAIN}) AS train_mcc"),
+            F.expr(f"zeroifnull(max(mcc) FILTER (WHERE {IS_HELD_OUT})) AS held_out_mcc"),
+            F.expr(f"zeroifnull(max(f1_positive) FILTER (WHERE {IS_HELD_OUT})) AS held_out_f1"),
+        )
+    )
+    return sizes.join(scores, list(tuning.DESIGN))

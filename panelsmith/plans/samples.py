@@ -66,9 +66,9 @@ def exclude_samples(
     Writes ``removed_samples`` by reason and ``remaining_samples``.
     """
     screened = materialize(Study(spark, data_dir).screened_samples(rules))
+    remaining, removed = cohort.exclude_values(screened, "reason", cohort.EXCLUSION_STEPS)
     Outputs(spark, output_dir, "exclude_samples").write_all(
-        {"removed_samples": screened.where("NOT eligible"), "remaining_samples": screened.where("eligible")},
-        by={"removed_samples": ["reason"]},
+        {"removed_samples": removed, "remaining_samples": remaining}, by={"removed_samples": ["reason"]}
     )
     return screened.select("sample_name", "class_code", "tcc_group", "reason", "eligible")
 
@@ -122,7 +122,9 @@ def sample_sets_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.where("NOT (in_metadata AND in_intensities AND in_zscores)")
 
 
-def stratified_split(spark: SparkSession, data_dir: str, split_size: float = 0.3, method: Method = Method()) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, split_size: float = 0.3, method: Method = Method()
+) -> DataFrame:
     """Divide the eligible samples into train and held-out sets that keep the class proportions exactly."""
     eligible = Study(spark, data_dir).screened_samples(method.exclusions).where("eligible")
     candidates = materialize(eligible.select("sample_name", "class_code", F.lit(split_size).alias("split_size")))

@@ -59,10 +59,10 @@ def score_saved_split(
     models, features = concurrently(spark, lambda: study.models(models_dir), lambda: study.split_features)
     absent = absent_features(models, features)
     complete = [model for model in models if model.name not in dict(absent)]
-    scored = score_samples(study.saved_split(model_features(complete)), complete).withColumn("label", one_vs_rest_label())
+    scored = score_samples(study.saved_split(model_features(complete)), complete)
     outputs = Outputs(spark, output_dir, "score_saved_split")
     tables = {
-        "probabilities": scored.select(
+        "probabilities": scored.withColumn("label", one_vs_rest_label()).select(
             "target_name", "sample_name", "split_name", "class_code", "label", "probability", "predicted"
         ),
         "rejected_models": outputs.findings("Models rejected for absent features", absent, _ABSENT),
@@ -77,7 +77,9 @@ def saved_model_report(spark: SparkSession, data_dir: str, models_dir: str | Non
     scored = score_samples(study.saved_split(model_features(models)), models, absent="skip")
     labelled = scored.withColumn("label", one_vs_rest_label()).withColumnRenamed("n_missing", "n_absent")
     group = ["target_name", "split_name", "n_absent"]
-    return evaluate(labelled, group).select(*group, *CONFUSION_CELLS, "mcc", "f1_positive", "f1_negative", "f1_weighted")
+    return evaluate(labelled, group).select(
+        *group, *CONFUSION_CELLS, "mcc", "f1_positive", "f1_negative", "f1_weighted"
+    )
 
 
 def score_mean_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,12 +101,13 @@ def score_mean_coefficients(spark: SparkSession, data_dir: str, output_dir: str
     zscores = study.zscore_rows()
     models, measured = concurrently(spark, lambda: models_from_terms(terms), lambda: cells.feature_names(zscores))
     scored = score_samples(cells.current_matrix(zscores, "zscore", model_features(models)), models)
+    absent = absent_features(models, measured)
     outputs = Outputs(spark, output_dir, "score_mean_coefficients")
     tables = {
         "probabilities": scored.join(newest, "target_name").selectExpr(
             "target_name", "sample_name", "run_id", "n_missing AS n_skipped", "probability"
         ),
-        "absent_features": outputs.findings("Features that the cohort lacks", absent_features(models, measured), _ABSENT),
+        "absent_features": outputs.findings("Features that the cohort lacks", absent, _ABSENT),
     }
     return outputs.write_all(tables)["probabilities"].read()
 

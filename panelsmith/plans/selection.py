@@ -36,8 +36,9 @@ def stability_panel(
     """
     tested = materialize(_tested_terms(spark, data_dir, method))
     panel = stability.ranked_panel(tested, RUN)
-    # The texts are tiny, but each costs a file, so they are spread over all cores whatever their size.
-    texts = stability.panel_texts(panel, RUN).repartition(spark.sparkContext.defaultParallelism, *RUN)
+    # The lists are tiny, but each costs a file, so they are spread over all cores whatever their size.
+    lists = stability.panel_lists(panel, RUN).repartition(spark.sparkContext.defaultParallelism, *RUN)
+    texts = lists.select(*RUN, F.array_join("features", "\n").alias("value"))
     outputs = Outputs(spark, output_dir, "stability_panel")
     concurrently(
         spark,
@@ -61,4 +62,4 @@ def top_abs_coefficients(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 
 def _tested_terms(spark: SparkSession, data_dir: str, method: Method) -> DataFrame:
     statistics = coefficient_stability(spark, data_dir)
-    return stability.significance(statistics, RUN, method.false_discovery_rate, method.test_features_only)
+    return stability.significance(statistics, RUN, method)

@@ -77,7 +77,8 @@ class Study:
 
     def models(self, models_dir: str | None = None) -> list[Model]:
         """The ``saved_models`` table, or the models that a job saved to ``models_dir``."""
-        return models_from_terms(ModelStore(self.spark, models_dir).load() if models_dir else self.table("saved_models"))
+        terms = ModelStore(self.spark, models_dir).load() if models_dir else self.table("saved_models")
+        return models_from_terms(terms)
 
     @cached_property
     def targets(self) -> list[Target]:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.text import listed_names
 from panelsmith.operators.deliveries import SEPARATORS
+from panelsmith.operators.latest import keep_latest
 from panelsmith.operators.ranking import accumulate_ranges
-from panelsmith.runtime import local_frame
+from panelsmith.operators.run_files import LIST_SUFFIX
+from panelsmith.runtime import MAX_TARGETS, collect_bounded, local_frame
 from panelsmith.sources.filesystem import Folder, literal_glob
 from panelsmith.sources.tables import require_columns
 
@@ -34,7 +36,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(literal_glob(path))
     if extension not in SEPARATORS:
         raise ValueError(f"Cannot read {path}: the extension must be .parquet, {', '.join(SEPARATORS)}.")
-    return spark.read.csv(literal_glob(path), sep=SEPARATORS[extension], header=True, escape='"', maxColumns=MAX_CSV_COLUMNS)
+    return spark.read.csv(
+        literal_glob(path), sep=SEPARATORS[extension], header=True, escape='"', maxColumns=MAX_CSV_COLUMNS
+    )
 
 
 def read_sample_sheet(spark: SparkSession, path: str, headings: Mapping[str, str] = SHEET_HEADINGS) -> DataFrame:
@@ -76,10 +80,18 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str = "*.txt") ->
     return texts.unionByName(empty, allowMissingColumns=True)
 
 
-def read_feature_list(spark: SparkSession, path: str) -> DataFrame:
-    """``list_rank``, from 1, and ``feature`` for each non-blank line of a list file."""
-    names = spark.read.text(literal_glob(path), wholetext=True).select(F.posexplode(listed_names("value")))
-    return names.selectExpr("pos + 1 AS list_rank", "col AS feature")
+def read_feature_lists(spark: SparkSession, folder: str) -> dict[str, tuple[str, ...]]:
+    """The lines of each ``<target>_selected_features.txt`` below a folder, by target.
+
+    If a target has several, the last path counts, which among results folders is the newest run.
+    """
+    lists = read_text_files(spark, folder, f"*{LIST_SUFFIX}").select(
+        F.replace(F.substring_index("file_path", "/", -1), F.lit(LIST_SUFFIX)).alias("target_name"),
+        "file_path",
+        listed_names("file_text").alias("features"),
+    )
+    newest = collect_bounded(keep_latest(lists, ["target_name"], ["file_path"]), MAX_TARGETS, "targets")
+    return {row.target_name: tuple(row.features) for row in newest}
 
 
 def _file_order(range_template: str) -> list[Column]:

@@ -117,8 +117,8 @@ def stream_weekly_detection(
             seen.upsert(_stamped(_weekly_contributions(increment), increment_no))
             fresh = in_same_batches(seen.read(), increment).where(is_new).drop(*PLACE)
             sums = [F.sum(name).alias(name) for name in ("n_rows", "n_detected", "n_missing", "intensity_sum")]
-            after = fresh.unionByName(before).groupBy(*_WEEK_FEATURE).agg(*sums, F.max("increment_no").alias("increment_no"))
-            totals.upsert(after.where(is_new))
+            last_added = F.max("increment_no").alias("increment_no")
+            totals.upsert(fresh.unionByName(before).groupBy(*_WEEK_FEATURE).agg(*sums, last_added).where(is_new))
 
     for_each_increment(follow(spark, data_dir, "quant_cells", pace), add, outputs, pace)
     mean = "try_divide(intensity_sum, n_rows - n_missing) AS mean_intensity"

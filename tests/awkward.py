@@ -80,7 +80,12 @@ FILES = {
 }
 
 EXTERNAL = [
-    ("moved.csv", 2, 99, 'id,Gene names,pat_x,pat_,y ,Gene names\r\n1,PA,1,2,3,PB\r\n2,PA,,2,4\r\n3,"C, ""short"" β",7\r\n'),
+    (
+        "moved.csv",
+        2,
+        99,
+        'id,Gene names,pat_x,pat_,y ,Gene names\r\n1,PA,1,2,3,PB\r\n2,PA,,2,4\r\n3,"C, ""short"" β",7\r\n',
+    ),
     ("plain.csv", -3, 2, "Gene names,s1,s2\nPA,8,9,10\npa,1,1\n,5,5\n\nPB,junk,2\nGene names,1,1"),
     ("header_only.csv", 1, 2, "Gene names,s1"),
     ("no_range.csv", 2, 1, "Gene names,s1\nPA,1\n"),
@@ -173,7 +178,11 @@ RUN_FILES = [
     ("same time.txt", FULL_LOG + VOTE.format(10, 0.9) + 2 * VOTE.format(0.1, 0.7), MONDAY),
     ("votes.txt", "Target Class: [ 'AA' ]\n" + "".join(VOTE.format(*vote) for vote in TIED_VOTES), MONDAY),
     ("junk.txt", "Target Class: []\nBest parameters: {'l1_ratio': 1}\nMCC test: 1.2.3\nMCC test: 0.5\n", MONDAY),
-    ("numpy.txt", "Best parameters: {'C': np.float64(1.0), 'l1_ratio': .5}\nMCC test: nan\n" + VOTE.format(1, 1), MONDAY),
+    (
+        "numpy.txt",
+        "Best parameters: {'C': np.float64(1.0), 'l1_ratio': .5}\nMCC test: nan\n" + VOTE.format(1, 1),
+        MONDAY,
+    ),
     ("empty.txt", "", datetime(1999, 1, 1, tzinfo=UTC)),
     ("unreadable.txt", None, MONDAY),
     ("upper.TXT", FULL_LOG, MONDAY),

@@ -115,7 +115,8 @@ def elastic_scores(values, labels, c, l1_ratio, scored):
     point, step = np.zeros(design.shape[1]), 4 / (c * np.linalg.norm(design, 2) ** 2)
     for _ in range(5000):
         point -= step * c * (sigmoid(design @ point) - labels) @ design
-        point[1:] = np.sign(point[1:]) * np.maximum(np.abs(point[1:]) - step * l1_ratio, 0) / (1 + step * (1 - l1_ratio))
+        shrunk = np.sign(point[1:]) * np.maximum(np.abs(point[1:]) - step * l1_ratio, 0)
+        point[1:] = shrunk / (1 + step * (1 - l1_ratio))
     return point[0] + scored @ point[1:]
 
 

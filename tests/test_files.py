@@ -33,7 +33,9 @@ def test_lines_keep_their_numbers_when_a_file_is_split_between_tasks(spark, tmp_
 
 def test_sheet_rows_keep_their_order_and_need_all_headings(spark, tmp_path, small_splits):
     header = "remarks,Sample name,code_oncotree,Tumor cell content,TCC_Bioinfo"
-    (tmp_path / "sheet.csv").write_text(f"{header},TCC GROUP\n" + "".join(f"x,S{n},AA,5,NA,low\n" for n in range(1, 200)))
+    (tmp_path / "sheet.csv").write_text(
+        f"{header},TCC GROUP\n" + "".join(f"x,S{n},AA,5,NA,low\n" for n in range(1, 200))
+    )
     sheet = files.read_sample_sheet(spark, f"{tmp_path}/sheet.csv")
     assert rows_of(sheet) == [(n, f"S{n}", "AA", "5", "NA", "low") for n in range(1, 200)]
     (tmp_path / "narrow.csv").write_text(header + "\n")
@@ -43,15 +45,26 @@ def test_sheet_rows_keep_their_order_and_need_all_headings(spark, tmp_path, smal
 
 def test_empty_and_undecodable_text_files_are_listed_too(spark, tmp_path):
     (tmp_path / "run_final").mkdir()
-    for name, content in {"a log.txt": "±".encode(), "empty.txt": b"", "run_final/bad.txt": b"\xff", "b.log": b"x"}.items():
+    for name, content in {
+        "a log.txt": "±".encode(),
+        "empty.txt": b"",
+        "run_final/bad.txt": b"\xff",
+        "b.log": b"x",
+    }.items():
         (tmp_path / name).write_bytes(content)
     found = rows_of(files.read_text_files(spark, str(tmp_path)), "file_path", "file_text")
     assert found == [("a log.txt", "±"), ("empty.txt", ""), ("run_final/bad.txt", None)]
 
 
-def test_a_feature_list_keeps_its_order(spark, tmp_path):
-    (tmp_path / "list.txt").write_text("PB \r\n\r\nPA\n")
-    assert rows_of(files.read_feature_list(spark, f"{tmp_path}/list.txt")) == [(1, "PB"), (2, "PA")]
+def test_the_newest_feature_list_of_each_target_is_read_in_order(spark, tmp_path):
+    for run, text in {
+        "AA_260101_results": "PZ\n",
+        "AA_260105_results": "PB \r\n\r\nPA\n",
+        "BB_260105_results": "",
+    }.items():
+        (tmp_path / run).mkdir()
+        (tmp_path / run / f"{run[:2]}_selected_features.txt").write_text(text)
+    assert files.read_feature_lists(spark, str(tmp_path)) == {"AA": ("PB", "PA"), "BB": ()}
 
 
 def test_external_cohorts_are_imported_with_their_ranges(spark, tmp_path):

@@ -13,7 +13,17 @@ from panelsmith.plans import fits, model_inputs, refits, scoring
 from panelsmith.runtime import local_frame
 from panelsmith.settings import Method
 from panelsmith.sources.artifacts import ModelStore
-from tests.support import balanced, elastic_scores, mcc, optimality_gap, ridge_scores, rows_of, sigmoid, stored, write_study
+from tests.support import (
+    balanced,
+    elastic_scores,
+    mcc,
+    optimality_gap,
+    ridge_scores,
+    rows_of,
+    sigmoid,
+    stored,
+    write_study,
+)
 
 FEATURES = ["P0", "P1", "P2", "P3", "FLAT", "P5"]
 PANELS = {"AA": ["P1", "P0", "FLAT"], "AA_BB": ["P0", "P2", "P5"], "PAIR": ["P3"]}
@@ -46,7 +56,10 @@ def gap(terms, values, truth, **penalty):
 
 @pytest.fixture(scope="module")
 def study(tmp_path_factory):
-    saved = [(at, name, row.part, row.code, 50.0, "high", row[FEATURES].tolist()) for at, (name, row) in enumerate(SPLIT.iterrows())]
+    saved = [
+        (at, name, row.part, row.code, 50.0, "high", row[FEATURES].tolist())
+        for at, (name, row) in enumerate(SPLIT.iterrows())
+    ]
     ignored = [
         (-1, "s005", "held_out", "AA", None, None, [0.0] * 6),
         (900, "s006", "train", "AA", None, None, [math.nan] * 6),
@@ -54,11 +67,23 @@ def study(tmp_path_factory):
     ]
     listed = {**PANELS, "NOBODY": ["P0"], "CC": ["unknown"]}
     targets = [
-        (name, 0.3, [0.5, 0.3, 0.5], [5.0, 0.05], 2, 2, date(2026, 1, 5), "\n".join(panel), "\n".join(OLD_PANELS.get(name, [])))
+        (
+            name,
+            0.3,
+            [0.5, 0.3, 0.5],
+            [5.0, 0.05],
+            2,
+            2,
+            date(2026, 1, 5),
+            "\n".join(panel),
+            "\n".join(OLD_PANELS.get(name, [])),
+        )
         for name, panel in listed.items()
     ]
     header = [(feature, at) for at, feature in enumerate(FEATURES)]
-    return write_study(tmp_path_factory.mktemp("split"), saved_split=saved + ignored, split_columns=header, target_settings=targets)
+    return write_study(
+        tmp_path_factory.mktemp("split"), saved_split=saved + ignored, split_columns=header, target_settings=targets
+    )
 
 
 def hands(spark, target, repeats, n_hands, purpose, members=TRAIN):
@@ -136,7 +161,9 @@ def test_repeated_elastic_nets_are_the_optima_of_the_published_folds(spark, stud
         tested = folds[(folds.target_name == target) & (folds.repeat_no == repeat)].fold_no.eq(fold).to_numpy()
         assert sorted(terms.index) == sorted([*FEATURES, "Intercept", *METRICS])
         assert gap(terms, values[~tested], truth[~tested], l1_ratio=0.5) < 1e-5
-        assert terms["MCC_score"] == pytest.approx(mcc(truth[tested], values[tested] @ terms[FEATURES] > -terms["Intercept"]))
+        assert terms["MCC_score"] == pytest.approx(
+            mcc(truth[tested], values[tested] @ terms[FEATURES] > -terms["Intercept"])
+        )
 
 
 def test_repeated_elastic_nets_reject_empty_input_and_zero_repeats(spark, study, tmp_path):
@@ -155,7 +182,9 @@ def test_nested_cross_validation_matches_brute_force(spark, study):
         hand = dealt[row.repeat_no]
         outer, rest = hand % 3 == row.outer_fold, [h for h in range(9) if h % 3 != row.outer_fold]
         inner_folds = [np.isin(hand, rest[inner::3]) for inner in range(3)]
-        means = {c: np.mean([fold_mcc("AA_BB", c, ~outer & ~inner, inner) for inner in inner_folds]) for c in (0.1, 1, 10)}
+        means = {
+            c: np.mean([fold_mcc("AA_BB", c, ~outer & ~inner, inner) for inner in inner_folds]) for c in (0.1, 1, 10)
+        }
         best = max(means, key=lambda c: round(means[c], 12))
         expected = (110, outer.sum(), best, means[best], fold_mcc("AA_BB", best, ~outer, outer))
         assert (row.n_train, row.n_test, row.best_c, row.inner_mcc, row.outer_mcc) == pytest.approx(expected)
@@ -172,18 +201,26 @@ def test_repeated_cross_validation_matches_brute_force(spark, study):
     assert found["AA"] == pytest.approx((110, labels("AA").sum(), 105, mean, sd, mean - 1.96 * sd, mean + 1.96 * sd))
 
 
-def test_the_older_workflows_hold_out_a_fifth_by_label(spark, study):
-    scored = fits.holdout_ridge(spark, study).toPandas().sort_values("sample_name")
+def test_the_older_workflows_hold_out_a_fifth_by_label(spark, study, tmp_path):
+    scored = fits.holdout_ridge(spark, study, str(tmp_path)).toPandas().sort_values("sample_name")
     for target, panel in PANELS.items():
         rows, truth, values = scored[scored.target_name == target], labels(target, SPLIT), SPLIT[panel].to_numpy()
         training = ~rows.held_out.to_numpy()
         assert (training.sum(), truth[training].sum()) == (120, round(truth.sum() * 0.8))
-        np.testing.assert_allclose(rows.probability, sigmoid(ridge_scores(values[training], truth[training], 1, values)), atol=1e-7)
+        np.testing.assert_allclose(
+            rows.probability, sigmoid(ridge_scores(values[training], truth[training], 1, values)), atol=1e-7
+        )
+
+    ModelStore(spark, f"{tmp_path}/models").save(stored(spark, tmp_path, "coefficients"))
+    rechecked = dict(rows_of(fits.holdout_scores(spark, study, f"{tmp_path}/models"), "target_name", "mcc"))
+    held_out = scored[scored.held_out].groupby("target_name")
+    assert rechecked == pytest.approx({name: mcc(rows.label, rows.probability > 0.5) for name, rows in held_out})
 
     terms = fits.holdout_elastic_net(spark, study).toPandas()
     assert terms.groupby("target_name").size().to_dict() == dict.fromkeys(["AA", "AA_BB", "CC"], 5 * 11)
     members = SPLIT[~scored[scored.target_name == "AA"].held_out.to_numpy()]
-    assert set(terms.n_train) == {120} and set(terms[terms.target_name == "AA"].train_positives) == {labels("AA", members).sum()}
+    assert set(terms.n_train) == {120}
+    assert set(terms[terms.target_name == "AA"].train_positives) == {labels("AA", members).sum()}
     (dealt,) = hands(spark, "AA", 1, 5, tuning.STABILITY_FOLDS, members)
     for fold, rows in terms[terms.target_name == "AA"].groupby("fold_no"):
         fitted = members[dealt != fold]
@@ -203,8 +240,13 @@ def test_standardised_refits_are_optimal_and_score_unscaled_cohorts(spark, study
         np.testing.assert_allclose((SPLIT[panel] - rows.scaler_mean[panel]) / rows.scaler_scale[panel], SCALED[panel])
         assert rows.term_value["MCC_score"] == held_out_mcc[target]
     assert rows_of(stored(spark, tmp_path, "unknown_features")) == [("CC", "unknown")]
-    assert rows_of(stored(spark, tmp_path, "left_out_rows"), "reason") == [("missing_values",), ("no_name",), ("saved_again",)]
-    assert rows_of(stored(spark, tmp_path, "cross_validation"), "target_name", "n_fits") == [("AA", 105), ("AA_BB", 105)]
+    assert rows_of(stored(spark, tmp_path, "left_out_rows"), "reason") == [
+        ("missing_values",),
+        ("no_name",),
+        ("saved_again",),
+    ]
+    cross_validated = rows_of(stored(spark, tmp_path, "cross_validation"), "target_name", "n_fits")
+    assert cross_validated == [("AA", 105), ("AA_BB", 105)]
     assert stored(spark, tmp_path, "scaler").count() == len(FEATURES)
 
 
@@ -214,7 +256,8 @@ def test_panel_variants_score_as_their_brute_force_fits(spark, study):
     assert {(row.target_name, row.variant) for row in found} == expected
     for row in found:
         panel = (OLD_PANELS if row.variant == "old_raw" else PANELS)[row.target_name]
-        values, truth = (SCALED if row.variant == "new_scaled" else SPLIT)[panel].to_numpy(), labels(row.target_name, SPLIT)
+        values = (SCALED if row.variant == "new_scaled" else SPLIT)[panel].to_numpy()
+        truth = labels(row.target_name, SPLIT)
         predicted = ridge_scores(values[:110], truth[:110], row.ridge_c, values) > 0
         assert (row.n_features, row.n_shared) == (len(panel), int(row.target_name == "AA"))
         assert row.train_mcc == pytest.approx(mcc(truth[:110], predicted[:110]))

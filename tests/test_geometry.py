@@ -36,7 +36,12 @@ def test_exact_neighbours_across_many_regions_with_ties_and_a_crowd_of_copies(sp
     random = np.random.default_rng(0)
     crowded = random.normal(size=(900, 4))
     crowded[::3], crowded[1], crowded[2] = crowded[0], 50.0, crowded[4]
-    clouds = {"crowded": crowded, "lattice": random.integers(0, 12, (500, 2)).astype(float), "few": np.eye(3), "one": np.eye(1)}
+    clouds = {
+        "crowded": crowded,
+        "lattice": random.integers(0, 12, (500, 2)).astype(float),
+        "few": np.eye(3),
+        "one": np.eye(1),
+    }
     found = nearest_neighbors(points_frame(spark, **clouds), 5, block_rows=40)
     expected = [
         (target, f"s{at:05}", rank, f"s{other:05}", pytest.approx(row[other], abs=0))
@@ -77,7 +82,9 @@ def test_the_approximate_graph_covers_every_panel(spark, tiny_study):
 def test_projections_match_a_singular_value_decomposition(spark, request, study):
     data_dir = request.getfixturevalue(study)
     found = maps.sample_projection(spark, data_dir).toPandas().sort_values("sample_name")
-    clouds = {target: cloud for target, cloud in standardized_panels(data_dir) if (np.ptp(cloud, axis=0) > 0).sum() >= 3}
+    clouds = {
+        target: cloud for target, cloud in standardized_panels(data_dir) if (np.ptp(cloud, axis=0) > 0).sum() >= 3
+    }
     assert clouds and set(found.target_name) == set(clouds)
     for target, cloud in clouds.items():
         axes = np.linalg.svd(cloud).Vh[:3]

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators import evaluation, stability
 from panelsmith.operators.cohort import exclude_values, screen_samples
+from panelsmith.operators.deliveries import melt_quant_lines
 from panelsmith.operators.matrix import Matrix, assemble, named_columns
 from panelsmith.operators.models import Model, Term, score_samples
 from panelsmith.operators.quantiles import exact_quantiles
 from panelsmith.operators.ranking import running_total, shuffle_within
 from panelsmith.operators.run_files import LogField, log_summaries
 from panelsmith.runtime import collect_bounded, local_frame
-from panelsmith.settings import Exclusions
+from panelsmith.settings import Exclusions, Method
 from tests.support import rows_of
 
 
@@ -60,7 +61,9 @@ def test_collecting_more_than_the_bound_fails_instead_of_cutting(spark):
 
 def test_vectors_follow_the_feature_list_and_keep_every_sample(spark):
     cells = [("s1", "B", 2.0), ("s1", "A", 1.0), ("s2", "B", None), ("s3", "other", 9.0)]
-    matrix = assemble(local_frame(spark, cells, "name string, feature string, x double"), ["name"], "x", ["B", "C", "A"])
+    matrix = assemble(
+        local_frame(spark, cells, "name string, feature string, x double"), ["name"], "x", ["B", "C", "A"]
+    )
     assert dict(matrix.rows.collect()) == {"s1": [2.0, None, 1.0], "s2": [None] * 3, "s3": [None] * 3}
     narrowed = matrix.restrict(["A", "unknown", "B", "A"])
     assert (narrowed.features, dict(narrowed.rows.collect())["s1"]) == (("A", "B"), [1.0, 2.0])
@@ -78,7 +81,9 @@ def test_excluding_values_keeps_nulls(spark):
 
 
 def test_further_classes_can_be_excluded(spark):
-    samples = local_frame(spark, [("s1", "AA", None), ("s2", "BB", None)], "sample_name string, class_code string, tcc_group string")
+    samples = local_frame(
+        spark, [("s1", "AA", None), ("s2", "BB", None)], "sample_name string, class_code string, tcc_group string"
+    )
     screened = screen_samples(samples, samples.select("sample_name"), Exclusions(other_classes=("BB",)))
     assert rows_of(screened, "sample_name", "reason") == [("s1", None), ("s2", "unspecified_class")]
 
@@ -115,14 +120,16 @@ def test_stability_selection_of_a_worked_example(spark):
         "MCC_score": [0.75, 0.85, 0.65, 0.75],
     }
     rows = [(1, name, value) for name, values in fits.items() for value in values]
-    summary = stability.term_statistics(local_frame(spark, rows, "run int, term_name string, term_value double"), ["run"])
-    panel = stability.ranked_panel(stability.significance(summary, ["run"], 0.01), ["run"])
+    summary = stability.term_statistics(
+        local_frame(spark, rows, "run int, term_name string, term_value double"), ["run"]
+    )
+    panel = stability.ranked_panel(stability.significance(summary, ["run"], Method()), ["run"])
     assert rows_of(panel, "panel_rank", "feature", "wald", "p_adjusted") == [
         (1, "PA", pytest.approx(37.5), pytest.approx(1.17531e-9, rel=1e-5, abs=0)),
         (2, "PE", math.inf, 0.0),
         (3, "PD", pytest.approx(9.375), pytest.approx(0.0024746, rel=1e-5)),
     ]
-    alone = stability.significance(summary, ["run"], 0.01, features_only=True)
+    alone = stability.significance(summary, ["run"], Method(test_features_only=True))
     assert dict(rows_of(alone, "term_name", "p_adjusted"))["PD"] == pytest.approx(math.erfc((9.375 / 2) ** 0.5) * 4 / 3)
 
 
@@ -132,3 +139,12 @@ def test_callers_can_extract_their_own_log_fields(spark):
     files = local_frame(spark, logs, "file_path string, file_text string, modified_at timestamp")
     summary = log_summaries(files, [LogField("total", r"read (\d+) of (\w+)", "bigint", group=2)])
     assert rows_of(summary, "source_file", "total") == [("a.txt", 40), ("b.txt", None), ("c.txt", None)]
+
+
+def test_a_file_with_thousands_of_columns_is_paired_by_sample_id(spark):
+    ids = range(2000)
+    header = ["Gene names", *(f"pat_S{n}" for n in ids), *(f"Identification metadata S{n}" for n in reversed(ids))]
+    line = ["PA", *map(str, ids), *(f"num_peptides={n};" for n in reversed(ids))]
+    rows = [("quant/wide.csv", line_no, ",".join(fields)) for line_no, fields in enumerate([header, line])]
+    melted = melt_quant_lines(local_frame(spark, rows, "file_path string, line_no int, line_text string"))
+    assert rows_of(melted, "col_no", "sample_name", "intensity", "peptides") == [(n + 1, f"S{n}", n, n) for n in ids]

@@ -1,11 +1,8 @@
 """Stored tables: replacing, upserting, surviving a stop, and the reports that jobs write."""
 
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
-from panelsmith.operators.latest import keep_latest
 from panelsmith.operators.models import Model, Term, models_from_terms, terms_frame
 from panelsmith.plans import intake, model_inputs, predictions, profiles, runs, samples, scoring, selection
 from panelsmith.plans.intake_sql import MERGED_MEASUREMENTS
@@ -13,7 +10,7 @@ from panelsmith.plans.predictions_sql import LATEST_PREDICTIONS
 from panelsmith.runtime import local_frame
 from panelsmith.sources import outputs
 from panelsmith.sources.artifacts import ModelStore
-from panelsmith.sources.outputs import Table, UpsertTable
+from panelsmith.sources.outputs import Merge, Table, UpsertTable
 from tests.awkward import AWKWARD_TABLES, COMMA, PREDICTIONS
 from tests.support import assert_same_rows, query, rows_of, stored, write_study
 
@@ -41,7 +38,7 @@ def test_partition_values_come_back_unchanged(spark, tmp_path):
 
 def test_upserts_are_folded_without_losing_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(outputs, "FOLD_EVERY", 2)
-    table = UpsertTable(spark, str(tmp_path), partial(keep_latest, keys=["key"], order=["seen"]))
+    table = UpsertTable(spark, str(tmp_path), Merge(keys=["key"], order=["seen"]))
     expected = {}
     for step, seen in enumerate([5, 1, 7, 3, 9, 2, 8, 4]):
         if step == 3:

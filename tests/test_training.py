@@ -18,9 +18,15 @@ from tests.support import mcc, optimality_gap, rows_of, sigmoid, stored, write_s
 
 MARKERS = {"AA": ["P00", "P01", "P02"], "BB_RARE": ["P03", "P04"]}
 METHOD = Method(score_repeats=3)
-SETTINGS = {"c_values": [0.2, 1.0], "l1_ratios": [0.5], "elnet_repeats": 4, "nested_repeats": 2, "run_date": "2026-01-05"}
+SETTINGS = {
+    "c_values": [0.2, 1.0],
+    "l1_ratios": [0.5],
+    "elnet_repeats": 4,
+    "nested_repeats": 2,
+    "run_date": "2026-01-05",
+}
 TARGETS = [
-    {**SETTINGS, "name": "AA", "split_size": 0.3, "feature_list": MARKERS["AA"]},
+    {**SETTINGS, "name": "AA", "split_size": 0.3},
     {**SETTINGS, "name": "BB_RARE"},
     {**SETTINGS, "name": "CC", "split_size": 0.3, "c_values": [1e-4]},
     {**SETTINGS, "name": "RARE"},
@@ -56,7 +62,9 @@ def study(spark, tmp_path_factory):
     details = {"Tumor cell content": 60, "TCC_Bioinfo": "NA", "TCC GROUP": "high"}
     sheet.assign(**details).to_csv(raw / "sheet.csv", index_label="Sample name")
     (raw / "targets.json").write_text(json.dumps(TARGETS))
-    report = importing.import_study(spark, f"{raw}/study", f"{raw}/sheet.csv", f"{raw}/deliveries", f"{raw}/targets.json")
+    report = importing.import_study(
+        spark, f"{raw}/study", f"{raw}/sheet.csv", f"{raw}/deliveries", f"{raw}/targets.json"
+    )
     assert rows_of(report, "status") == [("ok",), ("ok",)]
     return f"{raw}/study"
 
@@ -116,7 +124,8 @@ def test_planted_markers_lead_the_panels_and_follow_from_the_fold_coefficients(s
 
 
 def test_a_target_trained_alone_gets_the_optimum_of_its_training_rows(spark, study, trained, tmp_path):
-    alone = training.train_target_classifier(spark, study, str(tmp_path), "AA", METHOD).toPandas().sort_values("sample_name")
+    result = training.train_target_classifier(spark, study, str(tmp_path), "AA", METHOD)
+    alone = result.toPandas().sort_values("sample_name")
     together = stored(spark, trained[0], "AA_260105_results/probabilities").toPandas().sort_values("sample_name")
     np.testing.assert_allclose(alone.probability, together.probability, rtol=1e-6)
     held_out = alone[alone.split_name == "held_out"]
@@ -125,14 +134,18 @@ def test_a_target_trained_alone_gets_the_optimum_of_its_training_rows(spark, stu
     preparation.export_cohort_split(spark, study, str(tmp_path))
     terms = dict(rows_of(ModelStore(spark, f"{tmp_path}/AA_260105_results/model").load(), "term_name", "coefficient"))
     intercept, coefficients = terms.pop("Intercept"), list(terms.values())
-    exported = rows_of(load_matrix(spark, f"{tmp_path}/split").restrict(terms).rows, "sample_name", "split_name", "vector")
+    exported = rows_of(
+        load_matrix(spark, f"{tmp_path}/split").restrict(terms).rows, "sample_name", "split_name", "vector"
+    )
     values, in_training = np.array([row[2] for row in exported]), np.array([row[1] == "train" for row in exported])
     np.testing.assert_array_equal(in_training, alone.split_name == "train")
-    assert optimality_gap(values[in_training], alone.label.to_numpy()[in_training], intercept, coefficients, trained[1]["AA"].ridge_c) < 1e-5
+    labels, c = alone.label.to_numpy(), trained[1]["AA"].ridge_c
+    assert optimality_gap(values[in_training], labels[in_training], intercept, coefficients, c) < 1e-5
     np.testing.assert_allclose(alone.probability, sigmoid(values @ coefficients + intercept))
 
-    refitted = refits.refit_standardized(spark, study, split_dir=f"{tmp_path}/split", method=METHOD)
-    assert dict(rows_of(refitted.where("term_name = 'MCC_score'"), "target_name", "term_value")).get("AA") > 0.8
+    refitted = refits.refit_standardized(spark, study, None, f"{tmp_path}/split", str(trained[0]), METHOD)
+    scores = dict(rows_of(refitted.where("term_name = 'MCC_score'"), "target_name", "term_value"))
+    assert set(scores) == set(MARKERS) and min(scores.values()) > 0.8
 
 
 def test_results_feed_the_log_collector_and_the_scoring_jobs(spark, study, trained):
@@ -140,7 +153,12 @@ def test_results_feed_the_log_collector_and_the_scoring_jobs(spark, study, train
     logs = {row.tumor_type: row for row in runs.collect_run_results(spark, study, results_dir=str(output)).collect()}
     log, row = logs["'BB', 'RARE'"], summary["BB_RARE"]
     assert len(logs) == 4 and logs["'CC'"].mcc_test is None
-    assert (log.c, log.l1_ratio, log.proteins_selected, log.ridge_c) == (row.elnet_c, row.l1_ratio, row.panel_size, row.ridge_c)
+    assert (log.c, log.l1_ratio, log.proteins_selected, log.ridge_c) == (
+        row.elnet_c,
+        row.l1_ratio,
+        row.panel_size,
+        row.ridge_c,
+    )
     assert (log.mcc_test, *log[-4:]) == (pytest.approx(row.held_out_mcc, abs=1e-6), row.tn, row.fp, row.fn, row.tp)
     assert log.mcc_train.startswith(f"{row.cv_mcc:.4f} ± ")
     assert runs.ridge_c_votes(spark, study, str(output)).toPandas().n_votes.sum() == 2 * 6
@@ -160,7 +178,9 @@ def test_a_restart_redoes_only_unfinished_targets(spark, study, trained, caplog)
     with caplog.at_level(logging.INFO, "panelsmith"):
         again = training.train_all_targets(spark, study, str(output), method=METHOD).collect()
     assert "1 of 4 targets" in caplog.text
-    assert {row.target_name: tuple(row) for row in again} == {name: pytest.approx(tuple(row)) for name, row in summary.items()}
+    assert {row.target_name: tuple(row) for row in again} == {
+        name: pytest.approx(tuple(row)) for name, row in summary.items()
+    }
     versions = {target: len(list(output.glob(f"{target}_260105_results/model/v*"))) for target in summary}
     assert versions == {"AA": 1, "BB_RARE": 3, "CC": 1, "RARE": 1}
     assert not list(output.glob("_staging*"))
