@@ -15,6 +15,9 @@ import numpy as np
 # covers every feature, so this bounds the work per pass without changing the optimum.
 SPARE_COEFFICIENTS = 128
 
+# Rows far from the boundary, with under this share of the mean curvature, are left out of the Hessian only.
+NEGLIGIBLE_CURVATURE = 1e-4
+
 
 class Problem(NamedTuple):
     """One fit as tasks see it.
@@ -55,23 +58,22 @@ def start_at(point: np.ndarray) -> Search:
     return Search(point, _working_set(point != 0, np.zeros(len(point))), point)
 
 
-def measure(problem: Problem, search: Search, design: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Loss, confusion counts of fitted and tested rows, gradient and Hessian, as one flat array."""
-    labels, weights = codes & 1, problem.weights[codes]
-    scores = design @ search.point
-    outcome = 2 * labels + (scores > 0)
-    confusion = [np.bincount(outcome[rows], minlength=4) for rows in (weights > 0, problem.tested[codes])]
-
+def measure(search: Search, design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted loss of some rows at the search's point, its gradient and its Hessian, as one flat array."""
     sides = 1.0 - 2 * labels
-    against, odds = sides * scores, np.exp(-np.abs(scores))
+    against = sides * (design @ search.point)
+    odds = np.exp(-np.abs(against))
+    shares = weights / (1 + odds)
     loss = weights @ (np.maximum(against, 0) + np.log1p(odds))
-    gradient = (weights * sides * np.where(against > 0, 1, odds) / (1 + odds)) @ design
+    gradient = (shares * sides * np.maximum(odds, against > 0)) @ design
 
-    curvature = weights * odds / (1 + odds) ** 2
-    rows = np.flatnonzero(curvature > 1e-4 * curvature.mean())
-    scaled = design[rows] if len(search.working) == design.shape[1] else design[:, search.working][rows]
-    scaled *= np.sqrt(curvature[rows])[:, None]
-    return np.concatenate([[loss], *confusion, gradient, (scaled.T @ scaled).ravel()])
+    curvature = shares * odds / (1 + odds)
+    rows = np.flatnonzero(curvature > NEGLIGIBLE_CURVATURE * curvature.mean())
+    scaled = design.take(rows, axis=0)
+    if len(search.working) < design.shape[1]:
+        scaled = scaled.take(search.working, axis=1)
+    scaled *= np.sqrt(curvature.take(rows))[:, None]
+    return np.concatenate([[loss], gradient, (scaled.T @ scaled).ravel()])
 
 
 def advance(problem: Problem, search: Search, sums: np.ndarray) -> Search:
@@ -84,12 +86,12 @@ def advance(problem: Problem, search: Search, sums: np.ndarray) -> Search:
     if not objective <= search.objective * (1 + 1e-11):
         return search._replace(point=(point + search.best) / 2, iterations=search.iterations + 1)
 
-    search = search._replace(best=point, objective=objective, confusion=sums[1:9].copy())
-    gradient = sums[9 : 9 + len(point)] + l2 * point
+    search = search._replace(best=point, objective=objective)
+    gradient = sums[1 : 1 + len(point)] + l2 * point
     violation = np.where(point != 0, np.abs(gradient + l1 * np.sign(point)), np.abs(gradient) - l1)
     proposal = point.copy()
     if len(working) and violation.max() > problem.tolerance:
-        hessian = sums[9 + len(point) :].reshape(len(working), -1)
+        hessian = sums[1 + len(point) :].reshape(len(working), -1)
         hessian = hessian + np.diag(l2[working] + 1e-12 * (1 + hessian.diagonal()))
         proposal[working] = _lasso(hessian, gradient[working], point[working], l1[working])
         step = (proposal - point)[working]
@@ -116,7 +118,7 @@ def _lasso(hessian: np.ndarray, gradient: np.ndarray, point: np.ndarray, l1: np.
     current, signs, slope = point, np.sign(point), gradient
     for _ in range(4 * len(point)):
         free, goal = (signs != 0) | (l1 == 0), current.copy()
-        goal[free] -= np.linalg.solve(hessian[free][:, free], (slope + l1 * signs)[free])
+        goal[free] -= np.linalg.solve(hessian.compress(free, 0).compress(free, 1), (slope + l1 * signs)[free])
         crossing = l1 * signs * goal < 0
         reached = np.where(crossing, 0.0, goal)
         if crossing.any() and model(reached) >= model(current):

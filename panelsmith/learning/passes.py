@@ -164,19 +164,25 @@ def _pilot(
 
 
 def _iterate(problem: Problem, origin: np.ndarray, design: np.ndarray, codes: np.ndarray) -> Search:
-    search = start_at(origin)
+    fitted = np.flatnonzero(problem.weights[codes])
+    rows, search = (design.take(fitted, axis=0), codes[fitted] & 1, problem.weights[codes[fitted]]), start_at(origin)
     while not search.converged and search.iterations < MAX_ITERATIONS // 4:
-        search = advance(problem, search, measure(problem, search, design, codes))
+        search = advance(problem, search, measure(search, *rows))
     return search
 
 
 def _measure_tile(tiling: Tiling, work: Mapping, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per fit: the confusion counts of its fitted and of its tested rows, followed by its Newton sums."""
     totals = {}
     for batch in batches:
         lane = batch["tile"][0].as_py() % tiling.lanes
         problems = {fit: problem for fit, (problem, _) in work.items() if tiling.lane(fit) == lane}
         for fit, design, codes in _views(problems, batch):
-            totals[fit] = totals.get(fit, 0) + measure(*work[fit], design, codes)
+            problem, search = work[fit]
+            labels, weights = codes & 1, problem.weights[codes]
+            outcomes = 2 * labels + (design @ search.point > 0)
+            counts = [np.bincount(outcomes, among, minlength=4) for among in (weights > 0, problem.tested[codes])]
+            totals[fit] = totals.get(fit, 0) + np.concatenate([*counts, measure(search, design, labels, weights)])
     yield from _sum_batches(totals)
 
 
@@ -193,7 +199,10 @@ def _combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _step(work: Mapping, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from _search_batches({fit: advance(*work[fit], sums) for fit, sums in _add_up(batches).items()})
+    stepped = {
+        fit: advance(*work[fit], sums[8:])._replace(confusion=sums[:8]) for fit, sums in _add_up(batches).items()
+    }
+    yield from _search_batches(stepped)
 
 
 def _sum_batches(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:

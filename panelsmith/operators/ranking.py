@@ -30,7 +30,9 @@ def shuffle_within(rows: DataFrame, by: Sequence[str], key: str, seed: int, purp
 
     The order depends only on the seed, the purpose and ``key``. ``rows`` is read twice.
     """
-    range_bits = (4 * rows.sparkSession.sparkContext.defaultParallelism).bit_length()
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    range_bits = (4 * tasks).bit_length()
     draw = random_bits(seed, purpose, key)
     ranged = rows.withColumns({"_draw": draw, "_range": F.shiftright(draw, 64 - range_bits)})
     numbered = accumulate_ranges(ranged, by, ["_draw", key], F.lit(1))

@@ -91,11 +91,16 @@ class Imputation:
 
 @dataclass(frozen=True)
 class Method:
-    """The choices that all targets of a study share."""
+    """The choices that all targets of a study share.
+
+    Imputation and detection rates learn from all measured samples, held-out ones too. To prevent that,
+    set ``fit_on`` to a CSV or Parquet table whose ``sample_name`` column lists the samples they may use.
+    """
 
     exclusions: Exclusions = Exclusions()
     imputation: Imputation = Imputation()
     detection_threshold: float = 0.7
+    fit_on: str | None = None
     split_seed: int = 1
     fold_seed: int = 93
     folds: int = 3

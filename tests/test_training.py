@@ -11,6 +11,7 @@ import pytest
 
 from panelsmith import cli
 from panelsmith.plans import importing, preparation, refits, runs, scoring, training
+from panelsmith.plans.study import Study
 from panelsmith.settings import Method
 from panelsmith.sources.artifacts import ModelStore, load_matrix
 from panelsmith.sources.run_folders import RunFolders
@@ -97,6 +98,16 @@ def test_prepared_data_is_complete_and_keeps_observed_values(spark, study, tmp_p
     assert 0 < lacking == n_training - stored(spark, tmp_path, "training_zscores").count()
 
 
+def test_imputation_and_detection_can_be_kept_to_listed_samples(spark, study, tmp_path):
+    listed = CLASSES.index[:30]
+    listed.to_frame(name="sample_name").to_csv(tmp_path / "listed.csv", index=False)
+    source = Study(spark, study)
+    cohort = preparation.Cohort.load(source, source.targets, Method(fit_on=f"{tmp_path}/listed.csv"))
+    assert cohort.intensities.moments["P00"].mean == pytest.approx(VALUES.P00[listed].mean())
+    assert (cohort.candidates["AA"], cohort.candidates["CC"]) == (tuple(WELL_DETECTED), ())
+    assert cohort.intensities.matrix.rows.count() == len(CLASSES)
+
+
 def test_every_target_gets_a_status_and_untrainable_ones_do_not_stop_the_rest(trained):
     _, summary = trained
     statuses = {target: row.status for target, row in summary.items()}
