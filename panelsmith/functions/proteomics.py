@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelsmith.functions.expressions import constant
 from panelsmith.functions.text import parse_number, strip
 from panelsmith.settings import CODE_SEPARATOR
 
@@ -16,6 +17,9 @@ HEADER_TAGS = ("Identification metadata ", "zscore_", "pat_")
 # The rewrites that turn an evidence text into a number, in order.
 EVIDENCE_REWRITES = (("num_peptides=", ""), (";", ""), ("detected in batch", "0"))
 
+# Nearly all evidence is one of these texts, and looking them up is much cheaper than parsing them.
+_USUAL_EVIDENCE = {"detected in batch;": 0, **{f"num_peptides={count};": count for count in range(1, 21)}}
+
 
 def sample_id(header: Column, tags: Sequence[str] = HEADER_TAGS) -> Column:
     """The sample that a column header names: the header without any tag, stripped."""
@@ -26,10 +30,11 @@ def sample_id(header: Column, tags: Sequence[str] = HEADER_TAGS) -> Column:
 
 def peptide_count(evidence: Column) -> Column:
     """The number of peptides behind a measurement: 0 without evidence, null if it is unreadable."""
-    text = F.coalesce(evidence, F.lit("0"))
+    text = evidence
     for old, new in EVIDENCE_REWRITES:
         text = F.replace(text, F.lit(old), F.lit(new))
-    return parse_number(text)
+    looked_up = F.try_element_at(constant(_USUAL_EVIDENCE, "map<string, double>"), evidence)
+    return F.when(evidence.isNull(), 0.0).otherwise(F.coalesce(looked_up, parse_number(text)))
 
 
 def is_detected(peptides: Column) -> Column:
