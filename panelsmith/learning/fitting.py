@@ -155,7 +155,10 @@ class Fitted:
         return self.terms().where("kind <> 'metric'").withColumnRenamed("term_value", "coefficient")
 
     def _table(self, with_points: bool = False) -> DataFrame:
-        """A row per fit. ``n_train`` and ``n_positives`` count its fitted and tested rows together."""
+        """A row per fit. ``n_train`` and ``n_positives`` count its fitted and tested rows together.
+
+        The confusion columns first hold the counts of the fitted rows, and end up with those of the tested ones.
+        """
         rows = [
             (number, *fit.key, s.best if with_points else None, s.confusion, s.objective, s.iterations, s.converged)
             for number, (fit, s) in enumerate(self.results)
@@ -195,7 +198,9 @@ def run_fits(data: TrainingSet, fits: Sequence[Fit], folding: Folding = Folding(
         raise ValueError(f"These fits have more than {MAX_COEFFICIENTS} coefficients; train fewer targets at a time.")
 
     n_rows = max(sum(counts) for counts in data.counts.values())
-    tiling = Tiling.choose(n_rows, len(data.matrix.features) + 1, len(fits), spark.sparkContext.defaultParallelism)
+    # A row holds a double per feature, and a code a quarter of that size per target and repeat.
+    width = 1 + len(data.matrix.features) + len({(fit.target, fit.repeat) for fit in fits}) // 4
+    tiling = Tiling.choose(n_rows, width, len(fits), spark.sparkContext.defaultParallelism)
     deals, families, problems = [{} for _ in range(tiling.lanes)], {}, []
     columns = {features: tuple(data.matrix.positions(features)) for features in {fit.features for fit in fits}}
     for number, fit in enumerate(fits):
@@ -208,7 +213,7 @@ def run_fits(data: TrainingSet, fits: Sequence[Fit], folding: Folding = Folding(
                 weights=weights,
                 tested=tested,
                 l1_ratio=float(fit.l1_ratio),
-                tolerance=1e-8 + 1e-11 * fit.c * sum(data.counts[fit.target]),
+                total_weight=fit.c * sum(data.counts[fit.target]),
                 family=families.setdefault((fit.target, fit.variant, fit.features, fit.c, fit.l1_ratio), number),
             )
         )

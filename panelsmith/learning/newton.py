@@ -24,7 +24,7 @@ class Problem(NamedTuple):
 
     A row's code in column ``deal`` is 2 * hand + label, or -1 if the row is not the target's.
     ``weights`` and ``tested`` are looked up by that code. ``family`` is the number of the first fit that
-    differs from this one only in its folds.
+    differs from this one only in its folds, and ``total_weight`` is at least the sum of its rows' weights.
     """
 
     columns: tuple[int, ...]
@@ -32,14 +32,20 @@ class Problem(NamedTuple):
     weights: np.ndarray
     tested: np.ndarray
     l1_ratio: float
-    tolerance: float
+    total_weight: float
     family: int
+    precision: float = 1e-11
+
+    @property
+    def tolerance(self) -> float:
+        """The largest violation of the optimality conditions that counts as none."""
+        return self.precision * (1000 + self.total_weight)
 
     def on_all_rows(self) -> Problem:
         """The same fit without leaving out any fold, to be solved roughly as a starting point."""
         weights = np.tile(self.weights.reshape(-1, 2).max(axis=0), len(self.weights) // 2)
         weights[-2:] = 0
-        return self._replace(weights=weights, tolerance=0.01 + 1e5 * self.tolerance)
+        return self._replace(weights=weights, total_weight=2 * self.total_weight, precision=1e-6)
 
 
 class Search(NamedTuple):
@@ -83,7 +89,9 @@ def advance(problem: Problem, search: Search, sums: np.ndarray) -> Search:
     l2 = 1 - l1
     l1[0] = l2[0] = 0
     objective = sums[0] + l1 @ np.abs(point) + l2 @ point**2 / 2
-    if not objective <= search.objective * (1 + 1e-11):
+    if np.isnan(objective):
+        raise ValueError("Training vectors must have no gaps.")
+    if objective > search.objective * (1 + 1e-11):
         return search._replace(point=(point + search.best) / 2, iterations=search.iterations + 1)
 
     search = search._replace(best=point, objective=objective)

@@ -34,11 +34,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
-    def names(self) -> list[str]:
-        """The folder's entries in ascending order; none if it does not exist."""
-        if not self.has(""):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._locate("")))
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, if any does."""
+        matches = self._files.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))

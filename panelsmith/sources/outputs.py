@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import logging
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any, NamedTuple
@@ -26,6 +25,8 @@ from panelsmith.sources.filesystem import Folder, literal_glob
 logger = logging.getLogger(__name__)
 
 MARKER = "_complete.json"
+VERSION_DIGITS = 8
+LOGGED_FINDINGS = 20
 
 # Every this many upserts are folded into one folder, and so on upwards. A row is then rewritten only
 # a logarithmic number of times, and a read opens a logarithmic number of folders.
@@ -103,7 +104,7 @@ class Table:
 
     def next_number(self) -> int:
         """The number that the next write gets."""
-        return 1 + max((int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v\d+", name)), default=0)
+        return 1 + int((self.folder.last_match("v" + "[0-9]" * VERSION_DIGITS) or "v0")[1:])
 
     def _path(self, number: int) -> str:
         return f"{self.folder.path}/{_version_name(number)}"
@@ -195,7 +196,7 @@ class Outputs:
         """Log a short list of problems and return it as a frame, ready to be written with the results."""
         rows = list(rows)
         if rows:
-            logger.warning("%s: %s", what, "; ".join(", ".join(map(str, row)) for row in rows))
+            logger.warning("%s (%d): %s", what, len(rows), rows[:LOGGED_FINDINGS])
         return local_frame(self.spark, rows, schema)
 
 
@@ -205,4 +206,4 @@ def folder_name(name: str) -> str:
 
 
 def _version_name(number: int) -> str:
-    return f"v{number:06d}"
+    return f"v{number:0{VERSION_DIGITS}d}"

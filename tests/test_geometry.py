@@ -33,6 +33,7 @@ def standardized_panels(data_dir):
 @pytest.mark.parametrize("sample_limit", [regions.MAX_SAMPLED_VALUES, 600], ids=["full_sample", "limited_sample"])
 def test_exact_neighbours_across_many_regions_with_ties_and_a_crowd_of_copies(spark, monkeypatch, sample_limit):
     monkeypatch.setattr(regions, "MAX_SAMPLED_VALUES", sample_limit)
+    monkeypatch.setattr(regions, "CHUNK_ROWS", 100)
     random = np.random.default_rng(0)
     crowded = random.normal(size=(900, 4))
     crowded[::3], crowded[1], crowded[2] = crowded[0], 50.0, crowded[4]

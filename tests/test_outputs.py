@@ -21,12 +21,12 @@ def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
         table.read()
     table.replace(spark.range(2))
     # The unmarked folder with a damaged file is made up to stand for a write that was stopped.
-    (tmp_path / "odd [name]/v000002").mkdir()
-    (tmp_path / "odd [name]/v000002/part-0.parquet").write_text("cut off")
+    (tmp_path / "odd [name]/v00000002").mkdir()
+    (tmp_path / "odd [name]/v00000002/part-0.parquet").write_text("cut off")
     assert rows_of(table.read()) == [(0,), (1,)]
     table.replace(spark.range(5, 6))
     assert rows_of(table.read()) == [(5,)]
-    assert table.live_paths() == [f"{tmp_path}/odd [name]/v000003"]
+    assert table.live_paths() == [f"{tmp_path}/odd [name]/v00000003"]
 
 
 def test_partition_values_come_back_unchanged(spark, tmp_path):
@@ -42,7 +42,7 @@ def test_upserts_are_folded_without_losing_rows(spark, tmp_path, monkeypatch):
     expected = {}
     for step, seen in enumerate([5, 1, 7, 3, 9, 2, 8, 4]):
         if step == 3:
-            (tmp_path / "v000004").mkdir()
+            (tmp_path / "v00000004").mkdir()
         table.upsert(local_frame(spark, [(step % 3, seen), (10 + step, seen)], "key int, seen int"))
         expected |= {step % 3: max(seen, expected.get(step % 3, 0)), 10 + step: seen}
         assert dict(table.read().collect()) == expected
