@@ -28,7 +28,7 @@ def parse_number(text: Column | str) -> Column:
 
 def split_lines(text: Column | str) -> Column:
     """The lines of a text with LF or CRLF line ends."""
-    return F.split(text, r"\r?\n")
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def listed_names(text: Column | str) -> Column:
@@ -46,6 +46,13 @@ def split_fields(line: Column, separator: str) -> Column:
     return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(line, separator))
 
 
+def field_at(line: Column, index: Column, separator: str) -> Column:
+    """One field of a line, counted from 0, without parsing those after it. Empty if the line is too short."""
+    field = f"(?:{_QUOTED})?+[^{separator}]*+"
+    pattern = F.format_string(rf"\A(?:{field}{separator}){{%d}}+({field})", index)
+    return _unquote(F.call_function("regexp_extract", line, pattern))
+
+
 def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
 

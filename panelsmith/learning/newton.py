@@ -112,6 +112,8 @@ def advance(problem: Problem, search: Search, sums: np.ndarray) -> Search:
 
 
 def _working_set(in_use: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    if len(in_use) <= SPARE_COEFFICIENTS:
+        return np.arange(len(in_use))
     priority = np.where(in_use, np.inf, pull)
     priority[0] = np.inf
     return np.sort(np.argsort(-priority, kind="stable")[: in_use.sum() + max(SPARE_COEFFICIENTS, in_use.sum() // 2)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.expressions import computed_once, constant
 from panelsmith.functions.proteomics import sample_id
-from panelsmith.functions.text import parse_number, split_fields, split_lines
+from panelsmith.functions.text import field_at, parse_number, split_fields, split_lines
 from panelsmith.operators.latest import keep_latest
 from panelsmith.operators.matrix import Matrix, assemble
 from panelsmith.operators.models import Model
@@ -38,49 +38,56 @@ def unusable_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _sample_columns(files: DataFrame) -> DataFrame:
-    def column(header: Column, index: Column) -> Column:
-        return F.struct(index.alias("col_no"), sample_id(header).alias("sample_name"))
+def _lines(files: DataFrame) -> DataFrame:
+    """Every ``line`` of the usable files with its ``feature``, and the file's sample ``ids`` from ``first_col`` on.
 
-    in_range = "filter(columns, c -> c.col_no >= first_col AND c.col_no < end_col AND c.sample_name <> '') AS columns"
-    return _usable(files).withColumn("columns", F.transform("header", column)).selectExpr("file_path", in_range)
-
-
-def _feature_lines(files: DataFrame) -> DataFrame:
-    lines = (
+    Only the feature is parsed here. The rest waits until the lines of a file have been spread over tasks.
+    """
+    wanted = F.expr("slice(header, first_col + 1, greatest(0, least(end_col, size(header)) - first_col))")
+    return (
         _usable(files)
-        .select("file_path", "key_col", F.posexplode(split_lines("file_text")).alias("line_no", "line"))
-        .where("line_no > 0")
-        .withColumn("fields", computed_once(split_fields(F.col("line"), ",")))
+        .withColumn("first_col", F.expr("least(greatest(first_col, 0), size(header))"))
+        .withColumn("ids", F.transform(wanted, lambda header: sample_id(header)))
+        .select("*", F.posexplode(split_lines("file_text")).alias("line_no", "line"))
+        .withColumn("feature", computed_once(_feature(F.col("line"), F.col("line_no"))))
+        .select("file_path", "feature", "line_no", "line", "first_col", "ids")
     )
-    return lines.selectExpr("file_path", "get(fields, key_col) AS feature", "line_no", "fields").where("feature <> ''")
 
 
-def _cells(files: DataFrame, lines: DataFrame, how: str) -> DataFrame:
-    last_lines = keep_latest(lines, ["file_path", "feature"], ["line_no"])
-    spread = _sample_columns(files).join(last_lines, "file_path", how).selectExpr("*", "inline(columns)")
-    intensity = parse_number(F.get("fields", "col_no"))
-    return spread.select("file_path", "col_no", "feature", "sample_name", intensity.alias("intensity"))
+def _feature(line: Column, line_no: Column) -> Column:
+    return F.when(line_no > 0, field_at(line, F.col("key_col"), ","))
+
+
+def _cells(lines: DataFrame) -> DataFrame:
+    return (
+        keep_latest(lines, ["file_path", "feature"], ["line_no"])
+        .withColumn("fields", split_fields(F.col("line"), ","))
+        .selectExpr("*", "posexplode(ids) AS (position, sample_name)")
+        .where("sample_name <> ''")
+        .withColumn("col_no", F.expr("first_col + position"))
+        .withColumn("intensity", parse_number(F.get("fields", "col_no")))
+        .select("file_path", "col_no", "feature", "sample_name", "intensity")
+    )
 
 
 def external_cells(files: DataFrame) -> DataFrame:
     """``file_path, col_no, feature, sample_name, intensity``. A feature's last line in a file counts."""
-    return _cells(files, _feature_lines(files), "inner")
+    return _cells(_lines(files).where("feature <> ''"))
 
 
 def external_matrix(files: DataFrame, features: Sequence[str]) -> Matrix:
-    """A vector of ``features`` for every intensity column, also in files that have none of them."""
-    lines = _feature_lines(files).where(F.array_contains(constant(list(features), "array<string>"), F.col("feature")))
-    return assemble(_cells(files, lines, "left"), ["file_path", "col_no", "sample_name"], "intensity", features)
+    """A vector of ``features`` for every intensity column.
+
+    The header stays among the lines, so that a file with none of the features still has its columns.
+    """
+    listed = F.array_contains(constant(list(features), "array<string>"), F.col("feature"))
+    cells = _cells(_lines(files).where(listed | (F.col("line_no") == 0)))
+    return assemble(cells, ["file_path", "col_no", "sample_name"], "intensity", features)
 
 
 def feature_coverage(files: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Per usable file and model: how many model features the file has, and which it lacks."""
-
-    def feature(line: Column, line_no: Column) -> Column:
-        return F.when(line_no > 0, F.get(split_fields(line, ","), "key_col"))
-
-    listed = F.array_remove(F.transform(split_lines("file_text"), feature), "")
+    listed = F.transform(split_lines("file_text"), _feature)
     wanted = constant(
         [{"target_name": model.name, "wanted": sorted(model.features)} for model in models],
         "array<struct<target_name: string, wanted: array<string>>>",

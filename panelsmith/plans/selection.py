@@ -37,13 +37,13 @@ def stability_panel(
     tested = materialize(_tested_terms(spark, data_dir, method))
     panel = stability.ranked_panel(tested, RUN)
     # The lists are tiny, but each costs a file, so they are spread over all cores whatever their size.
-    lists = stability.panel_lists(panel, RUN).repartition(spark.sparkContext.defaultParallelism, *RUN)
-    texts = lists.select(*RUN, F.array_join("features", "\n").alias("value"))
+    lists = stability.panel_lists(panel, RUN).repartition(spark.sparkContext.defaultParallelism)
+    texts = lists.select(F.concat_ws("_", *RUN).alias("run"), F.array_join("features", "\n").alias("value"))
     outputs = Outputs(spark, output_dir, "stability_panel")
     concurrently(
         spark,
         partial(outputs.write, "statistics", tested),
-        partial(outputs.write, "panels", texts, RUN, "text"),
+        partial(outputs.write, "panels", texts, ["run"], "text"),
     )
     return panel.select(*RUN, "feature", "panel_rank", "mean_value", "p_adjusted")
 

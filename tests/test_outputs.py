@@ -108,7 +108,7 @@ def test_the_run_summary_survives_csv(spark, awkward_study, tmp_path):
 
 def test_panels_are_written_as_lines_in_rank_order(spark, awkward_study, tmp_path):
     selection.stability_panel(spark, awkward_study, str(tmp_path))
-    (written,) = tmp_path.glob("panels/*/by_run_id=1/by_target_name=AA/*.txt")
+    (written,) = tmp_path.glob("panels/*/by_run=1_AA/*.txt")
     assert written.read_text() == "PA\nPE\nPF\nPD\n"
 
 
