@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     default = parameter.default
     if default is parameter.empty:
-        return {"required": True}
+        return {"required": True, "type": int if parameter.annotation == "int" else str}
     if isinstance(default, bool):
         return {"action": "store_true"}
     if is_dataclass(default):

@@ -72,6 +72,8 @@ def measure(search: Search, design: np.ndarray, labels: np.ndarray, weights: np.
     shares = weights / (1 + odds)
     loss = weights @ (np.maximum(against, 0) + np.log1p(odds))
     gradient = (shares * sides * np.maximum(odds, against > 0)) @ design
+    if not len(search.working):
+        return np.append(loss, gradient)
 
     curvature = shares * odds / (1 + odds)
     rows = np.flatnonzero(curvature > NEGLIGIBLE_CURVATURE * curvature.mean())
@@ -108,6 +110,9 @@ def advance(problem: Problem, search: Search, sums: np.ndarray) -> Search:
     if violation.max() <= problem.tolerance:
         return search._replace(converged=True)
     working = _working_set((point != 0) | (proposal != 0), np.abs(gradient))
+    if len(search.working) and violation.max() <= 1000 * problem.tolerance:
+        # This step will almost surely do, and confirming that takes no curvature.
+        working = working[:0]
     return search._replace(point=proposal, working=working, iterations=search.iterations + 1)
 
 
@@ -132,6 +137,7 @@ def _lasso(hessian: np.ndarray, gradient: np.ndarray, point: np.ndarray, l1: np.
         crossing = l1 * signs * goal < 0
         reached = np.where(crossing, 0.0, goal)
         if crossing.any() and model(reached) >= model(current):
+            # Zeroing every coefficient that changes sign did not help, so go only as far as the first of them.
             share = np.where(crossing, current, np.inf) / np.where(crossing, current - goal, 1)
             crossing = share <= share.min()
             reached = np.where(crossing, 0.0, current + share.min() * (goal - current))

@@ -1,7 +1,7 @@
 """Wide matrix files, given as a row per line, each with a header of its own.
 
-Headers are parsed once per file and joined to the lines, so a file's lines can be spread over any
-number of tasks.
+Headers are parsed once per file and joined to the lines section by section, so even one huge file is
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ ZSCORE_FOLDER = "zscore/"
 # The field separator for each file extension, which may be in any case.
 SEPARATORS = {".csv": ",", ".tsv": "\t", ".txt": "\t"}
 
+SECTION_LINES = 2_048
+
 
 def in_folder(lines: DataFrame, folder: str) -> DataFrame:
     """The lines of the files below :data:`QUANT_FOLDER` or :data:`ZSCORE_FOLDER`."""
@@ -56,7 +58,9 @@ def _with_blocks(headers: DataFrame) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    joined = lines.where("line_no <> 0 AND line_text <> ''").join(headers, "file_path")
+    placed = lines.withColumn("section", F.expr(f"line_no DIV {SECTION_LINES}"))
+    section_headers = placed.select("file_path", "section").distinct().join(headers, "file_path")
+    joined = placed.where("line_no <> 0 AND line_text <> ''").join(section_headers, ["file_path", "section"])
     return joined.withColumn("fields", computed_once(_fields()))
 
 

@@ -1,4 +1,4 @@
-"""Setting up a study folder from raw files."""
+"""Filling a study folder from raw files, and from what other jobs have produced."""
 
 from __future__ import annotations
 
@@ -6,17 +6,20 @@ import json
 from dataclasses import astuple
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelsmith.operators import deliveries
+from panelsmith.operators.moments import matrix_moments, without_gaps
 from panelsmith.operators.ranking import running_total
 from panelsmith.plans.study import Study
-from panelsmith.runtime import local_frame, materialize
+from panelsmith.runtime import MAX_TARGETS, collect_bounded, local_frame, materialize, stack
 from panelsmith.settings import Target, check_targets
+from panelsmith.sources.artifacts import load_matrix
 from panelsmith.sources.files import read_matrix_lines, read_sample_sheet, read_table, read_text_files
 from panelsmith.sources.filesystem import Folder
-from panelsmith.sources.tables import SCHEMAS, create_study_table, require_columns
+from panelsmith.sources.outputs import Table
+from panelsmith.sources.tables import SCHEMAS, create_study_table, extend_study_table, require_columns
 
 
 def import_study(spark: SparkSession, data_dir: str, sheet: str, deliveries_dir: str, targets_file: str) -> DataFrame:
@@ -57,6 +60,45 @@ def import_external_cohorts(spark: SparkSession, data_dir: str, cohorts_dir: str
     return Study(spark, data_dir).table("external_files").selectExpr("file_path", "file_text IS NOT NULL AS was_read")
 
 
+def import_split(spark: SparkSession, data_dir: str, split_dir: str) -> DataFrame:
+    """Make a split from ``export_cohort_split`` the study's ``saved_split``, and return the sizes of its two sets.
+
+    Features without any value are left out.
+    """
+    exported = load_matrix(spark, split_dir)
+    split = without_gaps(exported, matrix_moments(exported))
+    header = local_frame(spark, enumerate(split.features, start=1), "col_no bigint, gene_names string")
+    rows = split.rows.withColumnsRenamed({"class_code": "code_oncotree", "vector": "intensities"})
+    create_study_table(header, data_dir, "split_columns")
+    create_study_table(rows.withColumn("row_id", F.monotonically_increasing_id()), data_dir, "saved_split")
+    return Study(spark, data_dir).table("saved_split").groupBy("split_name").agg(F.count("*").alias("n_samples"))
+
+
+def import_run(spark: SparkSession, data_dir: str, results_dir: str, run_id: int) -> DataFrame:
+    """Add a training job's output to ``fold_coefficients`` and ``run_predictions``, and return its summary.
+
+    Give later runs greater ids. Adding a run twice only makes repeated rows, which every job counts once.
+    """
+    summary = Table(spark, f"{results_dir}/summary").read().where("status = 'ok'")
+    trained = Study(spark, data_dir).select_targets(
+        row.target_name for row in collect_bounded(summary, MAX_TARGETS, "targets")
+    )
+    if not trained:
+        raise ValueError(f"{results_dir} holds no trained target.")
+
+    def results(name: str) -> DataFrame:
+        tables = (Table(spark, f"{results_dir}/{target.run_name}/{name}").read() for target in trained)
+        return stack(tables).withColumn("run_id", F.lit(run_id))
+
+    fit_no = F.dense_rank().over(Window.partitionBy("target_name").orderBy("repeat_no", "fold_no")) - 1
+    predictions = results("probabilities").withColumns(
+        {"row_id": F.xxhash64("run_id", "target_name", "sample_name"), "code_oncotree": F.col("class_code")}
+    )
+    extend_study_table(results("fold_coefficients").withColumn("fit_no", fit_no), data_dir, "fold_coefficients")
+    extend_study_table(predictions, data_dir, "run_predictions")
+    return summary
+
+
 def read_targets(spark: SparkSession, path: str) -> list[Target]:
     """Read and check target settings from a JSON file. Only ``name`` is required."""
     folder, _, name = path.rpartition("/")

@@ -52,8 +52,16 @@ def read_study_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def create_study_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Write a table with its declared columns and types. It must not exist yet."""
-    typed = rows.select(*(rows[field.name].cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
-    typed.write.parquet(table_path(data_dir, name))
+    _as_declared(rows, name).write.parquet(table_path(data_dir, name))
+
+
+def extend_study_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add rows to a table that is a folder of files, or create it."""
+    _as_declared(rows, name).write.mode("append").parquet(table_path(data_dir, name))
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(*(rows[field.name].cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
 
 
 def stream_study_table(spark: SparkSession, data_dir: str, name: str, files_per_increment: int) -> DataFrame:

@@ -204,6 +204,7 @@ AWKWARD_TABLES = {
     "matrix_lines": [
         *((path, line_no, text) for path, lines in FILES.items() for line_no, text in enumerate(lines)),
         ("quant/headless.csv", 1, "PA,1,2"),
+        ("quant/b.tsv", 2_000_000_000, "PB\t7\t8"),
     ],
     "external_files": EXTERNAL,
     "target_settings": TARGETS,

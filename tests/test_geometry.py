@@ -72,9 +72,11 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark):
         assert (rows.distance <= np.sort(truth)[seeker, 4] + 1e-12).mean() > 0.93
 
 
-def test_the_approximate_graph_covers_every_panel(spark, tiny_study):
-    found = maps.approx_sample_neighbors(spark, tiny_study).toPandas().sort_values(["sample_name", "neighbor_rank"])
-    for target, cloud in standardized_panels(tiny_study):
+@pytest.mark.parametrize("study", ["tiny_study", "awkward_study"])
+def test_the_approximate_graph_covers_every_panel(spark, request, study):
+    data_dir = request.getfixturevalue(study)
+    found = maps.approx_sample_neighbors(spark, data_dir).toPandas().sort_values(["sample_name", "neighbor_rank"])
+    for target, cloud in standardized_panels(data_dir):
         reached = found[found.target_name == target].distance.to_numpy().reshape(len(cloud), 5)
         assert (reached <= np.sort(distances(cloud))[:, [4]] + 1e-9).mean() >= 0.9
 

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from panelsmith import cli
-from panelsmith.plans import importing, preparation, refits, runs, scoring, training
+from panelsmith.plans import importing, predictions, preparation, refits, runs, scoring, selection, training
 from panelsmith.plans.study import Study
 from panelsmith.settings import Method
 from panelsmith.sources.artifacts import ModelStore, load_matrix
@@ -59,7 +59,8 @@ def study(spark, tmp_path_factory):
     wide.to_csv(raw / "deliveries/quant/cohort.csv", index_label="Gene names")
     zscores = ((VALUES - VALUES.mean()) / VALUES.std()).drop(CLASSES.index[100:104]).T.add_prefix("zscore_pat_")
     zscores.to_csv(raw / "deliveries/zscore/cohort.tsv", sep="\t", index_label="Gene names")
-    sheet = pd.concat([CLASSES, pd.Series({"unmeasured": "AA"})]).to_frame("code_oncotree")
+    odd_entries = pd.Series({" S000\t": "DD", "S070": "missing", "": "AA", "TBD": "AA", "unmeasured": "AA"})
+    sheet = pd.concat([odd_entries, CLASSES]).to_frame("code_oncotree")
     details = {"Tumor cell content": 60, "TCC_Bioinfo": "NA", "TCC GROUP": "high"}
     sheet.assign(**details).to_csv(raw / "sheet.csv", index_label="Sample name")
     (raw / "targets.json").write_text(json.dumps(TARGETS))
@@ -181,6 +182,22 @@ def test_results_feed_the_log_collector_and_the_scoring_jobs(spark, study, train
     assert stored(spark, output, "CC_260105_results/model").isEmpty()
 
 
+def test_exports_and_runs_can_be_imported_for_the_other_jobs(spark, study, trained, tmp_path):
+    output, summary = trained
+    preparation.export_cohort_split(spark, study, str(tmp_path))
+    sizes = dict(importing.import_split(spark, study, f"{tmp_path}/split").collect())
+    assert sizes == {"train": summary["AA"].n_train, "held_out": summary["AA"].n_held_out}
+    report = scoring.saved_model_report(spark, study, f"{output}/models")
+    assert report.where("target_name = 'AA' AND split_name = 'held_out'").first().mcc == summary["AA"].held_out_mcc
+
+    for _ in range(2):
+        importing.import_run(spark, study, str(output), 7)
+    scores = predictions.classification_scores(spark, study).where("split_name = 'held_out'")
+    assert rows_of(scores, "run_id", "target_name", "tp") == [(7, name, summary[name].tp) for name in MARKERS]
+    panels = selection.stability_panel(spark, study).groupBy("target_name").count()
+    assert dict(panels.collect()) == {name: summary[name].panel_size for name in MARKERS}
+
+
 def test_a_restart_redoes_only_unfinished_targets(spark, study, trained, caplog):
     output, summary = trained
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
