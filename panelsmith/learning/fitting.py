@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -201,24 +202,33 @@ def run_fits(data: TrainingSet, fits: Sequence[Fit], folding: Folding = Folding(
     # A row holds a double per feature, and a code a quarter of that size per target and repeat.
     width = 1 + len(data.matrix.features) + len({(fit.target, fit.repeat) for fit in fits}) // 4
     tiling = Tiling.choose(n_rows, width, len(fits), spark.sparkContext.defaultParallelism)
+    problems, deals = _problems(data, fits, folding, tiling)
+    searches = solve(_tiles(data, tiling, deals, folding), tiling, problems)
+    return Fitted(spark, list(zip(fits, searches)))
+
+
+def _problems(
+    data: TrainingSet, fits: Sequence[Fit], folding: Folding, tiling: Tiling
+) -> tuple[list[Problem], list[dict]]:
+    """The fits as tasks see them, and for each lane the numbered pairs of target and repeat that it deals."""
     deals, families, problems = [{} for _ in range(tiling.lanes)], {}, []
-    columns = {features: tuple(data.matrix.positions(features)) for features in {fit.features for fit in fits}}
+    columns = cache(lambda features: tuple(data.matrix.positions(features)))
+    roles = cache(lambda fit: _row_roles(fit, folding, data.counts[fit.target]))
     for number, fit in enumerate(fits):
         lane_deals = deals[tiling.lane(number)]
-        weights, tested = _row_roles(fit, folding, data.counts[fit.target])
+        weights, tested = roles(fit._replace(repeat=0))
         problems.append(
             Problem(
-                columns=columns[fit.features],
+                columns=columns(fit.features),
                 deal=lane_deals.setdefault((fit.target, fit.repeat), len(lane_deals)),
                 weights=weights,
                 tested=tested,
                 l1_ratio=float(fit.l1_ratio),
                 total_weight=fit.c * sum(data.counts[fit.target]),
-                family=families.setdefault((fit.target, fit.variant, fit.features, fit.c, fit.l1_ratio), number),
+                family=families.setdefault(fit._replace(repeat=0, fold=None, inner_fold=None), number),
             )
         )
-    searches = solve(_tiles(data, tiling, deals, folding), tiling, problems)
-    return Fitted(spark, list(zip(fits, searches)))
+    return problems, deals
 
 
 def _row_roles(fit: Fit, folding: Folding, counts: LabelCounts) -> tuple[np.ndarray, np.ndarray]:

@@ -106,9 +106,10 @@ def advance(problem: Problem, search: Search, sums: np.ndarray) -> Search:
         proposal[working] = _lasso(hessian, gradient[working], point[working], l1[working])
         step = (proposal - point)[working]
         if step @ hessian @ step <= 1e-18 * objective:
+            # Too small a gain for doubles to show: these coefficients are as good as they can get.
             violation[working] = 0
     if violation.max() <= problem.tolerance:
-        return search._replace(converged=True)
+        return search._replace(best=proposal, converged=True)
     working = _working_set((point != 0) | (proposal != 0), np.abs(gradient))
     if len(search.working) and violation.max() <= 1000 * problem.tolerance:
         # This step will almost surely do, and confirming that takes no curvature.

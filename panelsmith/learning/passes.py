@@ -159,8 +159,8 @@ def _pilot(
         origins.setdefault(problem.family, search.best)
         # With a single shard the next pass only has to confirm the point, which takes no curvature.
         working = search.working if tiling.shards > 1 else search.working[:0]
-        # A start that does worse over all rows than predicting one half is shrunk towards zero.
-        at_zero = problem.total_weight * math.log(2)
+        # A start that does clearly worse over all rows than predicting one half is shrunk towards zero.
+        at_zero = 1.1 * problem.total_weight * math.log(2)
         starts[fit] = Search(search.best, working, 0 * search.best, at_zero, iterations=search.iterations)
     yield from _search_batches(starts)
 

@@ -11,9 +11,10 @@ from panelsmith.functions.proteomics import one_vs_rest_label
 from panelsmith.learning.fitting import FIT_KEY_SCHEMA, Fit, Fitted, TrainingSet
 from panelsmith.operators.cohort import label_samples
 from panelsmith.operators.matrix import Matrix
-from panelsmith.operators.models import Model, score_samples
+from panelsmith.operators.models import Model, score_samples, terms_frame
 from panelsmith.operators.moments import Moments, matrix_moments, standardize
 from panelsmith.operators.splitting import IS_TRAIN
+from panelsmith.sources.artifacts import ModelStore
 from panelsmith.sources.outputs import Outputs
 
 PREDICTION_COLUMNS = ("target_name", "sample_name", "split_name", "class_code", "label", "probability", "predicted")
@@ -65,3 +66,8 @@ def fit_findings(outputs: Outputs, screened: Screened, *fitted: Fitted) -> dict[
         ),
         "unconverged_fits": outputs.findings("Fits that did not converge", unconverged, FIT_KEY_SCHEMA),
     }
+
+
+def save_models(outputs: Outputs, models: Sequence[Model]) -> None:
+    """Add models to the job's store ``models``."""
+    ModelStore(outputs.spark, outputs.path("models")).save(terms_frame(outputs.spark, models))

@@ -5,6 +5,8 @@ Jobs that take ``output_dir`` also write the ``skipped_targets`` and any ``uncon
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,14 @@ from panelsmith.plans.fit_support import (
     PREDICTION_COLUMNS,
     fit_findings,
     predict_split,
+    save_models,
     screen_designs,
     standardized_on_training,
     training_set,
 )
 from panelsmith.plans.study import Study
-from panelsmith.runtime import materialize
+from panelsmith.runtime import concurrently, materialize
 from panelsmith.settings import Method, check_targets
-from panelsmith.sources.artifacts import ModelStore
 from panelsmith.sources.outputs import Outputs
 
 # The older workflow holds out this share of all rows and cross-validates the rest in this many folds.
@@ -44,8 +46,8 @@ def fit_ridge_models(
     screened = screen_designs(data, _ridge_designs(study, method), rows_per_label=1)
     fitted = run_fits(data, screened.designs)
     outputs = Outputs(spark, output_dir, "fit_ridge_models")
-    ModelStore(spark, outputs.path("models")).save(terms_frame(spark, fitted.models()))
-    outputs.write_all(fit_findings(outputs, screened, fitted))
+    findings = fit_findings(outputs, screened, fitted)
+    concurrently(spark, partial(save_models, outputs, fitted.models()), partial(outputs.write_all, findings))
     return fitted.coefficients().select(
         "target_name", "term_name", "coefficient", "n_train", "n_positives", "n_iterations", "converged"
     )
@@ -98,8 +100,8 @@ def elastic_net_grid_search(
     grid = tuning.fit_grid(data, screened.designs, study.targets, method)
     refitted = run_fits(data, tuning.best_designs(grid))
     outputs = Outputs(spark, output_dir, "elastic_net_grid_search")
-    ModelStore(spark, outputs.path("models")).save(terms_frame(spark, refitted.models(scaler)))
-    outputs.write_all(fit_findings(outputs, screened, grid, refitted))
+    findings = fit_findings(outputs, screened, grid, refitted)
+    concurrently(spark, partial(save_models, outputs, refitted.models(scaler)), partial(outputs.write_all, findings))
     return tuning.grid_scores(grid)
 
 

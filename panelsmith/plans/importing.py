@@ -80,9 +80,8 @@ def import_run(spark: SparkSession, data_dir: str, results_dir: str, run_id: int
     Give later runs greater ids. Adding a run twice only makes repeated rows, which every job counts once.
     """
     summary = Table(spark, f"{results_dir}/summary").read().where("status = 'ok'")
-    trained = Study(spark, data_dir).select_targets(
-        row.target_name for row in collect_bounded(summary, MAX_TARGETS, "targets")
-    )
+    names = [row.target_name for row in collect_bounded(summary, MAX_TARGETS, "targets")]
+    trained = Study(spark, data_dir).select_targets(names)
     if not trained:
         raise ValueError(f"{results_dir} holds no trained target.")
 

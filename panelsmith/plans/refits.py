@@ -19,11 +19,11 @@ from panelsmith.operators.moments import Moments, matrix_moments, scaler_frame,
 from panelsmith.operators.saved_split import left_out_rows
 from panelsmith.operators.splitting import IS_HELD_OUT, IS_TRAIN
 from panelsmith.operators.stability import metric_terms, term_kind
-from panelsmith.plans.fit_support import fit_findings, predict_split, screen_designs, training_set
+from panelsmith.plans.fit_support import fit_findings, predict_split, save_models, screen_designs, training_set
 from panelsmith.plans.study import Study, all_features
-from panelsmith.runtime import concurrently, local_frame, stack
+from panelsmith.runtime import concurrently, local_frame, materialize, stack
 from panelsmith.settings import Method, check_targets
-from panelsmith.sources.artifacts import ModelStore, load_matrix
+from panelsmith.sources.artifacts import load_matrix
 from panelsmith.sources.files import read_feature_lists
 from panelsmith.sources.outputs import Outputs
 
@@ -63,7 +63,7 @@ def refit_standardized(
     models = fitted.whole().models(scaler)
 
     outputs = Outputs(spark, output_dir, "refit_standardized")
-    predictions = predict_split(split, models)
+    predictions = materialize(predict_split(split, models))
     tables = {
         "probabilities": predictions,
         "scores": evaluate(predictions, ["target_name", "split_name"]),
@@ -78,7 +78,7 @@ def refit_standardized(
     stored, _ = concurrently(
         spark,
         partial(outputs.write_all, tables, by={"probabilities": ["split_name"]}),
-        partial(ModelStore(spark, outputs.path("models")).save, terms_frame(spark, models)),
+        partial(save_models, outputs, models),
     )
     return _model_report(models, choice.designs, stored["scores"].read().where(IS_HELD_OUT))
 
