@@ -59,7 +59,7 @@ def _with_blocks(headers: DataFrame) -> DataFrame:
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     placed = lines.withColumn("section", F.expr(f"line_no DIV {SECTION_LINES}"))
-    section_headers = placed.select("file_path", "section").distinct().join(headers, "file_path")
+    section_headers = placed.select("file_path", "section").distinct().join(headers, "file_path").hint("shuffle_hash")
     joined = placed.where("line_no <> 0 AND line_text <> ''").join(section_headers, ["file_path", "section"])
     return joined.withColumn("fields", computed_once(_fields()))
 

@@ -53,8 +53,9 @@ def accumulate_ranges(ranged: DataFrame, by: Sequence[str], order: Sequence[Colu
         )
     )
     so_far = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # The window needs the rows shuffled by range anyway, and a shuffled join shares that.
     return (
-        ranged.join(offsets, [*by, "_range"])
+        ranged.join(offsets.hint("shuffle_hash"), [*by, "_range"])
         .withColumn("preceding", F.col("_offset") + F.sum(weight).over(so_far) - weight)
         .drop("_range", "_offset")
     )

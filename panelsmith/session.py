@@ -6,15 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# What the jobs use unless the session says otherwise.
-JOB_DEFAULTS = {
+# What the jobs use. A group applies only if the session sets none of its keys.
+JOB_DEFAULTS = (
     # Measurements compress to a few bytes per row and sample vectors fan out a hundredfold, so a megabyte
     # is a lot of work. These floors keep modest inputs on all cores; large inputs never come near them.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Split a hot join key, such as one huge file, even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+    {"spark.sql.files.openCostInBytes": "256k"},
+    {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"},
+    # Estimates miss that growth too, so only tiny tables are broadcast on an estimate, others once measured.
+    {"spark.sql.autoBroadcastJoinThreshold": "256k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"},
+    # Split a hot join key, such as a crowd of equal vectors, even where that costs the next step a shuffle.
+    {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"},
+)
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,6 +34,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_job_defaults(spark: SparkSession) -> None:
     """Use :data:`JOB_DEFAULTS` wherever the session has no value of its own."""
-    for key, value in JOB_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for group in JOB_DEFAULTS:
+        if all(spark.conf.get(key, None) is None for key in group):
+            for key, value in group.items():
+                spark.conf.set(key, value)
