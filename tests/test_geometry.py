@@ -128,3 +128,8 @@ def test_the_embedding_job_places_every_sample(spark, awkward_study):
     found = maps.sample_umap_embedding(spark, awkward_study, umap=Umap(sweeps=1)).toPandas()
     assert len(found) == found.sample_name.nunique() == 13
     assert np.isfinite(found[["umap_1", "umap_2", "umap_3"]].to_numpy()).all()
+
+
+@pytest.mark.parametrize("job", [maps.sample_umap_embedding, maps.sample_neighbors])
+def test_a_target_without_a_panel_has_no_map(spark, awkward_study, job):
+    assert job(spark, awkward_study, "AA_BB").collect() == []
