@@ -59,20 +59,20 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     """Patterns, as rows of counts per size, and the fractional uses of each that meet the demand most cheaply.
 
     This is the revised simplex method. Its candidate columns are the knapsacks most valuable at the dual prices.
+    Those all lean on the same few dear sizes, so each is tried together with a standing stock of tight patterns.
     """
     patterns = np.diag(capacity // sizes).astype(float)
     inverse = np.diag(1 / (capacity // sizes))
     # Slightly uneven demands keep the method from cycling among tied solutions.
     uses = inverse @ (demand + 1e-4 * np.random.default_rng(0).random(len(sizes)))
-    lower_bound = sizes @ demand / capacity
+    lower_bound, stock = sizes @ demand / capacity, _tight_triples(sizes, capacity)
     while True:
         prices = inverse.sum(axis=0)
         columns = _best_knapsacks(sizes, prices, capacity)
         lower_bound = max(lower_bound, uses.sum() / (columns @ prices).max())
         if uses.sum() <= (1 + OPTIMALITY_GAP) * lower_bound:
             return patterns.astype(np.int64), uses
-        while (values := columns @ inverse.sum(axis=0)).max() > 1 + OPTIMALITY_GAP / 2:
-            entering = columns[values.argmax()]
+        while (entering := _improving_column(stock, columns, inverse.sum(axis=0))) is not None:
             direction = inverse @ entering
             leaving = np.where(direction > _EPSILON, uses / np.maximum(direction, _EPSILON), np.inf).argmin()
             step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
@@ -81,6 +81,21 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
             patterns[leaving], uses[leaving], inverse[leaving] = entering, step, row
 
 
+def _tight_triples(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """Any two sizes that fit, with the largest that fits beside them or else -1, as three rows of positions."""
+    first, second = np.nonzero(np.triu(sizes[:, None] + sizes <= capacity))
+    return np.array([first, second, np.searchsorted(sizes, capacity - sizes[first] - sizes[second], "right") - 1])
+
+
+def _improving_column(stock: np.ndarray, columns: np.ndarray, prices: np.ndarray) -> np.ndarray | None:
+    """A pattern whose pieces are worth more than the one sequence that it costs."""
+    worthwhile = 1 + OPTIMALITY_GAP / 2
+    if (values := np.append(prices, 0)[stock].sum(axis=0)).max(initial=0) > worthwhile:
+        return np.bincount(stock[:, values.argmax()] + 1, minlength=len(prices) + 1)[1:].astype(float)
+    values = columns @ prices
+    return columns[values.argmax()] if values.max() > worthwhile else None
+
+
 def _best_knapsacks(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each of the ascending sizes, the most valuable pattern that holds it, by dynamic programming."""
     value, contents = np.zeros(capacity + 1), np.zeros((capacity + 1, len(sizes)))
