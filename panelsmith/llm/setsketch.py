@@ -53,10 +53,12 @@ class JointEstimate:
         self.similarity = (own + other - root) / (2 * len(registers) * u * v)
 
     def log_likelihood(self, similarity: np.ndarray | float) -> np.ndarray:
+        """Minus infinity for a similarity that the sizes rule out."""
         u, v = self._shares
         above, below = _chance_of_higher_register(u - v * similarity), _chance_of_higher_register(v - u * similarity)
         outcomes = (self._above, above), (self._below, below), (self._equal, 1 - above - below)
-        return sum(count * np.log(np.maximum(chance, 1e-300)) for count, chance in outcomes)
+        total = sum(count * np.log(np.maximum(chance, 1e-300)) for count, chance in outcomes)
+        return np.where(similarity > np.minimum(u / v, v / u) + 1e-9, -np.inf, total)
 
     def may_reach(self, threshold: float, miss_chance: float) -> np.ndarray:
         """A likelihood-ratio test that a pair at or above the threshold fails with about ``miss_chance`` at most."""
