@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +17,10 @@ from panelsmith.llm.corpus import agreed_labels, texts_of
 from panelsmith.llm.folding import folded_words
 from panelsmith.llm.joins import broadcast_if_small
 from panelsmith.llm.toxicity import Lexicon, Matcher, score_toxicity
-from panelsmith.llm.words import code_parts, text_batches
+from panelsmith.llm.words import text_batches
 from panelsmith.runtime import materialize
 
 STEM_LENGTHS = (4, 5, 6, 7)
-# Different words with one stem in the same text speak for it, up to this many.
-MAX_FORMS_PER_TEXT = 3
-# What a toxic example still counts towards further terms each time that a chosen term is found in it.
-EXPLAINED = 0.4
 LENGTH_EXPONENTS = (0.125, 0.25, 0.5, 1.0)
 
 
@@ -32,15 +28,15 @@ LENGTH_EXPONENTS = (0.125, 0.25, 0.5, 1.0)
 class LexiconTraining:
     """How much is learnt from, and how sure a term must be.
 
-    Of each label, a random ``examples_per_label`` documents are used, give or take chance. A candidate term needs a
+    Of each label, a random ``examples_per_label`` documents are used, give or take chance. A term needs a
     log-likelihood ratio of ``min_evidence`` against being equally common under both labels, and must be
-    ``min_lift`` times as common in toxic text. The ``max_terms`` surest candidates compete for the lexicon.
+    ``min_lift`` times as common in toxic text. The lexicon holds the ``max_terms`` surest terms.
     """
 
     examples_per_label: int = 20_000
-    max_terms: int = 5_000
+    max_terms: int = 50_000
     min_evidence: float = 12.0
-    min_lift: float = 10.0
+    min_lift: float = 5.0
     seed: int = 0
 
 
@@ -51,12 +47,10 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, training: LexiconTrai
     Without text under both labels the lexicon is empty, so that everything scores 0.
     """
     examples = _examples(documents, agreed_labels(labels), training)
-    lexicon = Lexicon(_candidate_terms(examples, training))
+    lexicon = Lexicon(_toxic_terms(examples, training))
     if not lexicon.weights:
         return lexicon
-    lexicon = Lexicon({term: lexicon.weights[term] for term in _covering_terms(_matched(examples, lexicon))})
-    lexicon = replace(lexicon, exceptions=_exceptions(examples, lexicon, training.max_terms))
-    return _calibrated(lexicon, _matched(examples, lexicon))
+    return _calibrated(replace(lexicon, exceptions=_exceptions(examples, lexicon, training.max_terms)), examples)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, training: LexiconTraining) -> DataFrame:
@@ -67,71 +61,43 @@ def _examples(documents: DataFrame, labels: DataFrame, training: LexiconTraining
     return materialize(texts_of(documents).join(chosen, "doc_id").select("label", "text").distinct())
 
 
-def _matched(examples: DataFrame, lexicon: Lexicon) -> pa.Table:
-    """The hits in every example. Its label travels in the place of an id."""
-    scored = score_toxicity(examples.withColumnRenamed("label", "doc_id"), lexicon)
-    return scored.withColumnRenamed("doc_id", "label").toArrow()
+def _toxic_terms(examples: DataFrame, training: LexiconTraining) -> dict[str, float]:
+    """Words and stems that are surely more common in toxic text, weighted by the logarithm of how much more.
 
-
-def _candidate_terms(examples: DataFrame, training: LexiconTraining) -> dict[str, float]:
-    """Terms that are surely more common in toxic text, weighted by the logarithm of how much more."""
-    volume = dict(examples.groupBy("label").agg(F.sum(F.length("text"))).collect())
-    if not (volume.get(0) and volume.get(1)):
+    A word counts once per different word before it. Otherwise a toxic text with many near copies, or with one line
+    many times over, would make all its innocent words look toxic.
+    """
+    uses = examples.mapInArrow(_word_uses, "label int, word string, before int").distinct().groupBy("word")
+    words = materialize(uses.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
+    n_toxic, n_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not (n_toxic and n_clean):
         return {}
-    share = volume[1] / (volume[0] + volume[1])
-    counts = examples.mapInArrow(_count_terms, "term string, clean long, toxic long, toxic_texts long")
-    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
-    toxic, clean = F.col("toxic"), F.col("clean")
+    stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS]
+    by_term = words.select("*", F.explode(F.array_compact(F.array("word", *stems))).alias("term")).groupBy("term")
+    counts = by_term.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("forms"))
+    toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
 
     def surprise(count: Column, expected_share: float) -> Column:
         return F.when(count > 0, count * F.log(count / (toxic + clean) / expected_share)).otherwise(0.0)
 
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     lift = (toxic / share + 1) / (clean / (1 - share) + 1)
-    sure = counts.where((F.col("toxic_texts") > 1) & (evidence >= training.min_evidence) & (lift >= training.min_lift))
+    terms = counts.where("forms > 1 OR NOT endswith(term, '*')")
+    sure = terms.where((evidence >= training.min_evidence) & (lift >= training.min_lift))
     return dict(sure.orderBy(evidence.desc(), "term").limit(training.max_terms).select("term", F.log(lift)).collect())
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
-        counts = {"clean": Counter(), "toxic": Counter(), "toxic_texts": Counter()}
-        for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
-            words = set(folded_words(text))
-            forms = Counter(f"{word[:size]}*" for size in STEM_LENGTHS for word in words if len(word) >= size)
-            forms.update(words)
-            for nth in range(MAX_FORMS_PER_TEXT):
-                counts["toxic" if label else "clean"].update([term for term, count in forms.items() if count > nth])
-            if label:
-                counts["toxic_texts"].update(forms.keys())
-        terms = list(counts["clean"].keys() | counts["toxic"].keys())
-        columns = {name: pa.array([own.get(term, 0) for term in terms], pa.int64()) for name, own in counts.items()}
-        yield pa.record_batch({"term": pa.array(terms, pa.string()), **columns})
-
-
-def _covering_terms(matched: pa.Table) -> list[str]:
-    """Choose terms one by one for the toxic examples that earlier ones leave unexplained.
-
-    This passes over the innocent words of a toxic text that has many near copies. Of a stem and the longer terms
-    that begin with it only one is chosen: the longest, unless a shorter one explains more.
-    """
-    found = matched["terms"].combine_chunks()
-    terms = sorted(found.flatten().unique().to_pylist(), key=lambda term: (-len(term.rstrip("*")), term))
-    _, hits = code_parts(found, pa.array(terms, pa.string()))
-    toxic, owners = matched["label"].to_numpy() == 1, hits.owners
-    worth, open_terms, chosen = np.where(toxic, 1.0, -1.0), np.ones(len(terms), bool), []
-    while open_terms.any():
-        gains = np.where(open_terms, np.bincount(hits.values, worth[owners], len(terms)).round(9), 0)
-        if gains[best := gains.argmax()] < max(EXPLAINED, toxic.sum() / 1000):
-            break
-        chosen.append(terms[best])
-        open_terms &= [not (_includes(terms[best], term) or _includes(term, terms[best])) for term in terms]
-        explained = owners[hits.values == best]
-        worth[explained[toxic[explained]]] *= EXPLAINED
-    return chosen
-
-
-def _includes(term: str, other: str) -> bool:
-    return other.startswith(term[:-1]) if term.endswith("*") else term == other
+        texts = [folded_words(text) for text in batch["text"].to_pylist()]
+        before = (xxhash.xxh32_intdigest(word.encode()) for words in texts for word in ["", *words][:-1])
+        yield pa.record_batch(
+            {
+                "label": np.repeat(batch["label"].to_numpy(), [len(words) for words in texts]),
+                "word": pa.array(texts, pa.list_(pa.string())).flatten(),
+                "before": np.fromiter(before, np.uint32).view(np.int32),
+            }
+        )
 
 
 def _exceptions(examples: DataFrame, lexicon: Lexicon, limit: int) -> tuple[str, ...]:
@@ -156,9 +122,11 @@ def _hit_phrases(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"phrase": pa.array(phrases, pa.string()), "label": pa.array(labels, pa.int32())})
 
 
-def _calibrated(lexicon: Lexicon, matched: pa.Table) -> Lexicon:
+def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     """Fit the score's logistic curve for each length exponent, and keep the likeliest."""
-    labels, evidence, n_words = (matched[name].to_numpy() for name in ("label", "evidence", "n_words"))
+    # An example's label travels in the place of an id.
+    matched = score_toxicity(examples.withColumnRenamed("label", "doc_id"), lexicon)
+    labels, evidence, n_words = map(np.asarray, matched.select("doc_id", "evidence", "n_words").toArrow().columns)
     fits = []
     for exponent in LENGTH_EXPONENTS:
         density = replace(lexicon, length_exponent=exponent).density(evidence, n_words)

@@ -48,26 +48,26 @@ class Matcher:
 
     def __init__(self, lexicon: Lexicon):
         self._automaton = ahocorasick.Automaton()
-        entries = [(term, term) for term in lexicon.weights] + [(phrase, "") for phrase in lexicon.exceptions]
-        for phrase, term in entries:
+        exceptions = dict.fromkeys(lexicon.exceptions, math.inf)
+        for phrase, weight in {**lexicon.weights, **exceptions}.items():
             if words := folded_words(phrase):
                 pattern = " " + " ".join(words) + ("" if phrase.endswith("*") else " ")
-                self._automaton.add_word(pattern, (len(pattern), len(words), term))
+                self._automaton.add_word(pattern, (len(pattern), -weight, phrase, len(words)))
         self._automaton.make_automaton()
 
     def hits(self, words: list[str]) -> list[tuple[str, int, int]]:
-        """The terms in folded words, each with the range of words it takes, unless an exception covers that."""
+        """The terms in folded words, each with the range of words that it takes.
+
+        A term does not count within an exception, an earlier term or a heavier one that starts at the same word.
+        """
         text = f" {' '.join(words)} "
         matches = self._automaton.iter(text) if len(self._automaton) else ()
-        # An exception sorts before a term that starts with it.
-        found = sorted((last + 1 - size, term, n_words) for last, (size, n_words, term) in matches)
-        hits, position, first, excepted = [], 0, 0, 0
-        for start, term, n_words in found:
+        hits, position, first, covered = [], 0, 0, 0
+        for start, rank, phrase, n_words in sorted((last + 1 - size, *entry) for last, (size, *entry) in matches):
             first, position = first + text.count(" ", position, start), start
-            if not term:
-                excepted = max(excepted, first + n_words)
-            elif first + n_words > excepted:
-                hits.append((term, first, first + n_words))
+            if first + n_words > covered and math.isfinite(rank):
+                hits.append((phrase, first, first + n_words))
+            covered = max(covered, first + n_words)
         return hits
 
 
