@@ -29,9 +29,10 @@ PUBLIC_SUFFIXES = tuple(
     "edu.au github.io gov.au gov.uk ne.jp net.au or.jp org.au org.uk".split()
 )
 
-# The bounds of a prior's strength, in pages, and the most that one group counts in estimating it.
+# The bounds of a prior's strength, in pages.
 WEAKEST_PRIOR, FIRMEST_PRIOR = 2.0, 200.0
-MAX_GROUP_WEIGHT = 50
+# A group is one draw from its prior however many pages it has, so it speaks for its siblings with this many at most.
+MAX_SAY = 20
 
 
 class Rule(NamedTuple):
@@ -76,18 +77,19 @@ def _site_reputations(parsed: DataFrame, confidence: float) -> DataFrame:
     """Per ``site``: its ``pages``, and the posterior mean and lower bound of its share of bad ones."""
     counts = F.count("*").alias("pages"), F.count("bad").alias("n"), F.count_if("bad").alias("k")
     tallies = [materialize(parsed.groupBy(*LEVELS).agg(*counts))]
+    said_n, said_k = (F.col(name) * MAX_SAY / F.greatest("n", F.lit(MAX_SAY)) for name in "nk")
     for depth in (2, 1):
-        sums = F.count("*").alias("children"), F.sum("n").alias("n"), F.sum("k").alias("k")
+        sums = F.count("*").alias("children"), F.sum(said_n).alias("n"), F.sum(said_k).alias("k")
         tallies.insert(0, materialize(tallies[0].groupBy(*LEVELS[:depth]).agg(*sums)))
 
-    n, k = tallies[0].agg(F.sum("n"), F.sum("k")).first()
+    n, k = tallies[0].agg(F.sum(said_n), F.sum(said_k)).first()
     level = tallies[0].withColumn("prior", F.lit(((k or 0) + 0.5) / ((n or 0) + 1)))
     for depth, children in enumerate(tallies[1:], 1):
         alpha, mass = _posterior(level)
         keys = list(LEVELS[:depth])
         parents = level.select(*keys, F.col("children").alias("siblings"), alpha.alias("alpha"), mass.alias("mass"))
         # A group's own pages are taken out of its prior, or they would count twice.
-        prior = (F.col("alpha") - F.col("k")) / (F.col("mass") - F.col("n"))
+        prior = (F.col("alpha") - said_k) / (F.col("mass") - said_n)
         prior = F.greatest(F.least(prior, F.lit(1 - 1e-9)), F.lit(1e-9))
         level = materialize(attach(children, parents, keys, "siblings").select(*children.columns, prior.alias("prior")))
 
@@ -102,9 +104,9 @@ def _posterior(level: DataFrame) -> tuple[Column, Column]:
     Beta-binomial counts vary ``1 + (n - 1) / (strength + 1)`` times as much as binomial ones.
     """
     n, k, prior = F.col("n").cast("double"), F.col("k"), F.col("prior")
-    excess = ((k - n * prior) ** 2 / (n * prior * (1 - prior)) - 1) / (n - 1)
-    weight = F.least(n - 1, F.lit(MAX_GROUP_WEIGHT))
-    (correlation,) = level.where("n > 1").agg(F.sum(weight * excess) / F.sum(weight)).first()
+    variance, weight = prior * (1 - prior), F.least(n - 1, F.lit(MAX_SAY))
+    excess = ((k - n * prior) ** 2 / n - variance) / (n - 1)
+    (correlation,) = level.where("n > 1").agg(F.sum(weight * excess) / F.sum(weight * variance)).first()
     strength = WEAKEST_PRIOR if correlation is None else 1 / max(round(correlation, 9), 1e-9) - 1
     strength = min(max(strength, WEAKEST_PRIOR), FIRMEST_PRIOR)
     return k + strength * prior, n + strength
