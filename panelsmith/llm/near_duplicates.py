@@ -4,8 +4,8 @@
 2. Texts that share a band value gather around the smallest id that has it. Each such neighbourhood is one tile.
 3. A task screens its tile's pairs by likelihood and verifies them on the full sets. It skips pairs that are
    already connected and returns a spanning forest, so there are fewer links than texts.
-4. A crowded neighbourhood is dealt over many overlapping tiles, which connects most of it. The links that this
-   misses are then found through the rarest shingles that its remaining components have in common.
+4. A crowded neighbourhood is dealt over many overlapping tiles, which connects most of it. Every link that this
+   misses has an end outside the largest component, and is found through the rarest shingles of that straggler.
 """
 
 from __future__ import annotations
@@ -65,12 +65,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     sketches = _with_original(materialize(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES)))
     bands = sketches.where("doc_id = original AND n_shingles > 0").select("*", F.posexplode("bands"))
     keys = bands.select("doc_id", F.col("doc_id").alias("label"), "n_shingles", F.xxhash64("pos", "col").alias("key"))
-    dealt = _dealt_tiles(_neighbourhoods(keys), similarity.tile_places)
-    candidates = materialize(texts.join(broadcast_if_small(dealt), "doc_id").withColumn("label", F.col("doc_id")))
+    members = _with_crowded(_neighbourhoods(keys, _shared_keys(keys), "mixed"), similarity.tile_places)
+    tiles = broadcast_if_small(_dealt_tiles(members, similarity.tile_places))
+    candidates = materialize(texts.join(tiles, "doc_id").withColumn("label", F.col("doc_id")))
     components = connected_components(_verified_links(candidates, similarity))
-    if dealt.where("crowded").count():
-        crowd = _labelled(candidates.where("crowded").select("doc_id", "text"), "doc_id", components)
-        links = _remaining_links(materialize(crowd), similarity)
+    if members.where("crowded").count():
+        crowds = _labelled(members.where("crowded").select("pivot", "doc_id", "places"), "doc_id", components)
+        links = _remaining_links(materialize(crowds), candidates.select("doc_id", "text"), similarity)
         components = connected_components(links.union(components))
     return _labelled(sketches, "original", components).select(
         "doc_id",
@@ -122,33 +123,48 @@ def _labelled(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     return attach(rows, materialize(roots), [node], "uses", "left").withColumn("label", F.coalesce("root", node))
 
 
-def _keys_across_labels(keys: DataFrame, *aggregates: Column) -> DataFrame:
-    """The keys that texts with different labels have, with their ``n_rows``."""
-    mixed = F.min("label") < F.max("label")
-    counted = keys.groupBy("key").agg(F.count("*").alias("n_rows"), mixed.alias("mixed"), *aggregates)
-    return materialize(counted.where("mixed").drop("mixed"))
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """Per key of several texts: their smallest id and size, and whether their labels are ``mixed``."""
+    counted = keys.groupBy("key").agg(
+        F.count("*").alias("n_rows"),
+        F.min("doc_id").alias("pivot"),
+        F.min("n_shingles").alias("smallest"),
+        (F.min("label") < F.max("label")).alias("mixed"),
+    )
+    return materialize(counted.where("n_rows > 1"))
 
 
-def _neighbourhoods(keys: DataFrame) -> DataFrame:
-    """Each text once per ``pivot``, the smallest id under any of its keys. Texts that share a key share a pivot."""
-    members = attach(keys, _keys_across_labels(keys, F.min("doc_id").alias("pivot")), ["key"], "n_rows")
+def _neighbourhoods(keys: DataFrame, shared: DataFrame, wanted: str) -> DataFrame:
+    """Each text once per ``pivot`` of any of its ``wanted`` keys. Texts that share such a key share a pivot."""
+    members = attach(keys, shared, ["key"], "n_rows").where(wanted)
     places = 1 + F.floor(F.col("n_shingles") / SHINGLES_PER_PLACE)
     return materialize(members.select("pivot", "doc_id", "label", places.alias("places")).distinct())
 
 
+def _with_crowded(members: DataFrame, tile_places: int) -> DataFrame:
+    """Add the ``size`` of each member's neighbourhood, and whether that is too ``crowded`` for one tile."""
+    sizes = materialize(members.groupBy("pivot").agg(F.sum("places").alias("size")))
+    return attach(members, sizes, ["pivot"], "size").withColumn("crowded", F.col("size") > tile_places)
+
+
+def _with_main(members: DataFrame) -> DataFrame:
+    """Add the ``size`` of each member's neighbourhood, and the label ``main`` and size of its largest component."""
+    parts = members.groupBy("pivot", "label").agg(F.sum("places").alias("size"))
+    sizes = parts.groupBy("pivot").agg(
+        F.max_by("label", "size").alias("main"), F.max("size").alias("main_size"), F.sum("size").alias("size")
+    )
+    return attach(members, materialize(sizes), ["pivot"], "size")
+
+
 def _block(blocks: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("pivot", "doc_id", F.lit(draw)), blocks)
 
 
 def _dealt_tiles(members: DataFrame, tile_places: int) -> DataFrame:
-    """Each text's ``tiles``: one per neighbourhood that fits, and two random ones out of many per ``crowded`` one."""
-    sizes = materialize(members.groupBy("pivot").agg(F.sum("places").alias("size")))
-    crowded = F.col("size") > tile_places
-    blocks = F.when(crowded, F.ceil(2 * F.col("size") / tile_places)).otherwise(1)
+    """Each text's ``tiles``: one per neighbourhood that fits, and two random ones out of many per crowded one."""
+    blocks = F.when(F.col("crowded"), F.ceil(2 * F.col("size") / tile_places)).otherwise(1)
     drawn = F.array(*(F.xxhash64("pivot", _block(blocks, draw)) for draw in range(2)))
-    tiles = F.array_distinct(F.flatten(F.collect_list(drawn)))
-    texts = attach(members, sizes, ["pivot"], "size").groupBy("doc_id")
-    return materialize(texts.agg(tiles.alias("tiles"), F.bool_or(crowded).alias("crowded")))
+    return materialize(members.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(drawn))).alias("tiles")))
 
 
 def _covering_tiles(members: DataFrame, tile_places: int) -> DataFrame:
@@ -157,37 +173,38 @@ def _covering_tiles(members: DataFrame, tile_places: int) -> DataFrame:
     A tile is two blocks. The largest component has blocks of its own, which need not meet each other, so a few
     stragglers around a huge component cost work in proportion to its size.
     """
-    parts = members.groupBy("pivot", "label").agg(F.sum("places").alias("size"))
-    sizes = parts.groupBy("pivot").agg(
-        F.max_by("label", "size").alias("main"), F.max("size").alias("main_size"), F.sum("size").alias("size")
-    )
     main_blocks = F.ceil(F.col("main_size") / tile_places)
     other_blocks = F.ceil((F.col("size") - F.col("main_size")) / tile_places)
     in_main = F.col("label") == F.col("main")
     own = F.when(in_main, other_blocks + _block(main_blocks)).otherwise(_block(other_blocks))
     partners = F.sequence(F.lit(0), F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks) - 1)
-    meetings = attach(members, materialize(sizes), ["pivot"], "size").select(
-        "doc_id", "pivot", own.alias("own"), F.explode(partners).alias("partner")
-    )
+    meetings = _with_main(members).select("doc_id", "pivot", own.alias("own"), F.explode(partners).alias("partner"))
     tile = F.xxhash64("pivot", F.least("own", "partner"), F.greatest("own", "partner"))
     return materialize(meetings.where("own != partner").select("doc_id", F.array(tile).alias("tiles")))
 
 
-def _remaining_links(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between texts of different ``label``, by prefix filtering, which loses none.
+def _remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between members of different ``label``, by prefix filtering, which loses none.
 
-    With shingles ordered from rare to common, the first one that two linked texts share is followed, in both, by
-    their whole overlap. Shingles too near the end for that, such as those of a popular passage, need not be keys.
+    With a straggler's shingles ordered from rare to common, the first one that a partner shares is followed by their
+    whole overlap. Shingles too near the end for that, such as those of a popular passage, need not be looked up.
     """
-    schema = "doc_id long, label long, n_shingles long, key long"
-    shingles = crowd.select("doc_id", "label", "text").mapInArrow(partial(_shingle_rows, similarity), schema)
-    shared = _keys_across_labels(shingles, F.min("n_shingles").alias("smallest"))
+
+    def texts_of_members(chosen: DataFrame) -> DataFrame:
+        return texts.join(broadcast_if_small(materialize(chosen.select("doc_id", "label").distinct())), "doc_id")
+
+    def shingles(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(partial(_shingle_rows, similarity), "doc_id long, label long, n_shingles long, key long")
+
+    crowd, stragglers = texts_of_members(members), texts_of_members(_with_main(members).where("label != main"))
+    shared = _shared_keys(shingles(crowd))
     following = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "key")).cast("long")
+    ordered = attach(shingles(stragglers), shared, ["key"], "n_rows").where("mixed").withColumn("overlap", following)
     union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("overlap"), F.lit(0))
-    keys = attach(shingles, shared, ["key"], "n_rows").withColumn("overlap", following)
-    keys = keys.where(100 * F.col("overlap") >= similarity.min_percent * union).select(*shingles.columns)
-    tiles = _covering_tiles(_neighbourhoods(materialize(keys)), similarity.tile_places)
-    return _verified_links(crowd.join(broadcast_if_small(tiles), "doc_id"), similarity)
+    rare = ordered.where(100 * F.col("overlap") >= similarity.min_percent * union).selectExpr("key", "true AS rare")
+    around = _neighbourhoods(shingles(crowd), materialize(shared.join(rare.distinct(), "key", "left")), "rare")
+    tiles = broadcast_if_small(_covering_tiles(around, similarity.tile_places))
+    return _verified_links(crowd.join(tiles, "doc_id"), similarity)
 
 
 def _shingle_rows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
