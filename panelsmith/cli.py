@@ -22,6 +22,7 @@ from panelsmith.plans import (
     intake,
     maps,
     model_inputs,
+    older_workflow,
     predictions,
     preparation,
     profiles,
@@ -43,6 +44,7 @@ JOB_MODULES = (
     profiles,
     preparation,
     training,
+    older_workflow,
     refits,
     fits,
     model_inputs,

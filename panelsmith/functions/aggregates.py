@@ -19,6 +19,18 @@ def mean(value: Column | str) -> Column:
     return F.when(_all_equal(value), F.min(value)).otherwise(F.avg(value))
 
 
+def cancelling_mean(value: str) -> Column:
+    """:func:`mean` for values that may cancel: whether it is 0 does not depend on the order of summing.
+
+    Values of the sizes that a decimal holds with all their digits are summed as decimals, the others apart.
+    """
+    size, column = F.abs(value), F.col(value)
+    ordinary = F.try_sum(F.when(size.between(1e-11, 1e3), column.cast("decimal(38, 28)"))).cast("double")
+    tiny, huge = (F.zeroifnull(F.sum(F.when(outside, column))) for outside in (size < 1e-11, size > 1e3))
+    exact = F.coalesce((huge + ordinary + tiny) / F.count(value), F.avg(value))
+    return F.when(_all_equal(value), F.min(value)).otherwise(exact)
+
+
 def population_variance(value: Column | str) -> Column:
     """The variance with divisor n."""
     return F.when(_all_equal(value), 0.0).otherwise(F.var_pop(value))

@@ -1,13 +1,12 @@
 """The data of a pair plot: how two panel features vary together, in the target and in the rest.
 
-The feature pairs are a fixed list, so samples are expanded and aggregated where they lie. There is no
-self-join, and only the aggregates are shuffled.
+Each sample is expanded into its panels' pairs and aggregated where it lies. There is no self-join and no list of
+pairs, and only the aggregates are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +16,15 @@ from panelsmith.functions.expressions import constant
 from panelsmith.functions.proteomics import one_vs_rest_label
 from panelsmith.operators.matrix import Matrix
 
-MAX_FEATURE_PAIRS = 1_000_000
+_PAIR = ("target", "label", "i", "j")
 
 
 def pair_correlations(matrix: Matrix, panels: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per target, label and pair of distinct features: the count, both means and Pearson's correlation."""
-    values, named = _pair_values(matrix, panels, combinations)
+    values, named = _pair_values(matrix, panels, with_itself=False)
     spreads = aggregates.population_sd("a") * aggregates.population_sd("b")
     return named(
-        values.groupBy("pair", "label").agg(
+        values.groupBy(*_PAIR).agg(
             F.count("*").alias("n_samples"),
             aggregates.mean("a").alias("mean_a"),
             aggregates.mean("b").alias("mean_b"),
@@ -36,35 +35,36 @@ def pair_correlations(matrix: Matrix, panels: Mapping[str, Sequence[str]]) -> Da
 
 def pair_histograms(matrix: Matrix, panels: Mapping[str, Sequence[str]], bin_width: float) -> DataFrame:
     """Per target, label and pair of features, the samples in each square bin. A feature also pairs with itself."""
-    values, named = _pair_values(matrix, panels, combinations_with_replacement)
+    values, named = _pair_values(matrix, panels, with_itself=True)
     bins = [F.floor(F.col(side) / bin_width).alias(f"bin_{side}") for side in "ab"]
-    return named(values.groupBy("pair", "label", *bins).agg(F.count("*").alias("n_samples")))
+    return named(values.groupBy(*_PAIR, *bins).agg(F.count("*").alias("n_samples")))
 
 
 def _pair_values(
-    matrix: Matrix, panels: Mapping[str, Sequence[str]], choose: Callable
+    matrix: Matrix, panels: Mapping[str, Sequence[str]], with_itself: bool
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Rows of ``pair, label, a, b``, and a function that puts names in place of the pair numbers."""
-    if sum(len(panel) ** 2 for panel in panels.values()) > 2 * MAX_FEATURE_PAIRS:
-        raise ValueError(f"These panels have more than {MAX_FEATURE_PAIRS} feature pairs.")
-    names, targets = [], []
-    for target, panel in panels.items():
-        targets.append({"target_name": target, "pairs": []})
-        for first, second in choose(panel, 2):
-            targets[-1]["pairs"].append({"pair": len(names), "i": matrix.index[first], "j": matrix.index[second]})
-            names.append({"target_name": target, "feature_a": first, "feature_b": second})
-    listed = constant(targets, "array<struct<target_name: string, pairs: array<struct<pair: int, i: int, j: int>>>>")
+    """Rows of :data:`_PAIR` with the values ``a`` and ``b``, and a function that puts names in place of the numbers."""
+    listed = constant(
+        [{"target": at, "target_name": name, "own": matrix.positions(panels[name])} for at, name in enumerate(panels)],
+        "array<struct<target: int, target_name: string, own: array<int>>>",
+    )
     values = (
         matrix.rows.select("class_code", "vector", F.inline(listed))
         .withColumn("label", one_vs_rest_label())
-        .selectExpr("label", "vector", "inline(pairs)")
-        .selectExpr("pair", "label", "vector[i] AS a", "vector[j] AS b")
+        .selectExpr("*", "posexplode(own) AS (i, first)")
+        .selectExpr("*", "posexplode(own) AS (j, second)")
+        .where("i <= j" if with_itself else "i < j")
+        .selectExpr(*_PAIR, "vector[first] AS a", "vector[second] AS b")
     )
 
     def named(summary: DataFrame) -> DataFrame:
-        lookup = constant(names, "array<struct<target_name: string, feature_a: string, feature_b: string>>")
-        return summary.withColumn("pair", lookup[F.col("pair")]).selectExpr(
-            "pair.target_name", "label", "pair.feature_a", "pair.feature_b", "* EXCEPT (pair, label)"
+        features = constant(list(panels.values()), "array<array<string>>")[F.col("target")]
+        return summary.select(
+            constant(list(panels), "array<string>")[F.col("target")].alias("target_name"),
+            "label",
+            features[F.col("i")].alias("feature_a"),
+            features[F.col("j")].alias("feature_b"),
+            *summary.columns[len(_PAIR) :],
         )
 
     return values, named

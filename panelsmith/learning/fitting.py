@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions import metrics
 from panelsmith.functions.expressions import bind, constant
+from panelsmith.functions.proteomics import one_vs_rest_label
 from panelsmith.learning.newton import Problem, Search
-from panelsmith.learning.passes import Tiling, solve
+from panelsmith.learning.passes import POINT_FIELDS, Tiling, solve
+from panelsmith.operators.cohort import label_samples
 from panelsmith.operators.matrix import Matrix, assemble
 from panelsmith.operators.models import INTERCEPT, Model, Term
 from panelsmith.operators.moments import Moments
 from panelsmith.operators.splitting import DEAL_TYPE, LabelCounts, count_labels, deal, plan_deal, shuffle_labels
 from panelsmith.operators.stability import metric_terms, term_kind
-from panelsmith.runtime import local_frame, materialize
-
-# The coefficients of one call's fits are collected, so their number is limited.
-MAX_COEFFICIENTS = 2**26
+from panelsmith.runtime import in_groups, local_frame, materialize, stack
+from panelsmith.settings import Solver
 
 FIT_KEY_SCHEMA = (
     "target_name string, variant string, c double, l1_ratio double, repeat_no int, fold_no int, inner_fold int"
 )
+FOLD_TERM_COLUMNS = ("target_name", "repeat_no", "fold_no", "term_name", "kind", "term_value")
 
 
 class Fit(NamedTuple):
@@ -86,9 +87,20 @@ class TrainingSet:
     matrix: Matrix
     counts: Mapping[str, LabelCounts]
     seed: int | None
+    solver: Solver
+
+    @classmethod
+    def by_class(cls, matrix: Matrix, targets: Sequence[str], solver: Solver = Solver()) -> TrainingSet:
+        """All rows of a stored matrix for every target, labelled by ``class_code``. Shuffles nothing; has no folds."""
+        counts = count_labels(label_samples(matrix.rows, targets))
+        names = constant(list(counts), "array<string>")
+        places = F.transform(names, lambda name: one_vs_rest_label(target=name).cast("bigint")).alias("places")
+        return cls(matrix.with_rows(matrix.rows.select("sample_name", "vector", places)), counts, None, solver)
 
     @classmethod
-    def build(cls, matrix: Matrix, labelled: DataFrame, seed: int | None = None) -> TrainingSet:
+    def build(
+        cls, matrix: Matrix, labelled: DataFrame, seed: int | None = None, solver: Solver = Solver()
+    ) -> TrainingSet:
         """Combine gap-free vectors with ``target_name, sample_name, label`` rows of the same samples.
 
         Folds need a ``seed``. Without one the rows are not shuffled, which saves a sort.
@@ -102,7 +114,7 @@ class TrainingSet:
         )
         # Spark takes an array for one value when it estimates sizes, and might broadcast the vectors.
         rows = matrix.rows.select("sample_name", "vector").join(places.hint("merge"), "sample_name")
-        return cls(matrix.with_rows(materialize(rows)), counts, seed)
+        return cls(matrix.with_rows(materialize(rows)), counts, seed, solver)
 
     def has_each_label(self, target: str, times: int) -> bool:
         return min(self.counts.get(target, LabelCounts())) >= times
@@ -110,10 +122,11 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Fitted:
-    """Fits with the points they reached."""
+    """Fits with the points they reached. Those lie either in ``results`` or, by ``fit_no``, in ``stored_points``."""
 
     spark: SparkSession
     results: Sequence[tuple[Fit, Search]]
+    stored_points: DataFrame | None = None
 
     def whole(self) -> Fitted:
         """Only the fits on all of a target's rows."""
@@ -148,7 +161,11 @@ class Fitted:
         names = constant([[INTERCEPT, *features] for features in layouts], "array<array<string>>")
         layout = constant([layouts[fit.features] for fit, _ in self.results], "array<int>")[F.col("fit_no")]
         coefficients = F.arrays_zip(names[layout].alias("term_name"), F.col("point").alias("term_value"))
-        terms = self._table(with_points=True).select("*", F.inline(F.concat(coefficients, metric_terms())))
+        if self.stored_points is None:
+            fits = self._table(with_points=True)
+        else:
+            fits = self.stored_points.join(F.broadcast(self.scores()), "fit_no")
+        terms = fits.select("*", F.inline(F.concat(coefficients, metric_terms())))
         return terms.withColumn("kind", term_kind()).drop("point")
 
     def coefficients(self) -> DataFrame:
@@ -188,23 +205,37 @@ class Fitted:
         )
 
 
-def run_fits(data: TrainingSet, fits: Sequence[Fit], folding: Folding = Folding()) -> Fitted:
-    """Solve all ``fits`` together. Each needs both labels among the rows that it learns from."""
-    spark = data.matrix.rows.sparkSession
-    if not fits:
-        return Fitted(spark, [])
-    if folding.hands > 1 and data.seed is None:
-        raise ValueError("Cross-validation needs a training set that was built with a seed.")
-    if sum(len(fit.features) for fit in fits) > MAX_COEFFICIENTS:
-        raise ValueError(f"These fits have more than {MAX_COEFFICIENTS} coefficients; train fewer targets at a time.")
+def run_fits(
+    data: TrainingSet,
+    fits: Sequence[Fit],
+    folding: Folding = Folding(),
+    points: Literal["collect", "store", "whole_only"] = "collect",
+) -> Fitted:
+    """Solve any number of ``fits``, a wave at a time. Each needs both labels among the rows that it learns from.
 
+    Their ``points`` are collected, or stored by the tasks, or collected only for the fits on all of a target's rows.
+    """
+    if fits and folding.hands > 1 and data.seed is None:
+        raise ValueError("Cross-validation needs a training set that was built with a seed.")
+    results, stored, no_point = [], [], dict.fromkeys(POINT_FIELDS, np.empty(0))
+    for wave in in_groups(fits, lambda fit: len(fit.features) + 1, data.solver.wave_coefficients):
+        parts = []
+        searches = _solve_wave(data, wave, folding, parts if points == "store" else None)
+        stored += [part.selectExpr(f"int(fit + {len(results)}) AS fit_no", "best AS point") for part in parts]
+        for fit, search in zip(wave, searches):
+            unwanted = points == "whole_only" and fit.fold is not None
+            results.append((fit, search._replace(**no_point) if unwanted else search))
+    return Fitted(data.matrix.rows.sparkSession, results, stack(stored) if stored else None)
+
+
+def _solve_wave(data: TrainingSet, fits: Sequence[Fit], folding: Folding, stored: list | None) -> list[Search]:
     n_rows = max(sum(counts) for counts in data.counts.values())
     # A row holds a double per feature, and a code a quarter of that size per target and repeat.
     width = 1 + len(data.matrix.features) + len({(fit.target, fit.repeat) for fit in fits}) // 4
-    tiling = Tiling.choose(n_rows, width, len(fits), spark.sparkContext.defaultParallelism)
+    cores = data.matrix.rows.sparkSession.sparkContext.defaultParallelism
+    tiling = Tiling.choose(n_rows, width, len(fits), cores, data.solver)
     problems, deals = _problems(data, fits, folding, tiling)
-    searches = solve(_tiles(data, tiling, deals, folding), tiling, problems)
-    return Fitted(spark, list(zip(fits, searches)))
+    return solve(_tiles(data, tiling, deals, folding), tiling, problems, stored)
 
 
 def _problems(

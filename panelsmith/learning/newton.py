@@ -65,7 +65,7 @@ def start_at(point: np.ndarray) -> Search:
 
 
 def measure(search: Search, design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The weighted loss of some rows at the search's point, its gradient and its Hessian, as one flat array."""
+    """The weighted loss of some rows at the search's point, its gradient and its Hessian's lower half, flat."""
     sides = 1.0 - 2 * labels
     against = sides * (design @ search.point)
     odds = np.exp(-np.abs(against))
@@ -81,7 +81,7 @@ def measure(search: Search, design: np.ndarray, labels: np.ndarray, weights: np.
     if len(search.working) < design.shape[1]:
         scaled = scaled.take(search.working, axis=1)
     scaled *= np.sqrt(curvature.take(rows))[:, None]
-    return np.concatenate([[loss], gradient, (scaled.T @ scaled).ravel()])
+    return np.concatenate([[loss], gradient, (scaled.T @ scaled)[np.tri(scaled.shape[1], dtype=bool)]])
 
 
 def advance(problem: Problem, search: Search, sums: np.ndarray) -> Search:
@@ -101,8 +101,9 @@ def advance(problem: Problem, search: Search, sums: np.ndarray) -> Search:
     violation = np.where(point != 0, np.abs(gradient + l1 * np.sign(point)), np.abs(gradient) - l1)
     proposal = point.copy()
     if len(working) and violation.max() > problem.tolerance:
-        hessian = sums[1 + len(point) :].reshape(len(working), -1)
-        hessian = hessian + np.diag(l2[working] + 1e-12 * (1 + hessian.diagonal()))
+        hessian, lower = np.empty((len(working), len(working))), np.tri(len(working), dtype=bool)
+        hessian[lower] = hessian.T[lower] = sums[1 + len(point) :]
+        hessian += np.diag(l2[working] + 1e-12 * (1 + hessian.diagonal()))
         proposal[working] = _lasso(hessian, gradient[working], point[working], l1[working])
         step = (proposal - point)[working]
         if step @ hessian @ step <= 1e-18 * objective:

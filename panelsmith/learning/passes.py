@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 from panelsmith.batches import to_matrix
 from panelsmith.learning.newton import Problem, Search, advance, measure, start_at
+from panelsmith.runtime import materialize
+from panelsmith.settings import Solver
 
-MAX_ITERATIONS = 200
-
-# Starting points are estimated on at most this many rows, and values, of one shard.
-PILOT_ROWS = 8_192
+# The rows that starting points are estimated on hold at most this many values.
 PILOT_VALUES = 2**24
 
 # The values in one shard, and the Hessian entries that one task accumulates in a pass.
@@ -37,6 +36,9 @@ HESSIAN_VALUES = 2**25
 # A reducer adds the sums of at most this many tasks; beyond it they are added in levels.
 FAN_IN = 128
 
+# The fields of a search that grow with the number of features.
+POINT_FIELDS = ("point", "working", "best")
+
 _SUMS = "fit bigint, sums binary"
 _SEARCHES = (
     "fit bigint, point array<double>, working array<bigint>, best array<double>, objective double, "
@@ -51,24 +53,31 @@ class Tiling(NamedTuple):
     lanes: int
     pilot_rows: int
     n_fits: int
+    max_iterations: int
 
     @classmethod
-    def choose(cls, n_rows: int, width: int, n_fits: int, cores: int) -> Tiling:
-        pilot_rows = max(1, min(PILOT_ROWS, PILOT_VALUES // width))
+    def choose(cls, n_rows: int, width: int, n_fits: int, cores: int, solver: Solver = Solver()) -> Tiling:
+        pilot_rows = max(1, min(solver.pilot_rows, PILOT_VALUES // width))
         worthwhile = 2 ** math.ceil(math.log2(max(1, n_rows / pilot_rows)))
         shards = max(min(worthwhile, cores), math.ceil(n_rows * width / SHARD_VALUES))
-        return cls(shards, max(1, min(n_fits, cores // shards)), pilot_rows, n_fits)
+        return cls(shards, max(1, min(n_fits, cores // shards)), pilot_rows, n_fits, solver.max_iterations)
 
     def lane(self, fit: int) -> int:
         return fit * self.lanes // self.n_fits
 
 
-def solve(tiles: DataFrame, tiling: Tiling, problems: Sequence[Problem]) -> list[Search]:
-    """Run every problem to its optimum over all rows of ``tiles``, which has ``tile, vector, codes``."""
+def solve(
+    tiles: DataFrame, tiling: Tiling, problems: Sequence[Problem], stored: list[DataFrame] | None = None
+) -> list[Search]:
+    """Run every problem to its optimum over all rows of ``tiles``, which has ``tile, vector, codes``.
+
+    Given the list ``stored``, the optima are not collected. The tasks that reach them write them to the shared
+    folder, and frames of ``fit, best`` that read them from there are added to the list.
+    """
     tiles = tiles.persist()
     try:
         numbered = dict(enumerate(problems))
-        return list(_converge(tiles, tiling, numbered, _starting_points(tiles, tiling, numbered)).values())
+        return list(_converge(tiles, tiling, numbered, _starting_points(tiles, tiling, numbered), stored).values())
     finally:
         tiles.unpersist()
 
@@ -87,9 +96,16 @@ def _run_pilot(tiles: DataFrame, tiling: Tiling, problems: Mapping[int, Problem]
     return from_zero | _collect(tiles.mapInArrow(partial(_pilot, tiling, problems), _SEARCHES))
 
 
-def _converge(tiles: DataFrame, tiling: Tiling, problems: Mapping[int, Problem], searches: dict) -> dict[int, Search]:
+def _converge(
+    tiles: DataFrame, tiling: Tiling, problems: Mapping[int, Problem], searches: dict, stored: list | None = None
+) -> dict[int, Search]:
     while work := _next_work(tiling, problems, searches):
-        searches = searches | _run_pass(tiles, tiling, work)
+        stepped = _run_pass(tiles, tiling, work)
+        if stored is not None:
+            stepped, finished = materialize(stepped), f"converged OR iterations >= {tiling.max_iterations}"
+            stored.append(stepped.where(finished).select("fit", "best"))
+            stepped = stepped.withColumns({name: F.expr(f"IF({finished}, array(), {name})") for name in POINT_FIELDS})
+        searches = searches | _collect(stepped)
     return searches
 
 
@@ -97,13 +113,14 @@ def _next_work(tiling: Tiling, problems: Mapping[int, Problem], searches: Mappin
     """The unfinished fits whose Hessians fit in a task together; the others wait for a later pass."""
     work, load = {}, [0] * tiling.lanes
     for fit, search in searches.items():
-        if not search.converged and search.iterations < MAX_ITERATIONS and load[tiling.lane(fit)] < HESSIAN_VALUES:
+        unfinished = not search.converged and search.iterations < tiling.max_iterations
+        if unfinished and load[tiling.lane(fit)] < HESSIAN_VALUES:
             load[tiling.lane(fit)] += len(search.working) ** 2 + len(search.point)
             work[fit] = problems[fit], search
     return work
 
 
-def _run_pass(tiles: DataFrame, tiling: Tiling, work: Mapping[int, tuple[Problem, Search]]) -> dict[int, Search]:
+def _run_pass(tiles: DataFrame, tiling: Tiling, work: Mapping[int, tuple[Problem, Search]]) -> DataFrame:
     sums = tiles.mapInArrow(partial(_measure_tile, tiling, work), _SUMS)
     sources = tiling.shards
     while sources > FAN_IN:
@@ -111,7 +128,7 @@ def _run_pass(tiles: DataFrame, tiling: Tiling, work: Mapping[int, tuple[Problem
         tagged = sums.withColumn("source", F.spark_partition_id())
         sums = tagged.repartitionById(sources, "source").mapInArrow(_combine, _SUMS)
     reducers = min(len(work), tiles.sparkSession.sparkContext.defaultParallelism)
-    return _collect(sums.repartition(reducers, "fit").mapInArrow(partial(_step, work), _SEARCHES))
+    return sums.repartition(reducers, "fit").mapInArrow(partial(_step, work), _SEARCHES)
 
 
 def _collect(searches: DataFrame) -> dict[int, Search]:
@@ -154,8 +171,8 @@ def _pilot(
             continue
         origin = origins.get(problem.family, np.zeros(design.shape[1]))
         if problem.family not in origins and siblings[problem.family] > 3:
-            origin = origins[problem.family] = _iterate(problem.on_all_rows(), origin, design, codes).best
-        search = _iterate(problem, origin, design, codes)
+            origin = origins[problem.family] = _iterate(problem.on_all_rows(), origin, design, codes, tiling).best
+        search = _iterate(problem, origin, design, codes, tiling)
         origins.setdefault(problem.family, search.best)
         # With a single shard the next pass only has to confirm the point, which takes no curvature.
         working = search.working if tiling.shards > 1 else search.working[:0]
@@ -165,10 +182,10 @@ def _pilot(
     yield from _search_batches(starts)
 
 
-def _iterate(problem: Problem, origin: np.ndarray, design: np.ndarray, codes: np.ndarray) -> Search:
+def _iterate(problem: Problem, origin: np.ndarray, design: np.ndarray, codes: np.ndarray, tiling: Tiling) -> Search:
     fitted = np.flatnonzero(problem.weights[codes])
     rows, search = (design.take(fitted, axis=0), codes[fitted] & 1, problem.weights[codes[fitted]]), start_at(origin)
-    while not search.converged and search.iterations < MAX_ITERATIONS // 4:
+    while not search.converged and search.iterations < tiling.max_iterations // 4:
         search = advance(problem, search, measure(search, *rows))
     return search
 

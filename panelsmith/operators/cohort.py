@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.expressions import constant
 from panelsmith.functions.proteomics import is_detected, one_vs_rest_label
 from panelsmith.operators.matrix import Matrix
+from panelsmith.operators.splitting import count_labels
 from panelsmith.runtime import stack
 from panelsmith.settings import Exclusions
 
@@ -74,11 +75,15 @@ def label_samples(samples: DataFrame, targets: Sequence[str]) -> DataFrame:
     return per_target.withColumn("label", one_vs_rest_label())
 
 
+def is_any_positive(targets: Sequence[str]) -> Column:
+    """Whether a row's ``class_code`` belongs to one of the targets."""
+    return F.exists(constant(list(targets), "array<string>"), lambda target: one_vs_rest_label(target=target) == 1)
+
+
 def balanced_weights(labelled: DataFrame) -> DataFrame:
     """Add the ``weight`` n / (2 * rows with that label), so that both labels of a target count equally."""
-    sizes = labelled.groupBy("target_name").agg(F.count("*").alias("n"), F.sum("label").alias("n_positives"))
-    weight = F.expr("n / (2 * IF(label = 1, n_positives, n - n_positives))")
-    return labelled.join(sizes, "target_name").withColumn("weight", weight).drop("n", "n_positives")
+    sizes = constant(count_labels(labelled), "map<string, array<bigint>>")[F.col("target_name")]
+    return labelled.withColumn("weight", (sizes[0] + sizes[1]) / (2 * sizes[F.col("label")]))
 
 
 def well_detected_features(peptides: Matrix, targets: Sequence[str], threshold: float) -> DataFrame:
@@ -87,10 +92,9 @@ def well_detected_features(peptides: Matrix, targets: Sequence[str], threshold:
     ``peptides`` has the peptide counts and ``class_code`` of the samples to consider. Detections are
     counted per class first, so targets do not multiply the cells.
     """
-    listed = constant(list(targets), "array<string>")
-    positives = peptides.where(F.exists(listed, lambda target: one_vs_rest_label(target=target) == 1))
     per_class = (
-        positives.melt(["class_code"], peptides="vector")
+        peptides.where(is_any_positive(targets))
+        .melt(["class_code"], peptides="vector")
         .groupBy("class_code", "feature")
         .agg(F.count("*").alias("n_samples"), F.count_if(is_detected(F.col("peptides"))).alias("n_detected"))
     )

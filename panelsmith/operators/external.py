@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.functions import aggregates
 from panelsmith.functions.expressions import computed_once, constant
 from panelsmith.functions.proteomics import sample_id
 from panelsmith.functions.text import field_at, parse_number, split_fields, split_lines
 from panelsmith.operators.latest import keep_latest
 from panelsmith.operators.matrix import Matrix, assemble
-from panelsmith.operators.models import Model
+from panelsmith.operators.models import Model, model_features
 
 # The header of the column that names the protein.
 FEATURE_COLUMN = "Gene names"
@@ -38,6 +39,17 @@ def unusable_files(files: DataFrame) -> DataFrame:
     )
 
 
+def narrowed_files(files: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The same files with only their header and the lines of the given features."""
+    wanted = constant(list(features), "array<string>")
+
+    def is_needed(line: Column, line_no: Column) -> Column:
+        return (line_no == 0) | ((F.col("key_col") >= 0) & F.array_contains(wanted, _feature(line, line_no)))
+
+    text = F.array_join(F.filter(split_lines("file_text"), is_needed), "\r\n")
+    return _with_header(files).withColumn("file_text", text).select(*files.columns)
+
+
 def _lines(files: DataFrame) -> DataFrame:
     """Every ``line`` of the usable files with its ``feature``, and the file's sample ``ids`` from ``first_col`` on.
 
@@ -106,3 +118,34 @@ def feature_coverage(files: DataFrame, models: Sequence[Model]) -> DataFrame:
             "array_join(absent, '|') AS absent_features",
         )
     )
+
+
+def feature_shifts(files: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Per usable file and model feature: the file's moments, and how far they lie from those of the model's scaler."""
+    listed = F.array_contains(constant(model_features(models), "array<string>"), F.col("feature"))
+    by_feature = _cells(_lines(files).where(listed)).groupBy("file_path", "feature")
+    moments = by_feature.agg(
+        F.count("intensity").alias("n_values"),
+        aggregates.mean("intensity").alias("cohort_mean"),
+        aggregates.population_sd("intensity").alias("cohort_sd"),
+    )
+    terms = constant(
+        [{"target_name": model.name, **own._asdict(), "scale": own.scale} for model in models for own in model.terms],
+        "array<struct<target_name: string, feature: string, coefficient: double, mean: double, scale: double>>",
+    )
+    return (
+        _usable(files)
+        .select("file_path", F.inline(terms))
+        .join(moments, ["file_path", "feature"], "left")
+        .selectExpr(
+            "file_path",
+            "target_name",
+            "feature",
+            "zeroifnull(n_values) AS n_values",
+            "cohort_mean",
+            "cohort_sd",
+            "(cohort_mean - mean) / scale AS mean_shift",
+            "cohort_sd / scale AS sd_ratio",
+            "coefficient * mean_shift AS score_shift",
+        )
+    )

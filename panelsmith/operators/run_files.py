@@ -76,7 +76,7 @@ def format_run_log(target: Target, method: Method, summary: Mapping, outer_folds
             ),
             f"Selected hyperparameter C: {summary['ridge_c']}",
             f"Train MCC Score: {summary['cv_mcc']:.4f} ± {summary['cv_sd']:.4f} "
-            f"(CV: {method.folds}-fold × {method.score_repeats} repeats)",
+            f"(CV: {method.folds_in('score')}-fold × {method.score_repeats} repeats)",
             f"MCC test: {summary['held_out_mcc']:.6f}",
             "Confusion Matrix:\n  TN | FP\n[[{tn} {fp}]\n [{fn} {tp}]]\n  FN | TP".format_map(summary),
         ]
@@ -92,9 +92,9 @@ def unreadable_files(files: DataFrame, which: str) -> DataFrame:
     return files.where(f"file_text IS NULL AND {which}").select("file_path", "modified_at")
 
 
-def log_summaries(files: DataFrame, fields: Sequence[LogField] = SUMMARY_FIELDS) -> DataFrame:
+def log_summaries(files: DataFrame, fields: Sequence[LogField] = SUMMARY_FIELDS, which: str = IS_LOG) -> DataFrame:
     """One row per log, even an empty one: ``source_file``, the fields and ``modified_at``."""
-    return _readable(files, IS_LOG).select(
+    return _readable(files, which).select(
         F.col("file_path").alias("source_file"), *(field.column() for field in fields), "modified_at"
     )
 

@@ -34,18 +34,21 @@ def count_labels(labelled: DataFrame) -> dict[str, LabelCounts]:
     return {row[0]: LabelCounts(*row[1:]) for row in sorted(collect_bounded(counts, MAX_TARGETS, "targets"))}
 
 
-def split_strata(samples: DataFrame, stratum: str, seed: int, by: Sequence[str] = ()) -> DataFrame:
+def split_strata(
+    samples: DataFrame, stratum: str, seed: int, by: Sequence[str] = (), train_singletons: bool = True
+) -> DataFrame:
     """Hold out the share in the ``split_size`` column, keeping the strata's proportions.
 
-    Each value of ``split_size`` and ``by`` is split on its own. A stratum of one sample goes to train. Of
-    the other n samples, ceil(share * n) are held out, and the training places are divided by largest
-    remainder, ties to the smaller stratum. Rows with a null stratum are in neither set.
+    Each value of ``split_size`` and ``by`` is split on its own. With ``train_singletons``, a stratum of one
+    sample goes to train. Of the other n samples, ceil(share * n) are held out, and the training places are divided
+    by largest remainder, ties to the smaller stratum. Rows with a null stratum are in neither set.
 
     Adds ``split_name`` and the quotas ``stratum_train`` and ``stratum_held_out``. ``samples`` is read more
     than once.
     """
     group = [*by, "split_size"]
-    quotas = _training_quotas(samples.groupBy(*group, stratum).count().dropna().where("count > 1"), group, stratum)
+    sizes = samples.groupBy(*group, stratum).count().dropna()
+    quotas = _training_quotas(sizes.where("count > 1") if train_singletons else sizes, group, stratum)
     shuffled = shuffle_within(samples, [*group, stratum], "sample_name", seed, "split")
     return (
         shuffled.join(quotas, [*group, stratum], "left")

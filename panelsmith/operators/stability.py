@@ -6,7 +6,6 @@ bounded by the number of features.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,23 +53,25 @@ def distinct_values(terms: DataFrame) -> DataFrame:
 
 
 def term_statistics(terms: DataFrame, run: Sequence[str]) -> DataFrame:
-    """Per run and term: ``kind, n_fits, mean_value, sd_value, frequency``. Terms with mean 0 are left out.
-
-    A mean that is no more than the floating-point residue of values that cancel counts as 0, so the
-    outcome does not depend on the order of summing.
-    """
+    """Per run and term: ``kind, n_fits, mean_value, sd_value, frequency``. Terms with mean 0 are left out."""
     summary = terms.groupBy(*run, "term_name").agg(
         F.count("*").alias("n_fits"),
-        aggregates.mean("term_value").alias("mean_value"),
+        aggregates.cancelling_mean("term_value").alias("mean_value"),
         aggregates.sample_sd("term_value").alias("sd_value"),
         F.expr("count_if(term_value <> 0) / count(*) AS frequency"),
-        F.expr("max(abs(term_value)) AS largest"),
     )
-    return summary.where(F.abs("mean_value") > sys.float_info.epsilon * F.col("largest")).select(
+    return summary.where("mean_value <> 0").select(
         *run, "term_name", term_kind().alias("kind"), "n_fits", "mean_value", "sd_value", "frequency"
     )
 
 
+def mean_terms(statistics: DataFrame) -> DataFrame:
+    """The averaged coefficients among :func:`term_statistics`, as the terms of models without scaling."""
+    return statistics.where("kind <> 'metric'").selectExpr(
+        "target_name", "term_name", "mean_value AS coefficient", "0d AS scaler_mean", "1d AS scaler_var"
+    )
+
+
 def wald_test(statistics: DataFrame) -> DataFrame:
     """Add ``wald``, the squared mean over the variance across fits, and its ``p_value``."""
     wald = F.expr("IF(sd_value = 0, double('inf'), pow(mean_value / sd_value, 2))")

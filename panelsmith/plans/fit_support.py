@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelsmith.functions.proteomics import one_vs_rest_label
 from panelsmith.learning.fitting import FIT_KEY_SCHEMA, Fit, Fitted, TrainingSet
@@ -13,12 +14,18 @@ from panelsmith.operators.cohort import label_samples
 from panelsmith.operators.matrix import Matrix
 from panelsmith.operators.models import Model, score_samples, terms_frame
 from panelsmith.operators.moments import Moments, matrix_moments, standardize
-from panelsmith.operators.splitting import IS_TRAIN
+from panelsmith.operators.splitting import IS_TRAIN, split_strata
+from panelsmith.runtime import materialize
+from panelsmith.settings import Method
 from panelsmith.sources.artifacts import ModelStore
 from panelsmith.sources.outputs import Outputs
 
 PREDICTION_COLUMNS = ("target_name", "sample_name", "split_name", "class_code", "label", "probability", "predicted")
 
+# The older workflow holds out this share of all rows and cross-validates the rest in this many folds.
+HOLDOUT_SHARE = 0.2
+HOLDOUT_FOLDS = 5
+
 
 class Screened(NamedTuple):
     """The designs that can be fitted, and target, variant and reason of those that cannot."""
@@ -40,10 +47,19 @@ def screen_designs(data: TrainingSet, designs: Iterable[Fit], rows_per_label: in
     return screened
 
 
-def training_set(split: Matrix, targets: Sequence[str], seed: int | None = None) -> TrainingSet:
-    """The training rows of a split, labelled for all targets. ``split`` is read more than once."""
+def training_set(split: Matrix, targets: Sequence[str], method: Method, with_folds: bool = True) -> TrainingSet:
+    """The training rows of a stored split, labelled for all targets."""
     training = split.where(IS_TRAIN)
-    return TrainingSet.build(training, label_samples(training.rows, targets), seed)
+    if not with_folds:
+        return TrainingSet.by_class(training, targets, method.solver)
+    return TrainingSet.build(training, label_samples(training.rows, targets), method.fold_seed, method.solver)
+
+
+def hold_out(labelled: DataFrame, method: Method) -> DataFrame:
+    """Split every target's rows as the older workflow does, stratified by label."""
+    share = F.lit(HOLDOUT_SHARE).alias("split_size")
+    rows = labelled.select("target_name", "sample_name", "class_code", "label", share)
+    return materialize(split_strata(rows, "label", method.fold_seed, by=["target_name"], train_singletons=False))
 
 
 def standardized_on_training(split: Matrix) -> tuple[Matrix, dict[str, Moments]]:

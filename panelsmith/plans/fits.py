@@ -8,17 +8,18 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelsmith.learning import tuning
-from panelsmith.learning.fitting import Fit, TrainingSet, run_fits
+from panelsmith.learning.fitting import FOLD_TERM_COLUMNS, Fit, TrainingSet, run_fits
 from panelsmith.operators.cohort import label_samples
 from panelsmith.operators.evaluation import evaluate, mcc_interval
 from panelsmith.operators.models import model_features, score_samples, terms_frame
-from panelsmith.operators.splitting import IS_HELD_OUT, IS_TRAIN, count_labels, split_strata
+from panelsmith.operators.splitting import IS_HELD_OUT, IS_TRAIN, count_labels
 from panelsmith.plans.fit_support import (
+    HOLDOUT_FOLDS,
     PREDICTION_COLUMNS,
     fit_findings,
+    hold_out,
     predict_split,
     save_models,
     screen_designs,
@@ -26,23 +27,17 @@ from panelsmith.plans.fit_support import (
     training_set,
 )
 from panelsmith.plans.study import Study
-from panelsmith.runtime import concurrently, materialize
+from panelsmith.runtime import concurrently
 from panelsmith.settings import Method, check_targets
 from panelsmith.sources.outputs import Outputs
 
-# The older workflow holds out this share of all rows and cross-validates the rest in this many folds.
-HOLDOUT_SHARE = 0.2
-HOLDOUT_FOLDS = 5
-
-_TERM = ("term_name", "kind", "term_value")
-
 
 def fit_ridge_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, method: Method = Method()
 ) -> DataFrame:
     """The balanced ridge model of every target on its panel's unscaled intensities. Saves them to ``models``."""
     study = Study(spark, data_dir)
-    data = training_set(study.panel_split().materialize(), study.target_names)
+    data = training_set(study.panel_split().materialize(), study.target_names, method, with_folds=False)
     screened = screen_designs(data, _ridge_designs(study, method), rows_per_label=1)
     fitted = run_fits(data, screened.designs)
     outputs = Outputs(spark, output_dir, "fit_ridge_models")
@@ -63,7 +58,7 @@ def ridge_probabilities(
     study = Study(spark, data_dir)
     split = study.panel_split().materialize()
     scaled, scaler = standardized_on_training(split)
-    data = training_set(scaled, study.target_names)
+    data = training_set(scaled, study.target_names, method, with_folds=False)
     screened = screen_designs(data, _ridge_designs(study, method), rows_per_label=1)
     fitted = run_fits(data, screened.designs)
     models = fitted.models(scaler)
@@ -81,7 +76,8 @@ def ridge_probabilities(
 def fit_elastic_net(spark: SparkSession, data_dir: str, method: Method = Method()) -> DataFrame:
     """Each target's sparse, balanced elastic net over all standardised proteins. Unselected ones are exactly 0."""
     study = Study(spark, data_dir)
-    data = training_set(standardized_on_training(study.saved_split().materialize())[0], study.target_names)
+    scaled, _ = standardized_on_training(study.saved_split().materialize())
+    data = training_set(scaled, study.target_names, method, with_folds=False)
     fitted = run_fits(data, screen_designs(data, _elastic_designs(study, method), rows_per_label=1).designs)
     return fitted.coefficients().select(
         "target_name", "term_name", "coefficient", "objective", "n_iterations", "converged"
@@ -95,8 +91,8 @@ def elastic_net_grid_search(
     study = Study(spark, data_dir)
     check_targets(study.targets, only=["l1_ratios", "c_values"])
     scaled, scaler = standardized_on_training(study.saved_split().materialize())
-    data = training_set(scaled, study.target_names, method.fold_seed)
-    screened = screen_designs(data, _elastic_designs(study, method), method.folds)
+    data = training_set(scaled, study.target_names, method)
+    screened = screen_designs(data, _elastic_designs(study, method), method.folds_in(tuning.GRID_FOLDS))
     grid = tuning.fit_grid(data, screened.designs, study.targets, method)
     refitted = run_fits(data, tuning.best_designs(grid))
     outputs = Outputs(spark, output_dir, "elastic_net_grid_search")
@@ -115,15 +111,16 @@ def elastic_net_repeats(
     study = Study(spark, data_dir)
     check_targets(study.targets, only=["elnet_repeats"])
     scaled, _ = standardized_on_training(study.saved_split().materialize())
-    data = training_set(scaled, study.target_names, method.fold_seed)
+    data = training_set(scaled, study.target_names, method)
     if not data.counts:
         raise ValueError("There is nothing to fit: no targets, or no usable training rows in the saved split.")
-    screened = screen_designs(data, _elastic_designs(study, method), method.folds)
+    folds = method.folds_in(tuning.STABILITY_FOLDS)
+    screened = screen_designs(data, _elastic_designs(study, method), folds)
     repeats = {target.name: target.elnet_repeats for target in study.targets}
-    fitted = tuning.fit_repeatedly(data, screened.designs, repeats, method.folds)
+    fitted = tuning.fit_repeatedly(data, screened.designs, repeats, folds)
     outputs = Outputs(spark, output_dir, "elastic_net_repeats")
     tables = {
-        "fold_coefficients": fitted.terms().select("target_name", "repeat_no", "fold_no", *_TERM),
+        "fold_coefficients": fitted.terms().select(*FOLD_TERM_COLUMNS),
         **fit_findings(outputs, screened, fitted),
     }
     return outputs.write_all(tables, by={"fold_coefficients": ["target_name"]})["fold_coefficients"].read()
@@ -134,8 +131,8 @@ def nested_cv_ridge(
 ) -> DataFrame:
     """Every outer fold of nested cross-validation with its best C, and the C that wins the vote. Writes ``votes``."""
     study = Study(spark, data_dir)
-    data = training_set(study.panel_split().materialize(), study.target_names, method.fold_seed)
-    screened = screen_designs(data, _ridge_designs(study, method), method.folds)
+    data = training_set(study.panel_split().materialize(), study.target_names, method)
+    screened = screen_designs(data, _ridge_designs(study, method), method.folds_in(tuning.NESTED_FOLDS))
     choice = tuning.choose_ridge_strength(data, screened.designs, study.targets, method)
     outputs = Outputs(spark, output_dir, "nested_cv_ridge")
     outputs.write_all({"votes": choice.votes, **fit_findings(outputs, screened, choice.fitted)})
@@ -144,30 +141,35 @@ def nested_cv_ridge(
     )
 
 
-def repeated_cv_score(spark: SparkSession, data_dir: str, method: Method = Method()) -> DataFrame:
+def repeated_cv_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, method: Method = Method()
+) -> DataFrame:
     """The MCC to expect of each target's ridge model, and its spread over many sets of folds."""
     study = Study(spark, data_dir)
-    data = training_set(study.panel_split().materialize(), study.target_names, method.fold_seed)
-    designs = screen_designs(data, _ridge_designs(study, method), method.folds).designs
-    scores = tuning.fit_and_cross_validate(data, designs, method).folds().scores()
-    return mcc_interval(scores, ["target_name", "n_train", "n_positives"], "mcc")
+    data = training_set(study.panel_split().materialize(), study.target_names, method)
+    screened = screen_designs(data, _ridge_designs(study, method), method.folds_in(tuning.SCORE_FOLDS))
+    fitted = tuning.fit_and_cross_validate(data, screened.designs, method).folds()
+    outputs = Outputs(spark, output_dir, "repeated_cv_score")
+    outputs.write_all(fit_findings(outputs, screened, fitted))
+    return mcc_interval(fitted.scores(), ["target_name", "n_train", "n_positives"], "mcc")
 
 
 def holdout_elastic_net(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, method: Method = Method()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, method: Method = Method(), repeats: int = 1
 ) -> DataFrame:
     """The older selection workflow: split all rows 80/20 by label, then five-fold unscaled elastic nets on the 80%.
 
-    Writes ``fold_coefficients`` by target.
+    Each of the ``repeats`` draws fresh folds, whose ``fold_no`` counts on. Writes ``fold_coefficients`` by target.
     """
     study = Study(spark, data_dir)
     pooled = study.saved_split().materialize()
-    members = _hold_out(label_samples(pooled.rows, study.target_names), method)
-    data = TrainingSet.build(pooled, members.where(IS_TRAIN), method.fold_seed)
+    members = hold_out(label_samples(pooled.rows, study.target_names), method)
+    data = TrainingSet.build(pooled, members.where(IS_TRAIN), method.fold_seed, method.solver)
     screened = screen_designs(data, _elastic_designs(study, method), HOLDOUT_FOLDS)
-    fitted = tuning.fit_repeatedly(data, screened.designs, dict.fromkeys(study.target_names, 1), HOLDOUT_FOLDS)
+    fitted = tuning.fit_repeatedly(data, screened.designs, dict.fromkeys(study.target_names, repeats), HOLDOUT_FOLDS)
+    fold_no = f"repeat_no * {HOLDOUT_FOLDS} + fold_no AS fold_no"
     terms = fitted.terms().selectExpr(
-        "target_name", "fold_no", "term_name", "kind", "n_train", "n_positives AS train_positives", "term_value"
+        "target_name", fold_no, "term_name", "kind", "n_train", "n_positives AS train_positives", "term_value"
     )
     outputs = Outputs(spark, output_dir, "holdout_elastic_net")
     tables = {"fold_coefficients": terms, **fit_findings(outputs, screened, fitted)}
@@ -185,8 +187,8 @@ def holdout_ridge(
     pooled = study.panel_split().materialize()
     sizes = count_labels(label_samples(pooled.rows, study.target_names))
     divisible = [name for name, counts in sizes.items() if min(counts) >= 2]
-    members = _hold_out(label_samples(pooled.rows, divisible), method)
-    data = TrainingSet.build(pooled, members.where(IS_TRAIN))
+    members = hold_out(label_samples(pooled.rows, divisible), method)
+    data = TrainingSet.build(pooled, members.where(IS_TRAIN), solver=method.solver)
     screened = screen_designs(data, _ridge_designs(study, method), rows_per_label=1)
     fitted = run_fits(data, screened.designs)
     scored = score_samples(pooled, fitted.models()).select("target_name", "sample_name", "probability", "predicted")
@@ -215,7 +217,7 @@ def holdout_scores(
     study = Study(spark, data_dir)
     models = study.models(models_dir)
     pooled = study.saved_split(model_features(models)).materialize()
-    held_out = _hold_out(label_samples(pooled.rows, [model.name for model in models]), method).where(IS_HELD_OUT)
+    held_out = hold_out(label_samples(pooled.rows, [model.name for model in models]), method).where(IS_HELD_OUT)
     scored = score_samples(pooled, models, absent="skip").select("target_name", "sample_name", "predicted")
     return evaluate(held_out.join(scored, ["target_name", "sample_name"]), ["target_name"])
 
@@ -226,10 +228,3 @@ def _ridge_designs(study: Study, method: Method) -> list[Fit]:
 
 def _elastic_designs(study: Study, method: Method) -> list[Fit]:
     return [Fit(name, study.split_features, method.default_c, method.default_l1_ratio) for name in study.target_names]
-
-
-def _hold_out(labelled: DataFrame, method: Method) -> DataFrame:
-    """Split every target's rows anew, stratified by label."""
-    share = F.lit(HOLDOUT_SHARE).alias("split_size")
-    rows = labelled.select("target_name", "sample_name", "class_code", "label", share)
-    return materialize(split_strata(rows, "label", method.fold_seed, by=["target_name"]))

@@ -10,27 +10,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelsmith.operators import deliveries
-from panelsmith.operators.moments import matrix_moments, without_gaps
 from panelsmith.operators.ranking import running_total
 from panelsmith.plans.study import Study
 from panelsmith.runtime import MAX_TARGETS, collect_bounded, local_frame, materialize, stack
 from panelsmith.settings import Target, check_targets
-from panelsmith.sources.artifacts import load_matrix
-from panelsmith.sources.files import read_matrix_lines, read_sample_sheet, read_table, read_text_files
+from panelsmith.sources.artifacts import load_gapless_matrix
+from panelsmith.sources.files import SHEET_HEADINGS, read_matrix_lines, read_sample_sheet, read_table
 from panelsmith.sources.filesystem import Folder
 from panelsmith.sources.outputs import Table
 from panelsmith.sources.tables import SCHEMAS, create_study_table, extend_study_table, require_columns
-
-
-def import_study(spark: SparkSession, data_dir: str, sheet: str, deliveries_dir: str, targets_file: str) -> DataFrame:
+from panelsmith.sources.texts import read_text_files
+
+
+def import_study(
+    spark: SparkSession,
+    data_dir: str,
+    sheet: str,
+    deliveries_dir: str,
+    targets_file: str,
+    id_column: str = SHEET_HEADINGS["sample_name"],
+    class_column: str = SHEET_HEADINGS["code_oncotree"],
+) -> DataFrame:
     """Create the tables that training needs, and return the report on the matrix files.
 
     ``sheet`` is the sample sheet as CSV, TSV or Parquet. ``deliveries_dir`` has the wide matrices in ``quant/``
     and ``zscore/``; each file becomes a batch, and a later path supersedes an earlier one. ``targets_file`` is a
     JSON list of objects with the fields of :class:`~panelsmith.settings.Target`. Existing tables are an error.
+
+    ``id_column`` and ``class_column`` are the sheet's headings of the sample names and of the classes to tell apart.
     """
     targets = read_targets(spark, targets_file)
-    create_study_table(read_sample_sheet(spark, sheet), data_dir, "sample_metadata")
+    headings = SHEET_HEADINGS | {"sample_name": id_column, "code_oncotree": class_column}
+    create_study_table(read_sample_sheet(spark, sheet, headings), data_dir, "sample_metadata")
     settings = [(*astuple(t)[:-2], "\n".join(t.feature_list), "\n".join(t.old_feature_list)) for t in targets]
     create_study_table(local_frame(spark, settings, SCHEMAS["target_settings"]), data_dir, "target_settings")
 
@@ -65,8 +76,7 @@ def import_split(spark: SparkSession, data_dir: str, split_dir: str) -> DataFram
 
     Features without any value are left out.
     """
-    exported = load_matrix(spark, split_dir)
-    split = without_gaps(exported, matrix_moments(exported))
+    split = load_gapless_matrix(spark, split_dir)
     header = local_frame(spark, enumerate(split.features, start=1), "col_no bigint, gene_names string")
     rows = split.rows.withColumnsRenamed({"class_code": "code_oncotree", "vector": "intensities"})
     create_study_table(header, data_dir, "split_columns")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelsmith.operators import cells, deliveries, sheet
 from panelsmith.plans.study import Study
+from panelsmith.sources.arrivals import apply_new_rows
 from panelsmith.sources.outputs import Merge, Outputs, UpsertTable
 
 
@@ -68,19 +69,31 @@ def merge_delivered_batches(spark: SparkSession, data_dir: str, output_dir: str
     """Store the current measurements, then upsert the delivered quantification files into them.
 
     A delivery beats a stored value, and among deliveries the last file, line and column wins. The winner
-    does not depend on when it was merged, so an interrupted merge is simply run again.
+    does not depend on when it was merged, so an interrupted merge is simply run again. With the same ``output_dir``,
+    only the input files that are new since the last merge are read and written.
     """
-    study = Study(spark, data_dir)
-    path = Outputs(spark, output_dir, "merge_delivered_batches").path("measurements")
+    study, outputs = Study(spark, data_dir), Outputs(spark, output_dir, "merge_delivered_batches")
     newest = Merge(cells.CELL_KEY, ["source_file", *cells.PLACE], {"stored": "bool_or(stored)"})
-    table = UpsertTable(spark, path, newest)
+    table = UpsertTable(spark, outputs.path("measurements"), newest)
     measurement = [*cells.CELL_KEY, "intensity", "line_no", "col_no"]
-    batches = study.quant_rows()
-    delivered = deliveries.melt_quant_lines(_delivered(study, deliveries.QUANT_FOLDER))
-    table.upsert(batches.selectExpr(*measurement, "batch_id", "string(NULL) AS source_file", "true AS stored"))
-    table.upsert(delivered.selectExpr(*measurement, "0L AS batch_id", "file_path AS source_file", "false AS stored"))
+
+    def stored(raw: DataFrame) -> DataFrame:
+        origin = "string(NULL) AS source_file", "true AS stored"
+        return cells.quant_rows(raw).selectExpr(*measurement, "batch_id", *origin)
+
+    def deliver(new_lines: DataFrame) -> None:
+        # A delivery's header may have come earlier than its other lines, so it is melted as a whole.
+        lines = _delivered(study, deliveries.QUANT_FOLDER)
+        if outputs.has("applied_files/matrix_lines"):
+            lines = lines.join(new_lines.select("file_path").distinct(), "file_path", "left_semi")
+        melted = deliveries.melt_quant_lines(lines)
+        table.upsert(melted.selectExpr(*measurement, "0L AS batch_id", "file_path AS source_file", "false AS stored"))
+
+    apply_new_rows(outputs, study.data_dir, "quant_cells", lambda raw: table.upsert(stored(raw)))
+    apply_new_rows(outputs, study.data_dir, "matrix_lines", deliver)
+    merged = table.read(if_absent=stored(study.table("quant_cells")).schema)
     outcome = "CASE WHEN source_file IS NULL THEN 'kept' WHEN stored THEN 'updated' ELSE 'inserted' END AS outcome"
-    return table.read().selectExpr(*cells.CELL_KEY, "intensity", outcome, "source_file")
+    return merged.selectExpr(*cells.CELL_KEY, "intensity", outcome, "source_file")
 
 
 def _delivered(study: Study, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Chart data for exploring the saved split on each target's panel."""
+"""Chart data for exploring a split on each target's panel.
 
-from __future__ import annotations
+In place of the study's saved split and feature lists, ``split_dir`` may name a split from ``export_cohort_split``
+and ``lists_dir`` the output of a selection or training job.
+"""
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +13,23 @@ from panelsmith.geometry.layout import Umap, umap_layout
 from panelsmith.geometry.neighbors import nearest_neighbors
 from panelsmith.geometry.pairs import pair_correlations, pair_histograms
 from panelsmith.geometry.projection import principal_components
-from panelsmith.operators.matrix import Matrix
+from panelsmith.operators.matrix import Matrix, known_features
 from panelsmith.operators.moments import Moments, matrix_moments, standardize
 from panelsmith.plans.study import DEFAULT_TARGET, Study, all_features
+from panelsmith.sources.artifacts import load_gapless_matrix
 
 
-def sample_neighbors(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, k: int = 5) -> DataFrame:
+def sample_neighbors(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = DEFAULT_TARGET,
+    k: int = 5,
+    split_dir: str | None = None,
+    lists_dir: str | None = None,
+) -> DataFrame:
     """The exact ``k`` nearest samples of each sample on a target's standardised panel, and whether classes match."""
-    study = Study(spark, data_dir)
-    panels = {name: panel for name, panel in study.filled_panels.items() if name == target}
-    scaled, _ = _standardized(study, panels)
+    split, panels = _charted(Study(spark, data_dir), split_dir, lists_dir, [target])
+    scaled, _ = _standardized(split)
     neighbors = nearest_neighbors(scaled.per_panel(panels), k)
     theirs = scaled.rows.selectExpr("sample_name AS neighbor_name", "class_code AS neighbor_class")
     return (
@@ -32,30 +41,37 @@ def sample_neighbors(spark: SparkSession, data_dir: str, target: str = DEFAULT_T
     )
 
 
-def approx_sample_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def approx_sample_neighbors(
+    spark: SparkSession, data_dir: str, k: int = 5, split_dir: str | None = None, lists_dir: str | None = None
+) -> DataFrame:
     """A ``k``-neighbour graph for every panel that trades a few true neighbours for far fewer comparisons."""
-    study = Study(spark, data_dir)
-    scaled, _ = _standardized(study, study.filled_panels)
-    return nearest_neighbors(scaled.per_panel(study.filled_panels), k, exact=False)
+    split, panels = _charted(Study(spark, data_dir), split_dir, lists_dir)
+    return nearest_neighbors(_standardized(split)[0].per_panel(panels), k, exact=False)
 
 
-def sample_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_projection(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None, lists_dir: str | None = None
+) -> DataFrame:
     """Every sample's first three principal components, for each panel with three or more features that vary."""
-    study = Study(spark, data_dir)
-    scaled, moments = _standardized(study, study.panels)
-    panels = {name: panel for name, panel in study.panels.items() if sum(bool(moments[f].sd) for f in panel) >= 3}
-    return principal_components(scaled, panels).selectExpr(
+    split, panels = _charted(Study(spark, data_dir), split_dir, lists_dir)
+    scaled, moments = _standardized(split)
+    varied = {name: panel for name, panel in panels.items() if sum(bool(moments[f].sd) for f in panel) >= 3}
+    return principal_components(scaled, varied).selectExpr(
         "target_name", "sample_name", "class_code", "tcc_group", *(f"components[{at}] AS pc{at + 1}" for at in range(3))
     )
 
 
 def sample_umap_embedding(
-    spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, umap: Umap = Umap()
+    spark: SparkSession,
+    data_dir: str,
+    target: str = DEFAULT_TARGET,
+    umap: Umap = Umap(),
+    split_dir: str | None = None,
+    lists_dir: str | None = None,
 ) -> DataFrame:
     """A UMAP of all samples on a target's standardised panel, with what is needed to colour it."""
-    study = Study(spark, data_dir)
-    scaled, _ = _standardized(study, {target: study.panels.get(target, ())})
-    return umap_layout(scaled.where(F.lit(bool(scaled.features))), umap).select(
+    split, panels = _charted(Study(spark, data_dir), split_dir, lists_dir, [target])
+    return umap_layout(_standardized(split)[0].where(F.lit(bool(panels))), umap).select(
         F.lit(target).alias("target_name"),
         "sample_name",
         "class_code",
@@ -64,20 +80,37 @@ def sample_umap_embedding(
     )
 
 
-def feature_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_pair_correlation(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None, lists_dir: str | None = None
+) -> DataFrame:
     """How each two proteins of a panel correlate, within the target and within the rest."""
-    study = Study(spark, data_dir)
-    return pair_correlations(study.panel_split(), study.panels)
+    return pair_correlations(*_charted(Study(spark, data_dir), split_dir, lists_dir))
 
 
-def feature_pair_histogram(spark: SparkSession, data_dir: str, bin_width: float = 0.25) -> DataFrame:
+def feature_pair_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    bin_width: float = 0.25,
+    split_dir: str | None = None,
+    lists_dir: str | None = None,
+) -> DataFrame:
     """The binned joint distribution of each two proteins of a panel, for the target and for the rest."""
-    study = Study(spark, data_dir)
-    return pair_histograms(study.panel_split(), study.panels, bin_width)
+    return pair_histograms(*_charted(Study(spark, data_dir), split_dir, lists_dir), bin_width)
+
+
+def _charted(
+    study: Study, split_dir: str | None, lists_dir: str | None, targets: list[str] | None = None
+) -> tuple[Matrix, dict[str, tuple[str, ...]]]:
+    """The split with only the features to chart, and the panels of the targets that have any."""
+    exported = load_gapless_matrix(study.spark, split_dir) if split_dir else None
+    features, lists = exported.features if exported else study.split_features, study.feature_lists(lists_dir)
+    listed = {target.name: lists.get(target.name, ()) for target in study.select_targets(targets)}
+    panels = {name: panel for name in listed if (panel := known_features(listed[name], features))}
+    return exported.restrict(all_features(panels)) if exported else study.saved_split(all_features(panels)), panels
 
 
-def _standardized(study: Study, panels: Mapping[str, Sequence[str]]) -> tuple[Matrix, dict[str, Moments]]:
+def _standardized(split: Matrix) -> tuple[Matrix, dict[str, Moments]]:
     """Maps show all samples, so they are scaled over both sets."""
-    split = study.saved_split(all_features(panels)).materialize()
-    moments = matrix_moments(split)
-    return standardize(split, moments), moments
+    stored = split.materialize()
+    moments = matrix_moments(stored)
+    return standardize(stored, moments), moments

@@ -56,7 +56,8 @@ def stratified_folds(spark: SparkSession, data_dir: str, method: Method = Method
     """The label-stratified folds of every target and repeat: the very folds of the repeated elastic nets."""
     study = Study(spark, data_dir)
     repeats = {target.name: target.elnet_repeats for target in study.targets}
-    folds = assign_folds(_labelled_training_rows(study), repeats, method.folds, method.fold_seed, STABILITY_FOLDS)
+    n_folds = method.folds_in(STABILITY_FOLDS)
+    folds = assign_folds(_labelled_training_rows(study), repeats, n_folds, method.fold_seed, STABILITY_FOLDS)
     return folds.select("target_name", "repeat_no", "sample_name", "label", "fold_no")
 
 

@@ -12,6 +12,7 @@ from panelsmith.operators.evaluation import RUN
 from panelsmith.operators.splitting import IS_HELD_OUT
 from panelsmith.plans.study import Study
 from panelsmith.runtime import concurrently
+from panelsmith.sources.arrivals import apply_new_rows
 from panelsmith.sources.outputs import Merge, Outputs, UpsertTable
 
 
@@ -64,19 +65,24 @@ def recall_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_latest_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the exported runs into ``predictions``, which keeps each sample's newest probability per target.
 
-    Run it again with the same ``output_dir`` as runs come in. What is already published stays unless a later
-    run supersedes it. Rows without a valid probability go to ``quarantined_rows``.
+    Run it again with the same ``output_dir`` as runs come in; it reads only the files that are new. What is already
+    published stays unless a later run supersedes it. Rows without a valid probability go to ``quarantined_rows``.
     """
-    exported = Study(spark, data_dir).table("run_predictions")
+    study = Study(spark, data_dir)
     outputs = Outputs(spark, output_dir, "publish_latest_predictions")
     newest = Merge(keys=["target_name", "sample_name"], order=["run_id", "row_id"])
     published = UpsertTable(spark, outputs.path("predictions"), newest, partition_by=["target_name"])
     quarantine = UpsertTable(spark, outputs.path("quarantined_rows"), Merge(keys=["row_id"], order=["row_id"]))
-    concurrently(
-        spark,
-        partial(published.upsert, evaluation.valid_exports(exported)),
-        partial(quarantine.upsert, evaluation.invalid_exports(exported)),
-    )
-    return evaluation.with_outcome(published.read()).select(
+
+    def publish(exported: DataFrame) -> None:
+        concurrently(
+            spark,
+            partial(published.upsert, evaluation.valid_exports(exported)),
+            partial(quarantine.upsert, evaluation.invalid_exports(exported)),
+        )
+
+    apply_new_rows(outputs, study.data_dir, "run_predictions", publish)
+    schema = evaluation.valid_exports(study.table("run_predictions")).schema
+    return evaluation.with_outcome(published.read(if_absent=schema)).select(
         "target_name", "sample_name", "run_id", "split_name", "class_code", "label", "probability", "predicted"
     )

@@ -15,7 +15,7 @@ from panelsmith.learning.fitting import Fit, Fitted, run_fits
 from panelsmith.operators.evaluation import errors, evaluate, mcc_interval
 from panelsmith.operators.matrix import Matrix, known_features
 from panelsmith.operators.models import INTERCEPT, Model, terms_frame
-from panelsmith.operators.moments import Moments, matrix_moments, scaler_frame, standardize, without_gaps
+from panelsmith.operators.moments import Moments, matrix_moments, scaler_frame, standardize
 from panelsmith.operators.saved_split import left_out_rows
 from panelsmith.operators.splitting import IS_HELD_OUT, IS_TRAIN
 from panelsmith.operators.stability import metric_terms, term_kind
@@ -23,8 +23,7 @@ from panelsmith.plans.fit_support import fit_findings, predict_split, save_model
 from panelsmith.plans.study import Study, all_features
 from panelsmith.runtime import concurrently, local_frame, materialize, stack
 from panelsmith.settings import Method, check_targets
-from panelsmith.sources.artifacts import load_matrix
-from panelsmith.sources.files import read_feature_lists
+from panelsmith.sources.artifacts import load_gapless_matrix
 from panelsmith.sources.outputs import Outputs
 
 _TARGET_FEATURE = "target_name string, feature string"
@@ -51,12 +50,12 @@ def refit_standardized(
     study = Study(spark, data_dir)
     split, input_reports = _load_split(study, split_dir)
     check_targets(study.targets, only=["nested_repeats"])
-    lists = read_feature_lists(spark, lists_dir) if lists_dir else {t.name: t.feature_list for t in study.targets}
+    lists = study.feature_lists(lists_dir)
     panels = {name: known_features(lists.get(name, ()), split.features) for name in study.target_names}
     unknown = sorted({(name, feature) for name in lists for feature in lists[name] if feature not in split.index})
 
     scaler = matrix_moments(split.where(IS_TRAIN))
-    data = training_set(standardize(split.restrict(all_features(panels)), scaler), list(panels), method.fold_seed)
+    data = training_set(standardize(split.restrict(all_features(panels)), scaler), list(panels), method)
     screened = screen_designs(data, [Fit(name, panel) for name, panel in panels.items()], rows_per_label=1)
     choice = tuning.choose_ridge_strength(data, screened.designs, study.targets, method)
     fitted = tuning.fit_and_cross_validate(data, choice.designs, method)
@@ -97,7 +96,7 @@ def compare_panels(
     shared = {name: known_features(new[name], old[name]) for name in new}
     split = study.saved_split(all_features(new) + all_features(old)).materialize()
     scaler, data = concurrently(
-        spark, partial(matrix_moments, split.where(IS_TRAIN)), partial(training_set, split, list(new), method.fold_seed)
+        spark, partial(matrix_moments, split.where(IS_TRAIN)), partial(training_set, split, list(new), method)
     )
     variants = [_Variant("old_raw", old), _Variant("new_raw", new), _Variant("new_scaled", new, scaler)]
     candidates = [Fit(name, panel, variant=v.name) for v in variants for name, panel in v.panels.items()]
@@ -134,8 +133,7 @@ def _load_split(study: Study, split_dir: str | None) -> tuple[Matrix, dict[str,
     """The split to refit on, and reports on what of it could not be used."""
     if split_dir:
         study.check("target_settings")
-        exported = load_matrix(study.spark, split_dir)
-        return without_gaps(exported, matrix_moments(exported)), {}
+        return load_gapless_matrix(study.spark, split_dir), {}
     study.check("target_settings", "split_columns", "saved_split")
     left_out = left_out_rows(study.table("saved_split"), study.split_features)
     return study.saved_split().materialize(), {"left_out_rows": left_out}

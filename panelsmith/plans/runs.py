@@ -5,6 +5,7 @@ These jobs read the ``run_files`` table or, given ``results_dir``, the text file
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,26 +17,37 @@ from panelsmith.operators.stability import tally_votes
 from panelsmith.plans.study import Study
 from panelsmith.runtime import concurrently, materialize
 from panelsmith.sources.outputs import Outputs
+from panelsmith.sources.texts import read_listed_texts
 
 
 def collect_run_results(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, results_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    results_dir: str | None = None,
+    log_extension: str = ".txt",
+    log_files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row of settings and scores per run log. Writes ``summary`` as CSV, and the ``unreadable_files``."""
-    files = Study(spark, data_dir).run_files(results_dir)
-    summary = materialize(run_files.log_summaries(files).drop("modified_at"))
+    """One row of settings and scores per run log. Writes ``summary`` as CSV, and the ``unreadable_files``.
+
+    The logs in ``results_dir`` are its files that end in ``log_extension``. ``log_files`` lists them instead.
+    """
+    study = Study(spark, data_dir)
+    files = study.log_files(results_dir, log_extension) if log_files is None else read_listed_texts(spark, log_files)
+    is_log = "true" if results_dir or log_files else run_files.IS_LOG
+    summary = materialize(run_files.log_summaries(files, which=is_log).drop("modified_at"))
     outputs = Outputs(spark, output_dir, "collect_run_results")
     concurrently(
         spark,
         partial(outputs.write, "summary", summary, file_format="csv"),
-        partial(outputs.write, "unreadable_files", run_files.unreadable_files(files, run_files.IS_LOG)),
+        partial(outputs.write, "unreadable_files", run_files.unreadable_files(files, is_log)),
     )
     return summary
 
 
 def run_summary_gaps(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """How many logs lack each summary field, which shows at what stage runs tend to stop."""
-    summary = run_files.log_summaries(Study(spark, data_dir).run_files(results_dir))
+    summary = run_files.log_summaries(Study(spark, data_dir).log_files(results_dir))
     names = [field.name for field in run_files.SUMMARY_FIELDS]
     gaps = summary.selectExpr("count(*) AS n_logs", *(f"count_if({name} IS NULL) AS {name}" for name in names))
     return gaps.unpivot("n_logs", names, "field_name", "n_missing").select("field_name", "n_logs", "n_missing")
@@ -48,7 +60,7 @@ def best_run_per_target(spark: SparkSession, data_dir: str, results_dir: str | N
         struct(-mcc_test, -unix_micros(modified_at), source_file)
     ) AS best"""
     return (
-        run_files.log_summaries(Study(spark, data_dir).run_files(results_dir))
+        run_files.log_summaries(Study(spark, data_dir).log_files(results_dir))
         .dropna(subset=["tumor_type", "mcc_test"])
         .groupBy("tumor_type")
         .agg(F.count("*").alias("n_runs"), F.avg("mcc_test").alias("mean_mcc_test"), F.expr(best))
@@ -58,14 +70,14 @@ def best_run_per_target(spark: SparkSession, data_dir: str, results_dir: str | N
 
 def ridge_c_votes(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Pool the nested cross-validation lines of all logs and choose a ridge strength per tumour type."""
-    return tally_votes(run_files.logged_votes(Study(spark, data_dir).run_files(results_dir)), ["tumor_type"])
+    return tally_votes(run_files.logged_votes(Study(spark, data_dir).log_files(results_dir)), ["tumor_type"])
 
 
 def build_feature_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, results_dir: str | None = None
 ) -> DataFrame:
     """Every line of every final feature list. Writes ``catalog`` by key, and the ``unreadable_files``."""
-    files = Study(spark, data_dir).run_files(results_dir)
+    files = Study(spark, data_dir).list_files(results_dir)
     lines = run_files.final_lists(files).selectExpr("*", "posexplode(features) AS (position, feature)")
     tables = {
         "catalog": lines.selectExpr("file_path", "position + 1 AS list_rank", "catalog_key", "feature"),
@@ -77,7 +89,7 @@ def build_feature_catalog(
 
 def marker_recurrence(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """How regularly a protein returns in a target's final lists, and for how many targets it is listed."""
-    lists = run_files.final_lists(Study(spark, data_dir).run_files(results_dir))
+    lists = run_files.final_lists(Study(spark, data_dir).list_files(results_dir))
     mentions = (
         lists.selectExpr("catalog_key", "explode(array_distinct(features)) AS feature")
         .groupBy("catalog_key", "feature")
@@ -95,7 +107,7 @@ def panel_overlap(spark: SparkSession, data_dir: str, results_dir: str | None =
     study = Study(spark, data_dir)
     current = study.table("target_settings").select("target_name", listed_names("feature_list").alias("in_use"))
     return (
-        run_files.final_lists(study.run_files(results_dir))
+        run_files.final_lists(study.list_files(results_dir))
         .withColumnRenamed("catalog_key", "target_name")
         .join(current, "target_name")
         .withColumn("shared", F.sort_array(F.array_intersect("features", "in_use")))

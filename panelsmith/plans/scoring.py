@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelsmith.functions.expressions import constant
 from panelsmith.functions.metrics import CONFUSION_CELLS
 from panelsmith.functions.numeric import sigmoid
 from panelsmith.functions.proteomics import one_vs_rest_label
@@ -15,6 +16,7 @@ from panelsmith.operators import cells, external, stability
 from panelsmith.operators.evaluation import RUN, evaluate
 from panelsmith.operators.models import (
     INTERCEPT,
+    Model,
     absent_features,
     clean_terms,
     model_features,
@@ -23,7 +25,7 @@ from panelsmith.operators.models import (
     score_samples,
 )
 from panelsmith.plans.study import Study
-from panelsmith.runtime import concurrently, materialize
+from panelsmith.runtime import MAX_TARGETS, collect_bounded, concurrently, materialize
 from panelsmith.sources.artifacts import ModelStore
 from panelsmith.sources.outputs import Outputs
 
@@ -89,22 +91,18 @@ def score_mean_coefficients(spark: SparkSession, data_dir: str, output_dir: str
     """
     study = Study(spark, data_dir)
     exported = study.table("fold_coefficients")
-    newest = materialize(exported.groupBy("target_name").agg(F.max("run_id").alias("run_id")))
-    means = stability.term_statistics(stability.distinct_values(exported.join(newest, list(RUN), "left_semi")), RUN)
-    terms = newest.join(means.where("kind <> 'metric'"), list(RUN), "left").selectExpr(
-        "target_name",
-        f"coalesce(term_name, '{INTERCEPT}') AS term_name",
-        "mean_value AS coefficient",
-        "0d AS scaler_mean",
-        "1d AS scaler_var",
-    )
+    newest = dict(collect_bounded(exported.groupBy("target_name").agg(F.max("run_id")), MAX_TARGETS, "targets"))
+    run_id = constant(newest, "map<string, bigint>")[F.col("target_name")]
+    chosen = exported.where(F.col("run_id").isin(list(newest.values())) & (F.col("run_id") == run_id))
+    terms = stability.mean_terms(stability.term_statistics(stability.distinct_values(chosen), RUN))
     zscores = study.zscore_rows()
-    models, measured = concurrently(spark, lambda: models_from_terms(terms), lambda: cells.feature_names(zscores))
+    averaged, measured = concurrently(spark, lambda: models_from_terms(terms), lambda: cells.feature_names(zscores))
+    models = averaged + [Model(name, 0.0, ()) for name in newest.keys() - {model.name for model in averaged}]
     scored = score_samples(cells.current_matrix(zscores, "zscore", model_features(models)), models)
     absent = absent_features(models, measured)
     outputs = Outputs(spark, output_dir, "score_mean_coefficients")
     tables = {
-        "probabilities": scored.join(newest, "target_name").selectExpr(
+        "probabilities": scored.withColumn("run_id", run_id).selectExpr(
             "target_name", "sample_name", "run_id", "n_missing AS n_skipped", "probability"
         ),
         "absent_features": outputs.findings("Features that the cohort lacks", absent, _ABSENT),
@@ -159,6 +157,19 @@ def external_feature_coverage(
     return external.feature_coverage(files, study.models(models_dir))
 
 
+def external_cohort_shift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """How far each external cohort lies from the data that a model was scaled on, protein by protein.
+
+    ``score_shift`` is what the protein adds to the cohort's mean score. Writes the ``unusable_files``.
+    """
+    study = Study(spark, data_dir)
+    files = study.table("external_files")
+    Outputs(spark, output_dir, "external_cohort_shift").write("unusable_files", external.unusable_files(files))
+    return external.feature_shifts(files, study.models(models_dir))
+
+
 def score_external_cohort(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
@@ -168,7 +179,8 @@ def score_external_cohort(
     ``absent_features`` and the ``unusable_files``.
     """
     study = Study(spark, data_dir)
-    files, models = study.table("external_files"), study.models(models_dir)
+    models = study.models(models_dir)
+    files = materialize(external.narrowed_files(study.table("external_files"), model_features(models)))
     scored = score_samples(external.external_matrix(files, model_features(models)), models)
     tables = {
         "probabilities": scored.select(

@@ -107,3 +107,10 @@ scored AS (
     GROUP BY file_path, col_no, target_name, sample_name, intercept
 )
 SELECT * EXCLUDE (score), {PROBABILITY} AS probability, (score > 0)::INT AS predicted FROM scored"""
+
+EXTERNAL_SHIFTS = f"""WITH {_EXTERNAL}, {MODELS}
+SELECT file_path, target_name, feature, count(value) AS n_values, favg(value) AS cohort_mean,
+       stddev_pop(value) AS cohort_sd, (cohort_mean - scaler_mean) / scaler_scale AS mean_shift,
+       cohort_sd / scaler_scale AS sd_ratio, coefficient * mean_shift AS score_shift
+FROM (FROM usable, model_terms) LEFT JOIN external_cells USING (file_path, feature)
+GROUP BY file_path, target_name, feature, coefficient, scaler_mean, scaler_scale"""

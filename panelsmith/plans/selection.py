@@ -13,7 +13,7 @@ from panelsmith.operators.ranking import top_per_group
 from panelsmith.plans.study import Study
 from panelsmith.runtime import concurrently, materialize
 from panelsmith.settings import Method
-from panelsmith.sources.outputs import Outputs
+from panelsmith.sources.outputs import Outputs, partition_folder
 
 
 def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,18 +32,20 @@ def stability_panel(
 ) -> DataFrame:
     """Each run's significant proteins in rank order.
 
-    Writes the ``statistics`` of all tested terms, and ``panels`` as text with a folder per run.
+    Writes the ``statistics`` of all tested terms, ``panels`` as text with a folder per run, and the ``panel_index``
+    that names each run's folder.
     """
     tested = materialize(_tested_terms(spark, data_dir, method))
     panel = stability.ranked_panel(tested, RUN)
-    # The lists are tiny, but each costs a file, so they are spread over all cores whatever their size.
-    lists = stability.panel_lists(panel, RUN).repartition(spark.sparkContext.defaultParallelism)
-    texts = lists.select(F.concat_ws("_", *RUN).alias("run"), F.array_join("features", "\n").alias("value"))
+    lists = stability.panel_lists(panel, RUN).withColumn("run", F.concat_ws("_", *RUN))
+    texts = lists.select("run", F.array_join("features", "\n").alias("value"))
     outputs = Outputs(spark, output_dir, "stability_panel")
     concurrently(
         spark,
         partial(outputs.write, "statistics", tested),
-        partial(outputs.write, "panels", texts, ["run"], "text"),
+        partial(outputs.write, "panel_index", lists.select(*RUN, partition_folder("run").alias("folder"))),
+        # The lists are tiny, but each costs a file, so they are spread over all cores whatever their size.
+        partial(outputs.write, "panels", texts.repartition(spark.sparkContext.defaultParallelism), ["run"], "text"),
     )
     return panel.select(*RUN, "feature", "panel_rank", "mean_value", "p_adjusted")
 

@@ -18,11 +18,12 @@ from panelsmith.operators.saved_split import split_matrix
 from panelsmith.operators.sheet import current_samples
 from panelsmith.operators.stability import distinct_values
 from panelsmith.runtime import MAX_FEATURES, MAX_TARGETS, collect_bounded, concurrently
-from panelsmith.session import apply_job_defaults
 from panelsmith.settings import Exclusions, Target
 from panelsmith.sources.artifacts import ModelStore
-from panelsmith.sources.files import read_text_files
+from panelsmith.sources.files import read_feature_lists
+from panelsmith.sources.filesystem import literal_glob
 from panelsmith.sources.tables import check_study_table, read_study_table
+from panelsmith.sources.texts import read_text_level
 
 # The target of single-target jobs unless another is named.
 DEFAULT_TARGET = "VELM"
@@ -32,7 +33,6 @@ class Study:
     """Lazy views of the tables in ``data_dir``. Only settings, feature names and models are collected."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        apply_job_defaults(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
 
@@ -71,9 +71,15 @@ class Study:
     def fold_terms(self) -> DataFrame:
         return distinct_values(self.table("fold_coefficients"))
 
-    def run_files(self, results_dir: str | None = None) -> DataFrame:
-        """The ``run_files`` table, or the text files of an actual results folder."""
-        return read_text_files(self.spark, results_dir) if results_dir else self.table("run_files")
+    def log_files(self, results_dir: str | None = None, extension: str = ".txt") -> DataFrame:
+        """The ``run_files`` table, or the files right in an actual results folder that may be logs."""
+        if results_dir:
+            return read_text_level(self.spark, results_dir, f"*{literal_glob(extension)}")
+        return self.table("run_files")
+
+    def list_files(self, results_dir: str | None = None) -> DataFrame:
+        """The ``run_files`` table, or the text files in the ``*_final`` subfolders of an actual results folder."""
+        return read_text_level(self.spark, results_dir, "*.txt", "*_final") if results_dir else self.table("run_files")
 
     def models(self, models_dir: str | None = None) -> list[Model]:
         """The ``saved_models`` table, or the models that a job saved to ``models_dir``."""
@@ -99,6 +105,12 @@ class Study:
             raise ValueError(f"target_settings has no row for {', '.join(unknown)}.")
         return [target for target in self.targets if target.name in wanted]
 
+    def feature_lists(self, lists_dir: str | None = None) -> dict[str, tuple[str, ...]]:
+        """The hand-kept feature list of each target, or the lists that a job wrote to ``lists_dir``."""
+        if lists_dir:
+            return read_feature_lists(self.spark, lists_dir)
+        return {target.name: target.feature_list for target in self.targets}
+
     @cached_property
     def split_features(self) -> tuple[str, ...]:
         """The features of the saved split, in the order of its vectors."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
@@ -69,6 +69,19 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
+def in_groups[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Consecutive items whose sizes add up to ``limit`` at most. A larger item is a group of its own."""
+    group, load = [], 0
+    for item in items:
+        if group and load + size(item) > limit:
+            yield group
+            group, load = [], 0
+        group.append(item)
+        load += size(item)
+    if group:
+        yield group
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     shared_folder(spark)

@@ -6,7 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# What the jobs use. A group applies only if the session sets none of its keys.
+# What a session of our own starts with. A group applies only if the deployment sets none of its keys. Jobs never
+# change the settings of a session that they are given.
 JOB_DEFAULTS = (
     # Measurements compress to a few bytes per row and sample vectors fan out a hundredfold, so a megabyte
     # is a lot of work. These floors keep modest inputs on all cores; large inputs never come near them.
@@ -29,7 +30,9 @@ SESSION_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("panelsmith").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_job_defaults(spark)
+    return spark
 
 
 def apply_job_defaults(spark: SparkSession) -> None:

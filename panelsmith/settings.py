@@ -89,12 +89,33 @@ class Imputation:
     seed: int = 2
 
 
+@dataclass(frozen=True)
+class Solver:
+    """How the fits are solved. Only ``max_iterations`` can change a result, and a fit that it stops is reported.
+
+    Starting points come from ``pilot_rows`` rows. A training set of at most that many is one shard, on which they
+    are already the optimum; a larger one is spread over shards and takes about ten passes to the same optimum.
+    Fits are solved in waves of at most ``wave_coefficients``, which bounds what is held outside the tasks.
+    """
+
+    pilot_rows: int = 8_192
+    wave_coefficients: int = 2**22
+    max_iterations: int = 200
+
+    def __post_init__(self) -> None:
+        if min(self.pilot_rows, self.wave_coefficients, self.max_iterations) < 1:
+            raise ValueError(f"Every setting of {self} must be at least 1.")
+
+
 @dataclass(frozen=True)
 class Method:
     """The choices that all targets of a study share.
 
     Imputation and detection rates learn from all measured samples, held-out ones too. To prevent that,
     set ``fit_on`` to a CSV or Parquet table whose ``sample_name`` column lists the samples they may use.
+
+    Every stage of cross-validation has ``folds`` folds unless it is given a number of its own. The ridge strength is
+    the one that wins most outer folds or, with ``ridge_c_by_mean``, the one whose outer folds score best.
     """
 
     exclusions: Exclusions = Exclusions()
@@ -104,10 +125,20 @@ class Method:
     split_seed: int = 1
     fold_seed: int = 93
     folds: int = 3
+    grid_folds: int | None = None
+    stability_folds: int | None = None
+    nested_folds: int | None = None
+    score_folds: int | None = None
     balanced_grid_search: bool = False
     false_discovery_rate: float = 0.01
     test_features_only: bool = False
     ridge_c_values: tuple[float, ...] = (0.1, 1.0, 10.0)
+    ridge_c_by_mean: bool = False
     score_repeats: int = 35
     default_c: float = 1.0
     default_l1_ratio: float = 0.5
+    solver: Solver = Solver()
+
+    def folds_in(self, stage: str) -> int:
+        """The number of folds of the stage ``grid``, ``stability``, ``nested`` or ``score``."""
+        return getattr(self, f"{stage}_folds") or self.folds

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.operators.matrix import Matrix
+from panelsmith.operators.moments import matrix_moments, without_gaps
 from panelsmith.sources.outputs import Merge, Table, UpsertTable
 
 
@@ -42,3 +43,9 @@ def load_matrix(spark: SparkSession, path: str) -> Matrix:
     """Restore what :func:`save_matrix` stored."""
     rows = Table(spark, path).read()
     return Matrix(rows, tuple(rows.schema["vector"].metadata["features"]))
+
+
+def load_gapless_matrix(spark: SparkSession, path: str) -> Matrix:
+    """A stored matrix without the features that lack a value anywhere."""
+    stored = load_matrix(spark, path)
+    return without_gaps(stored, matrix_moments(stored))

@@ -13,9 +13,10 @@ from panelsmith.operators.deliveries import SEPARATORS
 from panelsmith.operators.latest import keep_latest
 from panelsmith.operators.ranking import accumulate_ranges
 from panelsmith.operators.run_files import LIST_SUFFIX
-from panelsmith.runtime import MAX_TARGETS, collect_bounded, local_frame
-from panelsmith.sources.filesystem import Folder, literal_glob
+from panelsmith.runtime import MAX_TARGETS, collect_bounded
+from panelsmith.sources.filesystem import Folder, literal_glob, plain_path
 from panelsmith.sources.tables import require_columns
+from panelsmith.sources.texts import read_text_files
 
 # The headings of the sample sheet, by the column that each becomes.
 SHEET_HEADINGS = {
@@ -56,7 +57,7 @@ def read_matrix_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are split between tasks.
     """
     lines = spark.read.text(literal_glob(folder), recursiveFileLookup=True).select(
-        _relative(F.col("_metadata.file_path"), Folder(spark, folder)),
+        Folder(spark, folder).relative(plain_path(F.col("_metadata.file_path"))).alias("file_path"),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         *_file_order("{}"),
@@ -65,21 +66,6 @@ def read_matrix_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.selectExpr("file_path", "int(preceding) AS line_no", "line_text", "modified_at")
 
 
-def read_text_files(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
-    """The matching files below a folder in the layout of ``run_files``. Text that is not UTF-8 is null."""
-    root = Folder(spark, folder)
-    files = spark.read.load(literal_glob(folder), format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    texts = files.select(
-        _relative(F.col("_metadata.file_path"), root),
-        F.expr("try_validate_utf8(string(content)) AS file_text"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-    # Spark lists empty files but does not scan them, and an empty log still stands for a run.
-    listed = local_frame(spark, zip(files.inputFiles()), "uri string").select(_relative(F.col("uri"), root))
-    empty = listed.join(texts, "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    return texts.unionByName(empty, allowMissingColumns=True)
-
-
 def read_feature_lists(spark: SparkSession, folder: str) -> dict[str, tuple[str, ...]]:
     """The lines of each ``<target>_selected_features.txt`` below a folder, by target.
 
@@ -98,9 +84,3 @@ def _file_order(range_template: str) -> list[Column]:
     """The split of its file that a row comes from, and a number that rises within that split."""
     split = F.expr(range_template.format("_metadata.file_block_start"))
     return [split.alias("_range"), F.monotonically_increasing_id().alias("_row")]
-
-
-def _relative(uri: Column, root: Folder) -> Column:
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    plain = F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
-    return F.substr(plain, F.lit(len(root.qualified().rstrip("/")) + 2)).alias("file_path")

@@ -14,12 +14,12 @@ from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelsmith.operators.latest import keep_latest
-from panelsmith.runtime import concurrently, local_frame, scratch_path
+from panelsmith.runtime import concurrently, local_frame, scratch_path, stack
 from panelsmith.sources.filesystem import Folder, literal_glob
 
 logger = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 MARKER = "_complete.json"
 VERSION_DIGITS = 8
 LOGGED_FINDINGS = 20
+MAX_FOLDER_VALUE = 80
 
 # Every this many upserts are folded into one folder, and so on upwards. A row is then rewritten only
 # a logarithmic number of times, and a read opens a logarithmic number of folders.
@@ -62,13 +63,15 @@ class Version(NamedTuple):
     file_format: str
     schema: dict
     merge: Sequence | None = None
+    partition_by: Sequence[str] = ()
 
 
 class Table:
     """A stored table that is replaced as a whole.
 
     ``partition_by`` groups the files into ``by_<column>=<value>`` folders. The columns also stay in
-    the files, so empty, long and non-ASCII values come back unchanged.
+    the files, so empty, long and non-ASCII values come back unchanged. Text files have no room for them;
+    :func:`partition_folder` says which folder holds a value.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
@@ -78,11 +81,20 @@ class Table:
         self.file_format = file_format
         self.merge: Merge | None = None
 
-    def read(self, if_absent: StructType | str | None = None) -> DataFrame:
-        """The current content. A table that was never written is an error, or empty with the schema ``if_absent``."""
+    def read(self, if_absent: StructType | str | None = None, **only: Any) -> DataFrame:
+        """The current content. A table that was never written is an error, or empty with the schema ``if_absent``.
+
+        ``only`` gives values that columns must have. For partition columns, the other folders are not opened.
+        """
         if versions := self._live_versions():
-            rows = self._scan(versions)
-            return rows if len(versions) == 1 else Merge(*versions[0].merge).apply(rows)
+            if len(versions) == 1:
+                rows = self._scan(versions, only)
+            else:
+                merge = Merge(*versions[0].merge)
+                rows = merge.apply(self._scan(versions, {name: only[name] for name in merge.keys if name in only}))
+            for name, value in only.items():
+                rows = rows.where(F.col(name).eqNullSafe(value)) if name in rows.columns else rows
+            return rows
         if if_absent is None:
             raise FileNotFoundError(f"No completed write in {self.folder.path}.")
         return local_frame(self.spark, [], if_absent)
@@ -120,29 +132,33 @@ class Table:
         return versions
 
     def _write(self, rows: DataFrame, number: int, first: int) -> Version:
-        folders = {f"by_{name}": F.expr(f"left(url_encode(string({name})), 80)") for name in self.partition_by}
+        folders = {f"by_{name}": _folder_value(F.col(name)) for name in self.partition_by}
         stored = rows.withColumns(folders) if folders else rows
         if self.file_format == "text":
             stored = stored.drop(*self.partition_by)
         writer = stored.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         writer.partitionBy(*folders).save(self._path(number))
         schema = stored.drop(*folders).schema.jsonValue()
-        return self._complete(Version(number, first, self.file_format, schema, self.merge))
+        return self._complete(Version(number, first, self.file_format, schema, self.merge, self.partition_by))
 
     def _complete(self, version: Version) -> Version:
         self.folder.publish_text(f"{_version_name(version.number)}/{MARKER}", json.dumps(version._asdict()))
         return version
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        newest = versions[0]
-        return self.spark.read.load(
-            [literal_glob(self._path(version.number)) for version in versions],
-            format=newest.file_format,
-            schema=StructType.fromJson(newest.schema),
-            recursiveFileLookup=True,
-            nullValue="\0",
-            **FORMAT_OPTIONS[newest.file_format],
-        )
+    def _scan(self, versions: Sequence[Version], only: Mapping[str, Any]) -> DataFrame:
+        newest, paths = versions[0], [literal_glob(self._path(version.number)) for version in versions]
+        schema, folders = StructType.fromJson(newest.schema), [f"by_{name}" for name in newest.partition_by]
+        options = FORMAT_OPTIONS[newest.file_format]
+        reader = self.spark.read.format(newest.file_format).options(nullValue="\0", **options)
+        wanted = {name: only[name] for name in only if all(name in version.partition_by for version in versions)}
+        if not wanted:
+            return reader.load(paths, schema=schema, recursiveFileLookup=True)
+        for folder in folders:
+            schema.add(folder, "string")
+        rows = stack(reader.load(path, schema=schema) for path in paths)
+        for name, value in wanted.items():
+            rows = rows.where(F.col(f"by_{name}").eqNullSafe(_folder_value(F.lit(value))))
+        return rows.drop(*folders)
 
 
 class UpsertTable(Table):
@@ -161,7 +177,7 @@ class UpsertTable(Table):
             span *= FOLD_EVERY
         folded = [version for version in self._live_versions() if version.number > number - span]
         if folded:
-            rows = rows.unionByName(self._scan(folded))
+            rows = rows.unionByName(self._scan(folded, {}))
         self._write(self.merge.apply(rows), number, first=folded[-1].first if folded else number)
 
     def replace(self, rows: DataFrame) -> None:
@@ -179,6 +195,9 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, self.root).has(name)
+
     def write(self, name: str, rows: DataFrame, by: Sequence[str] = (), file_format: str = "parquet") -> Table:
         """Replace one table."""
         table = Table(self.spark, self.path(name), by, file_format)
@@ -205,5 +224,19 @@ def folder_name(name: str) -> str:
     return quote(name, safe="").replace(".", "%2E") or "%"
 
 
+def partition_folder(name: str) -> Column:
+    """The name of the folder in which a table that is partitioned by the column ``name`` keeps a row."""
+    # Spark escapes these two characters once more, and has a name of its own for no value.
+    escaped = F.replace(F.replace(_folder_value(F.col(name)), F.lit("%"), F.lit("%25")), F.lit("*"), F.lit("%2A"))
+    return F.concat(F.lit(f"by_{name}="), F.coalesce(escaped, F.lit("__HIVE_DEFAULT_PARTITION__")))
+
+
+def _folder_value(value: Column) -> Column:
+    """A value as part of a folder name. One that is too long for that ends in a hash of the whole."""
+    encoded = F.nullif(F.url_encode(value.cast("string")), F.lit(""))
+    shortened = F.concat_ws("~", encoded.substr(1, MAX_FOLDER_VALUE - 33), F.sha2(encoded, 256).substr(1, 32))
+    return F.when(F.length(encoded) > MAX_FOLDER_VALUE, shortened).otherwise(encoded)
+
+
 def _version_name(number: int) -> str:
     return f"v{number:0{VERSION_DIGITS}d}"

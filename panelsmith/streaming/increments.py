@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelsmith.session import apply_job_defaults
 from panelsmith.sources.outputs import Outputs
 from panelsmith.sources.tables import stream_study_table
 
@@ -31,7 +30,6 @@ class Pace:
 
 def follow(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
     """The rows of a study table as a stream."""
-    apply_job_defaults(spark)
     return stream_study_table(spark, str(data_dir), table, pace.files_per_increment)
 
 

@@ -7,16 +7,19 @@ to repeat. To resume, run a job again with the same ``output_dir``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.functions.proteomics import is_detected
 from panelsmith.operators.cells import CELL_KEY, PLACE, quant_rows
 from panelsmith.operators.matrix import assemble
-from panelsmith.operators.models import model_features, score_samples
+from panelsmith.operators.models import Model, model_features, score_samples
 from panelsmith.operators.run_files import log_summaries
 from panelsmith.operators.sheet import typed_entries
 from panelsmith.plans.study import Study
+from panelsmith.sources.filesystem import Folder
 from panelsmith.sources.outputs import Merge, Outputs, UpsertTable
 from panelsmith.streaming.increments import Pace, follow, for_each_increment, in_same_batches, run_stream
 
@@ -77,10 +80,12 @@ def stream_score_batches(
     """Keep ``probabilities`` for every sample of every batch under all saved models.
 
     A batch may arrive in pieces, so the values that the models use are kept in ``model_inputs``, and the
-    batches that an increment touches are scored again.
+    batches that an increment touches are scored again. Resuming with other models is therefore an error: they need
+    an ``output_dir`` of their own.
     """
     outputs = Outputs(spark, output_dir, "stream_score_batches")
     models = Study(spark, data_dir).models(models_dir)
+    _pin_models(Folder(spark, outputs.root), models)
     features = model_features(models)
     inputs = UpsertTable(spark, outputs.path("model_inputs"), Merge([*_BATCH_SAMPLE, "feature"], ["line_no", "col_no"]))
     scores = UpsertTable(spark, outputs.path("probabilities"), Merge([*_BATCH_SAMPLE, "target_name"], ["increment_no"]))
@@ -125,6 +130,14 @@ def stream_weekly_detection(
     return totals.read(if_absent=_WEEKLY_TOTALS).selectExpr(*_WEEK_FEATURE, "n_rows", "n_detected", "n_missing", mean)
 
 
+def _pin_models(folder: Folder, models: list[Model]) -> None:
+    name, described = "scored_with.json", json.dumps(models)
+    if not folder.has(name):
+        folder.publish_text(name, described)
+    elif folder.read_text(name) != described:
+        raise ValueError(f"{folder.path} was scored with other models. Give these an output folder of their own.")
+
+
 def _weekly_contributions(raw: DataFrame) -> DataFrame:
     return quant_rows(raw).select(
         *PLACE,

@@ -124,6 +124,13 @@ def confusion(labels, predicted):
     return np.bincount(2 * np.asarray(labels, dtype=int) + np.asarray(predicted, dtype=int), minlength=4).tolist()
 
 
+def f1_scores(labels, predicted):
+    """The F1 score of label 1, that of label 0, and their mean weighted by the true counts."""
+    tn, fp, fn, tp = confusion(labels, predicted)
+    positive, negative = (2 * right / (2 * right + fp + fn) if right else 0.0 for right in (tp, tn))
+    return positive, negative, (positive * (tp + fn) + negative * (tn + fp)) / len(labels)
+
+
 def mcc(labels, predicted):
     tn, fp, fn, tp = confusion(labels, predicted)
     margins = (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)

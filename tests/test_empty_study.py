@@ -7,7 +7,7 @@ from tests.awkward import AWKWARD_TABLES
 from tests.support import write_study
 
 # Jobs that report on the settings or on fixed steps even without samples.
-ROWS_WITHOUT_SAMPLES = {"cohort_attrition": 8, "run_summary_gaps": 11, "train_all_targets": 4}
+ROWS_WITHOUT_SAMPLES = dict(cohort_attrition=8, run_summary_gaps=11, train_all_targets=4, train_older_workflow=4)
 
 # Importing needs other files, and the repeated elastic nets reject empty input by design.
 NOT_APPLICABLE = {"import_study", "import_external_cohorts", "import_split", "import_run", "elastic_net_repeats"}

@@ -2,9 +2,9 @@
 
 import pytest
 
-from panelsmith.plans import importing, scoring
-from panelsmith.sources import files
-from tests.support import rows_of
+from panelsmith.plans import importing, runs, scoring
+from panelsmith.sources import files, texts
+from tests.support import rows_of, stored
 
 
 @pytest.fixture
@@ -23,12 +23,12 @@ def test_the_extension_chooses_the_reader(spark, tmp_path):
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_between_tasks(spark, tmp_path, small_splits):
-    texts = {"quant/a b+c%.csv": [f"P{number},1" for number in range(400)], "zscore/z.tsv": ["key", "", "P"]}
-    for path, lines in texts.items():
+    contents = {"quant/a b+c%.csv": [f"P{number},1" for number in range(400)], "zscore/z.tsv": ["key", "", "P"]}
+    for path, lines in contents.items():
         (tmp_path / path).parent.mkdir()
         (tmp_path / path).write_bytes("\r\n".join(lines).encode())
     found = rows_of(files.read_matrix_lines(spark, str(tmp_path)), "file_path", "line_no", "line_text")
-    assert found == [(path, *line) for path, lines in texts.items() for line in enumerate(lines)]
+    assert found == [(path, *line) for path, lines in contents.items() for line in enumerate(lines)]
 
 
 def test_sheet_rows_keep_their_order_and_need_all_headings(spark, tmp_path, small_splits):
@@ -52,10 +52,51 @@ def test_empty_and_undecodable_text_files_are_listed_too(spark, tmp_path):
         "b.log": b"x",
     }.items():
         (tmp_path / name).write_bytes(content)
-    found = rows_of(files.read_text_files(spark, str(tmp_path)), "file_path", "file_text")
+    found = rows_of(texts.read_text_files(spark, str(tmp_path)), "file_path", "file_text")
     assert found == [("a log.txt", "±"), ("empty.txt", ""), ("run_final/bad.txt", None)]
 
 
+@pytest.fixture
+def results(tmp_path):
+    folder = tmp_path / "results [1]"
+    for name in ("a.txt", "_b.txt", ".c.txt", "run 10:30.txt", "d.log", "folder.txt/deep.txt", "x_final/deeper/A.txt"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("MCC test: 0.5")
+    for name, content in {"empty.txt": b"", "bad.txt": b"\xff", "bad:2.txt": b"\xff", "x_final/_A.txt": b"P"}.items():
+        (folder / name).write_bytes(content)
+    return folder
+
+
+def test_every_log_of_a_folder_is_summarised_or_reported(spark, results, tmp_path):
+    summary = runs.collect_run_results(spark, "", f"{tmp_path}/out", str(results))
+    expected = [(".c.txt", 0.5), ("_b.txt", 0.5), ("a.txt", 0.5), ("empty.txt", None), ("run 10:30.txt", 0.5)]
+    assert rows_of(summary, "source_file", "mcc_test") == expected
+    assert rows_of(stored(spark, tmp_path, "out/unreadable_files"), "file_path") == [("bad.txt",), ("bad:2.txt",)]
+    catalog = runs.build_feature_catalog(spark, "", results_dir=str(results))
+    assert rows_of(catalog) == [("x_final/_A.txt", 1, "_A.txt", "P")]
+    assert runs.marker_recurrence(spark, "", f"{results}/folder.txt").collect() == []
+
+
+def test_logs_can_have_another_extension_or_be_listed(spark, results, tmp_path):
+    others = runs.collect_run_results(spark, "", results_dir=str(results), log_extension=".log")
+    assert rows_of(others, "source_file") == [("d.log",)]
+    listed = [f"{results}/{name}" for name in ("d.log", "_b.txt", "folder.txt/deep.txt", "lost.txt")]
+    summary = runs.collect_run_results(spark, "", f"{tmp_path}/out", log_files=listed)
+    assert rows_of(summary, "source_file", "mcc_test") == [("_b.txt", 0.5), ("d.log", 0.5), ("deep.txt", 0.5)]
+    assert rows_of(stored(spark, tmp_path, "out/unreadable_files"), "file_path") == [("lost.txt",)]
+
+
+def test_a_study_can_be_imported_with_other_id_and_class_columns(spark, tmp_path):
+    (tmp_path / "raw/quant").mkdir(parents=True)
+    (tmp_path / "raw/quant/a.csv").write_text("Gene names,pat_S1,Identification metadata S1\nP,1,\n")
+    (tmp_path / "sheet.csv").write_text("Id,Tissue,Tumor cell content,TCC_Bioinfo,TCC GROUP\nS1,lung,5,6,low\n")
+    (tmp_path / "targets.json").write_text('[{"name": "lung"}]')
+    inputs = (f"{tmp_path}/{name}" for name in ("study", "sheet.csv", "raw", "targets.json"))
+    importing.import_study(spark, *inputs, id_column="Id", class_column="Tissue")
+    sheet = spark.read.parquet(f"{tmp_path}/study/sample_metadata.parquet")
+    assert rows_of(sheet) == [(1, "S1", "lung", "5", "6", "low")]
+
+
 def test_the_newest_feature_list_of_each_target_is_read_in_order(spark, tmp_path):
     for run, text in {
         "AA_260101_results": "PZ\n",

@@ -11,11 +11,13 @@ from panelsmith.learning import tuning
 from panelsmith.operators.splitting import assign_folds
 from panelsmith.plans import fits, model_inputs, refits, scoring
 from panelsmith.runtime import local_frame
-from panelsmith.settings import Method
+from panelsmith.settings import Method, Solver
 from panelsmith.sources.artifacts import ModelStore
 from tests.support import (
     balanced,
+    confusion,
     elastic_scores,
+    f1_scores,
     mcc,
     optimality_gap,
     ridge_scores,
@@ -99,6 +101,24 @@ def fold_mcc(target, c, fitted, tested):
     return mcc(truth[tested], ridge_scores(values[fitted], truth[fitted], c, values[tested]) > 0)
 
 
+def voted_c(spark, target, values):
+    """The ridge strength that nested cross-validation chooses on training ``values``, by brute force."""
+    truth, votes = labels(target), {}
+    if truth.sum() < 3:
+        return 1
+
+    def score(c, fitted, tested):
+        return mcc(truth[tested], ridge_scores(values[fitted], truth[fitted], c, values[tested]) > 0)
+
+    for hand in hands(spark, target, 2, 9, tuning.NESTED_FOLDS):
+        for fold in range(3):
+            outer, rest = hand % 3 == fold, [h for h in range(9) if h % 3 != fold]
+            inner_folds = [np.isin(hand, rest[inner::3]) for inner in range(3)]
+            best = max((0.1, 1, 10), key=lambda c: round(sum(score(c, ~outer & ~own, own) for own in inner_folds), 10))
+            votes.setdefault(best, []).append(score(best, ~outer, outer))
+    return max(sorted(votes), key=lambda c: (len(votes[c]), round(np.mean(votes[c]), 9)))
+
+
 def test_ridge_models_are_optimal_and_saved(spark, study, tmp_path):
     result = fits.fit_ridge_models(spark, study, str(tmp_path))
     found = result.toPandas()
@@ -161,9 +181,8 @@ def test_repeated_elastic_nets_are_the_optima_of_the_published_folds(spark, stud
         tested = folds[(folds.target_name == target) & (folds.repeat_no == repeat)].fold_no.eq(fold).to_numpy()
         assert sorted(terms.index) == sorted([*FEATURES, "Intercept", *METRICS])
         assert gap(terms, values[~tested], truth[~tested], l1_ratio=0.5) < 1e-5
-        assert terms["MCC_score"] == pytest.approx(
-            mcc(truth[tested], values[tested] @ terms[FEATURES] > -terms["Intercept"])
-        )
+        outcome = truth[tested], values[tested] @ terms[FEATURES] > -terms["Intercept"]
+        assert terms[METRICS].tolist() == pytest.approx([*f1_scores(*outcome), mcc(*outcome)])
 
 
 def test_repeated_elastic_nets_reject_empty_input_and_zero_repeats(spark, study, tmp_path):
@@ -192,6 +211,21 @@ def test_nested_cross_validation_matches_brute_force(spark, study):
     assert set(rows.ridge_c) == {votes.index[0]}
 
 
+def test_nested_cross_validation_is_the_same_on_several_shards_and_can_choose_by_mean(spark, study):
+    sharded = fits.nested_cv_ridge(spark, study, method=Method(ridge_c_by_mean=True, solver=Solver(pilot_rows=20)))
+    whole = rows_of(fits.nested_cv_ridge(spark, study).drop("ridge_c"))
+    assert rows_of(sharded.drop("ridge_c")) == [pytest.approx(row) for row in whole]
+    for _, rows in sharded.toPandas().groupby("target_name"):
+        assert set(rows.ridge_c) == {rows.groupby("best_c").outer_mcc.mean().idxmax()}
+
+
+def test_each_stage_can_have_its_own_folds_and_stopped_fits_are_reported(spark, study, tmp_path):
+    method = Method(stability_folds=2, score_folds=4, score_repeats=1, solver=Solver(max_iterations=1))
+    assert rows_of(fits.repeated_cv_score(spark, study, str(tmp_path), method), "n_fits") == [(4,), (4,)]
+    assert stored(spark, tmp_path, "unconverged_fits").count() == 8
+    assert rows_of(fits.elastic_net_repeats(spark, study, method=method).select("fold_no").distinct()) == [(0,), (1,)]
+
+
 def test_repeated_cross_validation_matches_brute_force(spark, study):
     found = {row[0]: row[1:] for row in fits.repeated_cv_score(spark, study).collect()}
     dealt = hands(spark, "AA", 35, 3, tuning.SCORE_FOLDS)
@@ -212,18 +246,22 @@ def test_the_older_workflows_hold_out_a_fifth_by_label(spark, study, tmp_path):
         )
 
     ModelStore(spark, f"{tmp_path}/models").save(stored(spark, tmp_path, "coefficients"))
-    rechecked = dict(rows_of(fits.holdout_scores(spark, study, f"{tmp_path}/models"), "target_name", "mcc"))
-    held_out = scored[scored.held_out].groupby("target_name")
-    assert rechecked == pytest.approx({name: mcc(rows.label, rows.probability > 0.5) for name, rows in held_out})
-
-    terms = fits.holdout_elastic_net(spark, study).toPandas()
-    assert terms.groupby("target_name").size().to_dict() == dict.fromkeys(["AA", "AA_BB", "CC"], 5 * 11)
+    rechecked = fits.holdout_scores(spark, study, f"{tmp_path}/models")
+    expected = []
+    for name, rows in scored[scored.held_out].groupby("target_name"):
+        outcome = rows.label, rows.probability > 0.5
+        expected.append(pytest.approx((name, *confusion(*outcome), mcc(*outcome), *f1_scores(*outcome))))
+    columns = "target_name tn fp fn tp mcc f1_positive f1_negative f1_weighted".split()
+    assert rows_of(rechecked, *columns) == expected
+
+    terms = fits.holdout_elastic_net(spark, study, repeats=2).toPandas()
+    assert terms.groupby("target_name").size().to_dict() == dict.fromkeys(["AA", "AA_BB", "CC"], 2 * 5 * 11)
     members = SPLIT[~scored[scored.target_name == "AA"].held_out.to_numpy()]
     assert set(terms.n_train) == {120}
     assert set(terms[terms.target_name == "AA"].train_positives) == {labels("AA", members).sum()}
-    (dealt,) = hands(spark, "AA", 1, 5, tuning.STABILITY_FOLDS, members)
+    dealt = hands(spark, "AA", 2, 5, tuning.STABILITY_FOLDS, members)
     for fold, rows in terms[terms.target_name == "AA"].groupby("fold_no"):
-        fitted = members[dealt != fold]
+        fitted = members[dealt[fold // 5] != fold % 5]
         assert gap(rows.set_index("term_name").term_value, fitted[FEATURES], labels("AA", fitted), l1_ratio=0.5) < 1e-5
 
 
@@ -234,7 +272,7 @@ def test_standardised_refits_are_optimal_and_score_unscaled_cohorts(spark, study
     for target, panel in PANELS.items():
         rows = found[found.target_name == target].set_index("term_name")
         (c,) = set(rows.ridge_c)
-        assert c == 1 if target == "PAIR" else c in (0.1, 1, 10)
+        assert c == voted_c(spark, target, SCALED.loc[TRAIN.index, panel].to_numpy())
         assert sorted(rows.index) == sorted([*panel, "Intercept", *METRICS])
         assert gap(rows.term_value, SCALED.loc[TRAIN.index, panel], labels(target), c=c) < 1e-5
         np.testing.assert_allclose((SPLIT[panel] - rows.scaler_mean[panel]) / rows.scaler_scale[panel], SCALED[panel])
@@ -262,3 +300,5 @@ def test_panel_variants_score_as_their_brute_force_fits(spark, study):
         assert (row.n_features, row.n_shared) == (len(panel), int(row.target_name == "AA"))
         assert row.train_mcc == pytest.approx(mcc(truth[:110], predicted[:110]))
         assert row.held_out_mcc == pytest.approx(mcc(truth[110:], predicted[110:]))
+        assert row.held_out_f1 == pytest.approx(f1_scores(truth[110:], predicted[110:])[0])
+        assert row.ridge_c == voted_c(spark, row.target_name, values[:110])

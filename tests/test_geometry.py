@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from panelsmith.geometry import regions
+from panelsmith.geometry import forest, neighbors, projection, regions
 from panelsmith.geometry.layout import Umap, fuzzy_graph, similarity_curve, umap_layout
 from panelsmith.geometry.neighbors import nearest_neighbors
 from panelsmith.operators.matrix import Matrix
@@ -60,7 +60,43 @@ def test_points_are_sent_to_few_of_the_regions():
     assert (tree.axis < 0).sum() > 500 and visits < 8 * len(cloud)
 
 
-def test_approximate_neighbours_are_nearly_all_true_ones(spark):
+def test_the_bounds_of_a_small_forest_save_probes(spark):
+    cloud = np.random.default_rng(0).normal(size=(4000, 10))
+    tree = regions.Regions.from_sample(cloud[::2])
+    home, truth = tree.locate(cloud), distances(cloud)
+    within_block = np.sort(np.where(home[:, None] == home, truth, np.inf))[:, 4]
+    found = forest.forest_neighbors(points_frame(spark, all=cloud), 5, 64, lone_share=1).where("neighbor_rank = 5")
+    bounds = np.array([distance for _, distance in rows_of(found, "sample_name", "distance")])
+    loose, tight = (sum(len(sent) for _, sent in tree.within_reach(cloud, radii)) for radii in (within_block, bounds))
+    assert (bounds >= np.sort(truth)[:, 4] - 1e-12).all() and tight < 0.9 * loose
+
+
+def test_a_tenfold_cohort_at_most_doubles_the_comparisons_per_point():
+    def comparisons_and_recall(n_points):
+        """Follow 400 of the points through the trees that the forest would plant."""
+        random = np.random.default_rng(0)
+        cloud = random.normal(size=(n_points, 10))
+        squared_distances = forest.ruler(cloud)
+        parts = (squared_distances(part)[0] for part in np.split(cloud[:400], 40))
+        true = np.vstack([np.argpartition(squares, range(6))[:, :6].copy() for squares in parts])
+        trees, finders, comparisons = range(forest.FIRST_TREES), np.zeros((400, 5)), 0
+        while not comparisons or (finders <= 1).mean() > forest.LONE_SHARE:
+            for axes in (forest.directions(tree, 10) for tree in trees):
+                sample = cloud[random.random(n_points) < regions.SAMPLED_PER_REGION / neighbors.BLOCK_ROWS]
+                cuts = regions.Regions.from_sample(sample @ axes)
+                blocks = cuts.locate(cloud[true.ravel()] @ axes).reshape(true.shape)
+                finders += blocks[:, 1:] == blocks[:, :1]
+                comparisons += n_points / (cuts.axis < 0).sum()
+            trees = forest.further_trees(trees)
+        return comparisons, (finders > 0).mean()
+
+    (fewer, recall), (more, larger_recall) = map(comparisons_and_recall, (60_000, 600_000))
+    assert more <= 2 * fewer and min(recall, larger_recall) >= 0.9
+
+
+@pytest.mark.parametrize("sample_limit", [regions.MAX_SAMPLED_VALUES, 40_000], ids=["full_sample", "limited_sample"])
+def test_approximate_neighbours_are_nearly_all_true_ones(spark, monkeypatch, sample_limit):
+    monkeypatch.setattr(regions, "MAX_SAMPLED_VALUES", sample_limit)
     random = np.random.default_rng(1)
     clouds = {f"d{width:02}": random.normal(size=(2000, width)) for width in (3, 11, 30)}
     found = nearest_neighbors(points_frame(spark, **clouds), 5, exact=False, block_rows=32).toPandas()
@@ -81,8 +117,9 @@ def test_the_approximate_graph_covers_every_panel(spark, request, study):
         assert (reached <= np.sort(distances(cloud))[:, [4]] + 1e-9).mean() >= 0.9
 
 
-@pytest.mark.parametrize("study", ["tiny_study", "awkward_study"])
-def test_projections_match_a_singular_value_decomposition(spark, request, study):
+@pytest.mark.parametrize(("study", "per_pass"), [("tiny_study", 2**24), ("tiny_study", 100), ("awkward_study", 2**24)])
+def test_projections_match_a_singular_value_decomposition(spark, request, monkeypatch, study, per_pass):
+    monkeypatch.setattr(projection, "PRODUCTS_PER_PASS", per_pass)
     data_dir = request.getfixturevalue(study)
     found = maps.sample_projection(spark, data_dir).toPandas().sort_values("sample_name")
     clouds = {
@@ -107,14 +144,16 @@ def test_fuzzy_weights_are_symmetric_and_calibrated(spark):
     assert (max(from_outlier), sum(from_outlier)) == pytest.approx((1, np.log2(5)), abs=1e-3)
 
 
-def test_a_layout_in_many_blocks_separates_clusters_and_repeats_exactly(spark):
+def test_a_layout_separates_clusters_and_is_the_same_in_one_block_and_in_many(spark):
     random = np.random.default_rng(2)
     cluster = random.integers(0, 10, 1200)
     cloud = 3 * np.eye(10)[cluster] + random.normal(0, 0.4, (1200, 10))
     cloud[:200], cluster[:200] = cloud[0], cluster[0]
     matrix = Matrix(points_frame(spark, all=cloud - cloud.mean(axis=0)).drop("target_name"), tuple("abcdefghij"))
-    umap = Umap(sweeps=3, epochs_per_sweep=60, block_rows=200)
-    first, second = (rows_of(umap_layout(matrix.with_rows(matrix.rows.repartition(n)), umap)) for n in (2, 5))
+    first, second = (
+        rows_of(umap_layout(matrix.with_rows(matrix.rows.repartition(partitions)), Umap(block_rows=block_rows)))
+        for partitions, block_rows in ((2, 5000), (5, 90))
+    )
     assert first == second
     layout = np.array([coordinates for _, coordinates in first])
     assert (layout[:200] == layout[0]).all()
@@ -133,3 +172,5 @@ def test_the_embedding_job_places_every_sample(spark, awkward_study):
 @pytest.mark.parametrize("job", [maps.sample_umap_embedding, maps.sample_neighbors])
 def test_a_target_without_a_panel_has_no_map(spark, awkward_study, job):
     assert job(spark, awkward_study, "AA_BB").collect() == []
+    with pytest.raises(ValueError, match="no row for mistyped"):
+        job(spark, awkward_study, "mistyped")

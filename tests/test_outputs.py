@@ -1,5 +1,6 @@
 """Stored tables: replacing, upserting, surviving a stop, and the reports that jobs write."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,11 +9,11 @@ from panelsmith.plans import intake, model_inputs, predictions, profiles, runs,
 from panelsmith.plans.intake_sql import MERGED_MEASUREMENTS
 from panelsmith.plans.predictions_sql import LATEST_PREDICTIONS
 from panelsmith.runtime import local_frame
-from panelsmith.sources import outputs
+from panelsmith.sources import arrivals, outputs
 from panelsmith.sources.artifacts import ModelStore
 from panelsmith.sources.outputs import Merge, Table, UpsertTable
 from tests.awkward import AWKWARD_TABLES, COMMA, PREDICTIONS
-from tests.support import assert_same_rows, query, rows_of, stored, write_study
+from tests.support import assert_same_rows, query, rows_of, stored, study_table, write_study
 
 
 def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
@@ -34,6 +35,17 @@ def test_partition_values_come_back_unchanged(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["name"])
     table.replace(local_frame(spark, names, "name string"))
     assert rows_of(table.read()) == names
+    assert [rows_of(table.read(name=name)) for (name,) in names] == [[row] for row in names]
+
+
+def test_a_read_for_one_target_opens_only_its_folders(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), Merge(["target_name"], ["seen"]), partition_by=["target_name"])
+    for rows in ([("AA", 1), ("BB", 1)], [], [("AA", 2), ("BB", 2)]):
+        table.upsert(local_frame(spark, rows, "target_name string, seen int"))
+    # The other target's files are damaged on purpose, so that opening one fails.
+    for path in tmp_path.glob("*/by_target_name=BB/*.parquet"):
+        path.write_text("damaged")
+    assert rows_of(Table(spark, str(tmp_path)).read(target_name="AA")) == [("AA", 2)]
 
 
 def test_upserts_are_folded_without_losing_rows(spark, tmp_path, monkeypatch):
@@ -74,6 +86,37 @@ def test_deliveries_may_be_merged_in_any_order(spark, awkward_study, tmp_path):
     assert_same_rows(merged.toArrow(), query(awkward_study, MERGED_MEASUREMENTS))
 
 
+@pytest.mark.parametrize("listed_files", [1000, 0], ids=["few_new_files", "many_new_files"])
+def test_publishing_again_writes_only_the_rows_of_new_files(spark, tmp_path, monkeypatch, listed_files):
+    monkeypatch.setattr(arrivals, "LISTED_FILES", listed_files)
+    (tmp_path / "odd name/run_predictions.parquet").mkdir(parents=True)
+    for run_id, names in enumerate(["abc", "", "c"]):
+        if rows := [(9 * run_id + at, run_id, "AA", "train", name, "AA", 0.5) for at, name in enumerate(names)]:
+            path = tmp_path / f"odd name/run_predictions.parquet/{run_id}.parquet"
+            pq.write_table(study_table("run_predictions", rows), path)
+        published = predictions.publish_latest_predictions(spark, f"{tmp_path}/odd name", f"{tmp_path}/out")
+    assert rows_of(published, "sample_name", "run_id") == [("a", 0), ("b", 0), ("c", 2)]
+    assert [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("out/predictions/v*"))] == [3, 1]
+
+
+def test_merging_again_writes_only_the_deliveries_that_have_new_lines(spark, tmp_path):
+    def arrive(table, name, rows):
+        (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+        pq.write_table(study_table(table, rows), tmp_path / f"{table}.parquet/{name}.parquet")
+
+    def written():
+        intake.merge_delivered_batches(spark, str(tmp_path), f"{tmp_path}/out")
+        return sorted(tmp_path.glob("out/measurements/v*"))
+
+    header = "Gene names,pat_S1,Identification metadata S1"
+    arrive("quant_cells", "all", AWKWARD_TABLES["quant_cells"])
+    arrive("matrix_lines", "old", [("quant/a.csv", 0, header), ("quant/a.csv", 1, "PA,1,"), ("quant/b.csv", 0, header)])
+    assert written() == written()
+    arrive("matrix_lines", "late", [("quant/b.csv", 1, "PB,2,")])
+    (_, _, latest) = written()
+    assert rows_of(spark.read.parquet(str(latest)), "sample_name", "feature", "intensity") == [("S1", "PB", 2.0)]
+
+
 REPORTS = {
     intake.read_sample_metadata: {
         ("unnamed_rows", "sheet_row"): [9, 10, 11],
@@ -112,6 +155,17 @@ def test_panels_are_written_as_lines_in_rank_order(spark, awkward_study, tmp_pat
     assert written.read_text() == "PA\nPE\nPF\nPD\n"
 
 
+def test_runs_with_long_similar_names_get_a_folder_each_and_an_index(spark, tmp_path):
+    markers = {"Ä*" + "x" * 200 + ending: f"P{ending}" for ending in "12"} | {"B C": "P3"}
+    terms = [(1, target, fit, marker, 1.0) for target, marker in markers.items() for fit in range(3)]
+    selection.stability_panel(spark, write_study(tmp_path, fold_coefficients=terms), f"{tmp_path}/out")
+    index = rows_of(stored(spark, tmp_path, "out/panel_index"), "target_name", "folder")
+    folders = {target: tmp_path / "out/panels/v00000001" / folder for target, folder in index}
+    assert {target: [path.read_text() for path in folder.glob("*.txt")] for target, folder in folders.items()} == {
+        target: [f"{marker}\n"] for target, marker in markers.items()
+    }
+
+
 def test_model_frames_have_a_column_per_panel_feature(spark, awkward_study, tmp_path):
     model_inputs.panel_model_frame(spark, awkward_study, str(tmp_path))
     row = stored(spark, tmp_path, "frames/VELM").where(F.col("sample_name") == "A-M1").first()

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from panelsmith.learning.fitting import TrainingSet
+from panelsmith.operators.joins import spread_join
 from panelsmith.operators.ranking import shuffle_within
-from panelsmith.plans import maps, predictions, profiles, runs, samples, scoring, selection
+from panelsmith.plans import maps, model_inputs, predictions, profiles, runs, samples, scoring, selection
 from panelsmith.plans.study import Study
-from panelsmith.sources.outputs import Merge, UpsertTable
+from panelsmith.sources.outputs import Merge, Table, UpsertTable
 from panelsmith.streaming.increments import in_same_batches
 
 
@@ -60,3 +62,23 @@ def test_an_increment_reads_only_its_own_batches_of_a_stored_table(spark, tmp_pa
         table.upsert(spark.range(9).selectExpr("id AS batch_id", f"{seen} AS seen"))
     increment = spark.range(7, 8).selectExpr("id AS batch_id")
     assert "EqualTo(batch_id,7)" in plan_of(in_same_batches(table.read(), increment))
+
+
+@pytest.mark.parametrize("job", [model_inputs.balanced_label_weights, scoring.score_mean_coefficients])
+def test_no_table_is_joined_by_target(spark, tiny_study, plan_of, monkeypatch, job):
+    replace, plans = Table.replace, []
+    monkeypatch.setattr(Table, "replace", lambda table, rows: plans.append(rows) or replace(table, rows))
+    plans.append(job(spark, tiny_study))
+    assert not any(re.search(r"Left keys \[\d+\]: \[[^\]]*target_name", plan_of(rows)) for rows in plans)
+
+
+def test_training_rows_without_folds_are_labelled_in_place(spark, tiny_study, plan_of):
+    data = TrainingSet.by_class(Study(spark, tiny_study).panel_split().materialize(), ["VELM"])
+    assert "Exchange" not in plan_of(data.matrix.rows)
+
+
+def test_a_hot_key_is_joined_in_shares(spark, plan_of):
+    rows = spark.range(900).selectExpr("id AS name", "IF(id % 3 = 0, 0, id) AS key")
+    joined = spread_join(rows, spark.range(450).selectExpr("id AS key", "-id AS value"), ["key"], "name")
+    assert re.search(r"Left keys \[2\]: \[key#\d+L, _share", plan_of(joined))
+    assert sorted(joined.collect()) == sorted((key, name, -key) for name, key in rows.collect() if key < 450)

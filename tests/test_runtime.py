@@ -5,7 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from panelsmith.runtime import concurrently, shared_folder
+from panelsmith.plans.samples import class_counts
+from panelsmith.runtime import concurrently, in_groups, shared_folder
 from panelsmith.session import apply_job_defaults
 
 
@@ -37,6 +38,17 @@ def test_a_sessions_own_settings_win_over_the_defaults(spark):
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
+def test_jobs_leave_the_settings_of_a_session_alone(spark, awkward_study):
+    session = spark.newSession()
+    before = session.conf.getAll
+    class_counts(session, awkward_study).collect()
+    assert session.conf.getAll == before
+
+
+def test_groups_stay_within_their_limit_but_lose_no_large_item():
+    assert list(in_groups([2, 3, 9, 1, 4, 1], int, 5)) == [[2, 3], [9], [1, 4], [1]]
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):

@@ -11,7 +11,7 @@ from panelsmith.sources.outputs import UpsertTable
 from panelsmith.streaming import upkeep, upkeep_sql
 from panelsmith.streaming.increments import Pace
 from tests.awkward import AWKWARD_TABLES
-from tests.support import assert_same_rows, query, study_table
+from tests.support import assert_same_rows, query, study_table, write_study
 
 STREAMS = {
     upkeep.stream_measurement_upsert: ("quant_cells", upkeep_sql.NEWEST_MEASUREMENTS),
@@ -71,3 +71,10 @@ def test_late_and_repeated_rows_and_a_stop_change_nothing(spark, awkward_study,
         run()
     deliver(study, table, "late", rows[2::3] + copies)
     assert_same_rows(run().toArrow(), query(awkward_study, sql))
+
+
+def test_a_resumed_scoring_stream_notices_other_models(spark, awkward_study, tmp_path):
+    upkeep.stream_score_batches(spark, write_study(tmp_path, awkward_study), f"{tmp_path}/out")
+    write_study(tmp_path, awkward_study, saved_models=[("AA", "PC", 1.0, 0.0, 1.0)])
+    with pytest.raises(ValueError, match="other models"):
+        upkeep.stream_score_batches(spark, str(tmp_path), f"{tmp_path}/out")

@@ -2,7 +2,10 @@
 
 import json
 import logging
+import shutil
+from dataclasses import replace
 from datetime import date
+from itertools import combinations
 from unittest.mock import Mock
 
 import numpy as np
@@ -10,12 +13,25 @@ import pandas as pd
 import pytest
 
 from panelsmith import cli
-from panelsmith.plans import importing, predictions, preparation, refits, runs, scoring, selection, training
+from panelsmith.plans import (
+    importing,
+    maps,
+    older_workflow,
+    predictions,
+    preparation,
+    refits,
+    runs,
+    scoring,
+    selection,
+    training,
+)
 from panelsmith.plans.study import Study
-from panelsmith.settings import Method
+from panelsmith.runtime import local_frame
+from panelsmith.settings import Method, Solver
 from panelsmith.sources.artifacts import ModelStore, load_matrix
 from panelsmith.sources.run_folders import RunFolders
-from tests.support import mcc, optimality_gap, rows_of, sigmoid, stored, write_study
+from panelsmith.sources.tables import SCHEMAS, extend_study_table
+from tests.support import confusion, mcc, optimality_gap, rows_of, sigmoid, stored, write_study
 
 MARKERS = {"AA": ["P00", "P01", "P02"], "BB_RARE": ["P03", "P04"]}
 METHOD = Method(score_repeats=3)
@@ -135,8 +151,9 @@ def test_planted_markers_lead_the_panels_and_follow_from_the_fold_coefficients(s
     assert set(expected["size"]) == {12} and panels.p_adjusted.max() <= 0.01
 
 
-def test_a_target_trained_alone_gets_the_optimum_of_its_training_rows(spark, study, trained, tmp_path):
-    result = training.train_target_classifier(spark, study, str(tmp_path), "AA", METHOD)
+def test_a_target_trained_alone_on_several_shards_gets_the_same_optimum(spark, study, trained, tmp_path):
+    sharded = replace(METHOD, solver=Solver(pilot_rows=40))
+    result = training.train_target_classifier(spark, study, str(tmp_path), "AA", sharded)
     alone = result.toPandas().sort_values("sample_name")
     together = stored(spark, trained[0], "AA_260105_results/probabilities").toPandas().sort_values("sample_name")
     np.testing.assert_allclose(alone.probability, together.probability, rtol=1e-6)
@@ -160,6 +177,52 @@ def test_a_target_trained_alone_gets_the_optimum_of_its_training_rows(spark, stu
     assert set(scores) == set(MARKERS) and min(scores.values()) > 0.8
 
 
+def test_a_freshly_selected_panel_can_be_charted_on_an_exported_split(spark, study, trained, tmp_path):
+    preparation.export_cohort_split(spark, study, str(tmp_path))
+    fresh = {"split_dir": f"{tmp_path}/split", "lists_dir": str(trained[0])}
+    panel = (trained[0] / "AA_260105_results/AA_selected_features.txt").read_text().split()
+    pairs = maps.feature_pair_correlation(spark, study, **fresh).where("target_name = 'AA' AND label = 1")
+    assert rows_of(pairs, "feature_a", "feature_b") == sorted(combinations(panel, 2))
+    assert maps.sample_neighbors(spark, study, "AA", **fresh).count() == 5 * len(ELIGIBLE)
+    assert maps.sample_projection(spark, study, **fresh).where("target_name = 'AA'").count() == len(ELIGIBLE)
+
+
+def test_the_older_workflow_reports_what_it_wrote(spark, study, tmp_path):
+    result = older_workflow.train_older_workflow(spark, study, str(tmp_path))
+    summary = {row.target_name: row for row in result.collect()}
+    assert summary["RARE"][1:] == (14, 160, 40, 2, 0, "too_few_samples", 0, *[None] * 7)
+    assert rows_of(stored(spark, tmp_path, "dropped_features")) == [("EMPTY",)]
+    row, panel = summary["AA"], (tmp_path / "AA_selected_features.txt").read_text().split()
+    assert row[1:9] == (14, 160, 40, 48, 12, "ok", 20, len(panel)) and sorted(panel[:3]) == MARKERS["AA"]
+
+    def written(name):
+        return stored(spark, tmp_path, name).where("target_name = 'AA'").toPandas()
+
+    scored, means = written("probabilities"), written("fold_coefficients").groupby("term_name").term_value.mean()
+    scored = scored.sort_values("sample_name")
+    held_out = scored[scored.split_name == "held_out"]
+    outcome = held_out.label, held_out.predicted
+    assert row[9:] == pytest.approx((means["MCC_score"], *confusion(*outcome), mcc(*outcome)))
+    assert len(written("held_out_errors")) == row.fp + row.fn
+
+    features = list(VALUES.columns[:-1])
+    imputed = preparation.Measurements.load(Study(spark, study).quant_rows(), "intensity", Method()).imputed(features)
+    values = pd.DataFrame([vector for _, vector in rows_of(imputed.rows, "sample_name", "vector")], columns=features)
+    terms, fitted = written("coefficients").set_index("term_name").coefficient, scored.split_name.eq("train").to_numpy()
+    labels = scored.label.to_numpy()
+    assert optimality_gap(values[panel].to_numpy()[fitted], labels[fitted], terms["Intercept"], terms[panel]) < 1e-5
+    averaged = written("mean_coefficient_probabilities").sort_values("sample_name").probability
+    np.testing.assert_allclose(averaged, sigmoid(values @ means[values.columns] + means["Intercept"]))
+
+
+@pytest.mark.parametrize(
+    ("job", "floor"), [(training.train_all_targets, 0.3), (older_workflow.train_older_workflow, 0.2)]
+)
+def test_targets_with_enough_samples_are_classified_well_in_the_sample_study(spark, sample_study, job, floor):
+    scores = dict(rows_of(job(spark, sample_study).where("train_positives >= 50"), "target_name", "held_out_mcc"))
+    assert scores["VELM"] >= 0.7 and min(scores.values()) >= floor
+
+
 def test_results_feed_the_log_collector_and_the_scoring_jobs(spark, study, trained):
     output, summary = trained
     logs = {row.tumor_type: row for row in runs.collect_run_results(spark, study, results_dir=str(output)).collect()}
@@ -214,6 +277,19 @@ def test_a_restart_redoes_only_unfinished_targets(spark, study, trained, caplog)
     assert not list(output.glob("_staging*"))
 
 
+def test_changed_inputs_are_trained_again_and_unchanged_ones_are_not(spark, study, tmp_path):
+    own = shutil.copytree(study, f"{tmp_path}/study")
+
+    def samples_and_runs():
+        row = training.train_all_targets(spark, own, f"{tmp_path}/out", ["RARE"], method=METHOD).first()
+        return row.n_train + row.n_held_out, len(list(tmp_path.glob("out/RARE_260105_results/model/v*")))
+
+    assert samples_and_runs() == samples_and_runs() == (len(ELIGIBLE), 1)
+    reclassified = local_frame(spark, [(999, "S000", "XNOS", None, None, None)], SCHEMAS["sample_metadata"])
+    extend_study_table(reclassified, own, "sample_metadata")
+    assert samples_and_runs() == (len(ELIGIBLE) - 1, 2)
+
+
 def test_the_command_line_passes_lists_and_settings(spark, study, trained, tmp_path):
     options = ["--output-dir", str(trained[0]), "--targets", "AA", "CC", "--method", '{"score_repeats": 3}']
     cli.main(["train_all_targets", study, *options, "--save-as", f"{tmp_path}/out", "--format", "csv"])
