@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.llm.corpus import text_hash, text_or_empty, texts_of
+from panelsmith.llm.joins import attach
 from panelsmith.llm.words import Ragged, ngram_hashes, split_words, text_batches
-from panelsmith.runtime import materialize
+from panelsmith.runtime import materialize, stack
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -32,6 +33,9 @@ _WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 _MATCHES = "array<struct<similarity: double, item_id: long, score: long, start_word: long, end_word: long>>"
+_MATCH = pa.struct(
+    [("similarity", pa.float64()), *((name, pa.int64()) for name in ("item_id", "score", "start_word", "end_word"))]
+)
 
 
 @dataclass(frozen=True)
@@ -65,16 +69,15 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, matching
     are judged on their own; repeated items count once. Other columns are ignored. Without items every document is
     clean, and no documents give no rows.
     """
-    rows = texts_of(documents, text_hash(), F.array().cast(_MATCHES).alias("matches"))
-    found = f"doc_id long, text_hash long, matches {_MATCHES}"
-    blocks = _benchmark_blocks(benchmark)
-    block = next(blocks, None)
-    while block:
-        index = SeedIndex(block, texts_of(documents), matching)
-        if block := next(blocks, None):
-            rows = materialize(rows.mapInArrow(partial(_add_matches, index, True), f"{found}, text string"))
-        else:
-            rows = rows.mapInArrow(partial(_add_matches, index, False), found)
+    texts, earlier = texts_of(documents, text_hash()), []
+    rows = texts.select("doc_id", "text_hash", F.array().cast(_MATCHES).alias("matches"))
+    for number, block in enumerate(_benchmark_blocks(benchmark)):
+        if number:
+            earlier.append(materialize(rows.where("size(matches) > 0")))
+        search = partial(_search, SeedIndex(block, texts, matching))
+        rows = texts.mapInArrow(search, f"doc_id long, text_hash long, matches {_MATCHES}")
+    if earlier:
+        rows = _with_earlier_matches(rows, stack(earlier))
     matches = F.sort_array("matches", asc=False).alias("matches")
     return rows.select("doc_id", "text_hash", (F.size("matches") > 0).alias("contaminated"), matches)
 
@@ -206,9 +209,15 @@ def _word_counts(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return counts
 
 
-def _add_matches(index: SeedIndex, with_text: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(index: SeedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
-        earlier = ([tuple(match.values()) for match in matches] for matches in batch["matches"].to_pylist())
-        matches = [list({*old, *new}) for old, new in zip(earlier, index.matches(batch["text"]))]
-        found = batch.select(["doc_id", "text_hash"]).append_column("matches", pa.array(matches, batch["matches"].type))
-        yield found.append_column("text", batch["text"]) if with_text else found
+        matches = pa.array(index.matches(batch["text"]), pa.list_(_MATCH))
+        yield batch.select(["doc_id", "text_hash"]).append_column("matches", matches)
+
+
+def _with_earlier_matches(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    row = F.struct("doc_id", "text_hash").alias("row")
+    by_row = earlier.select(row, F.explode("matches").alias("match")).groupBy("row")
+    more = materialize(by_row.agg(F.collect_set("match").alias("more"), F.count("*").alias("n_rows")))
+    joined = attach(rows.select("*", row), more, ["row"], "n_rows", "left")
+    return joined.withColumn("matches", F.coalesce(F.array_union("matches", "more"), "matches"))
