@@ -10,6 +10,7 @@ Texts are read once. Every Newton step then sums over the stored signals of all
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +29,8 @@ from panelsmith.llm.quality_signals import SIGNALS, text_signals
 from panelsmith.llm.words import text_slices
 from panelsmith.runtime import materialize
 
+logger = logging.getLogger(__name__)
+
 MAX_PASSES = 40
 TOLERANCE = 1e-4
 SCORE_BINS = 200
@@ -136,6 +139,8 @@ def _minimise(
         weights, lowest = trial, value
         if value - expected < TOLERANCE:
             break
+    else:
+        logger.warning("The quality model was still improving after %d passes.", MAX_PASSES)
     return tuple(weights.round(6).tolist())
 
 
