@@ -294,10 +294,16 @@ def _tiles(data: TrainingSet, tiling: Tiling, deals: Sequence[Mapping], folding:
         f"array<array<struct<target: int, plans: array<{DEAL_TYPE}>>>>",
     )
     codes = F.transform(lane_deals[F.col("lane")], code)
+    tiled = _with_tile(data.matrix.rows, tiling).sortWithinPartitions(F.xxhash64("sample_name"), "sample_name")
+    return tiled.select("tile", "vector", codes.alias("codes"))
+
+
+def _with_tile(rows: DataFrame, tiling: Tiling) -> DataFrame:
+    """A partition per ``tile``. A set large enough to need no lanes is stored in shards already, and stays there."""
+    if tiling.lanes == 1 and rows.rdd.getNumPartitions() >= tiling.shards:
+        return rows.coalesce(tiling.shards).withColumns({"lane": F.lit(0), "tile": F.spark_partition_id()})
     return (
-        data.matrix.rows.selectExpr("*", f"explode(sequence(0, {tiling.lanes - 1})) AS lane")
+        rows.selectExpr("*", f"explode(sequence(0, {tiling.lanes - 1})) AS lane")
         .withColumn("tile", F.expr(f"int(pmod(xxhash64(sample_name), {tiling.shards})) * {tiling.lanes} + lane"))
         .repartitionById(tiling.shards * tiling.lanes, "tile")
-        .sortWithinPartitions(F.xxhash64("sample_name"), "sample_name")
-        .select("tile", "vector", codes.alias("codes"))
     )
