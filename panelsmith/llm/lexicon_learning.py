@@ -62,10 +62,11 @@ def _examples(documents: DataFrame, labels: DataFrame, training: LexiconTraining
 
 
 def _toxic_terms(examples: DataFrame, training: LexiconTraining) -> dict[str, float]:
-    """Words and stems that are surely more common in toxic text, weighted by the logarithm of how much more.
+    """Words and stems that are surely more common in toxic text, weighted by how much more.
 
     A word counts once per different word before it. Otherwise a toxic text with many near copies, or with one line
-    many times over, would make all its innocent words look toxic.
+    many times over, would make all its innocent words look toxic. Weights are roots of log-ratios, which keeps
+    several weak hits from being drowned out by the scale of the strongest terms.
     """
     uses = examples.mapInArrow(_word_uses, "label int, word string, before int").distinct().groupBy("word")
     words = materialize(uses.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
@@ -84,7 +85,17 @@ def _toxic_terms(examples: DataFrame, training: LexiconTraining) -> dict[str, fl
     lift = (toxic / share + 1) / (clean / (1 - share) + 1)
     terms = counts.where("forms > 1 OR NOT endswith(term, '*')")
     sure = terms.where((evidence >= training.min_evidence) & (lift >= training.min_lift))
-    return dict(sure.orderBy(evidence.desc(), "term").limit(training.max_terms).select("term", F.log(lift)).collect())
+    surest = sure.orderBy(evidence.desc(), "term").limit(training.max_terms)
+    return _without_outweighed(dict(surest.select("term", F.sqrt(F.log(lift))).collect()))
+
+
+def _without_outweighed(weights: dict[str, float]) -> dict[str, float]:
+    """Leave out the terms that begin with a heavier stem, which always counts in their place."""
+    return {
+        term: weight
+        for term, weight in weights.items()
+        if all(weights.get(f"{term[:n]}*", 0) <= weight for n in STEM_LENGTHS)
+    }
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,9 +74,9 @@ class Matcher:
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """A row per input row: ``doc_id``, ``score`` from 0 to 1, ``evidence``, ``n_words`` and the ``terms`` found.
 
-    A term that occurs n times adds its weight times 1 + ln n to the evidence. Texts are matched whole and nothing
-    is shuffled. A text without a hit, such as a null or empty one, scores 0. Rows with a null or repeated id are
-    scored like any other. Other columns are ignored, and no rows give no rows.
+    A word or phrase that is hit n times adds its term's weight times 1 + ln n to the evidence. Texts are matched whole
+    and nothing is shuffled. A text without a hit, such as a null or empty one, scores 0. Rows with a null or repeated
+    id are scored like any other. Other columns are ignored, and no rows give no rows.
     """
     schema = "doc_id long, score double, evidence double, n_words long, terms array<string>"
     return texts_of(documents).mapInArrow(partial(_score, lexicon), schema)
@@ -87,10 +87,10 @@ def _score(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in text_batches(batches):
         evidence, n_words, terms = np.zeros(len(batch)), np.zeros(len(batch), np.int64), []
         for row, words in enumerate(map(folded_words, batch["text"].to_pylist())):
-            counts = Counter(term for term, _, _ in matcher.hits(words))
-            evidence[row] = sum(lexicon.weights[term] * (1 + math.log(count)) for term, count in counts.items())
+            counts = Counter((term, *words[start:end]) for term, start, end in matcher.hits(words))
+            evidence[row] = sum(lexicon.weights[hit[0]] * (1 + math.log(count)) for hit, count in counts.items())
             n_words[row] = len(words)
-            terms.append(sorted(counts))
+            terms.append(sorted({hit[0] for hit in counts}))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
