@@ -24,12 +24,24 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs hundreds of similar queries. These let it compile each piece of generated code only once, and
+    # spare it a full description of the plan after every stage.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# On one machine, throughput matters more than short pauses, and Python workers need no network socket.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("panelsmith").config(map={**SESSION_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.split("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("panelsmith").config(map={**SESSION_SETTINGS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_job_defaults(spark)
     return spark
