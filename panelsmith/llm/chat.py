@@ -2,22 +2,27 @@
 
 Chat logs often store a conversation again after every turn. Each turn gets a rolling hash of the conversation up
 to it, and a conversation whose whole hash is an inner hash of another one is such a snapshot. An anti-join keeps
-the rest. Only hashes are shuffled for this; the texts are shuffled once, to be rendered.
+the rest. Only hashes are shuffled for this. The texts are shuffled once, to be rendered, and those of conversations
+too long for one row once more, to meet their ranks.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from panelsmith.llm.corpus import text_or_empty
-from panelsmith.llm.joins import attach
+from panelsmith.llm.joins import attach, broadcast_if_small
+from panelsmith.operators.ranking import running_total
 from panelsmith.runtime import materialize
 
+HASH_MODULUS = Decimal(2**96)
+
 _PART = ["conv_id", "part"]
 
 
@@ -46,36 +51,53 @@ def render_conversations(
     ones the smallest id stays. Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``: the
     ``start`` and ``end``, in code points, of what the trained roles say, closing marker included.
 
-    A conversation is one row with ``part`` 0, unless it has over ``turns_per_row`` turns. Then its turn numbers are
-    cut into equal ranges with about that many each, so that no task holds it whole.
+    A conversation is one row with ``part`` 0, unless it has over ``turns_per_row`` turns. Then it is cut after
+    every so many turns, however these are numbered, so that no task holds it whole.
 
     A null text counts as empty and a null role as ``unknown``. Repeated rows count once. Turns without a number
     come last, and turns with the same number are ordered by a hash of their content. Rows without a ``conv_id``
     belong to no conversation. Other columns are ignored, and no rows give no rows.
     """
-    turns = _turns(conversations, turns_per_row)
-    kept = turns.join(_maximal_parts(turns).hint("shuffle_hash"), _PART, "left_semi")
+    turns = _turns(conversations)
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("n_rows"))
+    oversized = materialize(sizes.where(F.col("n_rows") > turns_per_row))
+    in_one_part = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1)}
+    parted = attach(turns, oversized, ["conv_id"], "n_rows", "left_anti").withColumns(in_one_part)
+    digests = parted.drop("role", "text")
+    if oversized.count():
+        long = attach(turns, oversized, ["conv_id"], "n_rows", "left_semi")
+        ranked = _parts_by_rank(long.drop("role", "text"), turns_per_row)
+        parted, digests = parted.unionByName(_with_content(ranked, long)), digests.unionByName(ranked)
+    kept = parted.join(_maximal_parts(_prefix_hashes(digests, turns_per_row)).hint("shuffle_hash"), _PART, "left_semi")
     return _rendered(_without_repeats(kept), template)
 
 
-def _turns(conversations: DataFrame, turns_per_row: int) -> DataFrame:
+def _turns(conversations: DataFrame) -> DataFrame:
     role = F.coalesce("role", F.lit("unknown"))
     turns = conversations.select("conv_id", "turn", role.alias("role"), text_or_empty().alias("text"))
-    turns = turns.where("conv_id IS NOT NULL")
-    number = F.col("turn").cast("double")
-    sizes = turns.groupBy("conv_id").agg(
-        F.count("*").alias("n_rows"), F.min(number).alias("first"), F.max(number).alias("last")
-    )
-    oversized = materialize(sizes.where(F.col("n_rows") > turns_per_row))
-    progress = F.try_divide(F.coalesce(number, "last") - F.col("first"), F.col("last") - F.col("first") + 1)
-    part = F.coalesce(F.floor(progress * F.ceil(F.col("n_rows") / turns_per_row)), F.lit(0))
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)).substr(1, 16)
-    parted = attach(turns, oversized, ["conv_id"], "n_rows", "left")
-    return parted.select("conv_id", part.alias("part"), "turn", digest.alias("digest"), "role", "text")
+    return turns.where("conv_id IS NOT NULL").withColumn("digest", digest)
+
+
+def _parts_by_rank(digests: DataFrame, turns_per_row: int) -> DataFrame:
+    """The distinct turns with their ``part``, and the ``n_parts`` of their conversation."""
+    ranked = running_total(digests.distinct(), ["conv_id"], _turn_order(), F.lit(1))
+    parts = f"preceding DIV {turns_per_row} AS part", f"(total - 1) DIV {turns_per_row} + 1 AS n_parts"
+    return materialize(ranked.selectExpr(*digests.columns, *parts))
+
+
+def _with_content(digests: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add ``role`` and ``text``. A turn that is repeated many times shrinks to one row per task before the shuffle."""
+    key = F.struct("conv_id", "turn", "digest").alias("key")
+    return turns.select(key, "role", "text").dropDuplicates(["key"]).join(digests.select("*", key), "key").drop("key")
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("digest")]
 
 
 def _in_order() -> WindowSpec:
-    return Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "digest")
+    return Window.partitionBy(*_PART).orderBy(*_turn_order())
 
 
 def _so_far(value: Column) -> Column:
@@ -87,16 +109,6 @@ def _without_repeats(turns: DataFrame) -> DataFrame:
     return turns.withColumn("repeat", turn.eqNullSafe(F.lag(turn).over(_in_order()))).where("NOT repeat").drop("repeat")
 
 
-def _running_sum(turns: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add a conversation's sum up to each turn as ``name``, and its whole sum as ``whole_<name>``."""
-    parts, own = Window.partitionBy("conv_id"), F.col("own")
-    sums = turns.groupBy(*_PART).agg(F.sum(value).alias("own"))
-    earlier, whole = F.sum(own).over(parts.orderBy("part")) - own, F.sum(own).over(parts)
-    sums = sums.select(*_PART, earlier.alias("earlier"), whole.alias(f"whole_{name}"))
-    summed = turns.join(sums.hint("shuffle_hash"), _PART).withColumn(name, F.col("earlier") + _so_far(value))
-    return summed.drop("earlier")
-
-
 def _hash_term() -> Column:
     """96 random bits for a turn's content at its position. A prefix's hash is the sum of its terms."""
     bits = F.sha2(F.concat(F.col("position").cast("string").cast("binary"), "digest"), 256)
@@ -104,14 +116,28 @@ def _hash_term() -> Column:
     return high * 2**48 + low
 
 
-def _maximal_parts(turns: DataFrame) -> DataFrame:
-    digests = materialize(turns.select(*_PART, "turn", "digest").distinct())
-    prefixes = _running_sum(_running_sum(digests, F.lit(1), "position"), _hash_term(), "hash")
-    prefixes = materialize(prefixes.select(*_PART, "hash", F.expr("position = whole_position AS is_whole")))
+def _prefix_hashes(digests: DataFrame, turns_per_row: int) -> DataFrame:
+    """Per turn: the ``hash`` of its conversation up to it, whether it ``ends_part``, and whether that ``is_whole``."""
+    position = F.col("part") * turns_per_row + F.row_number().over(_in_order())
+    ends_part = F.lead("digest").over(_in_order()).isNull()
+    turns = _without_repeats(digests).withColumns({"position": position, "ends_part": ends_part})
+    sums = materialize(turns.select(*_PART, "n_parts", "ends_part", (_so_far(_hash_term()) % HASH_MODULUS).alias("own")))
+    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sums.where("ends_part AND n_parts > 1").select(*_PART, F.sum("own").over(earlier_parts).alias("earlier"))
+    return sums.join(broadcast_if_small(materialize(earlier)), _PART, "left").select(
+        *_PART,
+        ((F.zeroifnull("earlier") + F.col("own")) % HASH_MODULUS).alias("hash"),
+        "ends_part",
+        F.expr("ends_part AND part = n_parts - 1 AS is_whole"),
+    )
+
+
+def _maximal_parts(prefixes: DataFrame) -> DataFrame:
     # Both sides are reduced to distinct hashes first: a popular first turn or conversation is then one row.
-    wholes = materialize(prefixes.where("is_whole").groupBy("hash").agg(F.min("conv_id").alias("conv_id")))
-    maximal = wholes.join(prefixes.where("NOT is_whole").select("hash").distinct(), "hash", "left_anti")
-    return prefixes.select(*_PART).distinct().join(maximal.select("conv_id"), "conv_id")
+    wholes = prefixes.where("is_whole").groupBy("hash").agg(F.min("conv_id").alias("conv_id"))
+    inner = prefixes.where("NOT is_whole").select("hash").distinct()
+    maximal = materialize(wholes).join(inner, "hash", "left_anti")
+    return prefixes.where("ends_part").select(*_PART).join(maximal.select("conv_id"), "conv_id")
 
 
 def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:

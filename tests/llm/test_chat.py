@@ -50,6 +50,18 @@ def test_snapshots_collapse_whatever_their_numbering_and_parts(spark, join_route
     assert joined == by_brute_force(rows) and len(joined) <= 25
 
 
+def test_long_conversations_are_cut_evenly_however_their_turns_are_numbered(spark, join_route):
+    numberings = {1: [*range(49), 2**62], 2: [None] * 50, 3: [7] * 50, 4: [2**62 + place for place in range(50)]}
+    rows = [(key, turn, "user", f"{key}.{place}") for key, own in numberings.items() for place, turn in enumerate(own)]
+    snapshots = [(5, *row[1:]) for row in rows[:16]] + [(6, *row[1:]) for row in rows[:5]] * 3
+    logged = conversations(spark, rows + rows[::3] + snapshots + [(7, 0, "user", "again")] * 200)
+    parts = rows_of(render_conversations(logged, turns_per_row=8).drop("trained_spans"))
+    even = [(key, part, n_turns) for key in numberings for part, n_turns in enumerate([8] * 6 + [2])]
+    assert [part[:3] for part in parts] == [*even, (7, 0, 1)]
+    for key in (1, 4):
+        assert "".join(part[3] for part in parts if part[0] == key) == chatml(*(row[2:] for row in rows if row[0] == key))
+
+
 def test_odd_turns_have_a_defined_place(spark):
     rows = [
         *[(1, 0, "user", None), (1, None, None, "last"), (1, 1, "assistant", LONG_TEXT)] * 2,
