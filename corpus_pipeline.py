@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
-return those of their rows that stay, with all columns unchanged, and no rows give no rows.
+return those of their rows that stay, with all columns unchanged, and no rows give no rows. The quality and benchmark
+verdicts depend on a row's own text, so these two stages filter rows where they lie instead of joining verdicts back.
 """
 
 from __future__ import annotations
@@ -9,36 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.llm.corpus import keep_rows, read_corpus_table
-from panelsmith.llm.decontamination import find_benchmark_passages
+from panelsmith.llm.corpus import keep_rows, read_corpus_table, unused_name
+from panelsmith.llm.decontamination import with_benchmark_matches
 from panelsmith.llm.exact_duplicates import exact_duplicate_groups
 from panelsmith.llm.jobs import GOOD_FROM, packed_pieces, trusted_documents
 from panelsmith.llm.near_duplicates import near_duplicate_classes
-from panelsmith.llm.quality import classify_quality
+from panelsmith.llm.quality import classify_quality, quality_signals
 from panelsmith.runtime import scratch_path
 from panelsmith.sources.tables import table_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and wordless texts included. Repeated rows share their fate."""
-    _, scores = classify_quality(docs, trusted_documents(spark, sf_dir))
-    return keep_rows(docs, scores.withColumn("kept", F.col("score") >= GOOD_FROM), repeats=True)
+    model, _ = classify_quality(docs, trusted_documents(spark, sf_dir))
+    return docs.where(model.score(quality_signals()) >= GOOD_FROM)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the texts that differ only in white space, also where ids are null or rows are repeated."""
-    return keep_rows(docs, exact_duplicate_groups(docs), repeats=False)
+    return keep_rows(docs, exact_duplicate_groups(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near copies, once. Rows without an id or without words are in no class."""
-    return keep_rows(docs, near_duplicate_classes(docs), repeats=False)
+    return keep_rows(docs, near_duplicate_classes(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a benchmark item, whatever its id. Null and empty texts stay."""
-    found = find_benchmark_passages(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return keep_rows(docs, found.withColumn("kept", ~F.col("contaminated")), repeats=True)
+    matches = unused_name(docs, "matches")
+    searched = with_benchmark_matches(docs, read_corpus_table(spark, sf_dir, "benchmark"), matches)
+    return searched.where(F.size(matches) == 0).drop(matches)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,16 @@ def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *more)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column, longer than that of any column of ``rows``."""
+    return "_" * max(map(len, rows.columns)) + name
+
+
+def row_key() -> Column:
+    """A row's ``doc_id`` and ``text_hash`` as one value, which a join matches even if the id is null."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
+
+
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` of 0 or 1 per ``doc_id``. Nulls, other values and ids with both labels are left out."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
@@ -37,18 +47,18 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
     return votes.where("label = highest").drop("highest")
 
 
-def keep_rows(documents: DataFrame, verdicts: DataFrame, repeats: bool) -> DataFrame:
+def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``documents``, with all their columns, that an operator decided to keep.
 
-    ``verdicts`` has ``doc_id``, ``text_hash`` and ``kept`` for every row. Rows with the same id and text stay if
-    any of them is kept: all of them with ``repeats``, otherwise one.
+    ``verdicts`` has ``doc_id``, ``text_hash`` and ``kept`` for every row. Of rows with the same id and text, one
+    stays if any of them is kept.
     """
-    key = "_" * max(map(len, documents.columns)) + "row"
+    key = unused_name(documents, "row")
     tallies = verdicts.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(
         F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows")
     )
-    thinned = materialize(tallies.where("NOT kept" if repeats else "NOT kept OR n_rows > 1"))
-    keyed = documents.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()))
+    thinned = materialize(tallies.where("NOT kept OR n_rows > 1"))
+    keyed = documents.withColumn(key, row_key())
     staying = attach(keyed, thinned, [key], "n_rows", "left_anti")
     repeated = thinned.where("kept")
     if repeated.count():

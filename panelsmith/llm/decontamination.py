@@ -10,17 +10,16 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.llm.corpus import text_hash, text_or_empty, texts_of
+from panelsmith.llm.corpus import row_key, text_hash, text_or_empty, texts_of, unused_name
 from panelsmith.llm.joins import attach
-from panelsmith.llm.words import Ragged, ngram_hashes, split_words, text_batches
+from panelsmith.llm.words import Ragged, ngram_hashes, split_words, text_batches, text_slices
 from panelsmith.runtime import materialize, stack
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -69,17 +68,29 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, matching
     are judged on their own; repeated items count once. Other columns are ignored. Without items every document is
     clean, and no documents give no rows.
     """
-    texts, earlier = texts_of(documents, text_hash()), []
-    rows = texts.select("doc_id", "text_hash", F.array().cast(_MATCHES).alias("matches"))
+    rows = with_benchmark_matches(texts_of(documents), benchmark, "matches", matching)
+    return rows.select("doc_id", text_hash(), (F.size("matches") > 0).alias("contaminated"), "matches")
+
+
+def with_benchmark_matches(
+    documents: DataFrame, benchmark: DataFrame, name: str, matching: Matching = Matching()
+) -> DataFrame:
+    """All rows and columns of ``documents``, and as ``name`` the ``matches`` of :func:`find_benchmark_passages`.
+
+    Rows are searched where they lie, so a filter on the new column needs no join. Only a benchmark of several blocks
+    takes one, for the stored matches with all blocks but the last.
+    """
+    matches, earlier = F.array().cast(_MATCHES), []
     for number, block in enumerate(_benchmark_blocks(benchmark)):
         if number:
-            earlier.append(materialize(rows.where("size(matches) > 0")))
-        search = partial(_search, SeedIndex(block, texts, matching))
-        rows = texts.mapInArrow(search, f"doc_id long, text_hash long, matches {_MATCHES}")
+            earlier.append(materialize(documents.select(row_key().alias("row"), F.explode(matches).alias("match"))))
+        matches = _matches_with(SeedIndex(block, texts_of(documents), matching))
+    row, more, weight = (unused_name(documents, f"{name}_{purpose}") for purpose in ("row", "more", "weight"))
     if earlier:
-        rows = _with_earlier_matches(rows, stack(earlier))
-    matches = F.sort_array("matches", asc=False).alias("matches")
-    return rows.select("doc_id", "text_hash", (F.size("matches") > 0).alias("contaminated"), matches)
+        by_row = stack(earlier).groupBy("row").agg(F.collect_set("match"), F.count("*")).toDF(row, more, weight)
+        documents = attach(documents.withColumn(row, row_key()), materialize(by_row), [row], weight, "left")
+        matches = F.array_union(matches, F.coalesce(more, F.array()))
+    return documents.withColumn(name, F.sort_array(matches, asc=False)).drop(row, more, weight)
 
 
 def plain_words(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, Ragged]:
@@ -209,15 +220,9 @@ def _word_counts(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return counts
 
 
-def _search(index: SeedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
-        matches = pa.array(index.matches(batch["text"]), pa.list_(_MATCH))
-        yield batch.select(["doc_id", "text_hash"]).append_column("matches", matches)
-
+def _matches_with(index: SeedIndex) -> Column:
+    @F.arrow_udf(_MATCHES)
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array([own for rows in text_slices(texts) for own in index.matches(texts[rows])], pa.list_(_MATCH))
 
-def _with_earlier_matches(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-    row = F.struct("doc_id", "text_hash").alias("row")
-    by_row = earlier.select(row, F.explode("matches").alias("match")).groupBy("row")
-    more = materialize(by_row.agg(F.collect_set("match").alias("more"), F.count("*").alias("n_rows")))
-    joined = attach(rows.select("*", row), more, ["row"], "n_rows", "left")
-    return joined.withColumn("matches", F.coalesce(F.array_union("matches", "more"), "matches"))
+    return search(text_or_empty())

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from panelsmith.llm.corpus import read_corpus_table
-from tests.llm.support import CLASHING, ODD_ROWS, documents, in_order, junk, prose
+from tests.llm.support import CLASHING, ODD_ROWS, documents, in_order, junk, plan_of, prose
 from tests.llm.test_packing import assert_packed
 from tests.support import rows_of
 
@@ -42,6 +42,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus, tmp_pa
     assert_packed(pieces, CLEAN + UNUSUAL, 2048)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_low_quality, corpus_pipeline.drop_benchmark_leaks])
+def test_row_wise_stages_judge_each_text_once_and_neither_join_nor_shuffle(spark, corpus, stage):
+    plan = plan_of(stage(spark, read_corpus_table(spark, corpus, "documents"), corpus))
+    assert "Exchange" not in plan and "Join" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "pythonUDF1" not in plan
+
+
 def test_exact_dedup_keeps_one_of_odd_and_repeated_rows(spark, corpus, join_route):
     kept = corpus_pipeline.drop_exact_duplicates(spark, documents(spark, ODD_ROWS + [(None, None)] * 50), corpus)
     assert rows_of(kept, "doc_id", "text") == in_order({row for row in ODD_ROWS if row[1]})
