@@ -9,9 +9,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from functools import partial
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -57,11 +58,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that take a session and a study folder."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the job modules that take a session and a folder of tables."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -71,26 +72,31 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    run_command("panelsmith", jobs(), arguments)
+
+
+def run_command(program: str, choices: Mapping[str, Callable[..., DataFrame]], arguments: Sequence[str] | None) -> None:
+    """Run the job that the arguments name, and show or save its result."""
+    options = vars(_parser(program, choices).parse_args(arguments))
     job, save_as, file_format = options.pop("job"), options.pop("save_as"), options.pop("format")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelsmith").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(), options.pop("data_dir"), **options)
     if save_as:
         result.write.options(**FORMAT_OPTIONS[file_format]).save(save_as, format=file_format)
     else:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="panelsmith", description="Run a job on a study folder.")
+def _parser(program: str, choices: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in choices.items():
         description = inspect.getdoc(job)
         headline = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=headline, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the study folder")
+        command.add_argument("data_dir", help="the folder of input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
         command.add_argument("--save-as", help="write the result to this new folder instead of showing its first rows")
