@@ -7,15 +7,19 @@ verdicts depend on a row's own text, so these two stages filter rows where they
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelsmith.cli import run_command
 from panelsmith.llm.corpus import keep_rows, read_corpus_table, unused_name
 from panelsmith.llm.decontamination import with_benchmark_matches
 from panelsmith.llm.exact_duplicates import exact_duplicate_groups
 from panelsmith.llm.jobs import GOOD_FROM, packed_pieces, trusted_documents
 from panelsmith.llm.near_duplicates import near_duplicate_classes
 from panelsmith.llm.quality import classify_quality, quality_signals
+from panelsmith.llm.stage_tables import StageTables
 from panelsmith.runtime import scratch_path
 from panelsmith.sources.tables import table_path
 
@@ -61,11 +65,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's ``documents`` and return the packed pieces.
 
     Each stage's result is written to ``<output_dir>/<stage>.parquet``, by default below ``spark.checkpoint.dir``,
-    and read from there by the next stage.
+    and read from there by the next stage. Run again with the same ``output_dir``, it does only the stages that are
+    left, or raises if the input files have changed.
     """
-    output_dir = output_dir or scratch_path(spark, "corpus-pipeline")
+    inputs = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    results = StageTables(spark, output_dir or scratch_path(spark, "corpus-pipeline"), inputs)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(table_path(output_dir, name))
-        docs = read_corpus_table(spark, output_dir, name)
+        docs = results.table(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_command("corpus_pipeline", {"run": run}, None)

@@ -42,6 +42,26 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus, tmp_pa
     assert_packed(pieces, CLEAN + UNUSUAL, 2048)
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, corpus, tmp_path, monkeypatch):
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    stopping = keeping("doc_id < 4 OR raise_error('stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keeping("doc_id % 2 = 0")), ("small", stopping)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, corpus, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", stopping), ("small", keeping("doc_id < 5"))])
+    assert rows_of(corpus_pipeline.run(spark, corpus, str(tmp_path)), "doc_id") == [(0,), (2,), (4,)]
+
+
+def test_tables_from_other_inputs_are_not_reused(spark, corpus, tiny_study, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    corpus_pipeline.run(spark, corpus, str(tmp_path))
+    for output_dir in (str(tmp_path), corpus):
+        with pytest.raises(ValueError, match="not made from these input files"):
+            corpus_pipeline.run(spark, tiny_study, output_dir)
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_low_quality, corpus_pipeline.drop_benchmark_leaks])
 def test_row_wise_stages_judge_each_text_once_and_neither_join_nor_shuffle(spark, corpus, stage):
     plan = plan_of(stage(spark, read_corpus_table(spark, corpus, "documents"), corpus))
