@@ -121,7 +121,8 @@ def _prefix_hashes(digests: DataFrame, turns_per_row: int) -> DataFrame:
     position = F.col("part") * turns_per_row + F.row_number().over(_in_order())
     ends_part = F.lead("digest").over(_in_order()).isNull()
     turns = _without_repeats(digests).withColumns({"position": position, "ends_part": ends_part})
-    sums = materialize(turns.select(*_PART, "n_parts", "ends_part", (_so_far(_hash_term()) % HASH_MODULUS).alias("own")))
+    within_part = _so_far(_hash_term()) % HASH_MODULUS
+    sums = materialize(turns.select(*_PART, "n_parts", "ends_part", within_part.alias("own")))
     earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = sums.where("ends_part AND n_parts > 1").select(*_PART, F.sum("own").over(earlier_parts).alias("earlier"))
     return sums.join(broadcast_if_small(materialize(earlier)), _PART, "left").select(

@@ -59,7 +59,8 @@ def test_long_conversations_are_cut_evenly_however_their_turns_are_numbered(spar
     even = [(key, part, n_turns) for key in numberings for part, n_turns in enumerate([8] * 6 + [2])]
     assert [part[:3] for part in parts] == [*even, (7, 0, 1)]
     for key in (1, 4):
-        assert "".join(part[3] for part in parts if part[0] == key) == chatml(*(row[2:] for row in rows if row[0] == key))
+        joined = "".join(part[3] for part in parts if part[0] == key)
+        assert joined == chatml(*(row[2:] for row in rows if row[0] == key))
 
 
 def test_odd_turns_have_a_defined_place(spark):
