@@ -50,19 +50,29 @@ def narrowed_files(files: DataFrame, features: Sequence[str]) -> DataFrame:
     return _with_header(files).withColumn("file_text", text).select(*files.columns)
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """Every ``line`` of the usable files with its ``feature``, and the file's sample ``ids`` from ``first_col`` on.
-
-    Only the feature is parsed here. The rest waits until the lines of a file have been spread over tasks.
-    """
+def _with_ids(files: DataFrame) -> DataFrame:
+    """The usable files with their sample ``ids`` from ``first_col`` on."""
     wanted = F.expr("slice(header, first_col + 1, greatest(0, least(end_col, size(header)) - first_col))")
     return (
         _usable(files)
         .withColumn("first_col", F.expr("least(greatest(first_col, 0), size(header))"))
-        .withColumn("ids", F.transform(wanted, lambda header: sample_id(header)))
+        .withColumn("ids", computed_once(F.transform(wanted, lambda header: sample_id(header))))
+    )
+
+
+def _lines(files: DataFrame, *carried: str) -> DataFrame:
+    """Every ``line`` of the usable files with its ``feature``, and where the file has its sample columns.
+
+    Only the feature is parsed here. The rest waits until the lines of a file have been spread over tasks. The file's
+    sample ``ids`` go along only if they are among the ``carried`` columns.
+    """
+    nameless = F.expr("array_compact(transform(ids, (id, position) -> IF(id = '', first_col + position, NULL)))")
+    return (
+        _with_ids(files)
+        .withColumns({"n_columns": F.size("ids"), "nameless": nameless})
         .select("*", F.posexplode(split_lines("file_text")).alias("line_no", "line"))
         .withColumn("feature", computed_once(_feature(F.col("line"), F.col("line_no"))))
-        .select("file_path", "feature", "line_no", "line", "first_col", "ids")
+        .select("file_path", "feature", "line_no", "line", "first_col", "n_columns", "nameless", *carried)
     )
 
 
@@ -70,31 +80,34 @@ def _feature(line: Column, line_no: Column) -> Column:
     return F.when(line_no > 0, field_at(line, F.col("key_col"), ","))
 
 
-def _cells(lines: DataFrame) -> DataFrame:
+def _cells(lines: DataFrame, *more: Column) -> DataFrame:
     return (
-        keep_latest(lines, ["file_path", "feature"], ["line_no"])
+        keep_latest(lines.where("n_columns > 0"), ["file_path", "feature"], ["line_no"])
         .withColumn("fields", split_fields(F.col("line"), ","))
-        .selectExpr("*", "posexplode(ids) AS (position, sample_name)")
-        .where("sample_name <> ''")
-        .withColumn("col_no", F.expr("first_col + position"))
+        .selectExpr("*", "explode(array_except(sequence(first_col, first_col + n_columns - 1), nameless)) AS col_no")
         .withColumn("intensity", parse_number(F.get("fields", "col_no")))
-        .select("file_path", "col_no", "feature", "sample_name", "intensity")
+        .select("file_path", "col_no", "feature", *more, "intensity")
     )
 
 
 def external_cells(files: DataFrame) -> DataFrame:
     """``file_path, col_no, feature, sample_name, intensity``. A feature's last line in a file counts."""
-    return _cells(_lines(files).where("feature <> ''"))
+    return _cells(_lines(files, "ids").where("feature <> ''"), F.expr("ids[col_no - first_col] AS sample_name"))
 
 
 def external_matrix(files: DataFrame, features: Sequence[str]) -> Matrix:
     """A vector of ``features`` for every intensity column.
 
-    The header stays among the lines, so that a file with none of the features still has its columns.
+    The header stays among the lines, so that a file with none of the features still has its columns. Sample ids
+    join the finished vectors, so each is shuffled once and not with every line and cell.
     """
     listed = F.array_contains(constant(list(features), "array<string>"), F.col("feature"))
     cells = _cells(_lines(files).where(listed | (F.col("line_no") == 0)))
-    return assemble(cells, ["file_path", "col_no", "sample_name"], "intensity", features)
+    column = ["file_path", "col_no"]
+    ids = _with_ids(files).selectExpr("file_path", "first_col", "posexplode(ids) AS (position, sample_name)")
+    names = ids.selectExpr("file_path", "first_col + position AS col_no", "sample_name")
+    matrix = assemble(cells, column, "intensity", features)
+    return matrix.with_rows(names.hint("shuffle_hash").join(matrix.rows, column))
 
 
 def feature_coverage(files: DataFrame, models: Sequence[Model]) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from panelsmith.learning.fitting import TrainingSet
+from panelsmith.operators.external import external_matrix
 from panelsmith.operators.joins import spread_join
 from panelsmith.operators.ranking import shuffle_within
 from panelsmith.plans import maps, model_inputs, predictions, profiles, runs, samples, scoring, selection
@@ -46,6 +47,12 @@ def test_cells_are_reduced_before_their_only_shuffle_and_unused_columns_are_not_
     assert "identification" not in plan and "measured_at" not in plan
 
 
+def test_lines_of_external_cohorts_are_shuffled_without_their_sample_ids(spark, tiny_study, plan_of):
+    plan = plan_of(external_matrix(Study(spark, tiny_study).table("external_files"), ["P"]).rows)
+    (carried,) = re.findall(r"partial_max\(.*", plan)
+    assert "line#" in carried and "ids#" not in carried
+
+
 def test_filters_and_limits_act_before_the_shuffle(spark, tiny_study, plan_of):
     assert "EqualTo(term_name,MCC_score)" in plan_of(selection.grade_selection_runs(spark, tiny_study))
     assert re.search(r"row_number\(\), 5, Partial", plan_of(selection.top_abs_coefficients(spark, tiny_study)))
