@@ -57,11 +57,15 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
-    """A row per sequence of :func:`pack_documents`: its padded ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """A row per sequence of :func:`pack_documents`: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+
+    The ids are padded to ``sequence_length``, unless their number is already a power of two.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("parts", F.lit(b""), lambda joined, part: F.concat(joined, part["ids"]))
-    padded = F.rpad(ids, ID_TYPE.itemsize * sequence_length, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"))
+    size = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(sequence_length).cast("int")
+    padded = F.rpad(ids, ID_TYPE.itemsize * size, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("tokens"))
     return sequences.select(
         "sequence_id",
         padded.alias("ids"),

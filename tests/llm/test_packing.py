@@ -50,6 +50,15 @@ def test_odd_rows_are_packed_alike_in_any_partitioning_and_assemble_into_sequenc
     assert b"".join(ids for _, ids in sequences) == expected.tobytes()
 
 
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    pieces = [(0, 0, [1, 2, 3]), (0, 3, [4]), (1, 0, [5, 6, 7]), (2, 0, [8])]
+    rows = [(number, offset, 0, len(ids), np.array(ids, "<u4").tobytes()) for number, offset, ids in pieces]
+    frame = spark.createDataFrame(rows, "sequence_id long, offset long, doc_id long, length long, ids binary")
+    sequences = rows_of(assemble_sequences(frame, 8), "sequence_id", "ids")
+    expected = [[1, 2, 3, 4], [5, 6, 7, 0, 0, 0, 0, 0], [8]]
+    assert [np.frombuffer(ids, "<u4").tolist() for _, ids in sequences] == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert jobs.packed_pieces(documents(spark, [])).count() == 0
 
