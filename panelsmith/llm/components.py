@@ -19,11 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
         roots = materialize(ends.groupBy("node").agg(F.min("low").alias("root"), F.count("*").alias("degree")))
+        # In a star, only the smallest node has several edges, so telling that the work is done takes no join.
+        if roots.where("root < node AND degree > 1").isEmpty():
+            return roots.drop("degree")
         for end in ("high", "low"):
             edges = attach(edges, roots.toDF(end, f"{end}_root", "degree"), [end], "degree").drop("degree")
         edges = edges.withColumn("root", F.least("high_root", "low_root"))
-        if not edges.where("root < low").count():
-            return roots.drop("degree")
         # The lower end needs a new edge only if its own edges do not already lead to that root.
         moving = F.when(F.col("root") < F.col("low_root"), F.array("high", "low")).otherwise(F.array("high"))
         edges = materialize(edges.select(F.explode(moving).alias("high"), F.col("root").alias("low")).distinct())

@@ -69,10 +69,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     tiles = broadcast_if_small(_dealt_tiles(members, similarity.tile_places))
     candidates = materialize(texts.join(tiles, "doc_id").withColumn("label", F.col("doc_id")))
     components = connected_components(_verified_links(candidates, similarity))
-    if members.where("crowded").count():
-        crowds = _labelled(members.where("crowded").select("pivot", "doc_id", "places"), "doc_id", components)
-        links = _remaining_links(materialize(crowds), candidates.select("doc_id", "text"), similarity)
-        components = connected_components(links.union(components))
+    crowds = members.where("crowded").select("pivot", "doc_id", "places")
+    if not crowds.isEmpty() and not (unsettled := _unsettled(crowds, components)).isEmpty():
+        crowd = candidates.select("doc_id", "text").join(broadcast_if_small(unsettled), "doc_id")
+        components = _merged(components, connected_components(_remaining_links(crowd, similarity)))
     return _labelled(sketches, "original", components).select(
         "doc_id",
         "n_shingles",
@@ -123,6 +123,12 @@ def _labelled(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     return attach(rows, materialize(roots), [node], "uses", "left").withColumn("label", F.coalesce("root", node))
 
 
+def _merged(components: DataFrame, of_roots: DataFrame) -> DataFrame:
+    """Each node's new ``root``, given the components ``of_roots`` that further links make among the old roots."""
+    followers = components.where("node != root").toDF("node", "old_root")
+    return of_roots.union(_labelled(followers, "old_root", of_roots).select("node", "label"))
+
+
 def _shared_keys(keys: DataFrame) -> DataFrame:
     """Per key of several texts: their smallest id and size, and whether their labels are ``mixed``."""
     counted = keys.groupBy("key").agg(
@@ -156,6 +162,12 @@ def _with_main(members: DataFrame) -> DataFrame:
     return attach(members, materialize(sizes), ["pivot"], "size")
 
 
+def _unsettled(crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of crowds with several components: their ``label``, and whether they are a ``straggler`` in any."""
+    members = _with_main(materialize(_labelled(crowds, "doc_id", components))).where("main_size < size")
+    return materialize(members.groupBy("doc_id", "label").agg(F.expr("bool_or(label != main) AS straggler")))
+
+
 def _block(blocks: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("pivot", "doc_id", F.lit(draw)), blocks)
 
@@ -183,21 +195,17 @@ def _covering_tiles(members: DataFrame, tile_places: int) -> DataFrame:
     return materialize(meetings.where("own != partner").select("doc_id", F.array(tile).alias("tiles")))
 
 
-def _remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between members of different ``label``, by prefix filtering, which loses none.
+def _remaining_links(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between texts of different ``label``, by prefix filtering, which loses none.
 
     With a straggler's shingles ordered from rare to common, the first one that a partner shares is followed by their
     whole overlap. Shingles too near the end for that, such as those of a popular passage, need not be looked up.
     """
 
-    def texts_of_members(chosen: DataFrame) -> DataFrame:
-        return texts.join(broadcast_if_small(materialize(chosen.select("doc_id", "label").distinct())), "doc_id")
-
     def shingles(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(partial(_shingle_rows, similarity), "doc_id long, label long, n_shingles long, key long")
 
-    crowd, stragglers = texts_of_members(members), texts_of_members(_with_main(members).where("label != main"))
-    shared = _shared_keys(shingles(crowd))
+    stragglers, shared = crowd.where("straggler"), _shared_keys(shingles(crowd))
     following = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "key")).cast("long")
     ordered = attach(shingles(stragglers), shared, ["key"], "n_rows").where("mixed").withColumn("overlap", following)
     union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("overlap"), F.lit(0))

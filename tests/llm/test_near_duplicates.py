@@ -3,7 +3,7 @@ import random
 import duckdb
 import numpy as np
 
-from panelsmith.llm import jobs
+from panelsmith.llm import jobs, near_duplicates
 from panelsmith.llm.components import connected_components
 from panelsmith.llm.jobs_sql import NEAR_DUPLICATE_CLASSES
 from panelsmith.llm.near_duplicates import Similarity, near_duplicate_classes
@@ -55,6 +55,12 @@ def test_crowds_and_popular_passages_lose_no_link_in_tiny_tiles(spark, join_rout
     assert 20 < len(set(assert_as_brute_force(spark, rows, Similarity(tile_places=12)).values())) < 150
 
 
+def test_a_crowd_that_its_tiles_connect_is_not_searched_again(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_remaining_links")
+    rows = [(number, " ".join([*words("centre", 200), WORDS[number]])) for number in range(120)]
+    assert set(assert_as_brute_force(spark, rows, Similarity(tile_places=30)).values()) == {0}
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
@@ -66,6 +72,12 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     assert dict(rows_of(found)) == dict.fromkeys(path, 0) | dict.fromkeys([500, *range(100, 400)], 100)
 
 
+def test_components_of_loops_repeated_links_and_a_triangle(spark):
+    links = [(1, 1), (3, 3), (3, 2), (2, 3), (5, 6), (6, 7), (7, 5)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert rows_of(found) == [(1, 1), (2, 2), (3, 2), (5, 5), (6, 5), (7, 5)]
+
+
 def test_sketches_merge_by_maximum():
     elements, sketch = np.random.default_rng(0).integers(2**64, size=9000, dtype=np.uint64), SetSketch(32)
     merged = np.maximum(sketch.registers(elements[:5000]), sketch.registers(elements[3000:]))
