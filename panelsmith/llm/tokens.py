@@ -19,7 +19,8 @@ ID_TYPE = np.dtype("<u4")
 
 # A remembered word takes about 40 bytes. When there are more, the half that was learnt last is forgotten.
 MAX_REMEMBERED_WORDS = 1_500_000
-STRINGS_AT_ONCE = 2048
+# So few encodings stay in the processor's cache until their ids are read.
+STRINGS_AT_ONCE = 128
 
 SENTENCE_MARKS = ".,;:!?"
 
@@ -67,22 +68,15 @@ class CachingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # A word of the letters a to z needs no normalising or splitting, unless it could hold an added token.
+        self._plain = self._tokenizer if any(map(bytes.isalpha, self._added)) else Tokenizer(self._tokenizer.model)
         self._words = pa.array([], pa.string())
-        self._word_ids = self._ask(self._words)
+        self._word_ids = _ask((self._tokenizer, self._words))
         probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_by_word(probe).values, self._ask(probe).values)
+        self.by_word = np.array_equal(self._encode_by_word(probe).values, _ask((self._tokenizer, probe)).values)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        return self._encode_by_word(texts) if self.by_word else self._ask(texts)
-
-    def _ask(self, strings: pa.Array) -> Ragged:
-        values, lengths = [np.empty(0, ID_TYPE)], []
-        for start in range(0, len(strings), STRINGS_AT_ONCE):
-            some = strings[start : start + STRINGS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            values.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE))
-            lengths.extend(map(len, encodings))
-        return Ragged.from_lengths(np.concatenate(values), np.array(lengths, np.int64))
+        return self._encode_by_word(texts) if self.by_word else _ask((self._tokenizer, texts))
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         words, first_words = self._cut(Ragged.from_strings(texts))
@@ -118,9 +112,11 @@ class CachingTokenizer:
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         rows = np.full(len(words), -1)
         rows[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        known, learnt = self._word_ids, self._ask(new)
+        unknown = np.flatnonzero(rows < 0)
+        plain = np.asarray(pc.match_substring_regex(words.take(unknown), "^[a-z]+$"))
+        unknown, n_plain = np.concatenate([unknown[plain], unknown[~plain]]), int(plain.sum())
+        new, rows[unknown] = words.take(unknown), len(self._words) + np.arange(len(unknown))
+        known, learnt = self._word_ids, _ask((self._plain, new[:n_plain]), (self._tokenizer, new[n_plain:]))
         self._words = pa.concat_arrays([self._words, new])
         self._word_ids = Ragged(
             np.append(known.values, learnt.values), np.append(known.offsets, learnt.offsets[1:] + known.offsets[-1])
@@ -128,5 +124,17 @@ class CachingTokenizer:
         return self._word_ids.take(rows)
 
 
+def _ask(*requests: tuple[Tokenizer, pa.Array]) -> Ragged:
+    """The ids that each tokenizer gives its strings, a row per string."""
+    values, lengths = [np.empty(0, ID_TYPE)], []
+    for tokenizer, strings in requests:
+        for start in range(0, len(strings), STRINGS_AT_ONCE):
+            some = strings[start : start + STRINGS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            values.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
+            lengths.extend(map(len, ids))
+    return Ragged.from_lengths(np.concatenate(values), np.array(lengths, np.int64))
+
+
 def _among(data: bytes, characters: str) -> np.ndarray:
     return np.frombuffer(bytearray(data).translate(bytes(chr(byte) in characters for byte in range(256))), bool)

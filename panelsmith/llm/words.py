@@ -56,10 +56,9 @@ class Ragged:
         return Ragged(self.values[keep], self.offsets - dropped_before)
 
     def take(self, rows: np.ndarray) -> Ragged:
-        starts = self.offsets[rows]
-        lengths = self.offsets[rows + 1] - starts
-        offsets = np.append(0, np.cumsum(lengths))
-        return Ragged(self.values[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])], offsets)
+        """The given rows. Copying them as bytes needs no index per value."""
+        taken = Ragged.from_strings(self.to_binary().take(rows))
+        return Ragged(taken.values.view(self.values.dtype), taken.offsets // self.values.itemsize)
 
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)

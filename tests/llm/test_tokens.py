@@ -49,6 +49,14 @@ def test_the_caching_tokenizer_gives_the_ids_of_the_library(name, by_word, texts
     assert found == [library(name).encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_an_added_token_of_plain_letters_keeps_its_id():
+    extended = Tokenizer.from_str(library().to_str())
+    extended.add_tokens(["zuzuq"])
+    texts = ["zuzuq", "azuzuqa", "One Zuzuq, two", "plain words"]
+    found = [ids.tolist() for ids in CachingTokenizer(extended.to_str()).encode(pa.array(texts))]
+    assert found == [extended.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 50)
     for text in map(prose, range(5)):
