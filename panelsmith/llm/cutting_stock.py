@@ -33,6 +33,11 @@ class Slot(NamedTuple):
     copies: int
     stride: int
 
+    def runs_over(self, capacity: int) -> bool:
+        """Whether a piece may begin in one sequence and end in the next."""
+        side_by_side = self.copies if self.stride == capacity else self.end_rank - self.first_rank
+        return self.origin % capacity + side_by_side * self.length > capacity
+
 
 def plan_slots(histogram: np.ndarray, max_padding: int) -> list[Slot]:
     """Place ``histogram[n]`` pieces of each length ``n`` in sequences of ``len(histogram) - 1`` tokens.

@@ -102,7 +102,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list every piece with its place and checksum."""
-    return packed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
+    return pack_documents(read_corpus_table(spark, data_dir, "documents"), standard_encoder(spark), with_ids=False)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +139,7 @@ def standard_encoder(spark: SparkSession) -> Encoder:
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """The pieces of the packed documents with their ``ids`` and a checksum of these."""
-    pieces = pack_documents(documents, standard_encoder(documents.sparkSession))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    return pack_documents(documents, standard_encoder(documents.sparkSession))
 
 
 def _fold(folds: int) -> Column:

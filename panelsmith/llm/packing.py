@@ -26,14 +26,19 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 def pack_documents(
-    documents: DataFrame, encoder: Encoder, sequence_length: int = 2048, max_padding: float = 0.02
+    documents: DataFrame,
+    encoder: Encoder,
+    sequence_length: int = 2048,
+    max_padding: float = 0.02,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Give every token of every document one place in a sequence of at most ``sequence_length`` tokens.
 
     Returns a row per piece: ``doc_id``, ``start`` in its document, ``length``, ``doc_tokens``, ``sequence_id``,
-    ``offset`` in that sequence, and ``ids`` as little-endian unsigned 32-bit integers. Sequences are numbered from
-    0 and have no gaps. All but the last need at most the share ``max_padding`` of padding; a piece that fits no
-    pattern that full may be cut once more instead.
+    ``offset`` in that sequence, ``ids`` as little-endian unsigned 32-bit integers, and their ``ids_crc32``. Sequences
+    are numbered from 0 and have no gaps. All but the last need at most the share ``max_padding`` of padding; a piece
+    that fits no pattern that full may be cut once more instead. If not ``with_ids``, the same rows come without
+    ``ids``, and only the ids of lengths that may be cut again are shuffled.
 
     A null or empty text is just the end id. Rows with a null or repeated id are packed like any other. Pieces of
     equal length are ranked by a hash of their content, so the order of rows does not matter. Other columns are
@@ -41,19 +46,24 @@ def pack_documents(
     """
     spark = documents.sparkSession
     pieces = texts_of(documents).mapInArrow(partial(_cut, encoder, sequence_length), _PIECES)
-    pieces = _stored(pieces.withColumn("piece_hash", F.xxhash64("doc_id", "start", "doc_tokens", "ids")))
+    hashes = {"piece_hash": F.xxhash64("doc_id", "start", "doc_tokens", "ids"), "ids_crc32": F.crc32("ids")}
+    pieces = _stored(pieces.withColumns(hashes))
     histogram = np.zeros(sequence_length + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
     plan = plan_slots(histogram, int(max_padding * sequence_length))
     slots = local_frame(spark, plan, ", ".join(f"{name} long" for name in Slot._fields))
+    if not with_ids:
+        cut_lengths = sorted({slot.length for slot in plan if slot.runs_over(sequence_length)})
+        pieces = pieces.withColumn("ids", F.when(F.col("length").isin(cut_lengths), F.col("ids")))
 
     ranked = shuffle_within(pieces, ["length"], "piece_hash", seed=0, purpose="packing")
     slotted = ranked.join(F.broadcast(slots), "length").where("first_rank <= position AND position < end_rank")
     placed = slotted.withColumn("nth", F.col("position") - F.col("first_rank")).withColumn(
         "place", F.expr("origin + nth DIV copies * stride + nth % copies * length")
     )
-    return _within_sequences(placed, sequence_length)
+    packed = _within_sequences(placed, sequence_length)
+    return packed if with_ids else packed.drop("ids")
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -107,13 +117,14 @@ def _within_sequences(placed: DataFrame, sequence_length: int) -> DataFrame:
 
     head = F.least("length", sequence_length - F.col("place") % sequence_length)
     parts = placed.select("*", F.inline(F.array(part(F.lit(0), head), part(head, F.col("length") - head))))
-    width = ID_TYPE.itemsize
+    ids = f"substring(ids, int(skipped * {ID_TYPE.itemsize} + 1), int(taken * {ID_TYPE.itemsize}))"
     return parts.where("taken > 0").selectExpr(
         "doc_id",
         "start + skipped AS start",
         "taken AS length",
+        f"IF(taken = length, ids_crc32, crc32({ids})) AS ids_crc32",
         "doc_tokens",
         f"(place + skipped) DIV {sequence_length} AS sequence_id",
         f"(place + skipped) % {sequence_length} AS `offset`",
-        f"substring(ids, int(skipped * {width} + 1), int(taken * {width})) AS ids",
+        f"{ids} AS ids",
     )

@@ -40,9 +40,12 @@ def test_the_job_packs_every_token_with_little_padding_and_few_cuts(spark, sampl
 def test_odd_rows_are_packed_alike_in_any_partitioning_and_assemble_into_sequences(spark):
     rows = [*ODD_ROWS, *((number, prose(number, 28 if number % 3 else number)) for number in range(90))]
     packed, again = (pack_documents(documents(spark, rows, n), jobs.standard_encoder(spark), 128) for n in (1, 5))
-    pieces = packed.selectExpr("*", "crc32(ids) AS ids_crc32").collect()
+    pieces = packed.collect()
     assert_packed(pieces, rows, 128)
+    assert all(piece.ids_crc32 == checksum(np.frombuffer(piece.ids, "<u4")) for piece in pieces)
     assert rows_of(packed) == rows_of(again)
+    plan = pack_documents(documents(spark, rows), jobs.standard_encoder(spark), 128, with_ids=False)
+    assert rows_of(plan) == rows_of(packed.drop("ids")) and any(piece.start % 128 for piece in pieces)
     expected = np.full((max(piece.sequence_id for piece in pieces) + 1, 128), 7, "<u4")
     for piece in pieces:
         expected[piece.sequence_id, piece.offset :][: piece.length] = np.frombuffer(piece.ids, "<u4")
@@ -77,6 +80,7 @@ def test_any_histogram_gets_places_that_do_not_overlap(counts, max_padding):
     for slot in plan_slots(histogram, max_padding):
         for nth, rank in enumerate(range(slot.first_rank, slot.end_rank)):
             place = slot.origin + nth // slot.copies * slot.stride + nth % slot.copies * slot.length
+            assert slot.runs_over(50) or place % 50 + slot.length <= 50
             taken.update(range(place, place + slot.length))
             ranks[slot.length, rank] += 1
     assert ranks == Counter((length, rank) for length in counts for rank in range(counts[length]))
