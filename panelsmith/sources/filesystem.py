@@ -90,6 +90,13 @@ class Folder:
         if self.has(name) or not self._files.rename(self._hadoop_path(source), self._locate(name)):
             raise OSError(f"Could not move {source} to {self.path}/{name}.")
 
+    def change_suffix(self, pattern: str, old: str, new: str) -> None:
+        """Give the freshly written files that match ``pattern`` and end in ``old`` the ending ``new``."""
+        for match in self._files.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}{old}")) or ():
+            source = match.getPath().toString()
+            if not self._files.rename(match.getPath(), self._hadoop_path(source.removesuffix(old) + new)):
+                raise OSError(f"Could not rename {source}.")
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """Make a new, uniquely named subfolder for the duration of a block, then remove that subfolder."""

@@ -48,11 +48,11 @@ def stored(spark, output_dir, name):
 
 
 def query(data_dir, sql):
-    """Run DuckDB SQL over a study's tables."""
+    """Run DuckDB SQL over all tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         return connection.sql(sql).to_arrow_table()
 
 
