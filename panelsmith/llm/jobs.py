@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelsmith.functions.expressions import constant
+from panelsmith.llm.capture_index import capture_histories, index_captures
 from panelsmith.llm.chat import render_conversations
 from panelsmith.llm.corpus import agreed_labels, read_corpus_table
 from panelsmith.llm.decontamination import find_benchmark_passages
@@ -16,12 +18,15 @@ from panelsmith.llm.joins import attach
 from panelsmith.llm.lexicon_learning import learn_lexicon
 from panelsmith.llm.near_duplicates import near_duplicate_classes
 from panelsmith.llm.packing import pack_documents
+from panelsmith.llm.periodic_runs import collapse_periodic_runs
 from panelsmith.llm.quality import classify_quality
 from panelsmith.llm.secret_scan import PATTERNS, scan_secrets
 from panelsmith.llm.token_files import read_token_files, write_token_files
 from panelsmith.llm.tokens import ID_TYPE, Encoder, tokenizer_path
 from panelsmith.llm.toxicity import score_toxicity
 from panelsmith.llm.url_filter import Rule, judge_urls
+from panelsmith.llm.warc import read_archives, write_archives
+from panelsmith.llm.whitening import Whitening, fit_whitening, identity_error, is_finite_vector, whiten
 from panelsmith.llm.words import Ragged
 from panelsmith.runtime import materialize, scratch_path
 
@@ -29,6 +34,7 @@ TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+EMBEDDING_STEPS = 256
 
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -128,6 +134,65 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicate_groups(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
 
 
+def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its periodic runs of words, the most repeated one, and digests of the runs and of what stays."""
+    return summarize_runs(read_corpus_table(spark, data_dir, "documents"))
+
+
+def archived_captures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC ``archives`` with a CDXJ ``index``, and list from these every capture in index order.
+
+    Pages have the time in their ``captured_at`` column if there is one, and otherwise all the same.
+    """
+    folder, pages = output_dir or scratch_path(spark, "web-archive"), read_corpus_table(spark, data_dir, "pages")
+    timed = pages if "captured_at" in pages.columns else pages.withColumn("captured_at", F.lit(None))
+    write_archives(timed, f"{folder}/archives")
+    index = index_captures(read_archives(spark, f"{folder}/archives", with_payloads=False))
+    index.select("line").write.text(f"{folder}/index")
+    return capture_histories(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "capture_no", "position"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 4) -> DataFrame:
+    """The leading whitened components of every finite embedding, a row each, with figures that vouch for them.
+
+    Entries are rounded down to steps of 1/256, and each of the ``n`` distinct vectors that result is learnt from once.
+    ``deviation`` is a vector's exact squared distance from their mean, in steps and times n squared, or null if no
+    long holds it. ``explained`` is the component's share of the variance, and ``identity_error`` says how far the
+    covariance of the returned components is from the identity.
+    """
+    finite = read_corpus_table(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    steps = F.transform("embedding", lambda entry: F.floor(EMBEDDING_STEPS * entry.cast("double")))
+    rows = finite.select("vec_id", steps.alias("embedding"))
+    whitening = fit_whitening(rows, n_components, distinct=True)
+    described = rows.withColumns({"deviation": _deviation(whitening), "key": F.md5(F.col("embedding").cast("string"))})
+    whitened = whiten(described, whitening, keep=["vec_id", "deviation", "key"])
+    return whitened.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.n_rows).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        constant(whitening.explained.tolist(), "array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error(whitened.dropDuplicates(["key"]))).cast("double").alias("identity_error"),
+    )
+
+
+def summarize_runs(documents: DataFrame) -> DataFrame:
+    """The rows of :func:`repetition_report` for any documents."""
+    run = F.col("most_repeated")
+    listed = F.transform("runs", lambda own: F.format_string("%s,%s,%s\n", own["start"], own["length"], own["period"]))
+    return collapse_periodic_runs(documents).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(run[field].alias(field) for field in ("start", "length", "period")),
+        F.call_function("div", 1000 * run["length"], run["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that ``labels.quality`` marks as good, without the fifth that is held out. No bad label is used."""
     return agreed_labels(_labels(spark, data_dir, "quality", _quality_held_out())).where("label = 1")
@@ -157,3 +222,11 @@ def _labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) ->
 def _prediction(held_out: Column, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted.alias("predicted")]
+
+
+def _deviation(whitening: Whitening) -> Column:
+    def gap(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(entry, F.lit(whitening.n_rows)), total.try_cast("long"))
+
+    gaps = F.zip_with("embedding", constant(whitening.sums.tolist(), "array<double>"), gap)
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, own: F.try_add(total, F.try_multiply(own, own)))
