@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.expressions import bind, constant
 from panelsmith.operators.latest import keep_latest
 from panelsmith.runtime import MAX_FEATURES, local_frame, materialize
+from panelsmith.sources.buckets import store_by_sample
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,10 @@ class Matrix:
     def materialize(self) -> Matrix:
         return self.with_rows(materialize(self.rows))
 
+    def by_sample(self) -> Matrix:
+        """As :meth:`materialize`, but the vectors are not moved again by a join, nor read for the other columns."""
+        return self.with_rows(store_by_sample(self.rows))
+
     def restrict(self, features: Iterable[str]) -> Matrix:
         """Keep the listed features, in the list's order. Unknown and repeated names are ignored."""
         kept = known_features(features, self.index)
@@ -82,6 +87,14 @@ def pick(positions: Column, vector: str = "vector") -> Column:
     return bind(vector, lambda values: F.transform(positions, lambda position: values[position]))
 
 
+def with_positions(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``position`` of each cell's ``feature`` in the list, or null if it is not there."""
+    if len(features) > MAX_FEATURES:
+        raise ValueError(f"Found more than {MAX_FEATURES} features.")
+    index = local_frame(cells.sparkSession, enumerate(features), "position int, feature string")
+    return cells.join(F.broadcast(index), "feature", "left")
+
+
 def assemble(
     cells: DataFrame,
     keys: Sequence[str],
@@ -96,13 +109,8 @@ def assemble(
     never holds more than ``len(features)`` entries. The columns in ``also`` become arrays of the same name
     beside the vector. Every key gets a row, even if none of its features is listed.
     """
-    if len(features) > MAX_FEATURES:
-        raise ValueError(f"Found more than {MAX_FEATURES} features.")
-    index = local_frame(cells.sparkSession, enumerate(features), "position int, feature string")
     arrays = ["vector", *also]
-    placed = cells.join(F.broadcast(index), "feature", "left").selectExpr(
-        *keys, "position", *latest_by, f"{value} AS vector", *also
-    )
+    placed = with_positions(cells, features).selectExpr(*keys, "position", *latest_by, f"{value} AS vector", *also)
     if latest_by:
         placed = keep_latest(placed, [*keys, "position"], latest_by)
     gathered = placed.groupBy(*keys).agg(

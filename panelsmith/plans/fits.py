@@ -37,7 +37,7 @@ def fit_ridge_models(
 ) -> DataFrame:
     """The balanced ridge model of every target on its panel's unscaled intensities. Saves them to ``models``."""
     study = Study(spark, data_dir)
-    data = training_set(study.panel_split().materialize(), study.target_names, method, with_folds=False)
+    data = training_set(study.panel_split().by_sample(), study.target_names, method, with_folds=False)
     screened = screen_designs(data, _ridge_designs(study, method), rows_per_label=1)
     fitted = run_fits(data, screened.designs)
     outputs = Outputs(spark, output_dir, "fit_ridge_models")
@@ -56,7 +56,7 @@ def ridge_probabilities(
     Writes ``probabilities`` by split, the ``coefficients`` and each set's ``scores``.
     """
     study = Study(spark, data_dir)
-    split = study.panel_split().materialize()
+    split = study.panel_split().by_sample()
     scaled, scaler = standardized_on_training(split)
     data = training_set(scaled, study.target_names, method, with_folds=False)
     screened = screen_designs(data, _ridge_designs(study, method), rows_per_label=1)
@@ -76,7 +76,7 @@ def ridge_probabilities(
 def fit_elastic_net(spark: SparkSession, data_dir: str, method: Method = Method()) -> DataFrame:
     """Each target's sparse, balanced elastic net over all standardised proteins. Unselected ones are exactly 0."""
     study = Study(spark, data_dir)
-    scaled, _ = standardized_on_training(study.saved_split().materialize())
+    scaled, _ = standardized_on_training(study.saved_split().by_sample())
     data = training_set(scaled, study.target_names, method, with_folds=False)
     fitted = run_fits(data, screen_designs(data, _elastic_designs(study, method), rows_per_label=1).designs)
     return fitted.coefficients().select(
@@ -90,7 +90,7 @@ def elastic_net_grid_search(
     """Cross-validate each target's grid of C and L1 ratio. The best point is refitted and saved to ``models``."""
     study = Study(spark, data_dir)
     check_targets(study.targets, only=["l1_ratios", "c_values"])
-    scaled, scaler = standardized_on_training(study.saved_split().materialize())
+    scaled, scaler = standardized_on_training(study.saved_split().by_sample())
     data = training_set(scaled, study.target_names, method)
     screened = screen_designs(data, _elastic_designs(study, method), method.folds_in(tuning.GRID_FOLDS))
     grid = tuning.fit_grid(data, screened.designs, study.targets, method)
@@ -110,7 +110,7 @@ def elastic_net_repeats(
     """
     study = Study(spark, data_dir)
     check_targets(study.targets, only=["elnet_repeats"])
-    scaled, _ = standardized_on_training(study.saved_split().materialize())
+    scaled, _ = standardized_on_training(study.saved_split().by_sample())
     data = training_set(scaled, study.target_names, method)
     if not data.counts:
         raise ValueError("There is nothing to fit: no targets, or no usable training rows in the saved split.")
@@ -131,7 +131,7 @@ def nested_cv_ridge(
 ) -> DataFrame:
     """Every outer fold of nested cross-validation with its best C, and the C that wins the vote. Writes ``votes``."""
     study = Study(spark, data_dir)
-    data = training_set(study.panel_split().materialize(), study.target_names, method)
+    data = training_set(study.panel_split().by_sample(), study.target_names, method)
     screened = screen_designs(data, _ridge_designs(study, method), method.folds_in(tuning.NESTED_FOLDS))
     choice = tuning.choose_ridge_strength(data, screened.designs, study.targets, method)
     outputs = Outputs(spark, output_dir, "nested_cv_ridge")
@@ -146,7 +146,7 @@ def repeated_cv_score(
 ) -> DataFrame:
     """The MCC to expect of each target's ridge model, and its spread over many sets of folds."""
     study = Study(spark, data_dir)
-    data = training_set(study.panel_split().materialize(), study.target_names, method)
+    data = training_set(study.panel_split().by_sample(), study.target_names, method)
     screened = screen_designs(data, _ridge_designs(study, method), method.folds_in(tuning.SCORE_FOLDS))
     fitted = tuning.fit_and_cross_validate(data, screened.designs, method).folds()
     outputs = Outputs(spark, output_dir, "repeated_cv_score")
@@ -162,7 +162,7 @@ def holdout_elastic_net(
     Each of the ``repeats`` draws fresh folds, whose ``fold_no`` counts on. Writes ``fold_coefficients`` by target.
     """
     study = Study(spark, data_dir)
-    pooled = study.saved_split().materialize()
+    pooled = study.saved_split().by_sample()
     members = hold_out(label_samples(pooled.rows, study.target_names), method)
     data = TrainingSet.build(pooled, members.where(IS_TRAIN), method.fold_seed, method.solver)
     screened = screen_designs(data, _elastic_designs(study, method), HOLDOUT_FOLDS)
@@ -184,7 +184,7 @@ def holdout_ridge(
     Writes ``probabilities`` by split, the ``coefficients`` and each set's ``scores``.
     """
     study = Study(spark, data_dir)
-    pooled = study.panel_split().materialize()
+    pooled = study.panel_split().by_sample()
     sizes = count_labels(label_samples(pooled.rows, study.target_names))
     divisible = [name for name, counts in sizes.items() if min(counts) >= 2]
     members = hold_out(label_samples(pooled.rows, divisible), method)
@@ -216,7 +216,7 @@ def holdout_scores(
     """
     study = Study(spark, data_dir)
     models = study.models(models_dir)
-    pooled = study.saved_split(model_features(models)).materialize()
+    pooled = study.saved_split(model_features(models)).by_sample()
     held_out = hold_out(label_samples(pooled.rows, [model.name for model in models]), method).where(IS_HELD_OUT)
     scored = score_samples(pooled, models, absent="skip").select("target_name", "sample_name", "predicted")
     return evaluate(held_out.join(scored, ["target_name", "sample_name"]), ["target_name"])

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from panelsmith.functions import aggregates
 from panelsmith.functions.proteomics import one_vs_rest_label
 from panelsmith.learning.tuning import STABILITY_FOLDS
-from panelsmith.operators.cells import measured_ids
+from panelsmith.operators.cells import measured_ids, stored_matrix
 from panelsmith.operators.cohort import balanced_weights, label_samples
 from panelsmith.operators.matrix import named_columns
 from panelsmith.operators.moments import matrix_moments, scaler_frame, standardize
 from panelsmith.operators.saved_split import left_out_rows
 from panelsmith.operators.splitting import IS_TRAIN, assign_folds
 from panelsmith.plans.study import Study
-from panelsmith.runtime import local_frame, materialize
+from panelsmith.runtime import concurrently, local_frame, materialize
 from panelsmith.settings import Method
 from panelsmith.sources.outputs import Outputs, folder_name
 
@@ -47,6 +47,37 @@ def align_zscores_to_split(spark: SparkSession, data_dir: str, output_dir: str |
     return aligned.select("sample_name", "feature", "split_name", "class_code", "zscore")
 
 
+def audit_saved_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sample of the saved split has drifted from today's data, to tell when a new freeze is due.
+
+    Says whether its class still stands in the sheet, by how much its saved values differ from the ``n_compared``
+    that are measured now, and for how many of its proteins it has a z-score. The three matrices are stored by sample
+    and meet without moving a vector.
+    """
+    study = Study(spark, data_dir)
+    features = study.split_features
+    split, intensities, zscores = concurrently(
+        spark,
+        lambda: study.saved_split().by_sample(),
+        lambda: stored_matrix(study.quant_rows(), "intensity", features).rows.toDF("sample_name", "measured"),
+        lambda: stored_matrix(study.zscore_rows(), "zscore", features).rows.toDF("sample_name", "zscores"),
+    )
+    sheet = study.samples().selectExpr("sample_name", "class_code AS current_class")
+    joined = split.join(intensities, "left").join(zscores, "left").join(sheet, "left").rows
+    changes = "array_compact(zip_with(vector, coalesce(measured, array()), (saved, now) -> abs(now - saved)))"
+    return joined.withColumn("changes", F.expr(changes)).selectExpr(
+        "sample_name",
+        "split_name",
+        "class_code",
+        "current_class",
+        "NOT class_code <=> current_class AS class_changed",
+        "bigint(size(changes)) AS n_compared",
+        "try_divide(aggregate(changes, 0d, (total, change) -> total + change), size(changes)) AS mean_change",
+        "array_max(changes) AS max_change",
+        "bigint(size(array_compact(coalesce(zscores, array())))) AS n_zscores",
+    )
+
+
 def balanced_label_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training sample's label for every target, and the weight that evens out the two labels."""
     return balanced_weights(_labelled_training_rows(Study(spark, data_dir)))

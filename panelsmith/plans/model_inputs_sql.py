@@ -1,6 +1,6 @@
 """The results of the jobs in :mod:`panelsmith.plans.model_inputs`, in DuckDB SQL."""
 
-from panelsmith.plans.study_sql import LABEL, SPLIT, ZSCORES
+from panelsmith.plans.study_sql import LABEL, QUANT, SHEET, SPLIT, ZSCORES
 
 STANDARDIZED_SPLIT = f"""WITH {SPLIT},
 scaler AS (
@@ -13,6 +13,13 @@ FROM split_values JOIN scaler USING (feature)"""
 SPLIT_ZSCORES = f"""WITH {SPLIT}, {ZSCORES}
 SELECT sample_name, feature, split_name, class_code, zscore FROM zscores JOIN split_rows USING (sample_name)"""
 
+SPLIT_DRIFT = f"""WITH {SPLIT}, {SHEET}, {QUANT}, {ZSCORES}
+SELECT sample_name, split_name, class_code, current_class, class_code IS DISTINCT FROM current_class AS class_changed,
+       count(intensity) AS n_compared, avg(abs(intensity - value)) AS mean_change,
+       max(abs(intensity - value)) AS max_change, count(zscore) AS n_zscores
+FROM split_values LEFT JOIN cells USING (sample_name, feature) LEFT JOIN zscores USING (sample_name, feature)
+LEFT JOIN (SELECT sample_name, class_code AS current_class FROM samples) USING (sample_name) GROUP BY ALL"""
+
 BALANCED_WEIGHTS = f"""WITH {SPLIT}
 SELECT target_name, sample_name, {LABEL} AS label,
        count(*) OVER (PARTITION BY target_name) / (2 * count(*) OVER (PARTITION BY target_name, label)) AS weight

@@ -127,7 +127,7 @@ def drop_incomplete_features(spark: SparkSession, data_dir: str, output_dir: str
 
     Writes the ``empty_features``, which have no value anywhere.
     """
-    matrix = cells.current_matrix(Study(spark, data_dir).quant_rows(), "intensity").materialize()
+    matrix = cells.stored_matrix(Study(spark, data_dir).quant_rows(), "intensity")
     moments = matrix_moments(matrix)
     _report_empty(Outputs(spark, output_dir, "drop_incomplete_features"), moments)
     return without_gaps(matrix, moments).melt(["sample_name"], intensity="vector")
@@ -140,7 +140,7 @@ def impute_downshift(
 
     Writes the ``empty_features``, whose gaps stay.
     """
-    matrix = cells.current_matrix(Study(spark, data_dir).quant_rows(), "intensity").materialize()
+    matrix = cells.stored_matrix(Study(spark, data_dir).quant_rows(), "intensity")
     moments = matrix_moments(matrix)
     _report_empty(Outputs(spark, output_dir, "impute_downshift"), moments)
     return _imputed_cells(matrix, moments, imputation, "intensity")
@@ -148,7 +148,7 @@ def impute_downshift(
 
 def impute_zscores_overall(spark: SparkSession, data_dir: str, imputation: Imputation = Imputation()) -> DataFrame:
     """The full z-score matrix, all gaps drawn from the low end of one distribution for the whole matrix."""
-    matrix = cells.current_matrix(Study(spark, data_dir).zscore_rows(), "zscore").materialize()
+    matrix = cells.stored_matrix(Study(spark, data_dir).zscore_rows(), "zscore")
     overall = pooled(matrix_moments(matrix).values())
     return _imputed_cells(matrix, dict.fromkeys(matrix.features, overall), imputation, "zscore")
 

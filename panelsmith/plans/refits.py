@@ -94,7 +94,7 @@ def compare_panels(
     new = study.panels
     old = {target.name: known_features(target.old_feature_list, study.split_features) for target in study.targets}
     shared = {name: known_features(new[name], old[name]) for name in new}
-    split = study.saved_split(all_features(new) + all_features(old)).materialize()
+    split = study.saved_split(all_features(new) + all_features(old)).by_sample()
     scaler, data = concurrently(
         spark, partial(matrix_moments, split.where(IS_TRAIN)), partial(training_set, split, list(new), method)
     )
@@ -136,7 +136,7 @@ def _load_split(study: Study, split_dir: str | None) -> tuple[Matrix, dict[str,
         return load_gapless_matrix(study.spark, split_dir), {}
     study.check("target_settings", "split_columns", "saved_split")
     left_out = left_out_rows(study.table("saved_split"), study.split_features)
-    return study.saved_split().materialize(), {"left_out_rows": left_out}
+    return study.saved_split().by_sample(), {"left_out_rows": left_out}
 
 
 def _model_report(models: Sequence[Model], designs: Sequence[Fit], held_out_scores: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.operators.matrix import Matrix
 from panelsmith.operators.moments import matrix_moments, without_gaps
+from panelsmith.sources.buckets import SAMPLE, bucket_count, open_buckets, save_buckets
 from panelsmith.sources.outputs import Merge, Table, UpsertTable
 
 
@@ -34,15 +36,24 @@ class ModelStore:
 
 
 def save_matrix(matrix: Matrix, path: str, by: Sequence[str] = ()) -> None:
-    """Store a matrix. The feature names travel in the vector column's metadata, so they cannot drift apart."""
-    described = matrix.rows.withMetadata("vector", {"features": list(matrix.features)})
-    Table(described.sparkSession, path, by).replace(described)
+    """Store a matrix in buckets by sample.
+
+    Their number and the feature names travel in the vector column's metadata, so they cannot drift apart.
+    """
+    spark = matrix.rows.sparkSession
+    n_buckets = bucket_count(spark)
+    described = matrix.rows.withMetadata("vector", {"features": list(matrix.features), "buckets": n_buckets})
+    Table(spark, path, by).replace(described.repartition(n_buckets, SAMPLE), partial(save_buckets, spark, n_buckets))
 
 
 def load_matrix(spark: SparkSession, path: str) -> Matrix:
-    """Restore what :func:`save_matrix` stored."""
-    rows = Table(spark, path).read()
-    return Matrix(rows, tuple(rows.schema["vector"].metadata["features"]))
+    """Restore what :func:`save_matrix` stored, with its buckets if it has any."""
+    table = Table(spark, path)
+    rows = table.read()
+    metadata = rows.schema["vector"].metadata
+    if "buckets" in metadata:
+        rows = open_buckets(spark, metadata["buckets"], rows.schema, *table.live_paths())
+    return Matrix(rows, tuple(metadata["features"]))
 
 
 def load_gapless_matrix(spark: SparkSession, path: str) -> Matrix:

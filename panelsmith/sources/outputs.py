@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,8 @@ FORMAT_OPTIONS = {
     "csv": {"header": True, "escape": '"', "multiLine": True},
 }
 
+type Save = Callable[[DataFrameWriter, str], None]
+
 
 class Merge(NamedTuple):
     """How upserted rows combine: per ``keys``, the row with the greatest ``order`` counts.
@@ -99,9 +101,9 @@ class Table:
             raise FileNotFoundError(f"No completed write in {self.folder.path}.")
         return local_frame(self.spark, [], if_absent)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content."""
-        self._write(rows, self.next_number(), first=1)
+    def replace(self, rows: DataFrame, save: Save = DataFrameWriter.save) -> None:
+        """Make ``rows`` the table's content. ``save`` is given the writer and the new folder."""
+        self._write(rows, self.next_number(), 1, save)
 
     def adopt(self, written: str | None, schema: StructType) -> None:
         """Make a folder that Spark has just written the table's content. ``None`` stands for no rows."""
@@ -131,13 +133,13 @@ class Table:
             number -= 1
         return versions
 
-    def _write(self, rows: DataFrame, number: int, first: int) -> Version:
+    def _write(self, rows: DataFrame, number: int, first: int, save: Save = DataFrameWriter.save) -> Version:
         folders = {f"by_{name}": _folder_value(F.col(name)) for name in self.partition_by}
         stored = rows.withColumns(folders) if folders else rows
         if self.file_format == "text":
             stored = stored.drop(*self.partition_by)
         writer = stored.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(*folders).save(self._path(number))
+        save(writer.partitionBy(*folders), self._path(number))
         schema = stored.drop(*folders).schema.jsonValue()
         return self._complete(Version(number, first, self.file_format, schema, self.merge, self.partition_by))
 
@@ -180,8 +182,8 @@ class UpsertTable(Table):
             rows = rows.unionByName(self._scan(folded, {}))
         self._write(self.merge.apply(rows), number, first=folded[-1].first if folded else number)
 
-    def replace(self, rows: DataFrame) -> None:
-        super().replace(self.merge.apply(rows))
+    def replace(self, rows: DataFrame, save: Save = DataFrameWriter.save) -> None:
+        super().replace(self.merge.apply(rows), save)
 
 
 class Outputs:
@@ -218,6 +220,12 @@ class Outputs:
             logger.warning("%s (%d): %s", what, len(rows), rows[:LOGGED_FINDINGS])
         return local_frame(self.spark, rows, schema)
 
+    def logged(self, what: str, problems: DataFrame) -> DataFrame:
+        """As :meth:`findings`, for any number of problems."""
+        if first := problems.take(LOGGED_FINDINGS):
+            logger.warning("%s: %s", what, list(map(tuple, first)))
+        return problems
+
 
 def folder_name(name: str) -> str:
     """A name from the data as one safe path segment."""
