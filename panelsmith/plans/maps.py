@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelsmith.functions.proteomics import one_vs_rest_label
 from panelsmith.geometry.layout import Umap, umap_layout
-from panelsmith.geometry.neighbors import nearest_neighbors
+from panelsmith.geometry.neighbors import nearest_members, nearest_neighbors
 from panelsmith.geometry.pairs import pair_correlations, pair_histograms
 from panelsmith.geometry.projection import principal_components
 from panelsmith.operators.matrix import Matrix, known_features
 from panelsmith.operators.moments import Moments, matrix_moments, standardize
+from panelsmith.operators.splitting import IS_HELD_OUT, IS_TRAIN
 from panelsmith.plans.study import DEFAULT_TARGET, Study, all_features
 from panelsmith.sources.artifacts import load_gapless_matrix
 
@@ -49,6 +51,44 @@ def approx_sample_neighbors(
     return nearest_neighbors(_standardized(split)[0].per_panel(panels), k, exact=False)
 
 
+def nearest_training_samples(
+    spark: SparkSession, data_dir: str, k: int = 5, split_dir: str | None = None, lists_dir: str | None = None
+) -> DataFrame:
+    """For every panel, what the ``k`` nearest training samples say about each held-out sample.
+
+    Their majority is a baseline that a model should beat, and a ``nearest_distance`` of 0 reveals a sample that is in
+    both sets under two names. Panels are standardised on the training samples.
+    """
+    split, panels = _charted(Study(spark, data_dir), split_dir, lists_dir)
+    stored = split.materialize()
+    points = standardize(stored, matrix_moments(stored.where(IS_TRAIN))).per_panel(panels)
+    training = points.where(IS_TRAIN)
+    held_out = points.where(IS_HELD_OUT).where(F.lit(not training.isEmpty()))
+    votes = _votes(nearest_members(held_out, training, k), stored)
+    return votes.withColumn("predicted", F.expr("int(2 * n_positive > n_neighbors)"))
+
+
+def doubtful_labels(
+    spark: SparkSession, data_dir: str, k: int = 5, split_dir: str | None = None, lists_dir: str | None = None
+) -> DataFrame:
+    """For every panel, the samples whose label most of their exact ``k`` nearest neighbours contradict.
+
+    These are the points that stand in the wrong cluster of the cohort map, and the first diagnoses to review.
+    """
+    split, panels = _charted(Study(spark, data_dir), split_dir, lists_dir)
+    scaled, _ = _standardized(split)
+    votes = _votes(nearest_neighbors(scaled.per_panel(panels), k), scaled)
+    return votes.where("2 * IF(label = 1, n_neighbors - n_positive, n_positive) > n_neighbors")
+
+
+def proteome_projection(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
+    """Every sample's first three principal components over all standardised proteins, before any is selected."""
+    split = load_gapless_matrix(spark, split_dir) if split_dir else Study(spark, data_dir).saved_split()
+    return principal_components(_standardized(split)[0], {"all": split.features}).selectExpr(
+        "sample_name", "split_name", "class_code", "tcc_group", *(f"components[{at}] AS pc{at + 1}" for at in range(3))
+    )
+
+
 def sample_projection(
     spark: SparkSession, data_dir: str, split_dir: str | None = None, lists_dir: str | None = None
 ) -> DataFrame:
@@ -109,6 +149,23 @@ def _charted(
     return exported.restrict(all_features(panels)) if exported else study.saved_split(all_features(panels)), panels
 
 
+def _votes(neighbors: DataFrame, split: Matrix) -> DataFrame:
+    """Per target and sample: its ``label``, its nearest neighbour, and how many of its neighbours are positive."""
+    classes = split.rows.select("sample_name", "class_code")
+    tallies = (
+        neighbors.join(classes.withColumnRenamed("sample_name", "neighbor_name"), "neighbor_name")
+        .groupBy("target_name", "sample_name")
+        .agg(
+            F.min_by("neighbor_name", "neighbor_rank").alias("nearest_name"),
+            F.min("distance").alias("nearest_distance"),
+            F.count("*").alias("n_neighbors"),
+            F.sum(one_vs_rest_label()).alias("n_positive"),
+        )
+    )
+    labelled = tallies.join(classes, "sample_name").withColumn("label", one_vs_rest_label())
+    return labelled.select("target_name", "sample_name", "class_code", "label", *tallies.columns[2:])
+
+
 def _standardized(split: Matrix) -> tuple[Matrix, dict[str, Moments]]:
     """Maps show all samples, so they are scaled over both sets."""
     stored = split.materialize()

@@ -9,6 +9,40 @@ pairs AS (
     FROM listed a JOIN listed b USING (target_name, sample_name, label) WHERE a.panel_place <= b.panel_place
 )"""
 
+
+def _votes(is_seeker: str, is_member: str) -> str:
+    """The five nearest members of each seeker on every panel, which is standardised on the members."""
+    return f"""{SPLIT},
+scaler AS (
+    SELECT feature, avg(value) AS mean, CASE WHEN min(value) = max(value) THEN 1 ELSE stddev_pop(value) END AS scale
+    FROM split_values WHERE {is_member} GROUP BY feature
+),
+points AS (
+    SELECT target_name, sample_name, split_name, class_code, {LABEL} AS label,
+           list((value - mean) / scale ORDER BY panel_place) AS point
+    FROM split_values JOIN panels USING (feature) JOIN scaler USING (feature) GROUP BY ALL
+),
+nearest AS (
+    SELECT a.target_name, a.sample_name, a.class_code, a.label, b.sample_name AS neighbor_name, b.label AS vote,
+           list_distance(a.point, b.point) AS distance
+    FROM (FROM points WHERE {is_seeker}) a JOIN (FROM points WHERE {is_member}) b
+      ON a.target_name = b.target_name AND a.sample_name <> b.sample_name
+    QUALIFY row_number() OVER (PARTITION BY a.target_name, a.sample_name ORDER BY distance, neighbor_name) <= 5
+),
+votes AS (
+    SELECT target_name, sample_name, class_code, label,
+           first(neighbor_name ORDER BY distance, neighbor_name) AS nearest_name, min(distance) AS nearest_distance,
+           count(*) AS n_neighbors, sum(vote)::BIGINT AS n_positive
+    FROM nearest GROUP BY ALL
+)"""
+
+
+TRAINING_VOTES = f"""WITH {_votes("split_name = 'held_out'", "split_name = 'train'")}
+SELECT *, (2 * n_positive > n_neighbors)::INT AS predicted FROM votes"""
+
+CONTRADICTED_LABELS = f"""WITH {_votes("true", "true")}
+FROM votes WHERE abs(n_positive / n_neighbors - label) > 0.5"""
+
 NEAREST_SAMPLES = f"""WITH {SPLIT},
 scaled AS (
     SELECT *, (value - avg(value) OVER f) / coalesce(nullif(stddev_pop(value) OVER f, 0), 1) AS z

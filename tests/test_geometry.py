@@ -5,10 +5,13 @@ import pytest
 
 from panelsmith.geometry import forest, neighbors, projection, regions
 from panelsmith.geometry.layout import Umap, fuzzy_graph, similarity_curve, umap_layout
-from panelsmith.geometry.neighbors import nearest_neighbors
+from panelsmith.geometry.neighbors import nearest_members, nearest_neighbors
+from panelsmith.geometry.pivots import PivotTree
+from panelsmith.geometry.spatial_join import Effort
 from panelsmith.operators.matrix import Matrix
 from panelsmith.plans import maps
 from panelsmith.plans.model_inputs_sql import PANEL_FRAMES
+from panelsmith.plans.study_sql import SPLIT
 from panelsmith.runtime import local_frame
 from tests.support import query, rows_of
 
@@ -55,20 +58,35 @@ def test_exact_neighbours_across_many_regions_with_ties_and_a_crowd_of_copies(sp
 
 def test_points_are_sent_to_few_of_the_regions():
     cloud = np.random.default_rng(0).normal(size=(20_000, 3))
-    tree = regions.Regions.from_sample(cloud)
+    tree = PivotTree.from_sample(cloud)
     visits = sum(len(indices) for _, indices in tree.within_reach(cloud, np.full(len(cloud), 0.1)))
-    assert (tree.axis < 0).sum() > 500 and visits < 8 * len(cloud)
+    assert len(set(tree.locate(cloud))) > 500 and visits < 8 * len(cloud)
 
 
-def test_the_bounds_of_a_small_forest_save_probes(spark):
-    cloud = np.random.default_rng(0).normal(size=(4000, 10))
-    tree = regions.Regions.from_sample(cloud[::2])
-    home, truth = tree.locate(cloud), distances(cloud)
-    within_block = np.sort(np.where(home[:, None] == home, truth, np.inf))[:, 4]
-    found = forest.forest_neighbors(points_frame(spark, all=cloud), 5, 64, lone_share=1).where("neighbor_rank = 5")
-    bounds = np.array([distance for _, distance in rows_of(found, "sample_name", "distance")])
-    loose, tight = (sum(len(sent) for _, sent in tree.within_reach(cloud, radii)) for radii in (within_block, bounds))
-    assert (bounds >= np.sort(truth)[:, 4] - 1e-12).all() and tight < 0.9 * loose
+def test_a_large_exact_search_compares_a_point_with_few_of_the_others(spark):
+    cloud, effort = np.random.default_rng(0).normal(size=(60_000, 10)), Effort.start(spark)
+    found = nearest_neighbors(points_frame(spark, all=cloud), 5, block_rows=8_192, effort=effort).toPandas()
+    found = found.sort_values(["sample_name", "neighbor_rank"]).neighbor_name.str[1:].astype(int).to_numpy()
+    for at in range(0, len(cloud), 200):
+        assert list(found[5 * at : 5 * at + 5]) == list(np.argsort(((cloud - cloud[at]) ** 2).sum(axis=1))[1:6])
+    assert len(cloud) <= effort.probes.value < 8 * len(cloud) and effort.comparisons.value < len(cloud) ** 2 / 4
+
+
+@pytest.mark.parametrize("sample_limit", [regions.MAX_SAMPLED_VALUES, 600], ids=["full_sample", "limited_sample"])
+def test_nearest_members_of_mingled_distant_tied_and_crowded_seekers(spark, monkeypatch, sample_limit):
+    monkeypatch.setattr(regions, "MAX_SAMPLED_VALUES", sample_limit)
+    random = np.random.default_rng(3)
+    members = {"cloud": random.normal(size=(1500, 3)), "far_lattice": 1e7 + random.integers(0, 9, (900, 3))}
+    seekers = {"cloud": random.normal(size=(1500, 3)), "far_lattice": 1e7 + random.integers(0, 18, (400, 3)) / 2}
+    seekers["cloud"][:500], seekers["cloud"][900:] = members["cloud"][7], seekers["cloud"][900:] + 40
+    members["few"], seekers["few"], seekers["alone"] = np.eye(2), np.ones((1, 2)), np.ones((1, 2))
+    found = nearest_members(points_frame(spark, **seekers), points_frame(spark, **members), 4, block_rows=200)
+    assert rows_of(found) == [
+        (target, f"s{at:05}", rank, f"s{other:05}", pytest.approx(row[other], abs=0))
+        for target in sorted(members)
+        for at, row in enumerate(np.linalg.norm(seekers[target][:, None] - members[target], axis=2))
+        for rank, other in enumerate(np.argsort(row, kind="stable")[:4], start=1)
+    ]
 
 
 def test_a_tenfold_cohort_at_most_doubles_the_comparisons_per_point():
@@ -132,6 +150,39 @@ def test_projections_match_a_singular_value_decomposition(spark, request, monkey
         np.testing.assert_allclose(found[found.target_name == target][["pc1", "pc2", "pc3"]], cloud @ axes.T, atol=1e-8)
 
 
+def signed_components(cloud):
+    axes = np.linalg.svd(cloud - cloud.mean(axis=0), full_matrices=False).Vh[:3]
+    return cloud @ (axes * np.sign(axes[range(3), np.abs(axes).argmax(axis=1)])[:, None]).T
+
+
+def test_wide_panels_are_projected_without_collecting_a_square_matrix(spark, monkeypatch):
+    run_pass, collected = projection._run_pass, []
+
+    def run_and_measure(matrix, work):
+        totals = dict(run_pass(matrix, work))
+        collected.append(sum(map(len, totals.values())))
+        return totals.items()
+
+    monkeypatch.setattr(projection, "_run_pass", run_and_measure)
+    cloud = 3 + np.random.default_rng(4).normal(size=(300, 1500))
+    cloud[:100, :50] += 1
+    features = tuple(map(str, range(1500)))
+    matrix = Matrix(points_frame(spark, all=cloud).drop("target_name").repartition(3), features).materialize()
+    found = projection.principal_components(matrix, {"all": features, "half": features[::2], "some": features[:40]})
+    expected = np.vstack([signed_components(part) for part in (cloud, cloud[:, ::2], cloud[:, :40])])
+    components = [row[-1] for row in rows_of(found, "target_name", "sample_name", "components")]
+    np.testing.assert_allclose(components, expected, atol=1e-8)
+    assert len(collected) < 40 and max(collected) < 1500**2 / 20
+
+
+def test_the_whole_proteome_is_projected(spark, tiny_study):
+    rows = query(tiny_study, f"WITH {SPLIT} SELECT intensities FROM split_rows ORDER BY sample_name")
+    values = np.array(rows["intensities"].to_pylist())
+    cloud = (values - values.mean(axis=0)) / np.where(np.ptp(values, axis=0) > 0, values.std(axis=0), 1)
+    found = maps.proteome_projection(spark, tiny_study).toPandas().sort_values("sample_name")
+    np.testing.assert_allclose(found[["pc1", "pc2", "pc3"]], signed_components(cloud), atol=1e-8)
+
+
 def test_the_similarity_curve_has_its_published_parameters():
     assert similarity_curve(0.1) == pytest.approx((1.577, 0.895), abs=1e-3)
 
