@@ -60,6 +60,12 @@ class Search(NamedTuple):
     converged: bool = False
 
 
+def penalties(problem: Problem) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the L1 and of the L2 penalty at each position of a point."""
+    is_penalised = np.arange(len(problem.columns) + 1) > 0
+    return problem.l1_ratio * is_penalised, (1 - problem.l1_ratio) * is_penalised
+
+
 def start_at(point: np.ndarray) -> Search:
     return Search(point, _working_set(point != 0, np.zeros(len(point))), point)
 
@@ -87,9 +93,7 @@ def measure(search: Search, design: np.ndarray, labels: np.ndarray, weights: np.
 def advance(problem: Problem, search: Search, sums: np.ndarray) -> Search:
     """Stop at an optimum, step half-way back from an overshoot, or else take a Newton step."""
     point, working = search.point, search.working
-    l1 = np.full(len(point), problem.l1_ratio)
-    l2 = 1 - l1
-    l1[0] = l2[0] = 0
+    l1, l2 = penalties(problem)
     objective = sums[0] + l1 @ np.abs(point) + l2 @ point**2 / 2
     if np.isnan(objective):
         raise ValueError("Training vectors must have no gaps.")

@@ -2,7 +2,8 @@
 
 Rows are cached in tiles. In each pass every tile measures its rows for all unfinished fits, the sums
 are shuffled by fit and added, and the reducers take the Newton steps. The number of passes does not
-depend on the number of fits, and only coefficients are ever collected.
+depend on the number of fits, and only coefficients are ever collected. A fit with too many coefficients in
+use for a Hessian goes on without one, in further passes that all such fits share.
 
 Tile ``shard * lanes + lane`` holds one shard of the rows and serves one lane of the fits. There are
 several lanes only when the shards alone would leave cores idle.
@@ -14,6 +15,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.batches import to_matrix
+from panelsmith.learning.matrix_free import answers, descend, descend_on_rows
 from panelsmith.learning.newton import Problem, Search, advance, measure, start_at
 from panelsmith.runtime import materialize
 from panelsmith.settings import Solver
@@ -33,6 +36,9 @@ PILOT_VALUES = 2**24
 SHARD_VALUES = 2**25
 HESSIAN_VALUES = 2**25
 
+# The most coefficients that a Hessian is formed for. Up to about here it is the faster way.
+DENSE_COEFFICIENTS = 1_024
+
 # A reducer adds the sums of at most this many tasks; beyond it they are added in levels.
 FAN_IN = 128
 
@@ -99,7 +105,7 @@ def _run_pilot(tiles: DataFrame, tiling: Tiling, problems: Mapping[int, Problem]
 def _converge(
     tiles: DataFrame, tiling: Tiling, problems: Mapping[int, Problem], searches: dict, stored: list | None = None
 ) -> dict[int, Search]:
-    while work := _next_work(tiling, problems, searches):
+    while work := _next_work(tiling, problems, searches := searches | _descend_wide(tiles, tiling, problems, searches)):
         stepped = _run_pass(tiles, tiling, work)
         if stored is not None:
             stepped, finished = materialize(stepped), f"converged OR iterations >= {tiling.max_iterations}"
@@ -109,12 +115,43 @@ def _converge(
     return searches
 
 
+def _descend_wide(
+    tiles: DataFrame, tiling: Tiling, problems: Mapping[int, Problem], searches: Mapping[int, Search]
+) -> dict[int, Search]:
+    """Take the fits that have outgrown a Hessian to where an ordinary pass only has to confirm and score them."""
+    descents = {
+        fit: descend(problems[fit], search, tiling.max_iterations - 1)
+        for fit, search in searches.items()
+        if _is_unfinished(search, tiling.max_iterations) and _is_wide(problems[fit], search)
+    }
+    replies, reached = dict.fromkeys(descents), {}
+    while True:
+        work = {}
+        for fit, reply in sorted(replies.items()):
+            try:
+                work[fit] = problems[fit], descents[fit].send(reply)
+            except StopIteration as finished:
+                reached[fit] = finished.value._replace(working=finished.value.working[:0])
+        if not work:
+            return reached
+        sums = _by_fit(tiles.mapInArrow(partial(_answer_tile, tiling, work), _SUMS), tiling, len(work))
+        replies = _add_up(sums.mapInArrow(_combine, _SUMS).toArrow().to_batches())
+
+
+def _is_unfinished(search: Search, max_iterations: int) -> bool:
+    return not search.converged and search.iterations < max_iterations
+
+
+def _is_wide(problem: Problem, search: Search) -> bool:
+    """Without any L2 penalty, conjugate gradients are too slow, so a pure lasso keeps its Hessian."""
+    return len(search.working) > DENSE_COEFFICIENTS and problem.l1_ratio < 1
+
+
 def _next_work(tiling: Tiling, problems: Mapping[int, Problem], searches: Mapping[int, Search]) -> dict:
     """The unfinished fits whose Hessians fit in a task together; the others wait for a later pass."""
     work, load = {}, [0] * tiling.lanes
     for fit, search in searches.items():
-        unfinished = not search.converged and search.iterations < tiling.max_iterations
-        if unfinished and load[tiling.lane(fit)] < HESSIAN_VALUES:
+        if _is_unfinished(search, tiling.max_iterations) and load[tiling.lane(fit)] < HESSIAN_VALUES:
             load[tiling.lane(fit)] += len(search.working) ** 2 + len(search.point)
             work[fit] = problems[fit], search
     return work
@@ -122,13 +159,17 @@ def _next_work(tiling: Tiling, problems: Mapping[int, Problem], searches: Mappin
 
 def _run_pass(tiles: DataFrame, tiling: Tiling, work: Mapping[int, tuple[Problem, Search]]) -> DataFrame:
     sums = tiles.mapInArrow(partial(_measure_tile, tiling, work), _SUMS)
+    return _by_fit(sums, tiling, len(work)).mapInArrow(partial(_step, work), _SEARCHES)
+
+
+def _by_fit(sums: DataFrame, tiling: Tiling, n_fits: int) -> DataFrame:
+    """Bring all sums of a fit to one task."""
     sources = tiling.shards
     while sources > FAN_IN:
         sources = math.ceil(sources / FAN_IN)
         tagged = sums.withColumn("source", F.spark_partition_id())
         sums = tagged.repartitionById(sources, "source").mapInArrow(_combine, _SUMS)
-    reducers = min(len(work), tiles.sparkSession.sparkContext.defaultParallelism)
-    return sums.repartition(reducers, "fit").mapInArrow(partial(_step, work), _SEARCHES)
+    return sums.repartition(min(n_fits, sums.sparkSession.sparkContext.defaultParallelism), "fit")
 
 
 def _collect(searches: DataFrame) -> dict[int, Search]:
@@ -185,7 +226,9 @@ def _pilot(
 def _iterate(problem: Problem, origin: np.ndarray, design: np.ndarray, codes: np.ndarray, tiling: Tiling) -> Search:
     fitted = np.flatnonzero(problem.weights[codes])
     rows, search = (design.take(fitted, axis=0), codes[fitted] & 1, problem.weights[codes[fitted]]), start_at(origin)
-    while not search.converged and search.iterations < tiling.max_iterations // 4:
+    while _is_unfinished(search, tiling.max_iterations // 4):
+        if _is_wide(problem, search):
+            return descend_on_rows(descend(problem, search, tiling.max_iterations // 2), *rows)
         search = advance(problem, search, measure(search, *rows))
     return search
 
@@ -205,6 +248,20 @@ def _measure_tile(tiling: Tiling, work: Mapping, batches: Iterable[pa.RecordBatc
     yield from _sum_batches(totals)
 
 
+def _answer_tile(tiling: Tiling, work: Mapping, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fits that share a design matrix are answered by the same matrix products."""
+    totals = {}
+    for batch in batches:
+        lane = batch["tile"][0].as_py() % tiling.lanes
+        problems = {fit: problem for fit, (problem, _) in work.items() if tiling.lane(fit) == lane}
+        for _, views in groupby(_views(problems, batch), lambda view: problems[view[0]].columns):
+            fits, designs, codes = zip(*views)
+            weights = np.stack([problems[fit].weights[own] for fit, own in zip(fits, codes)])
+            found = answers([work[fit][1] for fit in fits], designs[0], np.stack(codes) & 1, weights)
+            totals |= {fit: totals.get(fit, 0) + answer for fit, answer in zip(fits, found)}
+    yield from _sum_batches(totals)
+
+
 def _add_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     totals = {}
     for batch in batches:
