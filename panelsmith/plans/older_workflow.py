@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,27 +28,34 @@ from panelsmith.sources.run_folders import write_feature_list
 
 
 def train_older_workflow(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, method: Method = Method()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    method: Method = Method(),
+    targets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Select markers on 80% of all measured samples, fit a ridge model to them and check it on the other 20%.
 
-    Returns a summary row per target. Writes ``dropped_features``, ``fold_coefficients`` by target, their
-    ``coefficient_statistics``, a feature list per target, everyone's ``mean_coefficient_probabilities``, and for the
-    ridge model its ``coefficients``, ``probabilities`` by split, each set's ``scores`` and the ``held_out_errors``.
+    Returns a summary row for each of the named ``targets``, or for all. Writes ``dropped_features``,
+    ``fold_coefficients`` by target, their ``coefficient_statistics``, a feature list per target, everyone's
+    ``mean_coefficient_probabilities``, and for the ridge model its ``coefficients``, ``probabilities`` by split, each
+    set's ``scores`` and the ``held_out_errors``.
     """
     study = Study(spark, data_dir)
     study.check("sample_metadata", "quant_cells", "target_settings")
-    check_targets(study.targets, only=["name", "elnet_repeats"])
+    settings = study.select_targets(targets)
+    check_targets(settings, only=["name", "elnet_repeats"])
+    names = [target.name for target in settings]
     intensities = Measurements.load(study.quant_rows(), "intensity", method)
     features = intensities.usable(intensities.matrix.features)
     classes = study.samples().select("sample_name", "class_code")
-    pooled = intensities.imputed(features).drop("observed").join(classes).materialize()
-    members = hold_out(label_samples(pooled.rows, study.target_names), method)
+    pooled = intensities.imputed(features).drop("observed").join(classes).by_sample()
+    members = hold_out(label_samples(pooled.rows, names), method)
 
     data = TrainingSet.build(pooled, members.where(IS_TRAIN), method.fold_seed, method.solver)
-    designs = [Fit(name, features, method.default_c, method.default_l1_ratio) for name in study.target_names]
+    designs = [Fit(name, features, method.default_c, method.default_l1_ratio) for name in names]
     screened = screen_designs(data, designs, HOLDOUT_FOLDS)
-    repeats = {target.name: target.elnet_repeats for target in study.targets}
+    repeats = {target.name: target.elnet_repeats for target in settings}
     repeated = tuning.fit_repeatedly(data, screened.designs, repeats, HOLDOUT_FOLDS)
     statistics = materialize(stability.term_statistics(repeated.terms(), BY_TARGET))
     tested, panels = stable_panels(statistics, method)
@@ -70,7 +79,7 @@ def train_older_workflow(
         **fit_findings(outputs, screened, repeated, ridge),
     }
     stored = outputs.write_all(tables, by={"fold_coefficients": BY_TARGET, "probabilities": ["split_name"]})
-    for name in study.target_names:
+    for name in names:
         write_feature_list(Folder(spark, outputs.root), name, panels.get(name, ()))
 
     def outcome(name: str) -> tuple:
@@ -79,7 +88,7 @@ def train_older_workflow(
         n_fits = HOLDOUT_FOLDS * repeats[name]
         return ("ok", n_fits, len(panels[name])) if name in panels else ("empty_panel", n_fits, None)
 
-    outcomes = [(name, len(features), *outcome(name)) for name in study.target_names]
+    outcomes = [(name, len(features), *outcome(name)) for name in names]
     return _summary(outcomes, set_sizes(members), repeated.scores(), stored["scores"].read())
 
 

@@ -116,6 +116,8 @@ class Method:
 
     Every stage of cross-validation has ``folds`` folds unless it is given a number of its own. The ridge strength is
     the one that wins most outer folds or, with ``ridge_c_by_mean``, the one whose outer folds score best.
+
+    Training maps the cohort by principal components and, with ``umap_maps``, also by the much costlier UMAP.
     """
 
     exclusions: Exclusions = Exclusions()
@@ -138,6 +140,7 @@ class Method:
     default_c: float = 1.0
     default_l1_ratio: float = 0.5
     solver: Solver = Solver()
+    umap_maps: bool = False
 
     def folds_in(self, stage: str) -> int:
         """The number of folds of the stage ``grid``, ``stability``, ``nested`` or ``score``."""
