@@ -1,8 +1,9 @@
-"""Cohorts of other studies: a whole CSV file per row, with a range of intensity columns."""
+"""Cohorts of other studies: wide CSV files, each with a range of intensity columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,28 @@ from panelsmith.functions import aggregates
 from panelsmith.functions.expressions import computed_once, constant
 from panelsmith.functions.proteomics import sample_id
 from panelsmith.functions.text import field_at, parse_number, split_fields, split_lines
+from panelsmith.operators.joins import lookup_join
 from panelsmith.operators.latest import keep_latest
 from panelsmith.operators.matrix import Matrix, assemble
-from panelsmith.operators.models import Model, model_features
+from panelsmith.operators.model_blocks import ModelBlocks
+from panelsmith.operators.models import ModelList
+from panelsmith.runtime import materialize
 
 # The header of the column that names the protein.
 FEATURE_COLUMN = "Gene names"
 
 
+class Cohorts(NamedTuple):
+    """``files`` in the layout of ``external_files``, which has a whole text per row.
+
+    Files of any size come as ``lines`` instead (``file_path``, ``line`` and a ``line_no`` that orders them), and their
+    text is then only the header. A line that repeats the header counts as the header.
+    """
+
+    files: DataFrame
+    lines: DataFrame | None = None
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     """Adds the ``header`` fields and ``key_col``, which is negative or null if the file is not usable."""
     first_line = F.regexp_replace(F.substring_index("file_text", "\n", 1), r"\r\z", "")
@@ -30,24 +45,27 @@ def _usable(files: DataFrame) -> DataFrame:
     return _with_header(files).where("key_col >= 0")
 
 
-def unusable_files(files: DataFrame) -> DataFrame:
+def unusable_files(cohorts: Cohorts) -> DataFrame:
     """The files without text or without a feature column, with the ``reason``."""
     return (
-        _with_header(files)
+        _with_header(cohorts.files)
         .where("key_col IS NULL OR key_col < 0")
         .selectExpr("file_path", "IF(file_text IS NULL, 'no_text', 'no_feature_column') AS reason")
     )
 
 
-def narrowed_files(files: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The same files with only their header and the lines of the given features."""
+def narrowed(cohorts: Cohorts, features: Sequence[str]) -> Cohorts:
+    """The same files, stored with only their header and the lines of the given features."""
+    files = cohorts.files
+    if cohorts.lines is not None:
+        return Cohorts(files, materialize(_lines_of(cohorts, features).select(cohorts.lines.columns)))
     wanted = constant(list(features), "array<string>")
 
     def is_needed(line: Column, line_no: Column) -> Column:
-        return (line_no == 0) | ((F.col("key_col") >= 0) & F.array_contains(wanted, _feature(line, line_no)))
+        return (line_no == 0) | ((F.col("key_col") >= 0) & F.array_contains(wanted, _feature(line)))
 
     text = F.array_join(F.filter(split_lines("file_text"), is_needed), "\r\n")
-    return _with_header(files).withColumn("file_text", text).select(*files.columns)
+    return Cohorts(materialize(_with_header(files).withColumn("file_text", text).select(*files.columns)))
 
 
 def _with_ids(files: DataFrame) -> DataFrame:
@@ -60,24 +78,34 @@ def _with_ids(files: DataFrame) -> DataFrame:
     )
 
 
-def _lines(files: DataFrame, *carried: str) -> DataFrame:
-    """Every ``line`` of the usable files with its ``feature``, and where the file has its sample columns.
+def _lines(cohorts: Cohorts, *carried: str) -> DataFrame:
+    """Every ``line`` of the usable files with its ``feature``, null for the header, and where the samples stand.
 
     Only the feature is parsed here. The rest waits until the lines of a file have been spread over tasks. The file's
     sample ``ids`` go along only if they are among the ``carried`` columns.
     """
     nameless = F.expr("array_compact(transform(ids, (id, position) -> IF(id = '', first_col + position, NULL)))")
-    return (
-        _with_ids(files)
-        .withColumns({"n_columns": F.size("ids"), "nameless": nameless})
-        .select("*", F.posexplode(split_lines("file_text")).alias("line_no", "line"))
-        .withColumn("feature", computed_once(_feature(F.col("line"), F.col("line_no"))))
-        .select("file_path", "feature", "line_no", "line", "first_col", "n_columns", "nameless", *carried)
-    )
+    files = _with_ids(cohorts.files).withColumns({"n_columns": F.size("ids"), "nameless": nameless})
+    layout = ["first_col", "n_columns", "nameless", *carried]
+    if cohorts.lines is None:
+        lines = files.select("*", F.posexplode(split_lines("file_text")).alias("line_no", "line"))
+        is_header = F.col("line_no") == 0
+    else:
+        layouts = files.select("file_path", "key_col", F.xxhash64("file_text").alias("header_hash"), *layout)
+        lines = lookup_join(cohorts.lines, layouts, ["file_path"], "line")
+        is_header = F.xxhash64("line") == F.col("header_hash")
+    named = lines.withColumn("feature", computed_once(F.when(~is_header, _feature(F.col("line")))))
+    return named.select("file_path", "feature", "line_no", "line", *layout)
+
+
+def _lines_of(cohorts: Cohorts, features: Sequence[str]) -> DataFrame:
+    """The lines of the given features. The header stays, so that a file with none of them is still there."""
+    listed = F.array_contains(constant(list(features), "array<string>"), F.col("feature"))
+    return _lines(cohorts).where(F.isnull("feature") | listed)
 
 
-def _feature(line: Column, line_no: Column) -> Column:
-    return F.when(line_no > 0, field_at(line, F.col("key_col"), ","))
+def _feature(line: Column) -> Column:
+    return field_at(line, F.col("key_col"), ",")
 
 
 def _cells(lines: DataFrame, *more: Column) -> DataFrame:
@@ -90,65 +118,53 @@ def _cells(lines: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def external_cells(files: DataFrame) -> DataFrame:
+def external_cells(cohorts: Cohorts) -> DataFrame:
     """``file_path, col_no, feature, sample_name, intensity``. A feature's last line in a file counts."""
-    return _cells(_lines(files, "ids").where("feature <> ''"), F.expr("ids[col_no - first_col] AS sample_name"))
+    return _cells(_lines(cohorts, "ids").where("feature <> ''"), F.expr("ids[col_no - first_col] AS sample_name"))
 
 
-def external_matrix(files: DataFrame, features: Sequence[str]) -> Matrix:
+def external_matrix(cohorts: Cohorts, features: Sequence[str]) -> Matrix:
     """A vector of ``features`` for every intensity column.
 
-    The header stays among the lines, so that a file with none of the features still has its columns. Sample ids
-    join the finished vectors, so each is shuffled once and not with every line and cell.
+    Sample ids join the finished vectors, so each is shuffled once and not with every line and cell.
     """
-    listed = F.array_contains(constant(list(features), "array<string>"), F.col("feature"))
-    cells = _cells(_lines(files).where(listed | (F.col("line_no") == 0)))
     column = ["file_path", "col_no"]
-    ids = _with_ids(files).selectExpr("file_path", "first_col", "posexplode(ids) AS (position, sample_name)")
+    ids = _with_ids(cohorts.files).selectExpr("file_path", "first_col", "posexplode(ids) AS (position, sample_name)")
     names = ids.selectExpr("file_path", "first_col + position AS col_no", "sample_name")
-    matrix = assemble(cells, column, "intensity", features)
+    matrix = assemble(_cells(_lines_of(cohorts, features)), column, "intensity", features)
     return matrix.with_rows(names.hint("shuffle_hash").join(matrix.rows, column))
 
 
-def feature_coverage(files: DataFrame, models: Sequence[Model]) -> DataFrame:
+def feature_coverage(cohorts: Cohorts, models: ModelList | ModelBlocks) -> DataFrame:
     """Per usable file and model: how many model features the file has, and which it lacks."""
-    listed = F.transform(split_lines("file_text"), _feature)
-    wanted = constant(
-        [{"target_name": model.name, "wanted": sorted(model.features)} for model in models],
-        "array<struct<target_name: string, wanted: array<string>>>",
-    )
+    files = _lines_of(cohorts, models.features).groupBy("file_path").agg(F.collect_set("feature").alias("listed"))
     return (
-        _usable(files)
-        .select("file_path", listed.alias("listed"))
-        .select("*", F.inline(wanted))
-        .withColumn("absent", F.array_except("wanted", "listed"))
+        models.beside(files.withColumn("listed", F.sort_array("listed")))
+        .selectExpr("file_path", "listed", "inline(models)")
+        .withColumn("absent", F.sort_array(F.array_except("terms.feature", "listed")))
         .selectExpr(
             "file_path",
-            "target_name",
-            "bigint(size(wanted)) AS n_model_features",
-            "bigint(size(wanted) - size(absent)) AS n_shared",
+            "name AS target_name",
+            "bigint(size(terms)) AS n_model_features",
+            "bigint(size(terms) - size(absent)) AS n_shared",
             "bigint(size(absent)) AS n_absent",
             "array_join(absent, '|') AS absent_features",
         )
     )
 
 
-def feature_shifts(files: DataFrame, models: Sequence[Model]) -> DataFrame:
+def feature_shifts(cohorts: Cohorts, models: ModelList | ModelBlocks) -> DataFrame:
     """Per usable file and model feature: the file's moments, and how far they lie from those of the model's scaler."""
-    listed = F.array_contains(constant(model_features(models), "array<string>"), F.col("feature"))
-    by_feature = _cells(_lines(files).where(listed)).groupBy("file_path", "feature")
-    moments = by_feature.agg(
+    cells = _cells(_lines_of(cohorts, models.features).where("feature IS NOT NULL"))
+    moments = cells.groupBy("file_path", "feature").agg(
         F.count("intensity").alias("n_values"),
         aggregates.mean("intensity").alias("cohort_mean"),
         aggregates.population_sd("intensity").alias("cohort_sd"),
     )
-    terms = constant(
-        [{"target_name": model.name, **own._asdict(), "scale": own.scale} for model in models for own in model.terms],
-        "array<struct<target_name: string, feature: string, coefficient: double, mean: double, scale: double>>",
-    )
     return (
-        _usable(files)
-        .select("file_path", F.inline(terms))
+        models.beside(_usable(cohorts.files).select("file_path"))
+        .selectExpr("file_path", "inline(models)")
+        .selectExpr("file_path", "name AS target_name", "inline(terms)")
         .join(moments, ["file_path", "feature"], "left")
         .selectExpr(
             "file_path",

@@ -7,6 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_name: str) -> DataFrame:
+    """As :func:`spread_join`, but the rows stay where they are if the table is measured to be small."""
+    (size,) = table.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys))
+    return spread_join(rows, table, keys, row_name)
+
 
 def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_name: str) -> DataFrame:
     """An inner join to a table with one row per key, in which a key's rows are spread over all tasks by their name.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 from itertools import groupby
 from typing import Literal, NamedTuple
 
@@ -18,6 +19,7 @@ from panelsmith.runtime import MAX_MODEL_TERMS, collect_bounded, local_frame
 INTERCEPT = "Intercept"
 
 TERMS_SCHEMA = "target_name string, term_name string, coefficient double, scaler_mean double, scaler_var double"
+TERM_FIELDS = "coefficient: double, mean: double, scale: double"
 
 
 class Term(NamedTuple):
@@ -100,9 +102,8 @@ def model_scores(matrix: Matrix, models: Sequence[Model]) -> Column:
         }
         for model in models
     ]
-    term_type = "struct<at: int, coefficient: double, mean: double, scale: double>"
-
-    known = constant(listed, f"array<struct<name: string, intercept: double, terms: array<{term_type}>>>")
+    terms_type = f"array<struct<at: int, {TERM_FIELDS}>>"
+    known = constant(listed, f"array<struct<name: string, intercept: double, terms: {terms_type}>>")
 
     def scored(model: Column, values: Column) -> Column:
         def add(score: Column, term: Column) -> Column:
@@ -127,5 +128,51 @@ def score_samples(matrix: Matrix, models: Sequence[Model], absent: Literal["erro
     lacking = absent_features(models, matrix.features)
     if lacking and absent == "error":
         raise ValueError(f"The cohort lacks model features: {lacking}")
-    scored = matrix.rows.select("*", F.inline(model_scores(matrix, models))).drop("vector")
+    return with_probability(matrix.rows.select("*", F.inline(model_scores(matrix, models))).drop("vector"))
+
+
+def with_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumns({"probability": sigmoid(F.col("score")), "predicted": F.expr("int(score > 0)")})
+
+
+@dataclass(frozen=True)
+class ModelList:
+    """Models that are few enough to travel with the plan, so that using them takes no shuffle."""
+
+    spark: SparkSession
+    models: Sequence[Model]
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return model_features(self.models)
+
+    def absent(self, available: Sequence[str]) -> DataFrame:
+        """The ``target_name`` and ``feature`` of the terms that the ``available`` features cannot serve."""
+        return local_frame(self.spark, absent_features(self.models, available), "target_name string, feature string")
+
+    def served_by(self, available: Sequence[str]) -> ModelList:
+        """Only the models whose features are all available."""
+        rejected = dict(absent_features(self.models, available))
+        return ModelList(self.spark, [model for model in self.models if model.name not in rejected])
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """Add ``models``: each one's ``name`` and ``terms``, with their feature, coefficient, mean and scale."""
+        listed = [
+            {"name": model.name, "terms": [{**term._asdict(), "scale": term.scale} for term in model.terms]}
+            for model in self.models
+        ]
+        models = constant(listed, f"array<struct<name: string, terms: array<struct<feature: string, {TERM_FIELDS}>>>>")
+        return rows.withColumn("models", models)
+
+    def score(self, matrix: Matrix) -> DataFrame:
+        """The rows of :func:`score_samples`. Absent features add nothing."""
+        return score_samples(matrix, self.models, absent="skip")
+
+    def ranking(self, matrix: Matrix, k: int) -> DataFrame:
+        """Per ``sample_name``: its ``k`` best ``scores``, ties by name, and the number of models that score above 0."""
+        scored = matrix.rows.select("sample_name", model_scores(matrix, self.models).alias("found"))
+        return scored.where(F.lit(bool(self.models))).selectExpr(
+            "sample_name",
+            f"slice(sort_array(transform(found, s -> struct(-s.score, s.target_name, s.score))), 1, {k}) AS scores",
+            "bigint(size(filter(found, s -> s.score > 0))) AS n_positive_models",
+        )

@@ -62,11 +62,11 @@ def import_external_cohorts(spark: SparkSession, data_dir: str, cohorts_dir: str
     """Create ``external_files`` from the CSV files below ``cohorts_dir``, and return which of them could be read.
 
     ``ranges_file`` is a table of ``file_path``, relative to that folder, with the ``first_col`` and ``end_col``
-    of its intensity columns.
+    of its intensity columns. A file becomes one row, so give very large ones to the scoring jobs directly instead.
     """
     ranges = read_table(spark, ranges_file)
     require_columns(ranges, ["file_path", "first_col", "end_col"], ranges_file)
-    texts = read_text_files(spark, cohorts_dir, "*.[cC][sS][vV]")
+    texts = read_text_files(spark, cohorts_dir, ".csv")
     create_study_table(ranges.join(texts, "file_path", "left"), data_dir, "external_files")
     return Study(spark, data_dir).table("external_files").selectExpr("file_path", "file_text IS NOT NULL AS was_read")
 

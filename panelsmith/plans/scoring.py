@@ -1,31 +1,34 @@
 """Applying saved models to the study's own samples and to other cohorts.
 
-Jobs use the ``saved_models`` table or, given ``models_dir``, the models that a training job stored there.
+Jobs use the ``saved_models`` table or, given ``models_dir``, the models that a training job stored there. They
+take any number of models. Those on other cohorts use the ``external_files`` table or, given ``cohorts_dir`` and
+``ranges_file``, CSV files of any size; see :func:`~panelsmith.sources.files.read_cohort_files`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelsmith.functions import aggregates
 from panelsmith.functions.expressions import constant
 from panelsmith.functions.metrics import CONFUSION_CELLS
 from panelsmith.functions.numeric import sigmoid
 from panelsmith.functions.proteomics import one_vs_rest_label
 from panelsmith.operators import cells, external, stability
 from panelsmith.operators.evaluation import RUN, evaluate
+from panelsmith.operators.model_blocks import ModelBlocks
 from panelsmith.operators.models import (
     INTERCEPT,
     Model,
     absent_features,
     clean_terms,
     model_features,
-    model_scores,
     models_from_terms,
     score_samples,
 )
 from panelsmith.plans.study import Study
-from panelsmith.runtime import MAX_TARGETS, collect_bounded, concurrently, materialize
+from panelsmith.runtime import MAX_TARGETS, collect_bounded, concurrently
 from panelsmith.sources.artifacts import ModelStore
 from panelsmith.sources.outputs import Outputs
 
@@ -58,16 +61,15 @@ def score_saved_split(
     Writes ``probabilities`` by target and split, and the ``rejected_models`` with what they lack.
     """
     study = Study(spark, data_dir)
-    models, features = concurrently(spark, lambda: study.models(models_dir), lambda: study.split_features)
-    absent = absent_features(models, features)
-    complete = [model for model in models if model.name not in dict(absent)]
-    scored = score_samples(study.saved_split(model_features(complete)), complete)
+    models, features = concurrently(spark, lambda: study.scoring_models(models_dir), lambda: study.split_features)
+    complete = models.served_by(features)
+    scored = complete.score(study.saved_split(complete.features))
     outputs = Outputs(spark, output_dir, "score_saved_split")
     tables = {
         "probabilities": scored.withColumn("label", one_vs_rest_label()).select(
             "target_name", "sample_name", "split_name", "class_code", "label", "probability", "predicted"
         ),
-        "rejected_models": outputs.findings("Models rejected for absent features", absent, _ABSENT),
+        "rejected_models": outputs.logged("Models rejected for absent features", models.absent(features)),
     }
     return outputs.write_all(tables, by={"probabilities": ["target_name", "split_name"]})["probabilities"].read()
 
@@ -75,8 +77,8 @@ def score_saved_split(
 def saved_model_report(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """How every model does on the saved split's two sets. Features that the split lacks add nothing."""
     study = Study(spark, data_dir)
-    models = study.models(models_dir)
-    scored = score_samples(study.saved_split(model_features(models)), models, absent="skip")
+    models = study.scoring_models(models_dir)
+    scored = models.score(study.saved_split(models.features))
     labelled = scored.withColumn("label", one_vs_rest_label()).withColumnRenamed("n_missing", "n_absent")
     group = ["target_name", "split_name", "n_absent"]
     return evaluate(labelled, group).select(
@@ -90,11 +92,8 @@ def score_mean_coefficients(spark: SparkSession, data_dir: str, output_dir: str
     Writes ``probabilities``, and the ``absent_features`` that no sample has a cell for.
     """
     study = Study(spark, data_dir)
-    exported = study.table("fold_coefficients")
-    newest = dict(collect_bounded(exported.groupBy("target_name").agg(F.max("run_id")), MAX_TARGETS, "targets"))
-    run_id = constant(newest, "map<string, bigint>")[F.col("target_name")]
-    chosen = exported.where(F.col("run_id").isin(list(newest.values())) & (F.col("run_id") == run_id))
-    terms = stability.mean_terms(stability.term_statistics(stability.distinct_values(chosen), RUN))
+    newest, run_id, values = _newest_runs(study)
+    terms = stability.mean_terms(stability.term_statistics(values, RUN))
     zscores = study.zscore_rows()
     averaged, measured = concurrently(spark, lambda: models_from_terms(terms), lambda: cells.feature_names(zscores))
     models = averaged + [Model(name, 0.0, ()) for name in newest.keys() - {model.name for model in averaged}]
@@ -110,68 +109,107 @@ def score_mean_coefficients(spark: SparkSession, data_dir: str, output_dir: str
     return outputs.write_all(tables)["probabilities"].read()
 
 
+def fold_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all z-scores with every single fit of each target's newest selection run, and say how well these agree.
+
+    A sample on which the fits disagree owes its call to the luck of the folds. A missing value adds nothing. The fits
+    are never collected, so a run may have hundreds of them over thousands of proteins.
+    """
+    study = Study(spark, data_dir)
+    _, run_id, values = _newest_runs(study)
+    # A term that adds nothing stands in as an intercept without a value, so that a fit of only such terms remains.
+    adds = (stability.term_kind() != "metric") & (F.col("term_value") != 0)
+    terms = values.groupBy(
+        F.concat_ws(" ", "fit_no", "target_name").alias("target_name"),
+        F.when(adds, F.col("term_name")).otherwise(INTERCEPT).alias("term_name"),
+    ).agg(F.max(F.when(adds, F.col("term_value"))).alias("coefficient"))
+    fits = ModelBlocks.from_terms(terms.selectExpr("*", "0d AS scaler_mean", "1d AS scaler_var"))
+    scored = fits.score(cells.stored_matrix(study.zscore_rows(), "zscore", fits.features))
+    target = F.split("target_name", " ", 2)[1].alias("target_name")
+    agreement = scored.groupBy(target, "sample_name").agg(
+        F.count("*").alias("n_fits"),
+        F.sum("predicted").alias("n_positive"),
+        aggregates.mean("probability").alias("mean_probability"),
+        F.min("probability").alias("min_probability"),
+        F.max("probability").alias("max_probability"),
+    )
+    return agreement.select(*agreement.columns[:2], run_id.alias("run_id"), *agreement.columns[2:])
+
+
 def call_tumour_type(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Name the two likeliest tumour types of every measured sample, and say whether the sheet agrees."""
     study = Study(spark, data_dir)
-    models = study.models(models_dir)
-    matrix = cells.current_matrix(study.quant_rows(), "intensity", model_features(models))
-    ranking = "sort_array(transform(scores, s -> struct(-s.score AS doubt, s.target_name AS target_name)))"
+    models = study.scoring_models(models_dir)
     return (
-        matrix.where(F.lit(bool(models)))
-        .rows.select("sample_name", model_scores(matrix, models).alias("scores"))
-        .selectExpr("sample_name", f"{ranking} AS ranking")
-        .selectExpr(
-            "sample_name",
-            "get(ranking, 0) AS best",
-            "get(ranking, 1) AS second",
-            "bigint(size(filter(ranking, r -> r.doubt < 0))) AS n_positive_models",
-        )
+        models.ranking(cells.current_matrix(study.quant_rows(), "intensity", models.features), 2)
+        .selectExpr("sample_name", "get(scores, 0) AS best", "get(scores, 1) AS second", "n_positive_models")
         .join(study.samples().select("sample_name", "class_code"), "sample_name", "left")
         .select(
             "sample_name",
             "class_code",
             F.col("best.target_name").alias("best_target"),
-            sigmoid(-F.col("best.doubt")).alias("best_probability"),
+            sigmoid(F.col("best.score")).alias("best_probability"),
             F.col("second.target_name").alias("second_target"),
-            sigmoid(-F.col("second.doubt")).alias("second_probability"),
+            sigmoid(F.col("second.score")).alias("second_probability"),
             "n_positive_models",
             F.when(F.isnotnull("class_code"), one_vs_rest_label(target="best.target_name") == 1).alias("agrees"),
         )
     )
 
 
-def slice_external_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def slice_external_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cohorts_dir: str | None = None,
+    ranges_file: str | None = None,
+) -> DataFrame:
     """The intensity columns of every external cohort in long form. Writes the ``unusable_files``."""
-    files = Study(spark, data_dir).table("external_files")
-    Outputs(spark, output_dir, "slice_external_matrix").write("unusable_files", external.unusable_files(files))
-    return external.external_cells(files)
+    cohorts = Study(spark, data_dir).external_cohorts(cohorts_dir, ranges_file)
+    Outputs(spark, output_dir, "slice_external_matrix").write("unusable_files", external.unusable_files(cohorts))
+    return external.external_cells(cohorts)
 
 
 def external_feature_coverage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    cohorts_dir: str | None = None,
+    ranges_file: str | None = None,
 ) -> DataFrame:
     """Which of each model's features every external cohort measured. Writes the ``unusable_files``."""
     study = Study(spark, data_dir)
-    files = study.table("external_files")
-    Outputs(spark, output_dir, "external_feature_coverage").write("unusable_files", external.unusable_files(files))
-    return external.feature_coverage(files, study.models(models_dir))
+    cohorts = study.external_cohorts(cohorts_dir, ranges_file)
+    Outputs(spark, output_dir, "external_feature_coverage").write("unusable_files", external.unusable_files(cohorts))
+    return external.feature_coverage(cohorts, study.scoring_models(models_dir))
 
 
 def external_cohort_shift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    cohorts_dir: str | None = None,
+    ranges_file: str | None = None,
 ) -> DataFrame:
     """How far each external cohort lies from the data that a model was scaled on, protein by protein.
 
     ``score_shift`` is what the protein adds to the cohort's mean score. Writes the ``unusable_files``.
     """
     study = Study(spark, data_dir)
-    files = study.table("external_files")
-    Outputs(spark, output_dir, "external_cohort_shift").write("unusable_files", external.unusable_files(files))
-    return external.feature_shifts(files, study.models(models_dir))
+    cohorts = study.external_cohorts(cohorts_dir, ranges_file)
+    Outputs(spark, output_dir, "external_cohort_shift").write("unusable_files", external.unusable_files(cohorts))
+    return external.feature_shifts(cohorts, study.scoring_models(models_dir))
 
 
 def score_external_cohort(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    cohorts_dir: str | None = None,
+    ranges_file: str | None = None,
 ) -> DataFrame:
     """Score the samples of other studies with every model and its own scaler, which is never refitted.
 
@@ -179,15 +217,24 @@ def score_external_cohort(
     ``absent_features`` and the ``unusable_files``.
     """
     study = Study(spark, data_dir)
-    models = study.models(models_dir)
-    files = materialize(external.narrowed_files(study.table("external_files"), model_features(models)))
-    scored = score_samples(external.external_matrix(files, model_features(models)), models)
+    models = study.scoring_models(models_dir)
+    cohorts = external.narrowed(study.external_cohorts(cohorts_dir, ranges_file), models.features)
+    scored = models.score(external.external_matrix(cohorts, models.features))
     tables = {
         "probabilities": scored.select(
             "file_path", "col_no", "target_name", "sample_name", "n_missing", "probability", "predicted"
         ),
-        "absent_features": external.feature_coverage(files, models).where("n_absent > 0"),
-        "unusable_files": external.unusable_files(files),
+        "absent_features": external.feature_coverage(cohorts, models).where("n_absent > 0"),
+        "unusable_files": external.unusable_files(cohorts),
     }
     outputs = Outputs(spark, output_dir, "score_external_cohort")
     return outputs.write_all(tables, by={"probabilities": ["target_name"]})["probabilities"].read()
+
+
+def _newest_runs(study: Study) -> tuple[dict[str, int], Column, DataFrame]:
+    """Each target's newest selection run, that run's id for a row's target, and the values of these runs."""
+    exported = study.table("fold_coefficients")
+    newest = dict(collect_bounded(exported.groupBy("target_name").agg(F.max("run_id")), MAX_TARGETS, "targets"))
+    run_id = constant(newest, "map<string, bigint>")[F.col("target_name")]
+    chosen = exported.where(F.col("run_id").isin(list(newest.values())) & (F.col("run_id") == run_id))
+    return newest, run_id, stability.distinct_values(chosen)

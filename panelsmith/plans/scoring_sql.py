@@ -76,6 +76,22 @@ scored AS (
 )
 SELECT * EXCLUDE (score), {PROBABILITY} AS probability FROM scored"""
 
+FOLD_AGREEMENT = f"""WITH {FOLD_TERMS}, {ZSCORES},
+newest AS (
+    SELECT *, term_name AS feature FROM fold_terms
+    WHERE (target_name, run_id) IN (SELECT (target_name, max(run_id)) FROM fold_coefficients GROUP BY target_name)
+),
+scored AS (
+    SELECT target_name, sample_name, run_id, fit_no,
+           coalesce(sum(term_value * CASE kind WHEN 'intercept' THEN 1 WHEN 'feature' THEN zscore END), 0) AS score
+    FROM (FROM newest, (SELECT DISTINCT sample_name FROM zscores)) LEFT JOIN zscores USING (sample_name, feature)
+    GROUP BY ALL
+)
+SELECT target_name, sample_name, run_id, count(*) AS n_fits, count(*) FILTER (score > 0) AS n_positive,
+       avg({PROBABILITY}) AS mean_probability, min({PROBABILITY}) AS min_probability,
+       max({PROBABILITY}) AS max_probability
+FROM scored GROUP BY ALL"""
+
 TUMOUR_TYPE_CALLS = f"""WITH {SHEET}, {QUANT}, {MODELS},
 scored AS (
     SELECT sample_name, target_name, {SCORE}

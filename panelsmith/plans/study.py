@@ -12,22 +12,26 @@ from panelsmith.functions.text import listed_names
 from panelsmith.operators import cells
 from panelsmith.operators.cohort import screen_samples
 from panelsmith.operators.evaluation import current_predictions
+from panelsmith.operators.external import Cohorts
 from panelsmith.operators.matrix import Matrix, known_features
-from panelsmith.operators.models import Model, models_from_terms
+from panelsmith.operators.model_blocks import ModelBlocks
+from panelsmith.operators.models import Model, ModelList, models_from_terms
 from panelsmith.operators.saved_split import split_matrix
 from panelsmith.operators.sheet import current_samples
 from panelsmith.operators.stability import distinct_values
 from panelsmith.runtime import MAX_FEATURES, MAX_TARGETS, collect_bounded, concurrently
 from panelsmith.settings import Exclusions, Target
 from panelsmith.sources.artifacts import ModelStore
-from panelsmith.sources.files import read_feature_lists
-from panelsmith.sources.filesystem import literal_glob
+from panelsmith.sources.files import read_cohort_files, read_feature_lists
 from panelsmith.sources.tables import check_study_table, read_study_table
 from panelsmith.sources.texts import read_text_level
 
 # The target of single-target jobs unless another is named.
 DEFAULT_TARGET = "VELM"
 
+# Models with more terms than this in all are not collected for scoring, but joined in blocks.
+LISTED_TERMS = 20_000
+
 
 class Study:
     """Lazy views of the tables in ``data_dir``. Only settings, feature names and models are collected."""
@@ -74,17 +78,34 @@ class Study:
     def log_files(self, results_dir: str | None = None, extension: str = ".txt") -> DataFrame:
         """The ``run_files`` table, or the files right in an actual results folder that may be logs."""
         if results_dir:
-            return read_text_level(self.spark, results_dir, f"*{literal_glob(extension)}")
+            return read_text_level(self.spark, results_dir, extension)
         return self.table("run_files")
 
     def list_files(self, results_dir: str | None = None) -> DataFrame:
         """The ``run_files`` table, or the text files in the ``*_final`` subfolders of an actual results folder."""
-        return read_text_level(self.spark, results_dir, "*.txt", "*_final") if results_dir else self.table("run_files")
+        return read_text_level(self.spark, results_dir, ".txt", "_final") if results_dir else self.table("run_files")
 
-    def models(self, models_dir: str | None = None) -> list[Model]:
+    def external_cohorts(self, cohorts_dir: str | None = None, ranges_file: str | None = None) -> Cohorts:
+        """The ``external_files`` table, or the CSV files below ``cohorts_dir`` that ``ranges_file`` lists."""
+        if bool(cohorts_dir) != bool(ranges_file):
+            raise ValueError("Name both cohorts_dir and ranges_file, or neither.")
+        if cohorts_dir:
+            return read_cohort_files(self.spark, cohorts_dir, ranges_file)
+        return Cohorts(self.table("external_files"))
+
+    def model_terms(self, models_dir: str | None = None) -> DataFrame:
         """The ``saved_models`` table, or the models that a job saved to ``models_dir``."""
-        terms = ModelStore(self.spark, models_dir).load() if models_dir else self.table("saved_models")
-        return models_from_terms(terms)
+        return ModelStore(self.spark, models_dir).load() if models_dir else self.table("saved_models")
+
+    def models(self, models_dir: str | None = None) -> list[Model]:
+        return models_from_terms(self.model_terms(models_dir))
+
+    def scoring_models(self, models_dir: str | None = None) -> ModelList | ModelBlocks:
+        """Any number of saved models, ready to score with."""
+        terms = self.model_terms(models_dir)
+        if terms.count() > LISTED_TERMS:
+            return ModelBlocks.from_terms(terms)
+        return ModelList(self.spark, models_from_terms(terms))
 
     @cached_property
     def targets(self) -> list[Target]:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.text import listed_names
 from panelsmith.operators.deliveries import SEPARATORS
+from panelsmith.operators.external import Cohorts
 from panelsmith.operators.latest import keep_latest
 from panelsmith.operators.ranking import accumulate_ranges
 from panelsmith.operators.run_files import LIST_SUFFIX
-from panelsmith.runtime import MAX_TARGETS, collect_bounded
+from panelsmith.runtime import MAX_TARGETS, collect_bounded, materialize
 from panelsmith.sources.filesystem import Folder, literal_glob, plain_path
 from panelsmith.sources.tables import require_columns
 from panelsmith.sources.texts import read_text_files
@@ -66,12 +67,36 @@ def read_matrix_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.selectExpr("file_path", "int(preceding) AS line_no", "line_text", "modified_at")
 
 
+def read_cohort_files(spark: SparkSession, folder: str, ranges_file: str) -> Cohorts:
+    """External cohorts from the CSV files below a folder, read as lines, so that many tasks share a large file.
+
+    ``ranges_file`` is a table with a row per file: its ``file_path`` relative to the folder, and the ``first_col`` and
+    ``end_col`` of its intensities. A listed file that is absent or empty has no text.
+    """
+    ranges = read_table(spark, ranges_file)
+    require_columns(ranges, ["file_path", "first_col", "end_col"], ranges_file)
+    scan = spark.read.text(literal_glob(folder), lineSep="\n", recursiveFileLookup=True)
+
+    def lines_of(splits: DataFrame) -> DataFrame:
+        placed = splits.select(
+            Folder(spark, folder).relative(plain_path(F.col("_metadata.file_path"))).alias("file_path"),
+            F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+            *_file_order("{}"),
+        )
+        return placed.selectExpr("file_path", "struct(_range, _row) AS line_no", "line")
+
+    first_splits = lines_of(scan.where("_metadata.file_block_start = 0"))
+    headers = first_splits.groupBy("file_path").agg(F.min_by("line", "line_no").alias("file_text"))
+    files = ranges.selectExpr("file_path", "int(first_col)", "int(end_col)").join(headers, "file_path", "left")
+    return Cohorts(materialize(files), lines_of(scan))
+
+
 def read_feature_lists(spark: SparkSession, folder: str) -> dict[str, tuple[str, ...]]:
     """The lines of each ``<target>_selected_features.txt`` below a folder, by target.
 
     If a target has several, the last path counts, which among results folders is the newest run.
     """
-    lists = read_text_files(spark, folder, f"*{LIST_SUFFIX}").select(
+    lists = read_text_files(spark, folder, LIST_SUFFIX).select(
         F.replace(F.substring_index("file_path", "/", -1), F.lit(LIST_SUFFIX)).alias("target_name"),
         "file_path",
         listed_names("file_text").alias("features"),

@@ -23,13 +23,6 @@ def plain_path(uri: Column) -> Column:
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
 
 
-def as_jvm_objects(spark: SparkSession, array: object) -> object:
-    """Any Java array as an ``Object[]``, which is the only kind that Py4J passes to a generic method."""
-    objects = spark.sparkContext._gateway.new_array(spark._jvm.java.lang.Object, len(array))
-    spark._jvm.java.lang.System.arraycopy(array, 0, objects, 0, len(array))
-    return objects
-
-
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -50,13 +43,6 @@ class Folder:
         """The part of a qualified path that lies below this folder."""
         return F.substr(path, F.lit(len(self.qualified().rstrip("/")) + 2))
 
-    def list_in_jvm(self, pattern: str, subfolders: str | None = None) -> object:
-        """The paths of the matching entries here, or in the matching ``subfolders``, as a Java array of strings."""
-        hadoop, paths = self.spark._jvm.org.apache.hadoop.fs, self._locate("")
-        for level in filter(None, (subfolders, pattern)):
-            paths = hadoop.FileUtil.stat2Paths(self._files.listStatus(paths, hadoop.GlobFilter(level)))
-        return self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(as_jvm_objects(self.spark, paths))
-
     def has(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 

@@ -1,100 +1,94 @@
 """Whole text files in the layout of ``run_files``. A file that cannot be read, or is not UTF-8, has a null text.
 
-Spark's reader passes over empty files and names that start with ``_`` or ``.``, and cannot open a name with a
-colon. So the files are also listed, inside the JVM, and tasks try again those that the reader left out.
+Tasks list and read the files, and the result is stored, so that every later step sees the same ones. A store that
+Arrow cannot open is left to Spark's own reader, which passes over empty and hidden files.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
-from urllib.parse import quote
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.runtime import local_frame, materialize
-from panelsmith.sources.filesystem import GLOB_CHARACTER, Folder, as_jvm_objects, literal_glob, plain_path
+from panelsmith.runtime import local_frame, materialize, stack
+from panelsmith.sources.filesystem import Folder, literal_glob
+from panelsmith.sources.listing import Store
 
-_TOLERANT = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
-_HIDDEN_OR_COLON = r"/(?:[_.]|[^/]*:)[^/]*\z"
-_TEXTS = "path string, file_text string, modified_at timestamp"
+logger = logging.getLogger(__name__)
 
+_FILES = "path string, content binary, modified_at timestamp"
 
-def read_text_files(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
-    """The matching files at any depth below a folder, without hidden ones, by their relative path."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, **_TOLERANT)
-    scan = reader.load(literal_glob(folder), "binaryFile")
-    listed = _frame_of(spark, scan._jdf.inputFiles()).select(plain_path(F.col("path")).alias("path"))
-    return _relative(_texts(scan, listed), Folder(spark, folder))
+type _Condition = Callable[[Column], Column]
 
 
-def read_text_level(spark: SparkSession, folder: str, pattern: str, subfolders: str | None = None) -> DataFrame:
-    """The matching files right in a folder, or right in its matching ``subfolders``. No other folder is listed."""
-    root = Folder(spark, folder)
-    listed = _frame_of(spark, root.list_in_jvm(pattern, subfolders))
-    return _relative(_texts(_scan_of(listed), listed), root)
+def read_text_files(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataFrame:
+    """The files at any depth below a folder that end in ``suffix`` in any case, without hidden ones."""
 
+    def visible(path: Column) -> Column:
+        return ~path.rlike(r"(\A|/)[_.]")
 
-def read_listed_texts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The given files, by their name. One that does not exist counts as unreadable."""
-    files = {file.qualified(): file.has("") for file in (Folder(spark, path) for path in paths)}
-    present = local_frame(spark, [(path,) for path in files if files[path]], "path string")
-    absent = local_frame(spark, [(path, None, None) for path in files if not files[path]], _TEXTS)
-    texts = _texts(_scan_of(present), present).union(absent)
-    return texts.select(F.substring_index("path", "/", -1).alias("file_path"), "file_text", "modified_at")
-
-
-def _frame_of(spark: SparkSession, jvm_strings: object) -> DataFrame:
-    strings = spark._jvm.java.util.Arrays.asList(as_jvm_objects(spark, jvm_strings))
-    return DataFrame(spark._jsparkSession.createDataset(strings, _as_strings(spark)).toDF(), spark).toDF("path")
-
+    return _read_below(Folder(spark, folder), lambda path: visible(path) & F.lower(path).endswith(suffix), visible)
 
-def _scan_of(listed: DataFrame) -> DataFrame:
-    """Spark's scan of the listed files. Their paths stay in the JVM, as those of any scan do."""
-    spark = listed.sparkSession
-    patterns = listed.where(~F.col("path").rlike(_HIDDEN_OR_COLON)).select(
-        F.regexp_replace("path", GLOB_CHARACTER, r"\\$1")
-    )
-    paths = getattr(patterns._jdf, "as")(_as_strings(spark)).collect()
-    return DataFrame(spark.read.format("binaryFile").options(**_TOLERANT)._jreader.load(paths), spark)
 
+def read_text_level(spark: SparkSession, folder: str, suffix: str, subfolder_suffix: str | None = None) -> DataFrame:
+    """The files that end in ``suffix`` right in a folder, or else right in its subfolders with the other suffix.
 
-def _as_strings(spark: SparkSession) -> object:
-    return spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    No other folder is listed.
+    """
 
+    def is_subfolder(path: Column) -> Column:
+        return ~path.contains("/") & path.endswith(subfolder_suffix) if subfolder_suffix else F.lit(False)
 
-def _relative(texts: DataFrame, root: Folder) -> DataFrame:
-    return texts.select(root.relative(F.col("path")).alias("file_path"), "file_text", "modified_at")
+    def wanted(path: Column) -> Column:
+        parent = F.regexp_extract(path, "(?s)(.*)/", 1)
+        return path.endswith(suffix) & (is_subfolder(parent) if subfolder_suffix else parent == "")
 
+    return _read_below(Folder(spark, folder), wanted, is_subfolder)
 
-def _texts(scan: DataFrame, listed: DataFrame) -> DataFrame:
-    scan = scan.selectExpr("path", "try_validate_utf8(string(content)) AS file_text", "modificationTime AS modified_at")
-    read = materialize(scan.join(listed, "path", "left_semi"))
-    # A scan without the content opens nothing, and has every plainly named file that is not empty.
-    left_out = listed.join(read, "path", "left_anti").join(scan.drop("file_text"), "path", "left")
-    empty = F.isnull("modified_at") & ~F.col("path").rlike(_HIDDEN_OR_COLON)
-    assumed = left_out.select("path", F.when(empty, "").alias("file_text"), "modified_at")
-    return read.union(assumed.mapInArrow(_read_again, _TEXTS))
 
-
-def _read_again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in filter(None, map(_reread, batch.to_pylist())):
-            yield pa.RecordBatch.from_pylist([row], batch.schema)
-
-
-def _reread(row: dict) -> dict | None:
-    """The row with its text, or as it is if Arrow cannot read the file either. A folder has no row."""
-    store, name = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", row["path"], re.S).groups()
-    try:
-        files, path = FileSystem.from_uri(store + quote(name))
-        status = files.get_file_info(path)
-        if status.type == FileType.Directory:
-            return None
-        with files.open_input_stream(path, compression=None) as content:
-            return row | {"file_text": content.read().decode("utf-8"), "modified_at": status.mtime}
-    except (OSError, ValueError):
-        return row
+def read_listed_texts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The given files, by their name. One that does not exist counts as unreadable."""
+    by_store, parts = defaultdict(dict), [local_frame(spark, [], _FILES)]
+    for file in (Folder(spark, path) for path in paths):
+        store, path = Store.of(file.qualified())
+        by_store[store][path] = file
+    for store, files in by_store.items():
+        if any(map(store.has, files)):
+            parts.append(store.read(store.look_up(local_frame(spark, zip(files), "path string"))))
+            continue
+        absent = [path for path, file in files.items() if not file.has("")]
+        parts.append(local_frame(spark, [(path, None, None) for path in absent], _FILES))
+        if present := [files[path].path for path in files.keys() - absent]:
+            parts.append(_scan(spark, present))
+    return _as_texts(stack(part.select(parts[0].columns) for part in parts), F.substring_index("path", "/", -1))
+
+
+def _read_below(folder: Folder, wanted: _Condition, descend: _Condition) -> DataFrame:
+    """Both conditions are on paths relative to the folder, and so is the ``file_path`` that is returned."""
+    store, root = Store.of(folder.qualified())
+
+    def relative(path: Column) -> Column:
+        return F.substr(path, F.lit(len(root) + 2))
+
+    if not store.has(root):
+        file_path = folder.relative(F.col("path"))
+        return _as_texts(_scan(folder.spark, [folder.path]).where(wanted(file_path)), file_path)
+    listed, file_path = store.walk(folder.spark, root, lambda path: descend(relative(path))), relative(F.col("path"))
+    return _as_texts(store.read(listed.where(wanted(file_path))), file_path)
+
+
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    scan = reader.load(list(map(literal_glob, paths)), "binaryFile")
+    logger.warning("Arrow cannot open %s, so empty and hidden files there are passed over.", paths[0])
+    # A scan without the content opens nothing, so it also has the files that cannot be read.
+    listed = scan.selectExpr("path", "modificationTime AS modified_at")
+    return listed.join(scan.select("path", "content"), "path", "left")
+
+
+def _as_texts(files: DataFrame, file_path: Column) -> DataFrame:
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    return materialize(files.select(file_path.alias("file_path"), text.alias("file_text"), "modified_at"))

@@ -48,7 +48,7 @@ def test_cells_are_reduced_before_their_only_shuffle_and_unused_columns_are_not_
 
 
 def test_lines_of_external_cohorts_are_shuffled_without_their_sample_ids(spark, tiny_study, plan_of):
-    plan = plan_of(external_matrix(Study(spark, tiny_study).table("external_files"), ["P"]).rows)
+    plan = plan_of(external_matrix(Study(spark, tiny_study).external_cohorts(), ["P"]).rows)
     (carried,) = re.findall(r"partial_max\(.*", plan)
     assert "line#" in carried and "ids#" not in carried
 
