@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
+from itertools import islice
 
 # DER tags (ITU-T X.690).
 INTEGER, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 CONSTRUCTED = 0x20
-MAX_NESTING = 16
 
 # The encoded object identifiers 1.2.840.113549.1.5 and .12: password-based encryption of PKCS #5 and PKCS #12.
 PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# Every key is an OpenSSH one, or a DER sequence whose first field is a version or an algorithm.
+_LENGTH = rb"(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)"
+KEY_OPENINGS = (
+    re.compile(rb"\x30%s(?=\x02\x01[\x00\x01]|\x30%s\x06)" % (_LENGTH, _LENGTH), re.S),
+    re.compile(OPENSSH_MAGIC),
+)
+
 # The sizes in bytes that the signature of each JSON Web Signature algorithm can have (RFC 7518, 8037 and 8812).
 SIGNATURE_SIZES = {
     "HS256": (32,),
@@ -27,13 +36,14 @@ SIGNATURE_SIZES = {
 }
 
 
-def private_key_at(data: bytes) -> tuple[str, int] | None:
+def private_key_at(data: memoryview) -> tuple[str, int] | None:
     """The kind and the size of the private key that the bytes begin with, if they begin with one."""
     try:
-        if data.startswith(OPENSSH_MAGIC):
+        if data[: len(OPENSSH_MAGIC)] == OPENSSH_MAGIC:
             return "openssh_key", _openssh_size(data)
         tag, content, size = _der_element(data, 0)
-        kind = _der_key_kind(_der_elements(content)) if tag == SEQUENCE else None
+        if kind := tag == SEQUENCE and _der_key_kind(list(islice(_der_elements(content), 10))):
+            _check_nesting(content)
     except ValueError:
         return None
     return (kind, size) if kind else None
@@ -48,13 +58,13 @@ def is_signed_token(header: bytes, signature: bytes) -> bool:
     return isinstance(fields, dict) and len(signature) in SIGNATURE_SIZES.get(str(fields.get("alg")), ())
 
 
-def _take(data: bytes, start: int, size: int) -> bytes:
+def _take(data: memoryview, start: int, size: int) -> memoryview:
     if start + size > len(data):
         raise ValueError("A length points past the end of what holds it.")
     return data[start : start + size]
 
 
-def _der_element(data: bytes, start: int) -> tuple[int, bytes, int]:
+def _der_element(data: memoryview, start: int) -> tuple[int, memoryview, int]:
     """The tag, content and end of one element."""
     tag, size = _take(data, start, 2)
     size_bytes = max(size - 0x80, 0)
@@ -64,21 +74,25 @@ def _der_element(data: bytes, start: int) -> tuple[int, bytes, int]:
     return tag, _take(data, start, size), start + size
 
 
-def _der_elements(data: bytes, depth: int = 0) -> list[tuple[int, bytes]]:
-    """The elements that fill ``data`` exactly, after checking that the nested ones fill theirs too."""
-    if depth > MAX_NESTING:
-        raise ValueError("Elements are nested deeper than in any key.")
-    elements, start = [], 0
+def _der_elements(data: memoryview) -> Iterator[tuple[int, memoryview]]:
+    start = 0
     while start < len(data):
         tag, content, start = _der_element(data, start)
-        if tag & CONSTRUCTED:
-            _der_elements(content, depth + 1)
-        elements.append((tag, content))
-    return elements
+        yield tag, content
+
+
+def _check_nesting(data: memoryview) -> None:
+    """Raise unless, at every depth, the elements exactly fill what holds them."""
+    pending = [data]
+    while pending:
+        pending += [content for tag, content in _der_elements(pending.pop()) if tag & CONSTRUCTED]
+
 
+def _der_key_kind(fields: list[tuple[int, memoryview]]) -> str | None:
+    """Tell PKCS #1, DSA, SEC 1 and PKCS #8 keys from certificates, public keys and other sequences.
 
-def _der_key_kind(fields: list[tuple[int, bytes]]) -> str | None:
-    """Tell PKCS #1, DSA, SEC 1 and PKCS #8 keys from certificates, public keys and other sequences."""
+    None has over nine fields, so ten are enough to tell.
+    """
     tags, contents = [tag for tag, _ in fields], [content for _, content in fields]
     if tags == [INTEGER] * 9:
         version, modulus, _, _, p, q = map(int.from_bytes, contents[:6])
@@ -88,19 +102,20 @@ def _der_key_kind(fields: list[tuple[int, bytes]]) -> str | None:
     if tags[:2] == [INTEGER, OCTET_STRING]:
         return "ec_key" if contents[0] == b"\1" and 20 <= len(contents[1]) <= 72 else None
     if tags[:3] == [INTEGER, SEQUENCE, OCTET_STRING]:
-        wraps_key = contents[0] in (b"\0", b"\1") and _algorithm(contents[1]) and len(_der_elements(contents[2])) == 1
-        return "pkcs8_key" if wraps_key else None
+        wraps_one = _der_element(contents[2], 0)[2] == len(contents[2])
+        _check_nesting(contents[2])
+        return "pkcs8_key" if wraps_one and contents[0] in (b"\0", b"\1") and _algorithm(contents[1]) else None
     if tags == [SEQUENCE, OCTET_STRING] and _algorithm(contents[0]).startswith(PASSWORD_SCHEMES):
         return "encrypted_key"
     return None
 
 
-def _algorithm(identifier: bytes) -> bytes:
+def _algorithm(identifier: memoryview) -> bytes:
     tag, content, _ = _der_element(identifier, 0)
-    return content if tag == OBJECT_ID else b""
+    return bytes(content) if tag == OBJECT_ID else b""
 
 
-def _openssh_size(data: bytes) -> int:
+def _openssh_size(data: memoryview) -> int:
     """Walk the cipher, key derivation and its options, then the counted public keys and the private section."""
 
     def after_strings(start: int, count: int) -> int:

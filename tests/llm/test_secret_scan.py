@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import textwrap
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -56,6 +57,9 @@ ENCODINGS = {
     "escaped": lambda key: "\\n".join(textwrap.wrap(b64(key).rstrip("="), 64)),
     "hex": lambda key: key.hex().upper(),
     "colons": lambda key: key.hex(":"),
+    "spaced": lambda key: key.hex(" "),
+    "narrow": lambda key: "\n    ".join(textwrap.wrap(b64(key), 32)),
+    "one digit per line": lambda key: "\n".join(b64(key)),
     "nested": lambda key: b64(f"-----BEGIN TEST KEY-----\n{b64(key)}\n-----END TEST KEY-----\n".encode()),
 }
 LOOK_ALIKES = [
@@ -126,6 +130,22 @@ def test_damaged_keys_never_stop_the_scan(kind):
             assert all(0 <= span.start < span.end <= len(text) for span in secret_spans(text))
 
 
+def test_very_long_and_deeply_nested_keys_are_confirmed():
+    nested = b""
+    for _ in range(2000):
+        nested = der(0xA0, nested)
+    keys = {"ec_key": (integer(1), der(4, NOISE[:32]), nested), "dsa_key": map(integer, [0] + [P**300] * 5)}
+    for kind, fields in keys.items():
+        encoded = der(0x30, *fields).hex(":")
+        assert confirmed(secret_spans(encoded)) == [(kind, 0, len(encoded))]
+
+
+def test_a_text_full_of_false_openings_is_scanned_in_linear_time():
+    for line in ("MA" + "x" * 62, b64(b"\x30\x82\xff\xff\x02\x01\x00" + NOISE[:41])):
+        started = time.process_time()
+        assert secret_spans(f"{line}\n" * 3000) == [] and time.process_time() - started < 1
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     found = rows_of(scan_secrets(documents(spark, [*ODD_ROWS, (1, f"{LONG_TEXT} secret=abcdef")])))
     at_end = [("assign", len(LONG_TEXT) + 8, len(LONG_TEXT) + 14)]
