@@ -30,11 +30,10 @@ class LexiconTraining:
 
     Of each label, a random ``examples_per_label`` documents are used, give or take chance. A term needs a
     log-likelihood ratio of ``min_evidence`` against being equally common under both labels, and must be
-    ``min_lift`` times as common in toxic text. The lexicon holds the ``max_terms`` surest terms.
+    ``min_lift`` times as common in toxic text. The lexicon holds every such term, so only the examples bound it.
     """
 
     examples_per_label: int = 20_000
-    max_terms: int = 50_000
     min_evidence: float = 12.0
     min_lift: float = 5.0
     seed: int = 0
@@ -50,7 +49,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, training: LexiconTrai
     lexicon = Lexicon(_toxic_terms(examples, training))
     if not lexicon.weights:
         return lexicon
-    return _calibrated(replace(lexicon, exceptions=_exceptions(examples, lexicon, training.max_terms)), examples)
+    return _calibrated(replace(lexicon, exceptions=_exceptions(examples, lexicon)), examples)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, training: LexiconTraining) -> DataFrame:
@@ -85,8 +84,7 @@ def _toxic_terms(examples: DataFrame, training: LexiconTraining) -> dict[str, fl
     lift = (toxic / share + 1) / (clean / (1 - share) + 1)
     terms = counts.where("forms > 1 OR NOT endswith(term, '*')")
     sure = terms.where((evidence >= training.min_evidence) & (lift >= training.min_lift))
-    surest = sure.orderBy(evidence.desc(), "term").limit(training.max_terms)
-    return _without_outweighed(dict(surest.select("term", F.sqrt(F.log(lift))).collect()))
+    return _without_outweighed(dict(sorted(sure.select("term", F.sqrt(F.log(lift))).collect())))
 
 
 def _without_outweighed(weights: dict[str, float]) -> dict[str, float]:
@@ -111,11 +109,11 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _exceptions(examples: DataFrame, lexicon: Lexicon, limit: int) -> tuple[str, ...]:
+def _exceptions(examples: DataFrame, lexicon: Lexicon) -> tuple[str, ...]:
     """Matched words, alone or with a neighbour, that several clean examples have and no toxic one."""
     phrases = examples.mapInArrow(partial(_hit_phrases, lexicon), "phrase string, label int").groupBy("phrase")
     innocent = phrases.agg(F.count("*").alias("texts"), F.max("label").alias("toxic")).where("texts > 1 AND toxic = 0")
-    return tuple(row.phrase for row in innocent.orderBy(F.desc("texts"), "phrase").take(limit))
+    return tuple(sorted(phrase for (phrase,) in innocent.select("phrase").collect()))
 
 
 def _hit_phrases(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,8 @@ import random
 import zlib
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from panelsmith.llm import jobs
 from panelsmith.llm.folding import folded_words
@@ -42,6 +44,23 @@ def test_terms_match_whole_words_outside_exceptions(text, hits):
     assert Matcher(LEXICON).hits(folded_words(text)) == hits
 
 
+@given(st.lists(st.sampled_from("dolt dolts river blockhead blockheads a wet sock dries".split()), max_size=14))
+def test_the_automaton_finds_what_trying_every_term_at_every_word_does(drawn):
+    own = folded_words(" ".join(drawn))
+
+    def places(phrase):
+        wanted = " ".join(folded_words(phrase))
+        for start in range(len(own)):
+            there = " ".join(own[start : (end := start + len(phrase.split()))])
+            if there == wanted or phrase.endswith("*") and there.startswith(wanted):
+                yield start, end
+
+    excepted = [place for phrase in LEXICON.exceptions for place in places(phrase)]
+    hits = [(term, start, end) for term in LEXICON.weights for start, end in places(term)]
+    counted = [hit for hit in hits if not any(start <= hit[1] and hit[2] <= end for start, end in excepted)]
+    assert sorted(Matcher(LEXICON).hits(own)) == sorted(counted)
+
+
 def test_scores_rise_with_hits_and_fall_with_length_and_odd_rows_score_zero(spark):
     texts = [f"{LONG_TEXT} dolt", f"{prose(1, 500)} dolt", f"{prose(1, 100)} dolt", f"{prose(1, 99)} dolt dolt"]
     scores = rows_of(score_toxicity(documents(spark, [*enumerate(texts), *ODD_ROWS]), LEXICON), "doc_id", "score")
@@ -81,5 +100,8 @@ def test_the_job_is_accurate_on_held_out_labels_and_never_learns_from_them(spark
     truth = {row["doc_id"]: row["toxic"] for row in labelled if row["quality"] or not row["toxic"]}
     outcomes = [(truth[doc_id], guess) for doc_id, held_out, _, guess, _ in scores if held_out and doc_id in truth]
     assert outcomes.count((1, 1)) > 30 * (outcomes.count((1, 0)) + outcomes.count((0, 1)))
+    marks = {row["doc_id"]: row["toxic"] for row in labelled}
+    outcomes = [(marks[doc_id], guess) for doc_id, held_out, _, guess, _ in scores if held_out and doc_id in marks]
+    assert outcomes.count((1, 1)) > max(9 * outcomes.count((1, 0)), 30 * outcomes.count((0, 1)))
     flipped = with_flipped_labels(large_corpus, tmp_path, "toxic", {row[0] for row in scores if row[1]})
     assert rows_of(jobs.toxicity_scores(spark, flipped)) == scores
