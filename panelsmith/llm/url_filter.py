@@ -29,10 +29,8 @@ PUBLIC_SUFFIXES = tuple(
     "edu.au github.io gov.au gov.uk ne.jp net.au or.jp org.au org.uk".split()
 )
 
-# The bounds of a prior's strength, in pages.
-WEAKEST_PRIOR, FIRMEST_PRIOR = 2.0, 200.0
-# A group is one draw from its prior however many pages it has, so it speaks for its siblings with this many at most.
-MAX_SAY = 20
+# How alike the pages of a group are if its share of bad ones is drawn uniformly. Every fit starts from this.
+UNIFORM_CORRELATION = 1 / 3
 
 
 class Rule(NamedTuple):
@@ -60,8 +58,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), reputation: Reputat
     posterior mean ``bad_share`` of the host with its lower bound ``bad_share_bound``.
 
     Reputation ignores a host's user name, port and final dot. A null URL, or one without ``://``, has an empty host
-    and path, and the empty host earns a reputation like any other. Repeated rows count each time. Without any
-    labelled page only rules block. Other columns are ignored, and no rows give no rows.
+    and path, and the empty host earns a reputation like any other. A very long URL is judged whole, and repeated
+    rows count each time. Without any labelled page only rules block. Other columns are ignored, and no rows give no
+    rows.
     """
     rule = _longest_rule(rules)
     parsed = materialize(_parsed(pages, reputation.public_suffixes))
@@ -74,42 +73,63 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), reputation: Reputat
 
 
 def _site_reputations(parsed: DataFrame, confidence: float) -> DataFrame:
-    """Per ``site``: its ``pages``, and the posterior mean and lower bound of its share of bad ones."""
+    """Per ``site``: its ``pages``, and the posterior mean and lower bound of its share of bad ones.
+
+    The groups' weights and the priors' strengths depend on each other, so a rough fit provides the weights.
+    """
     counts = F.count("*").alias("pages"), F.count("bad").alias("n"), F.count_if("bad").alias("k")
-    tallies = [materialize(parsed.groupBy(*LEVELS).agg(*counts))]
-    said_n, said_k = (F.col(name) * MAX_SAY / F.greatest("n", F.lit(MAX_SAY)) for name in "nk")
-    for depth in (2, 1):
-        sums = F.count("*").alias("children"), F.sum(said_n).alias("n"), F.sum(said_k).alias("k")
-        tallies.insert(0, materialize(tallies[0].groupBy(*LEVELS[:depth]).agg(*sums)))
+    sites = materialize(parsed.groupBy(*LEVELS).agg(*counts))
+    _, rough = _shrunk(sites, [UNIFORM_CORRELATION] * len(LEVELS))
+    share = F.col("alpha") / F.col("mass")
+    bound = F.lit(0.0) if sites.where("n > 0").isEmpty() else _beta_lower_bound(share, F.col("mass"), confidence)
+    return _shrunk(sites, rough)[0].select("site", "pages", share.alias("bad_share"), bound.alias("bad_share_bound"))
 
-    n, k = tallies[0].agg(F.sum(said_n), F.sum(said_k)).first()
-    level = tallies[0].withColumn("prior", F.lit(((k or 0) + 0.5) / ((n or 0) + 1)))
-    for depth, children in enumerate(tallies[1:], 1):
-        alpha, mass = _posterior(level)
-        keys = list(LEVELS[:depth])
-        parents = level.select(*keys, F.col("children").alias("siblings"), alpha.alias("alpha"), mass.alias("mass"))
-        # A group's own pages are taken out of its prior, or they would count twice.
-        prior = (F.col("alpha") - said_k) / (F.col("mass") - said_n)
-        prior = F.greatest(F.least(prior, F.lit(1 - 1e-9)), F.lit(1e-9))
-        level = materialize(attach(children, parents, keys, "siblings").select(*children.columns, prior.alias("prior")))
 
-    alpha, mass = _posterior(level)
-    bound = _beta_lower_bound(alpha / mass, mass, confidence) if n else F.lit(0.0)
-    return level.select("site", "pages", (alpha / mass).alias("bad_share"), bound.alias("bad_share_bound"))
+def _shrunk(sites: DataFrame, correlations: Sequence[float]) -> tuple[DataFrame, list[float]]:
+    """The sites with their posterior ``alpha`` and ``mass``, and the correlations found at each level."""
 
+    def said(depth: int) -> tuple[Column, Column]:
+        """A group speaks for its siblings with as many independent pages as would be equally precise."""
+        inflation = 1 + F.greatest(F.col("n") - 1, F.lit(0)) * correlations[depth]
+        return F.col("n") / inflation, F.col("k") / inflation
 
-def _posterior(level: DataFrame) -> tuple[Column, Column]:
-    """Each group's beta posterior, as alpha and alpha + beta. The prior's strength is fitted by moments.
+    tallies = [sites]
+    for depth in (2, 1):
+        sums = F.count("*").alias("children"), *(F.sum(own).alias(name) for name, own in zip("nk", said(depth)))
+        tallies.insert(0, materialize(tallies[0].groupBy(*LEVELS[:depth]).agg(*sums)))
 
-    Beta-binomial counts vary ``1 + (n - 1) / (strength + 1)`` times as much as binomial ones.
+    n, k = tallies[0].agg(*map(F.sum, said(0))).first()
+    overall = {"prior": F.lit(((k or 0) + 0.5) / ((n or 0) + 1)), "doubt": F.lit(1 / ((n or 0) + 2))}
+    level, found = tallies[0].withColumns(overall), []
+    for depth, groups in enumerate(tallies):
+        if keys := list(LEVELS[:depth]):
+            parents, (said_n, said_k) = level.selectExpr(*keys, "children AS siblings", "alpha", "mass"), said(depth)
+            # A group's own pages are taken out of its prior, or they would count twice.
+            others = F.col("mass") - said_n
+            prior = F.greatest(F.least((F.col("alpha") - said_k) / others, F.lit(1 - 1e-9)), F.lit(1e-9))
+            inherited = {"prior": prior, "doubt": 1 / (others + 1)}
+            level = materialize(attach(groups, parents, keys, "siblings").withColumns(inherited))
+        alpha, mass, correlation = _posterior(level, F.col("doubt"))
+        level = level.withColumns({"alpha": alpha, "mass": mass})
+        found.append(correlation)
+    return level, found
+
+
+def _posterior(level: DataFrame, doubt: Column | float = 0.0) -> tuple[Column, Column, float]:
+    """Each group's beta posterior, as alpha and alpha + beta, and the correlation of its pages, fitted by moments.
+
+    Beta-binomial counts vary ``1 + (n - 1) * correlation`` times as much as binomial ones. The ``doubt`` about a
+    prior's centre adds to that, so it weakens the prior but is no part of the correlation that is returned. One
+    imaginary group from the uniform prior keeps a few groups from making the prior worthless or immovable.
     """
     n, k, prior = F.col("n").cast("double"), F.col("k"), F.col("prior")
-    variance, weight = prior * (1 - prior), F.least(n - 1, F.lit(MAX_SAY))
+    variance, weight = prior * (1 - prior), (n - 1) / (1 + (n - 1) * UNIFORM_CORRELATION)
     excess = ((k - n * prior) ** 2 / n - variance) / (n - 1)
-    (correlation,) = level.where("n > 1").agg(F.sum(weight * excess) / F.sum(weight * variance)).first()
-    strength = WEAKEST_PRIOR if correlation is None else 1 / max(round(correlation, 9), 1e-9) - 1
-    strength = min(max(strength, WEAKEST_PRIOR), FIRMEST_PRIOR)
-    return k + strength * prior, n + strength
+    shares = (F.sum(weight * part) / F.sum(weight * variance) for part in (excess, excess - variance * doubt))
+    groups, *seen = level.where("n > 1").agg(F.count("*"), *shares).first()
+    total, own = ((groups * min(max(round(x or 0, 9), 0), 1) + UNIFORM_CORRELATION) / (groups + 1) for x in seen)
+    strength = 1 / total - 1
+    return k + strength * prior, n + strength, own
 
 
 def _beta_lower_bound(mean: Column, mass: Column, confidence: float) -> Column:

@@ -35,6 +35,23 @@ def test_the_job_applies_the_longest_rule(spark, sample_study):
     assert rows_of(verdicts, *COLUMNS) == sorted(expected) and not runs_python(verdicts)
 
 
+def test_the_job_blocks_a_host_by_the_labels_of_its_documents(spark, tmp_path):
+    hosts = ["junk.net", "rude.net", *(f"fine{number}.net" for number in range(8))]
+    urls = [(number, f"http://{hosts[number % 10]}/en/{number}?page=2") for number in range(400)]
+    marks = [(number, int(number % 10 != 0), int(number % 10 == 1)) for number in range(300)]
+    local_frame(spark, urls, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    local_frame(spark, marks, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    blocked = jobs.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'")
+    assert rows_of(blocked, "page_id") == [(number,) for number in range(400) if number % 10 < 2]
+
+
+def test_of_equally_long_rules_the_first_wins(spark):
+    rules = [Rule("allow", "a.org", "/x"), Rule("block", "org", "/xyz")]
+    page = local_frame(spark, [("a.org", "/xyz")], "host string, path string")
+    winners = page.select(*(url_filter._longest_rule(order)["verdict"] for order in (rules, rules[::-1])))
+    assert tuple(winners.first()) == ("allow", "block")
+
+
 def test_odd_urls_without_any_outcome(spark):
     urls = [
         *(None, "", "example.org/es/", "://", "http://example.org", "http://example.org?/es/", "x://a.ORG/#/es/"),
