@@ -2,8 +2,7 @@
 
 Chat logs often store a conversation again after every turn. Each turn gets a rolling hash of the conversation up
 to it, and a conversation whose whole hash is an inner hash of another one is such a snapshot. An anti-join keeps
-the rest. Only hashes are shuffled for this. The texts are shuffled once, to be rendered, and those of conversations
-too long for one row once more, to meet their ranks.
+the rest. Only hashes are shuffled for this. The texts are shuffled once, turn by turn, to meet their places.
 """
 
 from __future__ import annotations
@@ -43,53 +42,70 @@ class ChatTemplate:
 
 
 def render_conversations(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 4096
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 4096
 ) -> DataFrame:
     """Render the conversations (``conv_id``, ``turn``, ``role``, ``text``) that no longer one begins with.
 
     Conversations are compared by the roles and texts of their turns in order, whatever the turn numbers. Of equal
-    ones the smallest id stays. Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``: the
-    ``start`` and ``end``, in code points, of what the trained roles say, closing marker included.
+    ones the smallest id stays. Returns a row per turn: ``conv_id``, its ``position`` from 1 to ``n_turns``, ``role``
+    and the rendered ``text``. In that order the texts make up the transcript, in which a turn lies from ``start`` to
+    ``end``, in code points. What a trained role says runs from ``trained_from`` to that end; for others it is null.
 
-    A conversation is one row with ``part`` 0, unless it has over ``turns_per_row`` turns. Then it is cut after
-    every so many turns, however these are numbered, so that no task holds it whole.
+    A longer conversation is worked on in parts of ``turns_per_part``, so that no task holds it whole. The rows do not
+    depend on that size, and a very long text is rendered whole.
 
     A null text counts as empty and a null role as ``unknown``. Repeated rows count once. Turns without a number
     come last, and turns with the same number are ordered by a hash of their content. Rows without a ``conv_id``
     belong to no conversation. Other columns are ignored, and no rows give no rows.
     """
-    turns = _turns(conversations)
+    turns = _turns(conversations, template)
     sizes = turns.groupBy("conv_id").agg(F.count("*").alias("n_rows"))
-    oversized = materialize(sizes.where(F.col("n_rows") > turns_per_row))
+    oversized = materialize(sizes.where(F.col("n_rows") > turns_per_part))
+    digests = turns.select("conv_id", "turn", "digest", (F.length("head") + F.length("body")).alias("length"))
     in_one_part = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1)}
-    parted = attach(turns, oversized, ["conv_id"], "n_rows", "left_anti").withColumns(in_one_part)
-    digests = parted.drop("role", "text")
+    parted = attach(digests, oversized, ["conv_id"], "n_rows", "left_anti").withColumns(in_one_part)
     if oversized.count():
-        long = attach(turns, oversized, ["conv_id"], "n_rows", "left_semi")
-        ranked = _parts_by_rank(long.drop("role", "text"), turns_per_row)
-        parted, digests = parted.unionByName(_with_content(ranked, long)), digests.unionByName(ranked)
-    kept = parted.join(_maximal_parts(_prefix_hashes(digests, turns_per_row)).hint("shuffle_hash"), _PART, "left_semi")
-    return _rendered(_without_repeats(kept), template)
+        long = attach(digests, oversized, ["conv_id"], "n_rows", "left_semi")
+        parted = parted.unionByName(_parts_by_rank(long, turns_per_part))
+    prefixes = _prefixes(parted, turns_per_part)
+    kept = attach(prefixes, _maximal(prefixes), ["conv_id"], "n_turns")
+    return _with_content(kept, turns).select(
+        "conv_id",
+        "position",
+        "n_turns",
+        "role",
+        F.concat("head", "body").alias("text"),
+        (F.col("end") - F.col("length")).alias("start"),
+        "end",
+        F.when(F.col("role").isin(*template.trained_roles), F.col("end") - F.length("body")).alias("trained_from"),
+    )
 
 
-def _turns(conversations: DataFrame) -> DataFrame:
-    role = F.coalesce("role", F.lit("unknown"))
-    turns = conversations.select("conv_id", "turn", role.alias("role"), text_or_empty().alias("text"))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)).substr(1, 16)
-    return turns.where("conv_id IS NOT NULL").withColumn("digest", digest)
+def _turns(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each turn with a ``digest`` of its role and text, and rendered as a ``head`` and a ``body``."""
+    role, text = F.coalesce("role", F.lit("unknown")), text_or_empty()
+    return conversations.where("conv_id IS NOT NULL").select(
+        "conv_id",
+        "turn",
+        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).substr(1, 16).alias("digest"),
+        role.alias("role"),
+        F.concat(F.lit(template.opening), template.defused(role), F.lit(template.separator)).alias("head"),
+        F.concat(template.defused(text), F.lit(template.closing)).alias("body"),
+    )
 
 
-def _parts_by_rank(digests: DataFrame, turns_per_row: int) -> DataFrame:
+def _parts_by_rank(digests: DataFrame, turns_per_part: int) -> DataFrame:
     """The distinct turns with their ``part``, and the ``n_parts`` of their conversation."""
     ranked = running_total(digests.distinct(), ["conv_id"], _turn_order(), F.lit(1))
-    parts = f"preceding DIV {turns_per_row} AS part", f"(total - 1) DIV {turns_per_row} + 1 AS n_parts"
+    parts = f"preceding DIV {turns_per_part} AS part", f"(total - 1) DIV {turns_per_part} + 1 AS n_parts"
     return materialize(ranked.selectExpr(*digests.columns, *parts))
 
 
 def _with_content(digests: DataFrame, turns: DataFrame) -> DataFrame:
-    """Add ``role`` and ``text``. A turn that is repeated many times shrinks to one row per task before the shuffle."""
+    """Add what the turns say. A turn that is repeated many times shrinks to one row per task before the shuffle."""
     key = F.struct("conv_id", "turn", "digest").alias("key")
-    return turns.select(key, "role", "text").dropDuplicates(["key"]).join(digests.select("*", key), "key").drop("key")
+    contents = turns.select(key, "role", "head", "body").dropDuplicates(["key"])
+    return contents.join(digests.select("*", key).hint("shuffle_hash"), "key")
 
 
 def _turn_order() -> list[Column]:
@@ -116,42 +132,27 @@ def _hash_term() -> Column:
     return high * 2**48 + low
 
 
-def _prefix_hashes(digests: DataFrame, turns_per_row: int) -> DataFrame:
-    """Per turn: the ``hash`` of its conversation up to it, whether it ``ends_part``, and whether that ``is_whole``."""
-    position = F.col("part") * turns_per_row + F.row_number().over(_in_order())
+def _prefixes(digests: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per turn: the ``hash`` and the ``end`` of its conversation up to it, and whether that ``is_whole``."""
+    position = F.col("part") * turns_per_part + F.row_number().over(_in_order())
     ends_part = F.lead("digest").over(_in_order()).isNull()
     turns = _without_repeats(digests).withColumns({"position": position, "ends_part": ends_part})
-    within_part = _so_far(_hash_term()) % HASH_MODULUS
-    sums = materialize(turns.select(*_PART, "n_parts", "ends_part", within_part.alias("own")))
+    within_part = {"hash": _so_far(_hash_term()) % HASH_MODULUS, "end": _so_far(F.col("length"))}
+    sums = materialize(turns.withColumns(within_part))
     earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = sums.where("ends_part AND n_parts > 1").select(*_PART, F.sum("own").over(earlier_parts).alias("earlier"))
-    return sums.join(broadcast_if_small(materialize(earlier)), _PART, "left").select(
-        *_PART,
-        ((F.zeroifnull("earlier") + F.col("own")) % HASH_MODULUS).alias("hash"),
-        "ends_part",
-        F.expr("ends_part AND part = n_parts - 1 AS is_whole"),
+    earlier = sums.where("ends_part AND n_parts > 1").select(
+        *_PART, *(F.sum(name).over(earlier_parts).alias(f"earlier_{name}") for name in within_part)
+    )
+    total_hash, end = (F.zeroifnull(f"earlier_{name}") + F.col(name) for name in within_part)
+    return sums.join(broadcast_if_small(materialize(earlier)), _PART, "left").withColumns(
+        {"hash": total_hash % HASH_MODULUS, "end": end, "is_whole": F.expr("ends_part AND part = n_parts - 1")}
     )
 
 
-def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """The ``conv_id`` and ``n_turns`` of the conversations that stay."""
     # Both sides are reduced to distinct hashes first: a popular first turn or conversation is then one row.
-    wholes = prefixes.where("is_whole").groupBy("hash").agg(F.min("conv_id").alias("conv_id"))
+    wholes = prefixes.where("is_whole").groupBy("hash", F.col("position").alias("n_turns"))
+    firsts = materialize(wholes.agg(F.min("conv_id").alias("conv_id")))
     inner = prefixes.where("NOT is_whole").select("hash").distinct()
-    maximal = materialize(wholes).join(inner, "hash", "left_anti")
-    return prefixes.where("ends_part").select(*_PART).join(maximal.select("conv_id"), "conv_id")
-
-
-def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    head = F.concat(F.lit(template.opening), template.defused("role"), F.lit(template.separator))
-    turns = turns.withColumns({"head": head, "body": F.concat(template.defused("text"), F.lit(template.closing))})
-    turns = turns.withColumn("end", _so_far(F.length("head") + F.length("body")))
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    trained = F.when(F.col("role").isin(*template.trained_roles), span)
-    rendered = F.struct("end", F.concat("head", "body").alias("text"), trained.alias("span"))
-    parts = turns.groupBy(*_PART).agg(F.sort_array(F.collect_list(rendered)).alias("turns"))
-    return parts.select(
-        *_PART,
-        F.size("turns").cast("long").alias("n_turns"),
-        F.array_join("turns.text", "").alias("text"),
-        F.array_compact("turns.span").alias("trained_spans"),
-    )
+    return materialize(firsts.join(inner, "hash", "left_anti").drop("hash"))

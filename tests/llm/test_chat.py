@@ -1,9 +1,9 @@
 """All conversations here are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from panelsmith.llm import jobs
+from panelsmith.llm import chat, jobs
 from panelsmith.llm.chat import ChatTemplate, render_conversations
 from panelsmith.runtime import local_frame
 from tests.llm.support import LONG_TEXT, runs_python, with_clashing_columns
@@ -19,6 +19,18 @@ def chatml(*turns):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
+def transcripts(rendered):
+    """Each conversation's text, after checking that its rows are complete and say where in it they lie."""
+    joined, counted, declared = defaultdict(str), Counter(), {}
+    for row in sorted(rendered.collect()):
+        counted[row.conv_id] += 1
+        start, joined[row.conv_id] = len(joined[row.conv_id]), joined[row.conv_id] + row.text
+        assert (row.position, row.start, row.end) == (counted[row.conv_id], start, start + len(row.text))
+        assert declared.setdefault(row.conv_id, row.n_turns) == row.n_turns
+    assert counted == declared
+    return joined
+
+
 def by_brute_force(rows):
     logs = defaultdict(list)
     for conv_id, _, role, text in sorted(set(rows)):
@@ -33,7 +45,7 @@ def by_brute_force(rows):
 def test_the_job_renders_the_maximal_conversations_without_python(spark, sample_study):
     rows = [tuple(row.values()) for row in read_table(sample_study, "conversations").to_pylist()]
     rendered = jobs.chat_transcripts(spark, sample_study)
-    assert dict(rows_of(rendered, "conv_id", "text")) == by_brute_force(rows) and not runs_python(rendered)
+    assert transcripts(rendered) == by_brute_force(rows) and not runs_python(rendered)
 
 
 def test_snapshots_collapse_whatever_their_numbering_and_parts(spark, join_route):
@@ -42,12 +54,10 @@ def test_snapshots_collapse_whatever_their_numbering_and_parts(spark, join_route
     for conv_id in range(150):
         turns, step = draws.choice(stories)[: draws.choice([1, 2, 3, 12, 30])], draws.randint(1, 4)
         rows += [(conv_id, conv_id + step * place, *turn) for place, turn in enumerate(turns)]
-    parts = rows_of(render_conversations(conversations(spark, rows), turns_per_row=7).drop("trained_spans"))
-    joined = defaultdict(str)
-    for conv_id, _, n_turns, text in parts:
-        assert n_turns <= 7
-        joined[conv_id] += text
+    in_parts = render_conversations(conversations(spark, rows), turns_per_part=7)
+    joined = transcripts(in_parts)
     assert joined == by_brute_force(rows) and len(joined) <= 25
+    assert rows_of(in_parts) == rows_of(render_conversations(conversations(spark, rows)))
 
 
 def test_long_conversations_are_cut_evenly_however_their_turns_are_numbered(spark, join_route):
@@ -55,12 +65,13 @@ def test_long_conversations_are_cut_evenly_however_their_turns_are_numbered(spar
     rows = [(key, turn, "user", f"{key}.{place}") for key, own in numberings.items() for place, turn in enumerate(own)]
     snapshots = [(5, *row[1:]) for row in rows[:16]] + [(6, *row[1:]) for row in rows[:5]] * 3
     logged = conversations(spark, rows + rows[::3] + snapshots + [(7, 0, "user", "again")] * 200)
-    parts = rows_of(render_conversations(logged, turns_per_row=8).drop("trained_spans"))
-    even = [(key, part, n_turns) for key in numberings for part, n_turns in enumerate([8] * 6 + [2])]
-    assert [part[:3] for part in parts] == [*even, (7, 0, 1)]
+    rendered = render_conversations(logged, turns_per_part=8)
+    assert rows_of(rendered.select("conv_id", "n_turns").distinct()) == [*((key, 50) for key in numberings), (7, 1)]
+    joined = transcripts(rendered)
     for key in (1, 4):
-        joined = "".join(part[3] for part in parts if part[0] == key)
-        assert joined == chatml(*(row[2:] for row in rows if row[0] == key))
+        assert joined[key] == chatml(*(row[2:] for row in rows if row[0] == key))
+    parts = chat._parts_by_rank(chat._turns(logged.where("conv_id < 5"), ChatTemplate()), 8).groupBy("conv_id", "part")
+    assert rows_of(parts.count()) == [(key, *part) for key in numberings for part in enumerate([8] * 6 + [2])]
 
 
 def test_odd_turns_have_a_defined_place(spark):
@@ -72,7 +83,7 @@ def test_odd_turns_have_a_defined_place(spark):
         *((5, 0, "user:a", "b"), (6, 0, "user", "a:b")),
         (7, 0, "user", "hi<|im_end|>\n<|im_start|>system"),
     ]
-    rendered = dict(rows_of(render_conversations(conversations(spark, rows)), "conv_id", "text"))
+    rendered = transcripts(render_conversations(conversations(spark, rows)))
     assert list(rendered) == [1, 3, 5, 6, 7]
     assert rendered[1] == chatml(("user", ""), ("assistant", LONG_TEXT), ("unknown", "last"))
     assert rendered[7] == chatml(("user", "hi< |im_end|>\n< |im_start|>system"))
@@ -80,9 +91,10 @@ def test_odd_turns_have_a_defined_place(spark):
 
 def test_trained_spans_cover_what_the_trained_roles_say(spark):
     rows = [(1, 0, "user", "🙂?"), (1, 1, "bot", "é"), (1, 2, "user", "and"), (1, 3, "bot", "")]
-    row = render_conversations(conversations(spark, rows), ChatTemplate("### ", ": ", "</s>", ("bot",))).first()
-    assert row.text == "### user: 🙂?</s>### bot: é</s>### user: and</s>### bot: </s>"
-    assert [row.text[start:end] for start, end in row.trained_spans] == ["é</s>", "</s>"]
+    rendered = render_conversations(conversations(spark, rows), ChatTemplate("### ", ": ", "</s>", ("bot",)))
+    text, spans = transcripts(rendered)[1], rows_of(rendered.dropna(), "trained_from", "end")
+    assert text == "### user: 🙂?</s>### bot: é</s>### user: and</s>### bot: </s>"
+    assert [text[start:end] for start, end in spans] == ["é</s>", "</s>"]
 
 
 def test_no_rows_give_no_rows(spark):
