@@ -1,25 +1,28 @@
 """Finding benchmark items in training texts, also where they were edited or paraphrased.
 
-One pass counts the benchmark's words in the whole corpus, which tells its rare n-grams from those that occur by
-chance. A second pass joins the corpus to the rare ones and aligns the passage around each hit with its item, word
-by word, by the Smith-Waterman algorithm. The join is a lookup inside the tasks, so no text is ever shuffled.
+One pass counts the words of the whole corpus, and the seeds of all items are chosen once from these counts. A second
+pass joins the corpus to the seeds and aligns the passage around each hit with its item, word by word, by the
+Smith-Waterman algorithm. The join is a lookup inside the tasks, so no text is ever shuffled. A large benchmark takes
+that pass once per block, which changes no result.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.llm.corpus import row_key, text_hash, text_or_empty, texts_of, unused_name
 from panelsmith.llm.joins import attach
-from panelsmith.llm.words import Ragged, ngram_hashes, split_words, text_batches, text_slices
+from panelsmith.llm.seeds import SHAPES, Seeding, bucket_of, hashed_words, rows_holding, seed_hashes, seeded_items
+from panelsmith.llm.words import Ragged, text_slices
 from panelsmith.runtime import materialize, stack
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -27,10 +30,6 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # A benchmark is sent to the tasks in blocks of about this many characters, one block after another.
 BLOCK_CHARACTERS = 16_000_000
 
-# Latin-1, general and CJK punctuation and spaces, and the same for ASCII as a byte translation.
-_WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
-
 _MATCHES = "array<struct<similarity: double, item_id: long, score: long, start_word: long, end_word: long>>"
 _MATCH = pa.struct(
     [("similarity", pa.float64()), *((name, pa.int64()) for name in ("item_id", "score", "start_word", "end_word"))]
@@ -39,16 +38,13 @@ _MATCH = pa.struct(
 
 @dataclass(frozen=True)
 class Matching:
-    """What makes a seed rare and an alignment a copy.
+    """Which seeds are looked up, and what makes an alignment around one a copy.
 
-    A seed is rare if, by the frequencies of its words, it is expected at most ``max_seed_chance`` times per word
-    of the corpus, over all items that have it. The rarer half of each item's n-grams are seeds in any case.
-    An alignment must score as much as ``min_similarity`` of the item's words copied verbatim, but as much as
-    ``min_words`` at least (or the whole item, if shorter), and ``enough_words`` always suffice.
+    It must score as much as ``min_similarity`` of the item's words copied verbatim, but as much as ``min_words`` at
+    least (or the whole item, if shorter), and never more than ``enough_words``.
     """
 
-    seed_words: int = 3
-    max_seed_chance: float = 1e-7
+    seeding: Seeding = Seeding()
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -64,9 +60,10 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, matching
     first, the best alignment with each item found: ``similarity`` (1 for a verbatim copy), ``item_id``, ``score``,
     and the passage from ``start_word`` up to ``end_word``.
 
-    Null and empty texts match nothing, and neither do items shorter than a seed. Rows with a null or repeated id
-    are judged on their own; repeated items count once. Other columns are ignored. Without items every document is
-    clean, and no documents give no rows.
+    Equally similar matches come by falling ``item_id``. Null and empty texts match nothing, and a very long one is
+    searched whole. Items without a seed match nothing either; see :func:`~panelsmith.llm.seeds.seeded_items`. Rows
+    with a null or repeated id are judged on their own; repeated items count once. Other columns are ignored. Without
+    items every document is clean, and no documents give no rows.
     """
     rows = with_benchmark_matches(texts_of(documents), benchmark, "matches", matching)
     return rows.select("doc_id", text_hash(), (F.size("matches") > 0).alias("contaminated"), "matches")
@@ -81,10 +78,10 @@ def with_benchmark_matches(
     takes one, for the stored matches with all blocks but the last.
     """
     matches, earlier = F.array().cast(_MATCHES), []
-    for number, block in enumerate(_benchmark_blocks(benchmark)):
+    for number, block in enumerate(_benchmark_blocks(seeded_items(benchmark, documents, matching.seeding))):
         if number:
             earlier.append(materialize(documents.select(row_key().alias("row"), F.explode(matches).alias("match"))))
-        matches = _matches_with(SeedIndex(block, texts_of(documents), matching))
+        matches = _matches_with(SeedIndex(block, matching))
     row, more, weight = (unused_name(documents, f"{name}_{purpose}") for purpose in ("row", "more", "weight"))
     if earlier:
         by_row = stack(earlier).groupBy("row").agg(F.collect_set("match"), F.count("*")).toDF(row, more, weight)
@@ -93,13 +90,6 @@ def with_benchmark_matches(
     return documents.withColumn(name, F.sort_array(matches, asc=False)).drop(row, more, weight)
 
 
-def plain_words(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, Ragged]:
-    """The lower-cased words between white space and punctuation, coded as by :func:`split_words`."""
-    lowered = Ragged.from_strings(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_SEPARATORS, " ")))
-    spaced = np.frombuffer(lowered.values.tobytes().translate(_ASCII_SEPARATORS), np.uint8)
-    return split_words(Ragged(spaced, lowered.offsets).to_binary().view(pa.string()), vocabulary)
-
-
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """The score of the best local alignment, and the number of passage words up to its end."""
     gaps = GAP * np.arange(len(passage) + 1)
@@ -113,58 +103,43 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 class SeedIndex:
-    """The items of a benchmark block, and the places in them of every rare n-gram."""
-
-    def __init__(self, block: list[tuple[int, str]], texts: DataFrame, matching: Matching):
-        self.matching = matching
-        self.item_ids, item_texts = zip(*block)
-        self.vocabulary, self.items = plain_words(pa.array(item_texts, pa.string()))
-        counts = _word_counts(texts, self.vocabulary)
-        frequencies = (counts[:-1] + 1) / (counts.sum() + len(counts))
-        places, hashes = self._ngrams(self.items)
-        _, distinct, repeats = np.unique(hashes, return_inverse=True, return_counts=True)
-        chances = repeats[distinct].astype(float)
-        for shift in range(matching.seed_words):
-            chances *= frequencies[self.items.values[places + shift]]
-        by_item = Ragged(chances, np.searchsorted(places, self.items.offsets))
-        medians = np.array([np.median(own) if len(own) else 0 for own in by_item])
-        rare = np.flatnonzero(chances <= np.maximum(medians, matching.max_seed_chance)[by_item.owners])
-        rare = rare[np.argsort(hashes[rare])]
-        self.seeds, per_seed = np.unique(hashes[rare], return_counts=True)
-        self.seed_places = Ragged.from_lengths(places[rare], per_seed)
+    """The items of a benchmark block, and the places in them of every seed."""
+
+    def __init__(self, block: pa.Table, matching: Matching):
+        self.matching, self.item_ids = matching, block["item_id"].to_pylist()
+        self.items, seeds = hashed_words(block["text"].combine_chunks()), block["seeds"].combine_chunks()
+        hashes, places = (column.to_numpy() for column in seeds.flatten().flatten())
+        self.seeds, per_seed = np.unique(hashes, return_counts=True)
+        uses = np.column_stack([seeds.value_parent_indices().to_numpy(), places])
+        self.uses = Ragged.from_lengths(uses[np.argsort(hashes)], per_seed)
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the fields of its best alignment with every item that it holds."""
-        _, words = plain_words(texts, self.vocabulary)
-        places, hashes = self._ngrams(words)
-        seeds = np.searchsorted(self.seeds, hashes)
-        hit = seeds < len(self.seeds)
-        hit[hit] = self.seeds[seeds[hit]] == hashes[hit]
-        hits = Ragged(np.column_stack([places[hit], seeds[hit]]), np.searchsorted(places[hit], words.offsets))
+        words, origins = hashed_words(texts), defaultdict(set)
+        for shape in SHAPES:
+            hashes = seed_hashes(words, shape)
+            places = np.flatnonzero(self._screen[bucket_of(hashes, self._screen_bits)])
+            seeds = np.searchsorted(self.seeds, hashes[places]) % len(self.seeds)
+            owners, inside = rows_holding(words, places, shape)
+            hits = np.column_stack([owners, places - words.offsets[owners], seeds])
+            for text, place, seed in hits[inside & (self.seeds[seeds] == hashes[places])].tolist():
+                for item, item_place in self.uses[seed].tolist():
+                    origins[text, item].add(place - item_place)
         found = [[] for _ in range(len(words))]
-        for text in np.flatnonzero(hits.lengths):
-            for item, origins in self._origins(hits[text], words.offsets[text]).items():
-                found[text].extend(self._align(words[text], item, sorted(origins)))
+        for (text, item), own in origins.items():
+            found[text].extend(self._align(words[text], item, sorted(own)))
         return found
 
-    def _ngrams(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The places and hashes of the n-grams that lie within one row and have only known words."""
-        n = self.matching.seed_words
-        usable = words.values >= 0
-        for shift in range(1, n):
-            usable[:-shift] &= words.values[shift:] >= 0
-            usable[(words.offsets - shift)[words.offsets >= shift]] = False
-        places = np.flatnonzero(usable)
-        return places, ngram_hashes(words.values, n)[places]
-
-    def _origins(self, hits: np.ndarray, first_word: int) -> dict[int, set[int]]:
-        """Per item, the words of a text at which its seeds say that a copy would begin."""
-        origins = defaultdict(set)
-        for place, seed in hits.tolist():
-            for item_place in self.seed_places[seed].tolist():
-                item = int(np.searchsorted(self.items.offsets, item_place, "right")) - 1
-                origins[item].add(int(place - first_word - item_place + self.items.offsets[item]))
-        return origins
+    @property
+    def _screen_bits(self) -> int:
+        return len(self.seeds).bit_length() + 4
+
+    @cached_property
+    def _screen(self) -> np.ndarray:
+        """The buckets that have a seed, which spare most words the search."""
+        screen = np.zeros(1 << self._screen_bits, bool)
+        screen[bucket_of(self.seeds, self._screen_bits)] = True
+        return screen
 
     def _align(self, text: np.ndarray, item: int, origins: list[int]) -> Iterator[tuple]:
         words = self.items[item]
@@ -191,33 +166,12 @@ def _passages(origins: list[int], item_words: int) -> list[list[int]]:
     return passages
 
 
-def _benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).where("text != ''")
-    block, size = {}, 0
-    for item_id, text in items.toLocalIterator():
-        if size >= BLOCK_CHARACTERS:
-            yield list(block)
-            block, size = {}, 0
-        block[item_id, text] = None
-        size += len(text)
-    if block:
-        yield list(block)
-
-
-def _word_counts(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """How often each word of the vocabulary occurs in all texts, and last, how often any other word does."""
-    size = len(vocabulary) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(size, np.int64)
-        for batch in text_batches(batches):
-            seen += np.bincount(plain_words(batch["text"], vocabulary)[1].values + 1, minlength=size)
-        yield pa.record_batch({"word": np.flatnonzero(seen) - 1, "n": seen[seen > 0]})
-
-    totals = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").sum("n").toArrow()
-    counts = np.zeros(size, np.int64)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return counts
+def _benchmark_blocks(seeded: DataFrame) -> Iterator[pa.Table]:
+    """The items in blocks, of which one at a time is collected."""
+    (size,) = seeded.agg(F.zeroifnull(F.sum(F.length("text")))).first()
+    n_blocks = math.ceil(size / BLOCK_CHARACTERS)
+    blocks = (seeded.where(F.pmod("item", F.lit(n_blocks)) == block).toArrow() for block in range(n_blocks))
+    return filter(len, blocks)
 
 
 def _matches_with(index: SeedIndex) -> Column:

@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -6,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelsmith.llm import decontamination, jobs
-from panelsmith.llm.decontamination import find_benchmark_passages, smith_waterman
+from panelsmith.llm.decontamination import Matching, find_benchmark_passages, smith_waterman
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, in_order, prose, with_clashing_columns, words
 from tests.support import read_table, rows_of
 
@@ -53,6 +54,50 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, monkeypatch,
     assert [tuple(row.matches[0]) for row in found if row.doc_id == 1] == [(1.0, 0, 90, 50, 95)]
 
 
+def edited(own, edit, period, draws):
+    """Replace, drop or follow by another word every ``period``-th word, or with a fraction, that share at random."""
+    changed = {"replace": lambda word: ["other"], "drop": lambda word: [], "insert": lambda word: [word, "extra"]}[edit]
+    chosen = [draws.random() < period if period < 1 else place % period == 0 for place in range(len(own))]
+    return [new for word, is_chosen in zip(own, chosen) for new in (changed(word) if is_chosen else [word])]
+
+
+def test_seeds_lose_few_of_the_copies_that_an_unseeded_alignment_accepts(spark, sample_study):
+    table, draws = read_table(sample_study, "benchmark"), random.Random(0)
+    items = {row["item_id"]: re.findall(r"[^\W_]+", row["text"].lower()) for row in table.to_pylist()}
+    edits = [(edit, period) for edit in ("replace", "drop", "insert") for period in (2, 3, 4, 0.2, 0.4)]
+    copies = [(edit, item, edited(own, *edit, draws)) for edit in edits for item, own in items.items()]
+    rows = [(-1, text) for text in read_table(sample_study, "documents")["text"].to_pylist()]
+    rows += [(number, " ".join(copy)) for number, (_, _, copy) in enumerate(copies)]
+    matches = find_benchmark_passages(documents(spark, rows), spark.createDataFrame(table))
+    found = set(rows_of(matches.where("doc_id >= 0").selectExpr("doc_id", "explode(matches.item_id)")))
+    outcomes = {edit: [] for edit in edits}
+    for number, (edit, item, copy) in enumerate(copies):
+        if smith_waterman(np.array(items[item]), np.array(copy))[0] >= Matching().required_score(len(items[item])):
+            outcomes[edit].append((number, item) in found)
+    assert min(np.mean(own) for own in outcomes.values()) >= 0.9
+    assert len(found) == sum(map(sum, outcomes.values()))
+
+
+def test_neither_blocks_nor_row_order_change_a_verdict(spark, monkeypatch):
+    passages = {"few": 5, "many": 200}
+    owners = [name for name, count in passages.items() for _ in range(count)]
+    items = [(number, " ".join(words(name, 14) + words(number, 30))) for number, name in enumerate(owners)]
+    quotes = [(count, " ".join(words(name, 14))) for name, count in passages.items()]
+    corpus = documents(spark, [(0, LONG_TEXT), *quotes])
+    whole = rows_of(find_benchmark_passages(corpus, benchmark(spark, items)))
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 10_000)
+    assert rows_of(find_benchmark_passages(corpus, benchmark(spark, items[::-1]))) == whole
+    assert [match.item_id for match in whole[1][-1]] == [4, 3, 2, 1, 0]
+
+
+def test_unspaced_scripts_and_rare_pairs_of_words_are_found(spark):
+    # The question and its edited copy are made up for this test.
+    items = [(1, "地球围绕太阳转一圈需要多长时间？"), (2, "Quorvex zalmithine"), (3, "so on")]
+    rows = [(1, "请问地球绕太阳转一圈需要多少时间呢"), (2, "on quorvex-zalmithine, and"), (3, LONG_TEXT + " so on" * 500)]
+    found = find_benchmark_passages(documents(spark, rows), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "matches.item_id") == [(1, [1]), (2, [2]), (3, [])]
+
+
 def test_an_item_that_most_documents_hold_is_still_found(spark):
     rows = [(number, " ".join(words(number, 5) + (ITEMS[0] if number % 4 else []))) for number in range(200)]
     found = find_benchmark_passages(documents(spark, rows), benchmark(spark, [(0, " ".join(ITEMS[0]))]))
