@@ -1,3 +1,6 @@
+import hashlib
+import random
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -39,6 +42,17 @@ def test_the_longest_text_or_the_smallest_id_stays(spark, prefer_longest, keeper
     ]
 
 
+def test_groups_are_those_of_comparing_all_pairs(spark):
+    draws = random.Random(0)
+    rows = [(number, "".join(draws.choices("aé \n\x0b\u00a0", k=draws.randint(0, 7)))) for number in range(500)]
+    contents, expected = [b"".join(text.encode().split()) for _, text in rows], []
+    for (doc_id, _), own in zip(rows, contents):
+        equals = [(-len(text), other) for (other, text), content in zip(rows, contents) if content == own]
+        _, keeper = min(equals)
+        expected.append((doc_id, keeper, len(equals), keeper == doc_id, hashlib.sha256(own).hexdigest()))
+    assert rows_of(exact_duplicate_groups(documents(spark, rows)).drop("text_hash")) == expected
+
+
 def test_a_crowd_of_copies_is_spread_and_the_texts_are_shuffled_once(spark):
     texts = texts_of(documents(spark, [(n, prose(n, 5) if n % 3 else "copy") for n in range(3000)]), text_hash())
     splitters = exact_duplicates._splitters(texts, " ")
