@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
-return those of their rows that stay, with all columns unchanged, and no rows give no rows. The quality and benchmark
-verdicts depend on a row's own text, so these two stages filter rows where they lie instead of joining verdicts back.
+return those of their rows that stay, with all columns unchanged, and no rows give no rows. Very long texts are judged
+whole. Once the quality model and the benchmark's seeds have been learnt from the corpus, a verdict needs only the row's
+own text, so these two stages filter rows where they lie instead of joining verdicts back.
 """
 
 from __future__ import annotations
