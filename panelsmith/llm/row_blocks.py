@@ -8,24 +8,28 @@ beside them. The result then has a grid of blocks, and each row block contribute
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from panelsmith.batches import to_matrix
+from panelsmith.batches import to_column, to_matrix
 from panelsmith.functions.expressions import constant
 from panelsmith.runtime import scratch_path
 from panelsmith.sources.filesystem import literal_glob
 
+_MATRICES = StructType().add("block", "long").add("matrix", MatrixUDT())
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -49,33 +53,28 @@ class RowBlocks:
     width: int
     stripes: int
 
-    def centred(self, mean: np.ndarray, stripe_of: Callable[[int], int]) -> BlockMatrix:
-        """The rows less ``mean``, each block in the stripe that its number gives. Rows of zeros fill short blocks."""
-        height, width, stripes = self.height, self.width, self.stripes
-
-        def placed(row: Row) -> tuple[tuple[int, int], DenseMatrix]:
-            values = np.frombuffer(row["values"]).reshape(-1, width) - mean
-            filled = np.pad(values, ((0, height - len(values)), (0, 0)))
-            return (row.block, stripe_of(row.block) % stripes), dense(filled)
-
-        blocks = self.rows.select("block", "values").rdd.map(placed)
-        # A product has about as many tasks as its larger factor has partitions.
-        if (lacking := stripes**2 - blocks.getNumPartitions()) > 0:
-            blocks = blocks.union(blocks.context.parallelize([], lacking))
-        return BlockMatrix(blocks, height, width, self.n_blocks * height, stripes * width)
+    def centred(self, mean: np.ndarray, blocks_per_turn: int = 1) -> BlockMatrix:
+        """The rows less ``mean``, their blocks dealt to the stripes in turn. Rows of zeros fill short blocks."""
+        blocks = self.rows.select("block", "values")
+        # A product has about as many tasks as its larger factor has partitions, so empty ones make up the number.
+        if (lacking := self.stripes**2 - blocks.rdd.getNumPartitions()) > 0:
+            empty = blocks.sparkSession.range(lacking, numPartitions=lacking).where("id < 0")
+            blocks = blocks.union(empty.select("id", F.lit(b"")))
+        matrices = blocks.mapInArrow(partial(_centre, mean, self.height), _MATRICES)
+        stripe = F.expr(f"block DIV {blocks_per_turn} % {self.stripes}")
+        placed, shape = matrices.select(F.struct("block", stripe), "matrix"), (self.height, self.width)
+        # The constructor makes this same call, but only after pickling every number of an RDD on its own.
+        matrix = callMLlibFunc("createBlockMatrix", placed, *shape, self.n_blocks * shape[0], self.stripes * shape[1])
+        return BlockMatrix(matrix, *shape)
 
     def on_diagonal(self, matrix: np.ndarray) -> BlockMatrix:
         """A right factor that applies a small matrix to every stripe."""
-        block, (height, width) = dense(matrix), matrix.shape
+        block, (height, width) = DenseMatrix(*matrix.shape, matrix.ravel(order="F")), matrix.shape
         stripes = self.rows.sparkSession.sparkContext.parallelize(range(self.stripes), self.stripes)
         blocks = stripes.map(lambda stripe: ((stripe, stripe), block))
         return BlockMatrix(blocks, height, width, self.stripes * height, self.stripes * width)
 
 
-def dense(values: np.ndarray) -> DenseMatrix:
-    return DenseMatrix(*values.shape, values.ravel(order="F"))
-
-
 def store_row_blocks(rows: DataFrame, width: int, blocking: Blocking) -> list[RowBlocks]:
     """Index ``label, vector`` rows into blocks where they lie, and store those. Only a count per task is collected."""
     spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "row-blocks")
@@ -107,6 +106,18 @@ def _pack(height: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({**{name: [value] for name, value in block.items()}, "labels": labels})
 
 
+def _centre(mean: np.ndarray, height: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block in MLlib's layout of a dense matrix that is stored row by row."""
+    layout = to_arrow_type(MatrixUDT())
+    for batch in batches:
+        for block, stored in zip(batch["block"].to_pylist(), batch["values"]):
+            values = np.frombuffer(stored.as_buffer()).reshape(-1, len(mean)) - mean
+            filled = to_column(np.pad(values, ((0, height - len(values)), (0, 0))).reshape(1, -1))
+            dense = {"type": [1], "numRows": [height], "numCols": [len(mean)], "values": filled, "isTransposed": [True]}
+            columns = [pa.array(dense.get(field.name, [None]), field.type) for field in layout]
+            yield pa.record_batch({"block": [block], "matrix": pa.StructArray.from_arrays(columns, type=layout)})
+
+
 def _rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of ``size``, but for the last."""
     rest = []

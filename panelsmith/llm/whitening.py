@@ -115,13 +115,12 @@ def _labelled_vectors(embeddings: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _scatter(blocks: RowBlocks, mean: np.ndarray) -> np.ndarray:
     """The two factors deal their blocks differently, so every block of the product is the scatter of a share."""
-    stripes = blocks.stripes
-    left, right = blocks.centred(mean, lambda block: block), blocks.centred(mean, lambda block: block // stripes)
-    return left.transpose().multiply(right).blocks.map(lambda share: share[1].toArray()).treeReduce(np.add)
+    shares = blocks.centred(mean).transpose().multiply(blocks.centred(mean, blocks_per_turn=blocks.stripes))
+    return shares.blocks.map(lambda share: share[1].toArray()).treeReduce(np.add)
 
 
 def _projected(blocks: RowBlocks, whitening: Whitening) -> DataFrame:
-    centred = blocks.centred(whitening.sums / whitening.n_rows, lambda block: block)
+    centred = blocks.centred(whitening.sums / whitening.n_rows)
     product = centred.multiply(blocks.on_diagonal(whitening.axes / np.sqrt(whitening.variances)))
     values = product.blocks.map(lambda placed: (placed[0][0], placed[1].toArray().tobytes()))
     # Spark takes an array for one value when it estimates sizes, and might broadcast the labels.

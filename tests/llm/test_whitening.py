@@ -90,8 +90,7 @@ def test_the_error_of_rows_that_are_not_white_is_reported(spark):
 def test_both_products_are_spread_evenly_over_many_tasks(spark):
     rows = spark.range(0, 640, numPartitions=2).selectExpr("id AS label", "array(double(id), 1d) AS vector")
     (blocks,) = store_row_blocks(rows, 2, Blocking(block_values=20, task_values=80))
-    stripes = blocks.stripes
-    left, right = (blocks.centred(np.zeros(2), lambda block, step=step: block // step) for step in (1, stripes))
+    left, right = (blocks.centred(np.zeros(2), blocks_per_turn) for blocks_per_turn in (1, blocks.stripes))
     shares = left.transpose().multiply(right).blocks.map(lambda share: share[1][1, 1]).glom().collect()
     projected = left.multiply(blocks.on_diagonal(np.eye(2))).blocks.glom().map(len).collect()
     assert sum(map(sum, shares)) == 640 and max(map(sum, shares)) <= 40 and max(projected) <= 4
