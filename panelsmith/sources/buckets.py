@@ -33,27 +33,32 @@ def store_by_sample(rows: DataFrame, shuffled: bool = False) -> DataFrame:
     Spark skips the shuffle for this where it sees that the rows come from one by sample. If they do and it cannot
     see so, pass ``shuffled``.
     """
+    return store_in_buckets(rows if shuffled else rows.repartition(bucket_count(rows.sparkSession), SAMPLE), SAMPLE)
+
+
+def store_in_buckets(rows: DataFrame, key: str, **options: str) -> DataFrame:
+    """Keep rows in the shared folder, bucketed by any ``key``. Each task writes a file per bucket that it holds."""
     spark = rows.sparkSession
-    path, n_buckets = scratch_path(spark, "by-sample"), bucket_count(spark)
-    save_buckets(spark, n_buckets, (rows if shuffled else rows.repartition(n_buckets, SAMPLE)).write, path)
-    return open_buckets(spark, n_buckets, rows.schema, path)
+    path, n_buckets = scratch_path(spark, f"by-{key}"), bucket_count(spark)
+    save_buckets(spark, n_buckets, rows.write.options(**options), path, key)
+    return open_buckets(spark, n_buckets, rows.schema, path, key)
 
 
-def save_buckets(spark: SparkSession, n_buckets: int, writer: DataFrameWriter, path: str) -> None:
+def save_buckets(spark: SparkSession, n_buckets: int, writer: DataFrameWriter, path: str, key: str = SAMPLE) -> None:
     """Write to a new folder, with each row's bucket in the name of its file."""
     with _catalog_name(spark) as name:
-        bucketed = writer.format("parquet").option(_EXPANDS_PATTERNS, False).bucketBy(n_buckets, SAMPLE)
+        bucketed = writer.format("parquet").option(_EXPANDS_PATTERNS, False).bucketBy(n_buckets, key)
         bucketed.saveAsTable(name, path=Folder(spark, path).qualified())
 
 
-def open_buckets(spark: SparkSession, n_buckets: int, schema: StructType, path: str) -> DataFrame:
+def open_buckets(spark: SparkSession, n_buckets: int, schema: StructType, path: str, key: str = SAMPLE) -> DataFrame:
     """Read what :func:`save_buckets` wrote, in this session or any other."""
     location = Folder(spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
             f"OPTIONS (recursiveFileLookup true, {_EXPANDS_PATTERNS} false) "
-            f"CLUSTERED BY ({SAMPLE}) INTO {n_buckets} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY ({key}) INTO {n_buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name)
 
