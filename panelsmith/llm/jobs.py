@@ -17,7 +17,7 @@ from panelsmith.llm.exact_duplicates import exact_duplicate_groups
 from panelsmith.llm.joins import attach
 from panelsmith.llm.lexicon_learning import learn_lexicon
 from panelsmith.llm.near_duplicates import near_duplicate_classes
-from panelsmith.llm.packing import pack_documents
+from panelsmith.llm.packing import assemble_sequences, pack_documents, sequence_pieces
 from panelsmith.llm.periodic_runs import collapse_periodic_runs
 from panelsmith.llm.quality import classify_quality
 from panelsmith.llm.secret_scan import PATTERNS, scan_secrets
@@ -29,6 +29,7 @@ from panelsmith.llm.warc import read_archives, write_archives
 from panelsmith.llm.whitening import Whitening, fit_whitening, identity_error, is_finite_vector, whiten
 from panelsmith.llm.words import Ragged
 from panelsmith.runtime import materialize, scratch_path
+from panelsmith.sources.filesystem import literal_glob
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
@@ -106,9 +107,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(attach(pages, outcomes, ["number"], "count"), URL_RULES)
 
 
-def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens, and list every piece with its place and checksum."""
-    return pack_documents(read_corpus_table(spark, data_dir, "documents"), standard_encoder(spark), with_ids=False)
+def packing_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as padded sequences of 2,048 tokens, and list from these every piece's place and checksum."""
+    path = output_dir or scratch_path(spark, "sequences")
+    sequences = packed_sequences(read_corpus_table(spark, data_dir, "documents"))
+    sequences.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
+    return sequence_pieces(spark.read.parquet(literal_glob(path))).drop("ids")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +206,10 @@ def standard_encoder(spark: SparkSession) -> Encoder:
     return Encoder(spark, tokenizer_path(TOKENIZER), END_ID)
 
 
-def packed_pieces(documents: DataFrame) -> DataFrame:
-    """The pieces of the packed documents with their ``ids`` and a checksum of these."""
-    return pack_documents(documents, standard_encoder(documents.sparkSession))
+def packed_sequences(documents: DataFrame) -> DataFrame:
+    """The documents as padded sequences of 2,048 tokens, with ids as narrow as the vocabulary allows."""
+    encoder = standard_encoder(documents.sparkSession)
+    return assemble_sequences(pack_documents(documents, encoder, id_type=encoder.narrowest_id_type()))
 
 
 def _fold(folds: int) -> Column:

@@ -2,10 +2,12 @@
 
 Documents are encoded once and cut into full sequences and a remainder. The histogram of these lengths is solved
 as a cutting-stock problem, the pieces of each length are ranked, and a piece's rank names its place in the plan.
+The ids wait in buckets meanwhile, and the places come to them. So they are shuffled only once, to their sequences.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,8 +21,11 @@ from panelsmith.llm.cutting_stock import Slot, plan_slots
 from panelsmith.llm.tokens import ID_TYPE, Encoder
 from panelsmith.llm.words import Ragged, text_batches
 from panelsmith.operators.ranking import shuffle_within
-from panelsmith.runtime import local_frame, scratch_path
-from panelsmith.sources.filesystem import literal_glob
+from panelsmith.runtime import local_frame
+from panelsmith.sources.buckets import store_in_buckets
+
+# Consecutive pieces of one task are stored as a lot, and the places of a lot travel as one row.
+LOT_PIECES = 4_096
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -30,67 +35,71 @@ def pack_documents(
     encoder: Encoder,
     sequence_length: int = 2048,
     max_padding: float = 0.02,
-    with_ids: bool = True,
+    id_type: np.dtype = ID_TYPE,
 ) -> DataFrame:
     """Give every token of every document one place in a sequence of at most ``sequence_length`` tokens.
 
     Returns a row per piece: ``doc_id``, ``start`` in its document, ``length``, ``doc_tokens``, ``sequence_id``,
-    ``offset`` in that sequence, ``ids`` as little-endian unsigned 32-bit integers, and their ``ids_crc32``. Sequences
-    are numbered from 0 and have no gaps. All but the last need at most the share ``max_padding`` of padding; a piece
-    that fits no pattern that full may be cut once more instead. If not ``with_ids``, the same rows come without
-    ``ids``, and only the ids of lengths that may be cut again are shuffled.
-
-    A null or empty text is just the end id. Rows with a null or repeated id are packed like any other. Pieces of
-    equal length are ranked by a hash of their content, so the order of rows does not matter. Other columns are
-    ignored, and no rows give no rows.
-    """
-    spark = documents.sparkSession
-    pieces = texts_of(documents).mapInArrow(partial(_cut, encoder, sequence_length), _PIECES)
-    hashes = {"piece_hash": F.xxhash64("doc_id", "start", "doc_tokens", "ids"), "ids_crc32": F.crc32("ids")}
-    pieces = _stored(pieces.withColumns(hashes))
-    histogram = np.zeros(sequence_length + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():
-        histogram[length] = count
-    plan = plan_slots(histogram, int(max_padding * sequence_length))
-    slots = local_frame(spark, plan, ", ".join(f"{name} long" for name in Slot._fields))
-    if not with_ids:
-        cut_lengths = sorted({slot.length for slot in plan if slot.runs_over(sequence_length)})
-        pieces = pieces.withColumn("ids", F.when(F.col("length").isin(cut_lengths), F.col("ids")))
+    ``offset`` in that sequence, ``ids`` as the bytes of ``id_type``, and ``ids_crc32``, their checksum as little-endian
+    unsigned 32-bit integers. Sequences are numbered from 0 and have no gaps. All but the last need at most the share
+    ``max_padding`` of padding; a piece that fits no pattern that full may be cut once more instead.
 
-    ranked = shuffle_within(pieces, ["length"], "piece_hash", seed=0, purpose="packing")
-    slotted = ranked.join(F.broadcast(slots), "length").where("first_rank <= position AND position < end_rank")
-    placed = slotted.withColumn("nth", F.col("position") - F.col("first_rank")).withColumn(
-        "place", F.expr("origin + nth DIV copies * stride + nth % copies * length")
+    A null or empty text is just the end id, and a very long one fills as many sequences as it needs. Rows with a null
+    or repeated id are packed like any other. Pieces of equal length are ranked by a hash of their content, so the
+    order of rows does not matter. Other columns are ignored, and no rows give no rows.
+    """
+    if not np.can_cast(encoder.narrowest_id_type(), id_type):
+        raise ValueError(f"The tokenizer's ids do not fit into {id_type}.")
+    pieces = texts_of(documents).mapInArrow(partial(_cut, encoder, sequence_length, id_type), _PIECES)
+    numbered = pieces.withColumn("piece", F.monotonically_increasing_id()).selectExpr(
+        "*", f"piece DIV {LOT_PIECES} AS lot", "xxhash64(doc_id, start, doc_tokens, ids) AS piece_hash"
     )
-    packed = _within_sequences(placed, sequence_length)
-    return packed if with_ids else packed.drop("ids")
+    pieces = store_in_buckets(numbered, "lot", compression="zstd", **{"parquet.block.size": str(32 << 20)})
+    places = _places(pieces.drop("ids"), sequence_length, int(max_padding * sequence_length))
+    by_lot = places.groupBy("lot").agg(F.expr("sort_array(collect_list(struct(piece, place))).place AS places"))
+    placed = pieces.join(by_lot.hint("shuffle_hash"), "lot").selectExpr("*", f"places[piece % {LOT_PIECES}] AS place")
+    return _within_sequences(placed, sequence_length, id_type).withColumn("ids_crc32", _checksum())
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
-    """A row per sequence of :func:`pack_documents`: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+    """A row per sequence of :func:`pack_documents`, with its ``ids`` of ``id_bytes`` bytes each.
 
-    The ids are padded to ``sequence_length``, unless their number is already a power of two.
+    The ids are padded to ``sequence_length``, unless their number is already a power of two. ``doc_ids``, ``offsets``,
+    ``starts``, ``lengths`` and ``doc_tokens`` describe the pieces in order, which is all that an attention mask needs.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "doc_tokens", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("tokens"))
+    id_bytes = F.expr("int(length(parts[0].ids) DIV parts[0].length)")
     ids = F.aggregate("parts", F.lit(b""), lambda joined, part: F.concat(joined, part["ids"]))
     size = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(sequence_length).cast("int")
-    padded = F.rpad(ids, ID_TYPE.itemsize * size, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("tokens"))
+    padding = F.when(pad_id < F.pow(256, id_bytes), F.substring(F.lit(pad_id.to_bytes(4, "little")), 1, id_bytes))
+    padding = padding.otherwise(F.raise_error(f"The padding id {pad_id} is too large for the type of the ids."))
     return sequences.select(
         "sequence_id",
-        padded.alias("ids"),
-        F.col("parts.doc_id").alias("doc_ids"),
-        F.col("parts.offset").alias("offsets"),
+        F.rpad(ids, id_bytes * size, padding).alias("ids"),
+        id_bytes.alias("id_bytes"),
+        *(F.col("parts")[field].alias(f"{field}s") for field in ("doc_id", "offset", "start", "length")),
+        "parts.doc_tokens",
     )
 
 
-def _cut(encoder: Encoder, sequence_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """Cut the rows of :func:`assemble_sequences` back into those of :func:`pack_documents`, without a shuffle."""
+    fields = "doc_ids[at] AS doc_id, starts[at] AS start, length, doc_tokens[at] AS doc_tokens, sequence_id"
+    ids = "substring(ids, int(offsets[at] * id_bytes + 1), int(length * id_bytes)) AS ids"
+    pieces = f"inline(transform(lengths, (length, at) -> struct({fields}, offsets[at] AS `offset`, {ids})))"
+    return sequences.selectExpr(pieces).withColumn("ids_crc32", _checksum())
+
+
+def _cut(
+    encoder: Encoder, sequence_length: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         ids = encoder.encode(batch["text"])
         counts = -(-ids.lengths // sequence_length)
         owners = np.repeat(np.arange(len(ids)), counts)
         starts = sequence_length * (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners])
-        pieces = Ragged(ids.values, np.append(ids.offsets[owners] + starts, len(ids.values)))
+        pieces = Ragged(ids.values.astype(id_type), np.append(ids.offsets[owners] + starts, len(ids.values)))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners),
@@ -102,14 +111,32 @@ def _cut(encoder: Encoder, sequence_length: int, batches: Iterator[pa.RecordBatc
         )
 
 
-def _stored(pieces: DataFrame) -> DataFrame:
-    """Keep the pieces as a table rather than a checkpoint, so that counting them does not read their ids."""
-    path = scratch_path(pieces.sparkSession, "pieces")
-    pieces.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
-    return pieces.sparkSession.read.schema(pieces.schema).parquet(literal_glob(path))
+def _places(pieces: DataFrame, sequence_length: int, max_padding: int) -> DataFrame:
+    """Add each piece's ``place`` in the sequences laid end to end. Only the histogram of lengths is collected."""
+    histogram = np.zeros(sequence_length + 1, np.int64)
+    for length, count in pieces.groupBy("length").count().collect():
+        histogram[length] = count
+    plan = plan_slots(histogram, max_padding)
+    slots = local_frame(pieces.sparkSession, plan, ", ".join(f"{name} long" for name in Slot._fields))
+    ranked = shuffle_within(pieces, ["length"], "piece_hash", seed=0, purpose="packing")
+    slotted = ranked.join(F.broadcast(slots), "length").where("first_rank <= position AND position < end_rank")
+    return slotted.withColumn("nth", F.col("position") - F.col("first_rank")).withColumn(
+        "place", F.expr("origin + nth DIV copies * stride + nth % copies * length")
+    )
+
+
+def _checksum() -> Column:
+    """The CRC-32 of each piece's ids as 32-bit integers, however narrow they are stored."""
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+        rows = (own.view(f"<u{len(own) // n}") for own, n in zip(Ragged.from_strings(ids), lengths.to_pylist()))
+        return pa.array((zlib.crc32(own.astype(ID_TYPE)) for own in rows), pa.int64())
+
+    return checksum("ids", "length")
 
 
-def _within_sequences(placed: DataFrame, sequence_length: int) -> DataFrame:
+def _within_sequences(placed: DataFrame, sequence_length: int, id_type: np.dtype) -> DataFrame:
     """Turn places into sequences and offsets, cutting in two the pieces that run over the end of a sequence."""
 
     def part(skipped: Column, taken: Column) -> Column:
@@ -117,12 +144,11 @@ def _within_sequences(placed: DataFrame, sequence_length: int) -> DataFrame:
 
     head = F.least("length", sequence_length - F.col("place") % sequence_length)
     parts = placed.select("*", F.inline(F.array(part(F.lit(0), head), part(head, F.col("length") - head))))
-    ids = f"substring(ids, int(skipped * {ID_TYPE.itemsize} + 1), int(taken * {ID_TYPE.itemsize}))"
+    ids = f"substring(ids, int(skipped * {id_type.itemsize} + 1), int(taken * {id_type.itemsize}))"
     return parts.where("taken > 0").selectExpr(
         "doc_id",
         "start + skipped AS start",
         "taken AS length",
-        f"IF(taken = length, ids_crc32, crc32({ids})) AS ids_crc32",
         "doc_tokens",
         f"(place + skipped) DIV {sequence_length} AS sequence_id",
         f"(place + skipped) % {sequence_length} AS `offset`",

@@ -47,6 +47,11 @@ class Encoder:
         self._shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
         self.end_id = end_id
 
+    def narrowest_id_type(self) -> np.dtype:
+        """Two bytes where they hold every id, as they do for most vocabularies, and otherwise four."""
+        vocabulary = Tokenizer.from_str(self._shared.value["definition"]).get_vocab()
+        return np.dtype("<u2") if max(self.end_id, *vocabulary.values()) < 1 << 16 else ID_TYPE
+
     def encode(self, texts: pa.Array) -> Ragged:
         state = self._shared.value
         if "tokenizer" not in state:

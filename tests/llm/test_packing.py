@@ -1,14 +1,16 @@
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelsmith.llm import jobs
+from panelsmith.llm import jobs, packing
 from panelsmith.llm.cutting_stock import plan_slots, solve_relaxation
-from panelsmith.llm.packing import assemble_sequences, pack_documents
+from panelsmith.llm.packing import assemble_sequences, pack_documents, sequence_pieces
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.llm.test_tokens import checksum, ids_of
 from tests.support import read_table, rows_of
@@ -37,15 +39,41 @@ def test_the_job_packs_every_token_with_little_padding_and_few_cuts(spark, sampl
     assert sum(piece.start % 2048 > 0 for piece in pieces) < 0.02 * len(table)
 
 
-def test_odd_rows_are_packed_alike_in_any_partitioning_and_assemble_into_sequences(spark):
+def test_the_written_sequences_hold_the_tokenizers_ids_at_every_offset(spark, tiny_study, tmp_path):
+    texts = {row["doc_id"]: row["text"] for row in read_table(tiny_study, "documents").to_pylist()}
+    pieces, expected = jobs.packing_plan(spark, tiny_study, f"{tmp_path}/out").collect(), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert len(expected[piece.sequence_id]) == piece.offset
+        expected[piece.sequence_id] += list(ids_of(texts[piece.doc_id])[piece.start :][: piece.length])
+    padded = {number: ids + [0] * (2048 - len(ids)) * (len(ids).bit_count() > 1) for number, ids in expected.items()}
+    written = pq.read_table(f"{tmp_path}/out").to_pylist()
+    assert {row["sequence_id"]: np.frombuffer(row["ids"], "<u2").tolist() for row in written} == padded
+
+
+def test_ids_are_not_shuffled_before_they_go_to_their_sequences(spark, capsys):
+    pack_documents(documents(spark, ODD_ROWS), jobs.standard_encoder(spark), 128).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("ids#" in columns for columns in shuffled)
+
+
+def test_ids_and_padding_that_do_not_fit_their_type_are_refused(spark):
+    rows, encoder = documents(spark, [(1, "two words")]), jobs.standard_encoder(spark)
+    with pytest.raises(ValueError, match="do not fit"):
+        pack_documents(rows, encoder, id_type=np.dtype("u1"))
+    with pytest.raises(Exception, match="too large for the type"):
+        assemble_sequences(pack_documents(rows, encoder, 8, id_type=np.dtype("<u2")), 8, pad_id=1 << 16).collect()
+
+
+def test_odd_rows_are_packed_alike_in_any_partitioning_and_assemble_into_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LOT_PIECES", 16)
     rows = [*ODD_ROWS, *((number, prose(number, 28 if number % 3 else number)) for number in range(90))]
     packed, again = (pack_documents(documents(spark, rows, n), jobs.standard_encoder(spark), 128) for n in (1, 5))
     pieces = packed.collect()
     assert_packed(pieces, rows, 128)
     assert all(piece.ids_crc32 == checksum(np.frombuffer(piece.ids, "<u4")) for piece in pieces)
     assert rows_of(packed) == rows_of(again)
-    plan = pack_documents(documents(spark, rows), jobs.standard_encoder(spark), 128, with_ids=False)
-    assert rows_of(plan) == rows_of(packed.drop("ids")) and any(piece.start % 128 for piece in pieces)
+    assert rows_of(sequence_pieces(assemble_sequences(packed, 128))) == rows_of(packed)
+    assert any(piece.start % 128 for piece in pieces)
     expected = np.full((max(piece.sequence_id for piece in pieces) + 1, 128), 7, "<u4")
     for piece in pieces:
         expected[piece.sequence_id, piece.offset :][: piece.length] = np.frombuffer(piece.ids, "<u4")
@@ -57,13 +85,14 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
     pieces = [(0, 0, [1, 2, 3]), (0, 3, [4]), (1, 0, [5, 6, 7]), (2, 0, [8])]
     rows = [(number, offset, 0, len(ids), np.array(ids, "<u4").tobytes()) for number, offset, ids in pieces]
     frame = spark.createDataFrame(rows, "sequence_id long, offset long, doc_id long, length long, ids binary")
+    frame = frame.selectExpr("*", "0L AS start", "length AS doc_tokens")
     sequences = rows_of(assemble_sequences(frame, 8), "sequence_id", "ids")
     expected = [[1, 2, 3, 4], [5, 6, 7, 0, 0, 0, 0, 0], [8]]
     assert [np.frombuffer(ids, "<u4").tolist() for _, ids in sequences] == expected
 
 
 def test_no_rows_give_no_rows(spark):
-    assert jobs.packed_pieces(documents(spark, [])).count() == 0
+    assert jobs.packed_sequences(documents(spark, [])).count() == 0
 
 
 def test_the_relaxation_reaches_the_textbook_optimum():
