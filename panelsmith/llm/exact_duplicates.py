@@ -23,6 +23,9 @@ MAX_SPLITTER_DEPTH = 16
 SAMPLES_PER_RANGE = 4
 SPLITTER_BYTES = 12
 
+# Runs are stitched in two steps, each of which brings at most this many copies of a text together.
+STITCHED_AT_ONCE = 1 << MAX_SPLITTER_DEPTH // 2
+
 
 def exact_duplicate_groups(
     documents: DataFrame, ignored: str = ASCII_WHITE_SPACE, prefer_longest: bool = True
@@ -34,7 +37,8 @@ def exact_duplicate_groups(
     then the smallest id.
 
     A null text counts as empty, and empty texts form one group. A null id loses every tie. Repeated rows count
-    separately and only one of them is kept. Other columns are ignored, and no rows give no rows.
+    separately and only one of them is kept. Very long texts are compared whole. Other columns are ignored, and no rows
+    give no rows.
     """
     texts = texts_of(documents, text_hash())
     ranged = _with_range(_normalised(texts, ignored, prefer_longest), _splitters(texts, ignored))
@@ -108,6 +112,14 @@ def _sorted_runs(ranged: DataFrame) -> DataFrame:
 def _stitched_runs(rows: DataFrame) -> DataFrame:
     """The best row and size of the whole group, for the at most two runs of each range that may go on outside it."""
     edges = rows.where("edge_content IS NOT NULL AND (place = 1 OR run > 1)")
-    group = Window.partitionBy("edge_content")
-    best, size = F.min("run_best").over(group), F.sum("run_size").over(group)
-    return edges.select("range", "run", best.alias("group_best"), size.alias("group_size"))
+    nearby = edges.groupBy("edge_content", F.floor(F.col("range") / STITCHED_AT_ONCE)).agg(
+        F.min("run_best").alias("best"),
+        F.sum("run_size").alias("size"),
+        F.collect_list(F.struct("range", "run")).alias("runs"),
+    )
+    groups = nearby.groupBy("edge_content").agg(
+        F.min("best").alias("group_best"),
+        F.sum("size").alias("group_size"),
+        F.flatten(F.collect_list("runs")).alias("runs"),
+    )
+    return groups.select(F.inline("runs"), "group_best", "group_size")

@@ -23,7 +23,9 @@ def test_the_job_matches_its_sql(spark, sample_study):
     assert_same_rows(jobs.exact_duplicates(spark, sample_study).toArrow(), expected)
 
 
-def test_odd_rows_and_groups_that_span_many_ranges_match_the_sql(spark):
+@pytest.mark.parametrize("stitched_at_once", [3, exact_duplicates.STITCHED_AT_ONCE])
+def test_odd_rows_and_groups_that_span_many_ranges_match_the_sql(spark, monkeypatch, stitched_at_once):
+    monkeypatch.setattr(exact_duplicates, "STITCHED_AT_ONCE", stitched_at_once)
     crowd = [(number, "one crowd" + " " * (number % 3)) for number in range(400)]
     alike = [(1000 + number, f"the same long opening, then {number % 150}") for number in range(400)]
     rows = [*ODD_ROWS, *crowd, *alike, (2000, LONG_TEXT + "x"), (2001, LONG_TEXT.replace(" ", "\t"))]
