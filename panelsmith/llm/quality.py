@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 
 from panelsmith.batches import to_column, to_matrix
 from panelsmith.functions.numeric import sigmoid
-from panelsmith.llm.corpus import text_hash, text_or_empty
+from panelsmith.llm.corpus import text_hash, text_or_empty, unused_name
 from panelsmith.llm.joins import broadcast_if_small
 from panelsmith.llm.quality_signals import SIGNALS, text_signals
 from panelsmith.llm.words import text_slices
-from panelsmith.runtime import materialize
+from panelsmith.runtime import materialize, scratch_path
+from panelsmith.sources.filesystem import literal_glob
 
 logger = logging.getLogger(__name__)
 
+RIDGE = 0.3
 MAX_PASSES = 40
 TOLERANCE = 1e-4
 SCORE_BINS = 200
@@ -63,7 +65,7 @@ def quality_signals(text: Column | str = "text") -> Column:
     return signals(text_or_empty(text))
 
 
-def classify_quality(documents: DataFrame, trusted: DataFrame, ridge: float = 0.3) -> tuple[QualityModel, DataFrame]:
+def classify_quality(documents: DataFrame, trusted: DataFrame, ridge: float = RIDGE) -> tuple[QualityModel, DataFrame]:
     """Learn from ``documents`` and the ``doc_id`` of ``trusted`` good ones, and score all of them.
 
     Returns the model and, per input row, ``doc_id``, ``text_hash`` and ``score``. Ids only say which texts are
@@ -73,13 +75,29 @@ def classify_quality(documents: DataFrame, trusted: DataFrame, ridge: float = 0.
     rows count each time. Null, repeated and unknown trusted ids are ignored. If no document is trusted, there is
     nothing to reject by and every text with words scores 0.5. Other columns are ignored, and no rows give no rows.
     """
-    marks = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
     rows = documents.select(F.col("doc_id").cast("long"), text_hash(), quality_signals().alias("signals"))
-    rows = materialize(rows.join(broadcast_if_small(marks), "doc_id", "left").fillna({"trusted": False}))
-    model = _fit(rows.where(_has_words(F.col("signals"))).select("signals", "trusted"), ridge)
+    rows = _with_trusted(rows, trusted)
+    model = _fit(rows, ridge)
     return model, rows.select("doc_id", "text_hash", model.score(F.col("signals")).alias("score"))
 
 
+def with_quality_scores(documents: DataFrame, trusted: DataFrame, name: str, ridge: float = RIDGE) -> DataFrame:
+    """All rows and columns of ``documents``, with the score of :func:`classify_quality` in the column ``name``.
+
+    The rows are stored with their signals while the model is learnt, so no text is analysed twice or shuffled.
+    """
+    signals, path = unused_name(documents, f"{name}_signals"), scratch_path(documents.sparkSession, "signals")
+    documents.withColumn(signals, quality_signals()).write.option("parquet.block.size", 32 << 20).parquet(path)
+    rows = documents.sparkSession.read.parquet(literal_glob(path))
+    examples = _with_trusted(rows.select(F.col("doc_id").cast("long"), F.col(signals).alias("signals")), trusted)
+    return rows.withColumn(name, _fit(examples, ridge).score(F.col(signals))).drop(signals)
+
+
+def _with_trusted(rows: DataFrame, trusted: DataFrame) -> DataFrame:
+    marks = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
+    return materialize(rows.join(broadcast_if_small(marks), "doc_id", "left").fillna({"trusted": False}))
+
+
 def _has_words(signals: Column) -> Column:
     return signals[SIGNALS.index("length")] > 0
 
@@ -92,7 +110,8 @@ class _Losses(NamedTuple):
     corpus_as_bad: np.ndarray
 
 
-def _fit(examples: DataFrame, ridge: float) -> QualityModel:
+def _fit(rows: DataFrame, ridge: float) -> QualityModel:
+    examples = rows.where(_has_words(F.col("signals"))).select("signals", "trusted")
     n_corpus, n_trusted = examples.agg(F.count("*"), F.count_if("trusted")).first()
     if not n_trusted:
         return QualityModel((0.0,) * _TERMS, 1.0)

@@ -4,6 +4,9 @@ import pytest
 
 import corpus_pipeline
 from panelsmith.llm.corpus import read_corpus_table
+from panelsmith.llm.jobs import GOOD_FROM, trusted_documents
+from panelsmith.llm.packing import sequence_pieces
+from panelsmith.llm.quality import classify_quality
 from tests.llm.support import CLASHING, ODD_ROWS, documents, in_order, junk, plan_of, prose
 from tests.llm.test_packing import assert_packed
 from tests.support import rows_of
@@ -28,7 +31,7 @@ def corpus(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus, tmp_path):
-    pieces = corpus_pipeline.run(spark, corpus, str(tmp_path)).collect()
+    pieces = sequence_pieces(corpus_pipeline.run(spark, corpus, str(tmp_path))).collect()
     expected = {
         "quality": COPIES + NEAR_COPIES + LEAKS,
         "exact_dedup": NEAR_COPIES + LEAKS,
@@ -62,13 +65,25 @@ def test_tables_from_other_inputs_are_not_reused(spark, corpus, tiny_study, tmp_
             corpus_pipeline.run(spark, tiny_study, output_dir)
 
 
-@pytest.mark.parametrize("stage", [corpus_pipeline.drop_low_quality, corpus_pipeline.drop_benchmark_leaks])
-def test_row_wise_stages_judge_each_text_once_and_neither_join_nor_shuffle(spark, corpus, stage):
-    plan = plan_of(stage(spark, read_corpus_table(spark, corpus, "documents"), corpus))
+def test_decontamination_judges_each_text_once_and_neither_joins_nor_shuffles(spark, corpus):
+    plan = plan_of(corpus_pipeline.drop_benchmark_leaks(spark, read_corpus_table(spark, corpus, "documents"), corpus))
     assert "Exchange" not in plan and "Join" not in plan
     assert plan.count("ArrowEvalPython") == 1 and "pythonUDF1" not in plan
 
 
+def test_the_quality_stage_filters_odd_rows_by_their_stored_signals(spark, corpus):
+    docs = documents(spark, CLEAN + JUNK + ODD_ROWS)
+    kept = corpus_pipeline.drop_low_quality(spark, docs, corpus)
+    assert not any(step in plan_of(kept) for step in ("Exchange", "Join", "Python"))
+    _, scores = classify_quality(docs, trusted_documents(spark, corpus))
+    assert rows_of(kept, "doc_id") == rows_of(scores.where(f"score >= {GOOD_FROM}"), "doc_id")
+
+
+def test_the_packing_stage_packs_odd_rows(spark, corpus):
+    sequences = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_ROWS), corpus)
+    assert_packed(sequence_pieces(sequences).collect(), ODD_ROWS, 2048)
+
+
 def test_exact_dedup_keeps_one_of_odd_and_repeated_rows(spark, corpus, join_route):
     kept = corpus_pipeline.drop_exact_duplicates(spark, documents(spark, ODD_ROWS + [(None, None)] * 50), corpus)
     assert rows_of(kept, "doc_id", "text") == in_order({row for row in ODD_ROWS if row[1]})
