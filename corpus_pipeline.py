@@ -17,9 +17,9 @@ from panelsmith.cli import run_command
 from panelsmith.llm.corpus import keep_rows, read_corpus_table, unused_name
 from panelsmith.llm.decontamination import with_benchmark_matches
 from panelsmith.llm.exact_duplicates import exact_duplicate_groups
-from panelsmith.llm.jobs import GOOD_FROM, packed_pieces, trusted_documents
+from panelsmith.llm.jobs import GOOD_FROM, packed_sequences, trusted_documents
 from panelsmith.llm.near_duplicates import near_duplicate_classes
-from panelsmith.llm.quality import classify_quality, quality_signals
+from panelsmith.llm.quality import with_quality_scores
 from panelsmith.llm.stage_tables import StageTables
 from panelsmith.runtime import scratch_path
 from panelsmith.sources.tables import table_path
@@ -27,8 +27,9 @@ from panelsmith.sources.tables import table_path
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and wordless texts included. Repeated rows share their fate."""
-    model, _ = classify_quality(docs, trusted_documents(spark, sf_dir))
-    return docs.where(model.score(quality_signals()) >= GOOD_FROM)
+    score = unused_name(docs, "score")
+    scored = with_quality_scores(docs, trusted_documents(spark, sf_dir), score)
+    return scored.where(F.col(score) >= GOOD_FROM).drop(score)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens: a row per piece, with its ids. A null text is just the end id."""
-    return packed_pieces(docs)
+    """Pack every row into padded sequences of 2,048 tokens, a row each. A null text is just the end id."""
+    return packed_sequences(docs)
 
 
 STAGES = [
@@ -63,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents`` and return the packed pieces.
+    """Apply the stages to the folder's ``documents`` and return the padded sequences.
 
     Each stage's result is written to ``<output_dir>/<stage>.parquet``, by default below ``spark.checkpoint.dir``,
     and read from there by the next stage. Run again with the same ``output_dir``, it does only the stages that are
