@@ -2,8 +2,9 @@
 
 1. Every text is sketched, and texts with the same shingle set go on as one.
 2. Texts that share a band value gather around the smallest id that has it. Each such neighbourhood is one tile.
-3. A task screens its tile's pairs by likelihood and verifies them on the full sets. It skips pairs that are
-   already connected and returns a spanning forest, so there are fewer links than texts.
+3. A tile's texts meet as parity bitmaps first, and only those that may be linked are fetched. A task screens their
+   pairs by likelihood and verifies them on the full sets. It skips pairs that are already connected and returns a
+   spanning forest, so there are fewer links than texts.
 4. A crowded neighbourhood is dealt over many overlapping tiles, which connects most of it. Every link that this
    misses has an end outside the largest component, and is found through the rarest shingles of that straggler.
 """
@@ -25,6 +26,7 @@ from panelsmith.batches import to_column
 from panelsmith.llm.components import connected_components
 from panelsmith.llm.corpus import text_hash, texts_of
 from panelsmith.llm.joins import attach, broadcast_if_small
+from panelsmith.llm.parity import may_be_similar, parity_bitmap
 from panelsmith.llm.setsketch import JointEstimate, SetSketch, band_values
 from panelsmith.llm.words import Ragged, ngram_hashes, split_words, text_batches
 from panelsmith.runtime import materialize
@@ -32,7 +34,8 @@ from panelsmith.runtime import materialize
 # A text fills one place of a tile, and one more for every so many shingles.
 SHINGLES_PER_PLACE = 2048
 
-_SKETCHES = "doc_id long, text_hash long, n_shingles long, set_hash binary, bands array<long>"
+_SKETCHES = "doc_id long, text_hash long, n_shingles long, set_hash binary, bands array<long>, bitmap binary"
+_SETS = "doc_id long, label long, straggler boolean, n_shingles long, shingles array<long>, bitmap binary"
 
 
 @dataclass(frozen=True)
@@ -58,18 +61,22 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     (the smallest id that links reach), ``kept`` (whether that is its own id) and ``text_hash``.
 
     A null or wordless text is linked with nothing. So is a row without an id: it is kept, with a null component.
-    Rows that share an id count as one document with several texts. Other columns are ignored, and no rows give no
-    rows.
+    Rows that share an id count as one document with several texts. A very long text is compared whole, and takes more
+    room in a tile. Other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(documents, text_hash())
     sketches = _with_original(materialize(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES)))
-    bands = sketches.where("doc_id = original AND n_shingles > 0").select("*", F.posexplode("bands"))
-    keys = bands.select("doc_id", F.col("doc_id").alias("label"), "n_shingles", F.xxhash64("pos", "col").alias("key"))
+    originals = sketches.where("doc_id = original AND n_shingles > 0").withColumn("label", F.col("doc_id"))
+    bands = originals.select("doc_id", "label", "n_shingles", F.posexplode("bands"))
+    keys = bands.select("doc_id", "label", "n_shingles", F.xxhash64("pos", "col").alias("key"))
     members = _with_crowded(_neighbourhoods(keys, _shared_keys(keys), "mixed"), similarity.tile_places)
-    tiles = broadcast_if_small(_dealt_tiles(members, similarity.tile_places))
-    candidates = materialize(texts.join(tiles, "doc_id").withColumn("label", F.col("doc_id")))
-    components = connected_components(_verified_links(candidates, similarity))
     crowds = members.where("crowded").select("pivot", "doc_id", "places")
+    tiles = _screened_tiles(originals, _dealt_blocks(members, similarity.tile_places), similarity.min_percent)
+    # Members of crowds are fetched even without a tile, since they may be searched again.
+    wanted = tiles.unionByName(crowds.select("doc_id"), allowMissingColumns=True).groupBy("doc_id")
+    wanted = materialize(wanted.agg(F.collect_set("tile").alias("tiles")))
+    candidates = materialize(texts.join(broadcast_if_small(wanted), "doc_id").withColumn("label", F.col("doc_id")))
+    components = connected_components(_verified_links(candidates.withColumn("tile", F.explode("tiles")), similarity))
     if not crowds.isEmpty() and not (unsettled := _unsettled(crowds, components)).isEmpty():
         crowd = candidates.select("doc_id", "text").join(broadcast_if_small(unsettled), "doc_id")
         components = _merged(components, connected_components(_remaining_links(crowd, similarity)))
@@ -105,6 +112,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
                 "n_shingles": [len(shingles) for shingles in sets],
                 "set_hash": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 "bands": to_column(band_values(np.stack([sketch.registers(shingles) for shingles in sets]))),
+                "bitmap": [parity_bitmap(shingles).tobytes() for shingles in sets],
             }
         )
 
@@ -172,27 +180,43 @@ def _block(blocks: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("pivot", "doc_id", F.lit(draw)), blocks)
 
 
-def _dealt_tiles(members: DataFrame, tile_places: int) -> DataFrame:
-    """Each text's ``tiles``: one per neighbourhood that fits, and two random ones out of many per crowded one."""
+def _dealt_blocks(members: DataFrame, tile_places: int) -> DataFrame:
+    """A text's ``own`` blocks: one per neighbourhood that fits, and two random ones out of many per crowded one."""
     blocks = F.when(F.col("crowded"), F.ceil(2 * F.col("size") / tile_places)).otherwise(1)
-    drawn = F.array(*(F.xxhash64("pivot", _block(blocks, draw)) for draw in range(2)))
-    return materialize(members.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(drawn))).alias("tiles")))
+    drawn = F.explode(F.array_distinct(F.array(*(_block(blocks, draw) for draw in range(2)))))
+    dealt = members.select("doc_id", "pivot", drawn.alias("own"))
+    return materialize(dealt.selectExpr("*", "own AS first_partner", "own AS last_partner"))
 
 
-def _covering_tiles(members: DataFrame, tile_places: int) -> DataFrame:
-    """Tiles in which any two members with different labels meet.
+def _covering_blocks(members: DataFrame, tile_places: int) -> DataFrame:
+    """Each member's ``own`` block, and the range of blocks that it must meet to see all members with another label.
 
-    A tile is two blocks. The largest component has blocks of its own, which need not meet each other, so a few
-    stragglers around a huge component cost work in proportion to its size.
+    The largest component has blocks of its own, which need not meet each other, so a few stragglers around a huge
+    component cost work in proportion to its size.
     """
     main_blocks = F.ceil(F.col("main_size") / tile_places)
     other_blocks = F.ceil((F.col("size") - F.col("main_size")) / tile_places)
     in_main = F.col("label") == F.col("main")
     own = F.when(in_main, other_blocks + _block(main_blocks)).otherwise(_block(other_blocks))
-    partners = F.sequence(F.lit(0), F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks) - 1)
-    meetings = _with_main(members).select("doc_id", "pivot", own.alias("own"), F.explode(partners).alias("partner"))
-    tile = F.xxhash64("pivot", F.least("own", "partner"), F.greatest("own", "partner"))
-    return materialize(meetings.where("own != partner").select("doc_id", F.array(tile).alias("tiles")))
+    last = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks) - 1
+    blocks = {"own": own, "first_partner": F.lit(0), "last_partner": last}
+    return materialize(_with_main(members).withColumns(blocks).select("doc_id", "pivot", *blocks))
+
+
+def _screened_tiles(sets: DataFrame, blocks: DataFrame, min_percent: int) -> DataFrame:
+    """Each ``tile`` in which a text's bitmap is close to another. A tile has the pairs of a block and its partner."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        labels, own, partner, sizes = (tile[name].to_numpy() for name in ("label", "own", "partner", "n_shingles"))
+        bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in tile["bitmap"].to_pylist()]
+        asked = (labels[:, None] != labels) & (own[:, None] == partner)
+        return tile.select(["doc_id", "tile"]).filter(may_be_similar(bitmaps, sizes, asked, min_percent))
+
+    meetings = sets.select("doc_id", "label", "n_shingles", "bitmap").join(broadcast_if_small(blocks), "doc_id")
+    meetings = meetings.withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
+    tiled = meetings.withColumn("tile", F.xxhash64("pivot", F.least("own", "partner"), F.greatest("own", "partner")))
+    tiles = tiled.drop("pivot", "first_partner", "last_partner").groupBy("tile")
+    return tiles.applyInArrow(screen, "doc_id long, tile long")
 
 
 def _remaining_links(crowd: DataFrame, similarity: Similarity) -> DataFrame:
@@ -203,24 +227,31 @@ def _remaining_links(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """
 
     def shingles(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(partial(_shingle_rows, similarity), "doc_id long, label long, n_shingles long, key long")
+        return rows.select("doc_id", "label", "n_shingles", F.explode("shingles").alias("key"))
 
-    stragglers, shared = crowd.where("straggler"), _shared_keys(shingles(crowd))
+    sets = materialize(crowd.mapInArrow(partial(_stored_sets, similarity), _SETS))
+    stragglers, shared = sets.where("straggler"), _shared_keys(shingles(sets))
     following = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "key")).cast("long")
     ordered = attach(shingles(stragglers), shared, ["key"], "n_rows").where("mixed").withColumn("overlap", following)
     union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("overlap"), F.lit(0))
     rare = ordered.where(100 * F.col("overlap") >= similarity.min_percent * union).selectExpr("key", "true AS rare")
-    around = _neighbourhoods(shingles(crowd), materialize(shared.join(rare.distinct(), "key", "left")), "rare")
-    tiles = broadcast_if_small(_covering_tiles(around, similarity.tile_places))
-    return _verified_links(crowd.join(tiles, "doc_id"), similarity)
+    around = _neighbourhoods(shingles(sets), materialize(shared.join(rare.distinct(), "key", "left")), "rare")
+    tiles = _screened_tiles(sets, _covering_blocks(around, similarity.tile_places), similarity.min_percent)
+    return _verified_links(crowd.join(broadcast_if_small(materialize(tiles.distinct())), "doc_id"), similarity)
 
 
-def _shingle_rows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stored_sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         shingles = Ragged.from_lengths(np.concatenate(sets).view(np.int64), np.array([len(own) for own in sets]))
-        texts = batch.select(["doc_id", "label"]).append_column("n_shingles", pa.array(shingles.lengths))
-        yield texts.take(shingles.owners).append_column("key", pa.array(shingles.values))
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in ("doc_id", "label", "straggler")},
+                "n_shingles": shingles.lengths,
+                "shingles": shingles.to_lists(),
+                "bitmap": [parity_bitmap(own).tobytes() for own in sets],
+            }
+        )
 
 
 def _verified_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -232,8 +263,7 @@ def _verified_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
         a, b = np.array(list(links), np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    tiled = texts.select(F.explode("tiles").alias("tile"), "label", "text")
-    return tiled.groupBy("tile").applyInArrow(forest, "a long, b long")
+    return texts.select("tile", "label", "text").groupBy("tile").applyInArrow(forest, "a long, b long")
 
 
 def _spanning_links(

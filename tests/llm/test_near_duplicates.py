@@ -7,6 +7,7 @@ from panelsmith.llm import jobs, near_duplicates
 from panelsmith.llm.components import connected_components
 from panelsmith.llm.jobs_sql import NEAR_DUPLICATE_CLASSES
 from panelsmith.llm.near_duplicates import Similarity, near_duplicate_classes
+from panelsmith.llm.parity import may_be_similar, parity_bitmap
 from panelsmith.llm.setsketch import JointEstimate, SetSketch
 from tests.llm.support import LONG_TEXT, ODD_ROWS, WORDS, brute_force_classes, documents, in_order, shingles, words
 from tests.support import assert_same_rows, read_table, rows_of
@@ -61,6 +62,45 @@ def test_a_crowd_that_its_tiles_connect_is_not_searched_again(spark, monkeypatch
     assert set(assert_as_brute_force(spark, rows, Similarity(tile_places=30)).values()) == {0}
 
 
+def templated(count):
+    """Pages from one template, with fourteen gaps that are each filled with one of twelve words."""
+    draws, form = random.Random(2), words("template", 230)
+    pages = ([draws.choice(WORDS[:12]) if at % 16 == 8 else own for at, own in enumerate(form)] for _ in range(count))
+    return list(enumerate(map(" ".join, pages)))
+
+
+def test_templated_texts_are_shuffled_in_proportion_to_their_number(spark, monkeypatch):
+    verified_links, copies = near_duplicates._verified_links, []
+
+    def counting(texts, similarity):
+        copies[-1] += texts.count()
+        return verified_links(texts, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    for count in (200, 800):
+        copies.append(0)
+        rows = templated(count)
+        rows += [(count + number, f"{text} and more") for number, text in rows[::20]]
+        roots = assert_as_brute_force(spark, rows, Similarity(tile_places=32))
+        assert all(roots[count + number] == roots[number] for number in range(0, count, 20))
+    assert copies[1] <= 5 * copies[0], copies
+
+
+def test_bitmaps_never_rule_out_a_link_but_nearly_all_pairs_just_below():
+    draws, asked, passed = np.random.default_rng(2), ~np.eye(2, dtype=bool), []
+
+    def passes(common, left, right):
+        pool = draws.integers(2**64, size=common + left + right, dtype=np.uint64)
+        sets = pool[: common + left], pool[left:]
+        return may_be_similar(list(map(parity_bitmap, sets)), np.array(list(map(len, sets))), asked, 75).tolist()
+
+    for apart in range(1, 300):
+        left = draws.integers(apart + 1)
+        assert passes(3 * apart, left, apart - left) == [True, True]
+        passed += passes(700, 150, 150)
+    assert np.mean(passed) < 0.01
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
