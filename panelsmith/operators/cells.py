@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.numeric import finite_or_null
 from panelsmith.functions.proteomics import peptide_count, sample_id
 from panelsmith.operators.latest import keep_latest
-from panelsmith.operators.matrix import Matrix, assemble
+from panelsmith.operators.matrix import Matrix
 from panelsmith.operators.partial_vectors import store_vectors
 from panelsmith.runtime import MAX_FEATURES, collect_bounded
 
@@ -65,16 +65,11 @@ def feature_names(rows: DataFrame) -> tuple[str, ...]:
     return tuple(sorted(row.feature for row in found))
 
 
-def current_matrix(
-    rows: DataFrame, value: str, features: Sequence[str] | None = None, also: Sequence[str] = ()
-) -> Matrix:
-    """A vector of current values for every measured sample, over the given ``features`` or else all."""
-    features = feature_names(rows) if features is None else features
-    return assemble(rows, ["sample_name"], value, features, also, latest_by=PLACE)
-
-
 def stored_matrix(
     rows: DataFrame, value: str, features: Sequence[str] | None = None, also: Sequence[str] = ()
 ) -> Matrix:
-    """:func:`current_matrix` for repeated use: assembled at once in one shuffle, and kept in buckets by sample."""
+    """A vector of current values for every measured sample, over the given ``features`` or else all.
+
+    The vectors are assembled at once in one shuffle, and kept in buckets by sample.
+    """
     return store_vectors(rows, value, feature_names(rows) if features is None else features, PLACE, also)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions.expressions import bind, constant
-from panelsmith.operators.latest import keep_latest
 from panelsmith.runtime import MAX_FEATURES, local_frame, materialize
 from panelsmith.sources.buckets import store_by_sample
 
@@ -96,23 +95,16 @@ def with_positions(cells: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def assemble(
-    cells: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    features: Sequence[str],
-    also: Sequence[str] = (),
-    latest_by: Sequence[str] = (),
+    cells: DataFrame, keys: Sequence[str], value: str, features: Sequence[str], also: Sequence[str] = ()
 ) -> Matrix:
     """Gather long cells into one vector per key.
 
-    A key may have several cells for a ``feature`` only if ``latest_by`` says which of them counts, so a group
-    never holds more than ``len(features)`` entries. The columns in ``also`` become arrays of the same name
-    beside the vector. Every key gets a row, even if none of its features is listed.
+    A key has at most one cell for a ``feature``, so a group never holds more than ``len(features)`` entries. The
+    columns in ``also`` become arrays of the same name beside the vector. Every key gets a row, even if none of its
+    features is listed.
     """
     arrays = ["vector", *also]
-    placed = with_positions(cells, features).selectExpr(*keys, "position", *latest_by, f"{value} AS vector", *also)
-    if latest_by:
-        placed = keep_latest(placed, [*keys, "position"], latest_by)
+    placed = with_positions(cells, features).selectExpr(*keys, "position", f"{value} AS vector", *also)
     gathered = placed.groupBy(*keys).agg(
         F.expr(f"collect_list(IF(position IS NULL, NULL, struct(position, {', '.join(arrays)}))) AS present")
     )

@@ -6,6 +6,7 @@ meets every share in a task, where the samples stream past it and one matrix pro
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -62,6 +63,11 @@ class ModelBlocks:
         used = collect_bounded(models.selectExpr("explode(terms.feature)").distinct(), MAX_FEATURES, "features")
         return cls(blocks, n_blocks, tuple(sorted(feature for (feature,) in used)))
 
+    def fingerprint(self) -> str:
+        """A text that changes with any of the models, but not with how they are dealt into blocks."""
+        models = self.blocks.selectExpr("explode(models) AS model")
+        return json.dumps(models.selectExpr("count(*) AS n", "bit_xor(xxhash64(model)) AS checksum").first().asDict())
+
     def absent(self, available: Sequence[str]) -> DataFrame:
         """The ``target_name`` and ``feature`` of the terms that the ``available`` features cannot serve."""
         models = self.blocks.selectExpr("inline(models)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -146,6 +147,10 @@ class ModelList:
     def features(self) -> tuple[str, ...]:
         return model_features(self.models)
 
+    def fingerprint(self) -> str:
+        """A text that changes with any of the models."""
+        return json.dumps(self.models)
+
     def absent(self, available: Sequence[str]) -> DataFrame:
         """The ``target_name`` and ``feature`` of the terms that the ``available`` features cannot serve."""
         return local_frame(self.spark, absent_features(self.models, available), "target_name string, feature string")

@@ -30,7 +30,8 @@ def store_vectors(
 ) -> Matrix:
     """The rows of :func:`~panelsmith.operators.matrix.assemble` by ``sample_name``, stored in buckets by that name.
 
-    The columns ``latest_by`` are integers and never null. A value that is NaN comes back as null.
+    Of a sample's cells for one feature, the last by the columns ``latest_by`` counts, which are integers and never
+    null. A value that is NaN comes back as null.
     """
     arrays = ["vector", *also]
     # Cells of unlisted features share one further position, which only records that their sample exists.

@@ -55,10 +55,10 @@ def training_set(split: Matrix, targets: Sequence[str], method: Method, with_fol
     return TrainingSet.build(training, label_samples(training.rows, targets), method.fold_seed, method.solver)
 
 
-def hold_out(labelled: DataFrame, method: Method) -> DataFrame:
-    """Split every target's rows as the older workflow does, stratified by label."""
+def hold_out(labelled: DataFrame, method: Method, *also: str) -> DataFrame:
+    """Split every target's rows as the older workflow does, stratified by label. The columns ``also`` come along."""
     share = F.lit(HOLDOUT_SHARE).alias("split_size")
-    rows = labelled.select("target_name", "sample_name", "class_code", "label", share)
+    rows = labelled.select("target_name", "sample_name", "class_code", "label", *also, share)
     return materialize(split_strata(rows, "label", method.fold_seed, by=["target_name"], train_singletons=False))
 
 

@@ -9,11 +9,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelsmith.functions.proteomics import one_vs_rest_label
 from panelsmith.learning import tuning
 from panelsmith.learning.fitting import FOLD_TERM_COLUMNS, Fit, TrainingSet, run_fits
 from panelsmith.operators.cohort import label_samples
 from panelsmith.operators.evaluation import evaluate, mcc_interval
-from panelsmith.operators.models import model_features, score_samples, terms_frame
+from panelsmith.operators.models import score_samples, terms_frame
 from panelsmith.operators.splitting import IS_HELD_OUT, IS_TRAIN, count_labels
 from panelsmith.plans.fit_support import (
     HOLDOUT_FOLDS,
@@ -27,7 +28,7 @@ from panelsmith.plans.fit_support import (
     training_set,
 )
 from panelsmith.plans.study import Study
-from panelsmith.runtime import concurrently
+from panelsmith.runtime import concurrently, materialize
 from panelsmith.settings import Method, check_targets
 from panelsmith.sources.outputs import Outputs
 
@@ -212,14 +213,13 @@ def holdout_scores(
 ) -> DataFrame:
     """The older check of given models: their confusion counts, MCC and F1 scores on the 20% that it holds out.
 
-    Features that the split lacks add nothing.
+    It takes any number of models. Features that the split lacks add nothing.
     """
     study = Study(spark, data_dir)
-    models = study.models(models_dir)
-    pooled = study.saved_split(model_features(models)).by_sample()
-    held_out = hold_out(label_samples(pooled.rows, [model.name for model in models]), method).where(IS_HELD_OUT)
-    scored = score_samples(pooled, models, absent="skip").select("target_name", "sample_name", "predicted")
-    return evaluate(held_out.join(scored, ["target_name", "sample_name"]), ["target_name"])
+    models = study.scoring_models(models_dir)
+    called = models.score(study.saved_split(models.features)).withColumn("label", one_vs_rest_label())
+    called = materialize(called.select("target_name", "sample_name", "class_code", "label", "predicted"))
+    return evaluate(hold_out(called, method, "predicted").where(IS_HELD_OUT), ["target_name"])
 
 
 def _ridge_designs(study: Study, method: Method) -> list[Fit]:

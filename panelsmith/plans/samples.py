@@ -22,11 +22,11 @@ SIZE_BANDS = {"large": 9, "medium": 4, "small": 2, "single": 1, "none": 0}
 def join_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample of the sheet against every measured protein, with its intensity and z-score if any.
 
-    Samples that were never measured stay. The joins are made on one vector per sample, before it is melted.
+    Samples that were never measured stay. The sheet comes to the stored vectors, which are melted only then.
     """
     study = Study(spark, data_dir)
-    intensities = cells.current_matrix(study.quant_rows(), "intensity")
-    zscores = cells.current_matrix(study.zscore_rows(), "zscore", intensities.features)
+    intensities = cells.stored_matrix(study.quant_rows(), "intensity")
+    zscores = cells.stored_matrix(study.zscore_rows(), "zscore", intensities.features)
     joined = (
         study.samples()
         .join(intensities.rows, "sample_name", "left")
@@ -42,7 +42,7 @@ def peptide_detection_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peptide count and detection flag of every protein in every measured sample of the sheet."""
     study = Study(spark, data_dir)
     rows = study.quant_rows().withColumn("has_cell", F.lit(1.0))
-    evidence = cells.current_matrix(rows, "peptides", also=["has_cell"]).join(study.samples())
+    evidence = cells.stored_matrix(rows, "peptides", also=["has_cell"]).join(study.samples())
     return evidence.melt(["sample_name", "class_code"], peptides="vector", has_cell="has_cell").select(
         "sample_name",
         "feature",

@@ -18,22 +18,12 @@ from panelsmith.functions.proteomics import one_vs_rest_label
 from panelsmith.operators import cells, external, stability
 from panelsmith.operators.evaluation import RUN, evaluate
 from panelsmith.operators.model_blocks import ModelBlocks
-from panelsmith.operators.models import (
-    INTERCEPT,
-    Model,
-    absent_features,
-    clean_terms,
-    model_features,
-    models_from_terms,
-    score_samples,
-)
-from panelsmith.plans.study import Study
-from panelsmith.runtime import MAX_TARGETS, collect_bounded, concurrently
+from panelsmith.operators.models import INTERCEPT, Model, clean_terms, terms_frame
+from panelsmith.plans.study import Study, models_for_scoring
+from panelsmith.runtime import MAX_TARGETS, collect_bounded, concurrently, materialize
 from panelsmith.sources.artifacts import ModelStore
 from panelsmith.sources.outputs import Outputs
 
-_ABSENT = "target_name string, feature string"
-
 
 def save_and_load_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the models in ``models``, restore them, and list each one's features with their scaling."""
@@ -93,18 +83,18 @@ def score_mean_coefficients(spark: SparkSession, data_dir: str, output_dir: str
     """
     study = Study(spark, data_dir)
     newest, run_id, values = _newest_runs(study)
-    terms = stability.mean_terms(stability.term_statistics(values, RUN))
-    zscores = study.zscore_rows()
-    averaged, measured = concurrently(spark, lambda: models_from_terms(terms), lambda: cells.feature_names(zscores))
-    models = averaged + [Model(name, 0.0, ()) for name in newest.keys() - {model.name for model in averaged}]
-    scored = score_samples(cells.current_matrix(zscores, "zscore", model_features(models)), models)
-    absent = absent_features(models, measured)
+    averaged, zscores = stability.mean_terms(stability.term_statistics(values, RUN)), study.zscore_rows()
+    terms, measured = concurrently(spark, lambda: materialize(averaged), lambda: cells.feature_names(zscores))
+    blank = terms_frame(spark, [Model(name, 0.0, ()) for name in newest])
+    without_terms = blank.join(terms.select("target_name").distinct(), "target_name", "left_anti")
+    models = models_for_scoring(terms.unionByName(without_terms))
+    scored = models.score(cells.stored_matrix(zscores, "zscore", models.features))
     outputs = Outputs(spark, output_dir, "score_mean_coefficients")
     tables = {
         "probabilities": scored.withColumn("run_id", run_id).selectExpr(
             "target_name", "sample_name", "run_id", "n_missing AS n_skipped", "probability"
         ),
-        "absent_features": outputs.findings("Features that the cohort lacks", absent, _ABSENT),
+        "absent_features": outputs.logged("Features that the cohort lacks", models.absent(measured)),
     }
     return outputs.write_all(tables)["probabilities"].read()
 
@@ -141,7 +131,7 @@ def call_tumour_type(spark: SparkSession, data_dir: str, models_dir: str | None
     study = Study(spark, data_dir)
     models = study.scoring_models(models_dir)
     return (
-        models.ranking(cells.current_matrix(study.quant_rows(), "intensity", models.features), 2)
+        models.ranking(cells.stored_matrix(study.quant_rows(), "intensity", models.features), 2)
         .selectExpr("sample_name", "get(scores, 0) AS best", "get(scores, 1) AS second", "n_positive_models")
         .join(study.samples().select("sample_name", "class_code"), "sample_name", "left")
         .select(

@@ -15,7 +15,7 @@ from panelsmith.operators.evaluation import current_predictions
 from panelsmith.operators.external import Cohorts
 from panelsmith.operators.matrix import Matrix, known_features
 from panelsmith.operators.model_blocks import ModelBlocks
-from panelsmith.operators.models import Model, ModelList, models_from_terms
+from panelsmith.operators.models import ModelList, models_from_terms
 from panelsmith.operators.saved_split import split_matrix
 from panelsmith.operators.sheet import current_samples
 from panelsmith.operators.stability import distinct_values
@@ -97,15 +97,9 @@ class Study:
         """The ``saved_models`` table, or the models that a job saved to ``models_dir``."""
         return ModelStore(self.spark, models_dir).load() if models_dir else self.table("saved_models")
 
-    def models(self, models_dir: str | None = None) -> list[Model]:
-        return models_from_terms(self.model_terms(models_dir))
-
     def scoring_models(self, models_dir: str | None = None) -> ModelList | ModelBlocks:
         """Any number of saved models, ready to score with."""
-        terms = self.model_terms(models_dir)
-        if terms.count() > LISTED_TERMS:
-            return ModelBlocks.from_terms(terms)
-        return ModelList(self.spark, models_from_terms(terms))
+        return models_for_scoring(self.model_terms(models_dir))
 
     @cached_property
     def targets(self) -> list[Target]:
@@ -157,6 +151,13 @@ class Study:
         return self.saved_split(all_features(self.panels))
 
 
+def models_for_scoring(terms: DataFrame) -> ModelList | ModelBlocks:
+    """A stored table of terms as models: collected if they are few, and otherwise dealt into blocks."""
+    if terms.count() > LISTED_TERMS:
+        return ModelBlocks.from_terms(terms)
+    return ModelList(terms.sparkSession, models_from_terms(terms))
+
+
 def all_features(panels: Mapping[object, Sequence[str]]) -> list[str]:
     """The features of any of the panels, in ascending order."""
     return sorted(set(chain.from_iterable(panels.values())))

@@ -7,15 +7,12 @@ to repeat. To resume, run a job again with the same ``output_dir``.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.functions.proteomics import is_detected
 from panelsmith.operators.cells import CELL_KEY, PLACE, quant_rows
 from panelsmith.operators.matrix import assemble
-from panelsmith.operators.models import Model, model_features, score_samples
 from panelsmith.operators.run_files import log_summaries
 from panelsmith.operators.sheet import typed_entries
 from panelsmith.plans.study import Study
@@ -77,16 +74,16 @@ def stream_score_batches(
     models_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep ``probabilities`` for every sample of every batch under all saved models.
+    """Keep ``probabilities`` for every sample of every batch under any number of saved models.
 
     A batch may arrive in pieces, so the values that the models use are kept in ``model_inputs``, and the
     batches that an increment touches are scored again. Resuming with other models is therefore an error: they need
     an ``output_dir`` of their own.
     """
     outputs = Outputs(spark, output_dir, "stream_score_batches")
-    models = Study(spark, data_dir).models(models_dir)
-    _pin_models(Folder(spark, outputs.root), models)
-    features = model_features(models)
+    models = Study(spark, data_dir).scoring_models(models_dir)
+    _pin_models(Folder(spark, outputs.root), models.fingerprint())
+    features = models.features
     inputs = UpsertTable(spark, outputs.path("model_inputs"), Merge([*_BATCH_SAMPLE, "feature"], ["line_no", "col_no"]))
     scores = UpsertTable(spark, outputs.path("probabilities"), Merge([*_BATCH_SAMPLE, "target_name"], ["increment_no"]))
 
@@ -96,7 +93,7 @@ def stream_score_batches(
         inputs.upsert(quant_rows(increment).select("sample_name", used, *PLACE, "intensity"))
         known = in_same_batches(inputs.read(), increment)
         matrix = assemble(known, _BATCH_SAMPLE, "intensity", features)
-        scores.upsert(_stamped(score_samples(matrix, models).drop("score", "predicted"), increment_no))
+        scores.upsert(_stamped(models.score(matrix).drop("score", "predicted"), increment_no))
 
     for_each_increment(follow(spark, data_dir, "quant_cells", pace), revise, outputs, pace)
     schema = "batch_id bigint, sample_name string, target_name string, n_missing bigint, probability double"
@@ -130,8 +127,8 @@ def stream_weekly_detection(
     return totals.read(if_absent=_WEEKLY_TOTALS).selectExpr(*_WEEK_FEATURE, "n_rows", "n_detected", "n_missing", mean)
 
 
-def _pin_models(folder: Folder, models: list[Model]) -> None:
-    name, described = "scored_with.json", json.dumps(models)
+def _pin_models(folder: Folder, described: str) -> None:
+    name = "scored_with.json"
     if not folder.has(name):
         folder.publish_text(name, described)
     elif folder.read_text(name) != described:
