@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +66,13 @@ def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     if repeated.count():
         staying = staying.unionByName(attach(keyed, repeated, [key], "n_rows", "left_semi").dropDuplicates([key]))
     return staying.drop(key)
+
+
+def drop_flagged(documents: DataFrame, operator: Callable[[DataFrame], DataFrame], flagged: Column) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text a row-wise operator's result does not flag.
+
+    The operator is given the hash of each text as its id, so null and repeated ids make no difference.
+    """
+    key, judged = unused_name(documents, "hash"), operator(documents.select(text_hash().alias("doc_id"), "text"))
+    dropped = materialize(judged.where(flagged).groupBy(F.col("doc_id").alias(key)).count())
+    return attach(documents.withColumn(key, text_hash()), dropped, [key], "count", "left_anti").drop(key)

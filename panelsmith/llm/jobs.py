@@ -202,6 +202,11 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreed_labels(_labels(spark, data_dir, "quality", _quality_held_out())).where("label = 1")
 
 
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marks of ``labels.toxic`` as ``label``, without the third that is held out."""
+    return _labels(spark, data_dir, "toxic", _fold(3) == 1)
+
+
 def standard_encoder(spark: SparkSession) -> Encoder:
     return Encoder(spark, tokenizer_path(TOKENIZER), END_ID)
 

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from panelsmith.llm.corpus import read_corpus_table
-from panelsmith.llm.jobs import GOOD_FROM, trusted_documents
+from panelsmith.llm.jobs import GOOD_FROM, toxicity_scores, trusted_documents
 from panelsmith.llm.packing import sequence_pieces
 from panelsmith.llm.quality import classify_quality
 from tests.llm.support import CLASHING, ODD_ROWS, documents, in_order, junk, plan_of, prose
@@ -79,6 +79,21 @@ def test_the_quality_stage_filters_odd_rows_by_their_stored_signals(spark, corpu
     assert rows_of(kept, "doc_id") == rows_of(scores.where(f"score >= {GOOD_FROM}"), "doc_id")
 
 
+def test_the_secrets_stage_drops_texts_and_not_ids(spark, corpus, join_route):
+    # The password is made up for the test.
+    leaks = [(doc_id, "password = made-up-one") for doc_id in (1, 1, 9006, None)]
+    kept = corpus_pipeline.drop_secrets(spark, documents(spark, ODD_ROWS + leaks), corpus)
+    assert kept.columns == ["doc_id", "text", *CLASHING] and rows_of(kept, "doc_id", "text") == in_order(ODD_ROWS)
+    assert corpus_pipeline.drop_secrets(spark, documents(spark, []), corpus).count() == 0
+
+
+def test_the_toxicity_stage_drops_what_the_job_flags_and_keeps_odd_rows(spark, sample_study):
+    toxic = {row.doc_id for row in toxicity_scores(spark, sample_study).where("predicted = 1").collect()}
+    rows = rows_of(read_corpus_table(spark, sample_study, "documents"), "doc_id", "text")
+    kept = corpus_pipeline.drop_toxic(spark, documents(spark, rows + ODD_ROWS), sample_study)
+    assert toxic and rows_of(kept, "doc_id", "text") == in_order([r for r in rows if r[0] not in toxic] + ODD_ROWS)
+
+
 def test_the_packing_stage_packs_odd_rows(spark, corpus):
     sequences = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_ROWS), corpus)
     assert_packed(sequence_pieces(sequences).collect(), ODD_ROWS, 2048)
