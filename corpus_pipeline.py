@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.cli import run_command
-from panelsmith.llm.corpus import keep_rows, read_corpus_table, unused_name
+from panelsmith.llm.corpus import drop_flagged, keep_rows, read_corpus_table, unused_name
 from panelsmith.llm.decontamination import with_benchmark_matches
 from panelsmith.llm.exact_duplicates import exact_duplicate_groups
-from panelsmith.llm.jobs import GOOD_FROM, packed_sequences, trusted_documents
+from panelsmith.llm.jobs import GOOD_FROM, TOXIC_FROM, packed_sequences, toxicity_labels, trusted_documents
+from panelsmith.llm.lexicon_learning import learn_lexicon
 from panelsmith.llm.near_duplicates import near_duplicate_classes
 from panelsmith.llm.quality import with_quality_scores
+from panelsmith.llm.secret_scan import scan_secrets
 from panelsmith.llm.stage_tables import StageTables
+from panelsmith.llm.toxicity import score_toxicity
 from panelsmith.runtime import scratch_path
 from panelsmith.sources.tables import table_path
 
@@ -49,6 +52,20 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return searched.where(F.size(matches) == 0).drop(matches)
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop every row with a toxic text, whatever its id. Null and empty texts stay.
+
+    The lexicon is learnt from the folder's labelled documents, including those that earlier stages dropped.
+    """
+    lexicon = learn_lexicon(read_corpus_table(spark, sf_dir, "documents"), toxicity_labels(spark, sf_dir))
+    return drop_flagged(docs, partial(score_toxicity, lexicon=lexicon), F.col("score") >= TOXIC_FROM)
+
+
+def drop_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop every row whose text holds a secret of any kind, whatever its id. Null and empty texts stay."""
+    return drop_flagged(docs, scan_secrets, F.size("spans") > 0)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into padded sequences of 2,048 tokens, a row each. A null text is just the end id."""
     return packed_sequences(docs)
@@ -62,18 +79,21 @@ STAGES = [
     ("packing", pack_sequences),
 ]
 
+# The last stage has a name of its own, so that sequences packed without these filters are never taken for its result.
+SAFE_STAGES = [*STAGES[:-1], ("toxicity", drop_toxic), ("secrets", drop_secrets), ("safe_packing", pack_sequences)]
+
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, safe: bool = False) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the padded sequences.
 
     Each stage's result is written to ``<output_dir>/<stage>.parquet``, by default below ``spark.checkpoint.dir``,
     and read from there by the next stage. Run again with the same ``output_dir``, it does only the stages that are
-    left, or raises if the input files have changed.
+    left, or raises if the input files have changed. With ``safe``, toxic texts and those with secrets go too.
     """
     inputs = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
     results = StageTables(spark, output_dir or scratch_path(spark, "corpus-pipeline"), inputs)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in SAFE_STAGES if safe else STAGES:
         docs = results.table(name, partial(stage, spark, docs, sf_dir))
     return docs
 
