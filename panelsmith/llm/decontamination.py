@@ -2,35 +2,37 @@
 
 One pass counts the words of the whole corpus, and the seeds of all items are chosen once from these counts. A second
 pass joins the corpus to the seeds and aligns the passage around each hit with its item, word by word, by the
-Smith-Waterman algorithm. The join is a lookup inside the tasks, so no text is ever shuffled. A large benchmark takes
-that pass once per block, which changes no result.
+Smith-Waterman algorithm. For a benchmark that is measured to be small, the join is a lookup inside the tasks and no
+text is shuffled. A larger one is joined by shuffles, with the same result.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.llm.corpus import row_key, text_hash, text_or_empty, texts_of, unused_name
+from panelsmith.llm.corpus import text_hash, text_or_empty, texts_of, unused_name
 from panelsmith.llm.joins import attach
+from panelsmith.llm.seed_join import candidate_passages, passages_around
 from panelsmith.llm.seeds import SHAPES, Seeding, bucket_of, hashed_words, rows_holding, seed_hashes, seeded_items
-from panelsmith.llm.words import Ragged, text_slices
-from panelsmith.runtime import materialize, stack
+from panelsmith.llm.words import Ragged, text_batches, text_slices
+from panelsmith.operators.joins import spread_join
+from panelsmith.runtime import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# A benchmark is sent to the tasks in blocks of about this many characters, one block after another.
-BLOCK_CHARACTERS = 16_000_000
+# A benchmark of up to this many characters is sent to the tasks.
+MAX_BROADCAST_CHARACTERS = 16_000_000
 
-_MATCHES = "array<struct<similarity: double, item_id: long, score: long, start_word: long, end_word: long>>"
+_FIELDS = "struct<similarity: double, item_id: long, score: long, start_word: long, end_word: long>"
+_MATCHES = f"array<{_FIELDS}>"
 _MATCH = pa.struct(
     [("similarity", pa.float64()), *((name, pa.int64()) for name in ("item_id", "score", "start_word", "end_word"))]
 )
@@ -74,20 +76,15 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """All rows and columns of ``documents``, and as ``name`` the ``matches`` of :func:`find_benchmark_passages`.
 
-    Rows are searched where they lie, so a filter on the new column needs no join. Only a benchmark of several blocks
-    takes one, for the stored matches with all blocks but the last.
+    With a small benchmark, rows are searched where they lie, so a filter on the new column needs no join. With a
+    larger one the corpus is read five times, however large that benchmark is.
     """
-    matches, earlier = F.array().cast(_MATCHES), []
-    for number, block in enumerate(_benchmark_blocks(seeded_items(benchmark, documents, matching.seeding))):
-        if number:
-            earlier.append(materialize(documents.select(row_key().alias("row"), F.explode(matches).alias("match"))))
-        matches = _matches_with(SeedIndex(block, matching))
-    row, more, weight = (unused_name(documents, f"{name}_{purpose}") for purpose in ("row", "more", "weight"))
-    if earlier:
-        by_row = stack(earlier).groupBy("row").agg(F.collect_set("match"), F.count("*")).toDF(row, more, weight)
-        documents = attach(documents.withColumn(row, row_key()), materialize(by_row), [row], weight, "left")
-        matches = F.array_union(matches, F.coalesce(more, F.array()))
-    return documents.withColumn(name, F.sort_array(matches, asc=False)).drop(row, more, weight)
+    seeded = seeded_items(benchmark, documents, matching.seeding)
+    (size,) = seeded.agg(F.zeroifnull(F.sum(F.length("text")))).first()
+    if size > MAX_BROADCAST_CHARACTERS:
+        return _with_joined_matches(documents, seeded, name, matching)
+    matches = _matches_with(SeedIndex(seeded.toArrow(), matching)) if size else F.array().cast(_MATCHES)
+    return documents.withColumn(name, F.sort_array(matches, asc=False))
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -103,11 +100,11 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 class SeedIndex:
-    """The items of a benchmark block, and the places in them of every seed."""
+    """The items of a small benchmark, and the places in them of every seed."""
 
-    def __init__(self, block: pa.Table, matching: Matching):
-        self.matching, self.item_ids = matching, block["item_id"].to_pylist()
-        self.items, seeds = hashed_words(block["text"].combine_chunks()), block["seeds"].combine_chunks()
+    def __init__(self, seeded: pa.Table, matching: Matching):
+        self.matching, self.item_ids = matching, seeded["item_id"].to_pylist()
+        self.items, seeds = hashed_words(seeded["text"].combine_chunks()), seeded["seeds"].combine_chunks()
         hashes, places = (column.to_numpy() for column in seeds.flatten().flatten())
         self.seeds, per_seed = np.unique(hashes, return_counts=True)
         uses = np.column_stack([seeds.value_parent_indices().to_numpy(), places])
@@ -127,7 +124,9 @@ class SeedIndex:
                     origins[text, item].add(place - item_place)
         found = [[] for _ in range(len(words))]
         for (text, item), own in origins.items():
-            found[text].extend(self._align(words[text], item, sorted(own)))
+            spans = passages_around(sorted(own), len(self.items[item]))
+            passages = ((start, words[text][start:end]) for start, end in spans)
+            found[text].extend(_best_copy(self.item_ids[item], self.items[item], passages, self.matching))
         return found
 
     @property
@@ -141,37 +140,45 @@ class SeedIndex:
         screen[bucket_of(self.seeds, self._screen_bits)] = True
         return screen
 
-    def _align(self, text: np.ndarray, item: int, origins: list[int]) -> Iterator[tuple]:
-        words = self.items[item]
-        required, best = self.matching.required_score(len(words)), (0, 0, 0)
-        for start, end in _passages(origins, len(words)):
-            if MATCH * np.isin(words, text[start:end]).sum() >= max(required, best[0] + 1):
-                score, reach = smith_waterman(words, text[start:end])
-                best = (score, start, start + reach) if score > best[0] else best
-        score, start, end = best
-        if score >= required:
-            _, length = smith_waterman(words[::-1], text[start:end][::-1])
-            yield score / (MATCH * len(words)), self.item_ids[item], score, end - length, end
-
-
-def _passages(origins: list[int], item_words: int) -> list[list[int]]:
-    """The stretches of a text that could hold a copy, with room for insertions. Overlapping ones are merged."""
-    passages = []
-    for origin in origins:
-        start, end = max(origin - item_words // 2, 0), origin + item_words + item_words // 2
-        if passages and start <= passages[-1][1]:
-            passages[-1][1] = end
-        else:
-            passages.append([start, end])
-    return passages
-
-
-def _benchmark_blocks(seeded: DataFrame) -> Iterator[pa.Table]:
-    """The items in blocks, of which one at a time is collected."""
-    (size,) = seeded.agg(F.zeroifnull(F.sum(F.length("text")))).first()
-    n_blocks = math.ceil(size / BLOCK_CHARACTERS)
-    blocks = (seeded.where(F.pmod("item", F.lit(n_blocks)) == block).toArrow() for block in range(n_blocks))
-    return filter(len, blocks)
+
+def _best_copy(
+    item_id: int | None, item: np.ndarray, passages: Iterable[tuple[int, np.ndarray]], matching: Matching
+) -> Iterator[tuple]:
+    """The fields of an item's first best alignment with some passages and their starts, if that is a copy."""
+    required, best, end, aligned = matching.required_score(len(item)), 0, 0, None
+    for start, passage in passages:
+        if MATCH * np.isin(item, passage).sum() >= max(required, best + 1):
+            score, reach = smith_waterman(item, passage)
+            if score > best:
+                best, end, aligned = score, start + reach, passage[:reach]
+    if best >= required:
+        _, length = smith_waterman(item[::-1], aligned[::-1])
+        yield best / (MATCH * len(item)), item_id, best, end - length, end
+
+
+def _with_joined_matches(documents: DataFrame, seeded: DataFrame, name: str, matching: Matching) -> DataFrame:
+    """A text may hold any number of items, so only the hashes of contaminated texts are ever broadcast."""
+    schema = f"text_hash long, n_rows long, match {_FIELDS}"
+    copies = candidate_passages(documents, seeded).mapInArrow(partial(_align, matching), schema)
+    matches = F.sort_array(F.collect_list("match"), asc=False).alias("matches")
+    by_text = materialize(copies.groupBy("text_hash").agg(matches, F.max("n_rows").alias("n_rows")))
+    rows = documents.select(text_hash(), "doc_id", F.struct("*").alias("row"))
+    hashes = by_text.drop("matches")
+    clean, flagged = (attach(rows, hashes, ["text_hash"], "n_rows", how) for how in ("left_anti", "left_semi"))
+    matched = spread_join(materialize(flagged), by_text, ["text_hash"], "doc_id").select("row", "matches")
+    return matched.union(clean.select("row", F.array().cast(_MATCHES))).select("row.*", F.col("matches").alias(name))
+
+
+def _align(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_batches(batches):
+        rows, matches, candidates = [], [], batch.select(["item_id", "starts", "passages"]).to_pylist()
+        for row, (candidate, item) in enumerate(zip(candidates, hashed_words(batch["text"]))):
+            passages = zip(candidate["starts"], (np.frombuffer(own, np.uint64) for own in candidate["passages"]))
+            for match in _best_copy(candidate["item_id"], item, passages, matching):
+                rows.append(row)
+                matches.append(match)
+        holders = batch.select(["text_hash", "n_rows"]).take(pa.array(rows, pa.int64()))
+        yield holders.append_column("match", pa.array(matches, _MATCH))
 
 
 def _matches_with(index: SeedIndex) -> Column:

@@ -53,7 +53,7 @@ class Seeding:
 
 
 def seeded_items(benchmark: DataFrame, documents: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
-    """The distinct items that have any seed: a key ``item``, ``item_id``, ``text`` and their ``seeds`` with places.
+    """The distinct items that have any seed: a key ``item``, ``item_id``, ``text``, ``n_words`` and ``seeds``.
 
     An item's seeds depend on the whole benchmark and the whole corpus, but not on their order. A single word, or two
     common ones, cannot be told from chance. Such items have no seed, and a warning says how many there are.
@@ -67,7 +67,7 @@ def seeded_items(benchmark: DataFrame, documents: DataFrame, seeding: Seeding =
     share = F.when(F.col("size") == 3, seeding.triple_share).otherwise(seeding.pair_share)
     is_seed = (chance <= seeding.max_chance) | (F.col("n_words") >= 3) & (rank <= share)
     chosen = attach(candidates, shared, ["seed"], "uses", "left").withColumn("is_seed", is_seed).where("is_seed")
-    seeds = chosen.groupBy("item").agg(F.collect_list(F.struct("seed", "place")).alias("seeds"))
+    seeds = chosen.groupBy("item", "n_words").agg(F.collect_list(F.struct("seed", "place")).alias("seeds"))
     seeded = materialize(items.join(seeds.hint("merge"), "item", "left"))
     if unsearched := seeded.where("seeds IS NULL").count():
         logger.warning("%d benchmark items are too short and common to be searched for.", unsearched)

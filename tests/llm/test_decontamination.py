@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelsmith.llm import decontamination, jobs
-from panelsmith.llm.decontamination import Matching, find_benchmark_passages, smith_waterman
+from panelsmith.llm import decontamination, jobs, seed_join
+from panelsmith.llm.decontamination import Matching, find_benchmark_passages, smith_waterman, with_benchmark_matches
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, in_order, prose, with_clashing_columns, words
 from tests.support import read_table, rows_of
 
@@ -30,9 +30,9 @@ def test_the_job_flags_the_documents_that_hold_an_item(spark, sample_study):
     assert dict(rows_of(jobs.benchmark_contamination(spark, sample_study), "doc_id", "contaminated")) == expected
 
 
-@pytest.mark.parametrize("block_characters", [10**6, 600])
-def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, monkeypatch, block_characters):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", block_characters)
+@pytest.mark.parametrize("broadcast_characters", [10**6, 600])
+def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, monkeypatch, broadcast_characters):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_CHARACTERS", broadcast_characters)
     items = [(number, f"{TEMPLATE} {' '.join(own)}") for number, own in ITEMS.items()]
     items += [items[0], (7, None), (8, ""), (9, "yes"), (None, "four rather odd words")]
     passages = {
@@ -78,18 +78,49 @@ def test_seeds_lose_few_of_the_copies_that_an_unseeded_alignment_accepts(spark,
     assert len(found) == sum(map(sum, outcomes.values()))
 
 
-def test_neither_blocks_nor_row_order_change_a_verdict(spark, monkeypatch):
+def test_neither_the_route_nor_row_order_changes_a_verdict(spark, monkeypatch):
     passages = {"few": 5, "many": 200}
     owners = [name for name, count in passages.items() for _ in range(count)]
     items = [(number, " ".join(words(name, 14) + words(number, 30))) for number, name in enumerate(owners)]
     quotes = [(count, " ".join(words(name, 14))) for name, count in passages.items()]
     corpus = documents(spark, [(0, LONG_TEXT), *quotes])
     whole = rows_of(find_benchmark_passages(corpus, benchmark(spark, items)))
-    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 10_000)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_CHARACTERS", 10_000)
     assert rows_of(find_benchmark_passages(corpus, benchmark(spark, items[::-1]))) == whole
     assert [match.item_id for match in whole[1][-1]] == [4, 3, 2, 1, 0]
 
 
+@pytest.mark.parametrize("screen_bits", [seed_join.MAX_SCREEN_BITS, 7], ids=["sparse_bitmap", "full_bitmap"])
+def test_the_join_gives_the_rows_of_the_lookup(spark, monkeypatch, join_route, screen_bits):
+    draws, items = random.Random(0), [(number or None, " ".join(own)) for number, own in ITEMS.items()]
+    copies = [edited(own, edit, 0.3, draws) for own in ITEMS.values() for edit in ("replace", "drop", "insert")]
+    rows = [(number, " ".join(copy + words(number, 90) + copy[5:])) for number, copy in enumerate(copies)]
+    corpus = documents(spark, [*rows, *((number, items[1][1]) for number in range(100, 130)), *ODD_ROWS])
+    looked_up = with_benchmark_matches(corpus, benchmark(spark, items), "found")
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_CHARACTERS", 0)
+    monkeypatch.setattr(seed_join, "MAX_SCREEN_BITS", screen_bits)
+    joined = with_benchmark_matches(corpus, benchmark(spark, items), "found")
+    assert joined.dtypes == looked_up.dtypes and rows_of(joined) == rows_of(looked_up)
+    assert joined.where("size(found) > 0").count() == len(copies) + 30
+
+
+def test_the_join_reads_the_corpus_five_times_and_indexes_no_item_locally(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_CHARACTERS", 100)
+    monkeypatch.delattr(decontamination, "SeedIndex")
+    items, reads = [(number, prose(number, 30)) for number in range(300)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    corpus = documents(spark, items[:40]).select("doc_id", "text")
+    found = find_benchmark_passages(corpus.mapInArrow(counted, corpus.schema), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "matches.item_id") == [(number, [number]) for number in range(40)]
+    assert reads.value == 5 * 40
+    assert find_benchmark_passages(documents(spark, []), benchmark(spark, items)).count() == 0
+
+
 def test_unspaced_scripts_and_rare_pairs_of_words_are_found(spark):
     # The question and its edited copy are made up for this test.
     items = [(1, "地球围绕太阳转一圈需要多长时间？"), (2, "Quorvex zalmithine"), (3, "so on")]
