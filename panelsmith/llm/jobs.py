@@ -19,12 +19,13 @@ from panelsmith.llm.lexicon_learning import learn_lexicon
 from panelsmith.llm.near_duplicates import near_duplicate_classes
 from panelsmith.llm.packing import assemble_sequences, pack_documents, sequence_pieces
 from panelsmith.llm.periodic_runs import collapse_periodic_runs
+from panelsmith.llm.public_suffixes import COMMON_SUFFIXES, read_suffix_rules
 from panelsmith.llm.quality import classify_quality
 from panelsmith.llm.secret_scan import PATTERNS, scan_secrets
 from panelsmith.llm.token_files import read_token_files, write_token_files
 from panelsmith.llm.tokens import ID_TYPE, Encoder, tokenizer_path
 from panelsmith.llm.toxicity import score_toxicity
-from panelsmith.llm.url_filter import Rule, judge_urls
+from panelsmith.llm.url_filter import Reputation, Rule, judge_urls
 from panelsmith.llm.warc import read_archives, write_archives
 from panelsmith.llm.whitening import Whitening, fit_whitening, identity_error, is_finite_vector, whiten
 from panelsmith.llm.words import Ragged
@@ -94,17 +95,19 @@ def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, suffix_file: str | None = None) -> DataFrame:
     """Allow or block every page by the standing rules, and where none fits, by the reputation of its host.
 
     A page whose path ends in the number of a labelled document is bad if that is toxic or of low quality.
+    ``suffix_file`` names a list in the format of the Public Suffix List, to use in place of the few common suffixes.
     """
+    suffixes = read_suffix_rules(spark, suffix_file) if suffix_file else COMMON_SUFFIXES
     number = F.regexp_extract("url", r"^[^?#]*[^/?#]/([0-9]+)(?:/|\.html?)?(?:[?#]|\z)", 1)
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", number.alias("number")).fillna("")
     labels = read_corpus_table(spark, data_dir, "labels").groupBy(F.col("doc_id").cast("string").alias("number"))
     labels = labels.agg(F.max(F.greatest(F.col("quality") == 0, F.col("toxic") == 1)).alias("bad"))
     outcomes = materialize(pages.groupBy("number").count().join(labels, "number", "left"))
-    return judge_urls(attach(pages, outcomes, ["number"], "count"), URL_RULES)
+    return judge_urls(attach(pages, outcomes, ["number"], "count"), URL_RULES, Reputation(public_suffixes=suffixes))
 
 
 def packing_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

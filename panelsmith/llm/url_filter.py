@@ -19,16 +19,11 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.expressions import computed_once
 from panelsmith.llm.joins import attach
+from panelsmith.llm.public_suffixes import COMMON_SUFFIXES, suffix_labels
 from panelsmith.runtime import materialize
 
 LEVELS = ("suffix", "domain", "site")
 
-# Common public suffixes of more than one label. For any other host, the last label is the suffix.
-PUBLIC_SUFFIXES = tuple(
-    "ac.jp ac.uk blogspot.com co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn com.mx com.tr com.tw "
-    "edu.au github.io gov.au gov.uk ne.jp net.au or.jp org.au org.uk".split()
-)
-
 # How alike the pages of a group are if its share of bad ones is drawn uniformly. Every fit starts from this.
 UNIFORM_CORRELATION = 1 / 3
 
@@ -47,7 +42,7 @@ class Reputation:
 
     max_bad_share: float = 0.5
     confidence: float = 0.95
-    public_suffixes: tuple[str, ...] = PUBLIC_SUFFIXES
+    public_suffixes: tuple[str, ...] = COMMON_SUFFIXES
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), reputation: Reputation = Reputation()) -> DataFrame:
@@ -142,17 +137,14 @@ def _parsed(pages: DataFrame, public_suffixes: Sequence[str]) -> DataFrame:
     def part(group: int) -> Column:
         return F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group), F.lit(""))
 
-    def last_labels(count: int) -> Column:
-        return F.substring_index("site", ".", -count)
+    def last_labels(count: Column) -> Column:
+        return F.call_function("substring_index", F.col("site"), F.lit("."), -count)
 
     host = F.translate(part(1), ascii_uppercase, ascii_lowercase)
     parsed = pages.select("page_id", F.col("bad").cast("boolean"), host.alias("host"), part(2).alias("path"))
     parsed = parsed.withColumn("site", computed_once(F.regexp_replace("host", r"(?s)^.*@|\.?(:[0-9]*)?\z", "")))
-    suffix, domain = last_labels(1), last_labels(2)
-    for count in sorted({name.count(".") + 1 for name in public_suffixes}):
-        listed = last_labels(count).isin(*(name for name in public_suffixes if name.count(".") + 1 == count))
-        suffix = F.when(listed, last_labels(count)).otherwise(suffix)
-        domain = F.when(listed, last_labels(count + 1)).otherwise(domain)
+    labels = suffix_labels(F.col("site"), public_suffixes)
+    suffix, domain = last_labels(labels), last_labels(labels + 1)
     # Each IP address is a domain of its own, and all of them share the empty suffix.
     address = F.col("site").rlike(r"^(\[.*\]|[0-9.]+)\z")
     return parsed.withColumns(

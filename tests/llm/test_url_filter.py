@@ -45,6 +45,22 @@ def test_the_job_blocks_a_host_by_the_labels_of_its_documents(spark, tmp_path):
     assert rows_of(blocked, "page_id") == [(number,) for number in range(400) if number % 10 < 2]
 
 
+def test_the_job_takes_a_suffix_list_with_wildcards_exceptions_and_international_names(spark, tmp_path):
+    listed = "// a comment\n\nid\nCO.id  a remark\r\n*.ck\n!www.ck\n*.kobe.jp\n!city.kobe.jp\n公司.cn\nx.co.id\n"
+    (tmp_path / "suffixes.dat").write_text(listed, "utf-8")
+    domains = {
+        **{"a.shop.co.id": "shop.co.id", "a.b.x.co.id": "b.x.co.id", "a.shop.id": "shop.id", "co.id": "co.id"},
+        **{"a.b.any.ck": "b.any.ck", "a.www.ck": "www.ck", "a.b.c.kobe.jp": "b.c.kobe.jp", "kobe.jp": "kobe.jp"},
+        **{"a.city.kobe.jp": "city.kobe.jp", "a.b.公司.cn": "b.公司.cn", "a.b.xn--55qx5d.cn": "b.xn--55qx5d.cn"},
+        **{"a.b.unlisted": "b.unlisted", "10.0.0.1": "10.0.0.1"},
+    }
+    urls = [(number, f"http://{host}/") for number, host in enumerate(domains)]
+    local_frame(spark, urls, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    local_frame(spark, [], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = jobs.url_verdicts(spark, str(tmp_path), f"{tmp_path}/suffixes.dat")
+    assert dict(rows_of(verdicts, "host", "domain")) == domains
+
+
 def test_of_equally_long_rules_the_first_wins(spark):
     rules = [Rule("allow", "a.org", "/x"), Rule("block", "org", "/xyz")]
     page = local_frame(spark, [("a.org", "/xyz")], "host string, path string")
