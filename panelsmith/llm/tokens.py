@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import string
 from itertools import chain
@@ -24,11 +25,21 @@ STRINGS_AT_ONCE = 128
 
 SENTENCE_MARKS = ".,;:!?"
 
-# A made-up text with everything that word-wise encoding changes: case, white space and marks after letters.
-_PROBE = "".join(
-    f"{space}The IT's e.g{mark}{mark} Über{space}{space}x2{mark}b{mark}'s (q{mark}) {string.ascii_uppercase}"
-    for space, mark in zip(string.whitespace, SENTENCE_MARKS, strict=True)
+# The steps, as tokenizer files declare them, under which a text has the ids of its lower-cased words and marks.
+_LOWERCASE = {"type": "Lowercase"}
+_WORDWISE_NORMALIZERS = (
+    _LOWERCASE,
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = (
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "Whitespace"},
+    {"type": "BertPreTokenizer"},
+)
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -63,7 +74,8 @@ class Encoder:
 class CachingTokenizer:
     """Gives the library's ids, but asks it only once per distinct word where the tokenizer allows that.
 
-    Uncased tokenizers that drop white space and split off punctuation do. The others are given whole texts.
+    Those do that declare only steps known to lower the case, drop white space and split off punctuation. Any other
+    tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -77,8 +89,7 @@ class CachingTokenizer:
         self._plain = self._tokenizer if any(map(bytes.isalpha, self._added)) else Tokenizer(self._tokenizer.model)
         self._words = pa.array([], pa.string())
         self._word_ids = _ask((self._tokenizer, self._words))
-        probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_by_word(probe).values, _ask((self._tokenizer, probe)).values)
+        self.by_word = _allows_words(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> Ragged:
         return self._encode_by_word(texts) if self.by_word else _ask((self._tokenizer, texts))
@@ -129,6 +140,27 @@ class CachingTokenizer:
         return self._word_ids.take(rows)
 
 
+def _allows_words(declared: dict) -> bool:
+    normalizers, splitters = _steps(declared.get("normalizer")), _steps(declared.get("pre_tokenizer"))
+    # Normalising may turn other characters into such a token, unseen by a search of the raw text.
+    matched_late = [token["content"] for token in declared.get("added_tokens", ()) if token.get("normalized")]
+    return (
+        _LOWERCASE in normalizers
+        and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
+        and any(step in _WORD_SPLITTERS for step in splitters[:1])
+        and all(_BYTE_SPELLING.items() <= step.items() for step in splitters[1:])
+        and all(token.isascii() and token.isalpha() for token in matched_late)
+        and not declared["model"].get("dropout")
+    )
+
+
+def _steps(declared: dict | None) -> list[dict]:
+    if declared and declared["type"] == "Sequence":
+        members = declared.get("normalizers", declared.get("pretokenizers"))
+        return [step for member in members for step in _steps(member)]
+    return [declared] if declared else []
+
+
 def _ask(*requests: tuple[Tokenizer, pa.Array]) -> Ragged:
     """The ids that each tokenizer gives its strings, a row per string."""
     values, lengths = [np.empty(0, ID_TYPE)], []

@@ -1,3 +1,4 @@
+import random
 import zlib
 from functools import cache
 from itertools import accumulate
@@ -9,7 +10,7 @@ import pyarrow.orc as orc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from panelsmith.llm import jobs, tokens
 from panelsmith.llm.token_files import OrcLayout, read_token_files, write_token_files
@@ -49,6 +50,33 @@ def test_the_caching_tokenizer_gives_the_ids_of_the_library(name, by_word, texts
     assert found == [library(name).encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize(
+    ("normalizing", "splitter", "by_word"),
+    [
+        ([normalizers.NFD(), normalizers.Lowercase()], pre_tokenizers.Whitespace(), True),
+        ([normalizers.Lowercase()], pre_tokenizers.BertPreTokenizer(), True),
+        ([normalizers.Lowercase(), normalizers.Replace("new york", "nyc")], pre_tokenizers.Whitespace(), False),
+        ([normalizers.Lowercase()], pre_tokenizers.WhitespaceSplit(), False),
+        ([], pre_tokenizers.Whitespace(), False),
+    ],
+)
+def test_words_are_encoded_apart_only_under_declared_steps_that_allow_it(normalizing, splitter, by_word):
+    changed, draws = Tokenizer.from_str(library().to_str()), random.Random(0)
+    changed.normalizer, changed.pre_tokenizer = normalizers.Sequence(normalizing), splitter
+    texts = ["In New York, too.", *("".join(draws.choices(TRICKY, k=10)) for _ in range(2000))]
+    tokenizer = CachingTokenizer(changed.to_str())
+    found = [ids.tolist() for ids in tokenizer.encode(pa.array(texts))]
+    assert tokenizer.by_word == by_word
+    assert found == [changed.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_an_added_token_that_only_normalising_brings_out_keeps_its_id():
+    extended, text = Tokenizer.from_str(library().to_str()), "In New\n\nYork"
+    extended.add_tokens(["new york"])
+    found = CachingTokenizer(extended.to_str()).encode(pa.array([text]))
+    assert found.values.tolist() == extended.encode(text, add_special_tokens=False).ids
+
+
 def test_an_added_token_of_plain_letters_keeps_its_id():
     extended = Tokenizer.from_str(library().to_str())
     extended.add_tokens(["zuzuq"])
