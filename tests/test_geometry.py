@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from panelsmith.geometry import forest, neighbors, projection, regions
+from panelsmith.geometry import forest, neighbors, projection, regions, spatial_join
 from panelsmith.geometry.layout import Umap, fuzzy_graph, similarity_curve, umap_layout
 from panelsmith.geometry.neighbors import nearest_members, nearest_neighbors
 from panelsmith.geometry.pivots import PivotTree
@@ -89,6 +89,22 @@ def test_nearest_members_of_mingled_distant_tied_and_crowded_seekers(spark, monk
     ]
 
 
+def test_landmarks_spare_a_shifted_cohort_most_comparisons(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    members, seekers = random.normal(size=(12_000, 10)), random.normal(size=(1500, 10)) + 4
+    expected = [np.argsort(((members - seeker) ** 2).sum(axis=1))[:5] for seeker in seekers]
+
+    def comparisons():
+        effort = Effort.start(spark)
+        found = nearest_members(points_frame(spark, all=seekers), points_frame(spark, all=members), 5, 1500, effort)
+        assert [int(row[3][1:]) for row in rows_of(found)] == np.ravel(expected).tolist()
+        return effort.comparisons.value
+
+    with_landmarks = comparisons()
+    monkeypatch.setattr(spatial_join, "collect_landmarks", lambda members: {})
+    assert with_landmarks < comparisons() / 2
+
+
 def test_a_tenfold_cohort_at_most_doubles_the_comparisons_per_point():
     def comparisons_and_recall(n_points):
         """Follow 400 of the points through the trees that the forest would plant."""
