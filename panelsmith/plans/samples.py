@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.proteomics import is_detected
 from panelsmith.operators import cells, cohort
-from panelsmith.operators.matrix import assemble
 from panelsmith.operators.ranking import running_total
 from panelsmith.operators.splitting import split_strata
 from panelsmith.plans.study import Study
@@ -55,9 +54,7 @@ def peptide_detection_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_confidence_features(spark: SparkSession, data_dir: str, method: Method = Method()) -> DataFrame:
     """The proteins that are reliably detected in each target's own samples, and so may become its markers."""
     study = Study(spark, data_dir)
-    rows, positives = study.quant_rows(), materialize(study.samples().where(cohort.is_any_positive(study.target_names)))
-    current = cells.current_cells(rows, ["peptides"]).join(positives, "sample_name", "left_semi")
-    evidence = assemble(current, ["sample_name"], "peptides", cells.feature_names(rows)).join(positives)
+    evidence = cells.stored_matrix(study.quant_rows(), "peptides").join(study.samples())
     return cohort.well_detected_features(evidence, study.target_names, method.detection_threshold)
 
 
