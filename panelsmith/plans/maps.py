@@ -14,12 +14,16 @@ from panelsmith.geometry.layout import Umap, umap_layout
 from panelsmith.geometry.neighbors import nearest_members, nearest_neighbors
 from panelsmith.geometry.pairs import pair_correlations, pair_histograms
 from panelsmith.geometry.projection import principal_components
+from panelsmith.operators.external import external_matrix
 from panelsmith.operators.matrix import Matrix, known_features
 from panelsmith.operators.moments import Moments, matrix_moments, standardize
 from panelsmith.operators.splitting import IS_HELD_OUT, IS_TRAIN
 from panelsmith.plans.study import DEFAULT_TARGET, Study, all_features
+from panelsmith.runtime import materialize
 from panelsmith.sources.artifacts import load_gapless_matrix
 
+_MAJORITY = "int(2 * n_positive > n_neighbors) AS predicted"
+
 
 def sample_neighbors(
     spark: SparkSession,
@@ -64,8 +68,42 @@ def nearest_training_samples(
     points = standardize(stored, matrix_moments(stored.where(IS_TRAIN))).per_panel(panels)
     training = points.where(IS_TRAIN)
     held_out = points.where(IS_HELD_OUT).where(F.lit(not training.isEmpty()))
-    votes = _votes(nearest_members(held_out, training, k), stored)
-    return votes.withColumn("predicted", F.expr("int(2 * n_positive > n_neighbors)"))
+    return _votes(nearest_members(held_out, training, k), stored).selectExpr("*", _MAJORITY)
+
+
+def external_nearest_samples(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    split_dir: str | None = None,
+    lists_dir: str | None = None,
+    cohorts_dir: str | None = None,
+    ranges_file: str | None = None,
+) -> DataFrame:
+    """For every panel, what the ``k`` nearest training samples say about each sample of the external cohorts.
+
+    A model gives a confident probability even for a sample unlike any it was trained on. ``nearest_distance`` shows
+    such samples, in standard deviations of the training samples. The ``n_missing`` values count as the training mean.
+    """
+    study = Study(spark, data_dir)
+    split, panels = _charted(study, split_dir, lists_dir)
+    training = split.where(IS_TRAIN).materialize()
+    scaler = matrix_moments(training)
+    outside = external_matrix(study.external_cohorts(cohorts_dir, ranges_file), training.features)
+    points = standardize(outside, scaler).per_panel(panels)
+    # Sample ids recur between files, so a sample seeks under the name of its column.
+    seekers = materialize(
+        points.selectExpr(
+            "struct(file_path, col_no, target_name, sample_name) AS origin",
+            "bigint(size(vector) - size(array_compact(vector))) AS n_missing",
+            "target_name",
+            "concat_ws(' ', col_no, file_path) AS sample_name",
+            "transform(vector, value -> coalesce(value, 0d)) AS vector",
+        )
+    )
+    tallies = _tallies(nearest_members(seekers, standardize(training, scaler).per_panel(panels), k), training)
+    voted = seekers.join(tallies, ["target_name", "sample_name"])
+    return voted.selectExpr("origin.*", "n_missing", *tallies.columns[2:], _MAJORITY)
 
 
 def doubtful_labels(
@@ -149,10 +187,10 @@ def _charted(
     return exported.restrict(all_features(panels)) if exported else study.saved_split(all_features(panels)), panels
 
 
-def _votes(neighbors: DataFrame, split: Matrix) -> DataFrame:
-    """Per target and sample: its ``label``, its nearest neighbour, and how many of its neighbours are positive."""
-    classes = split.rows.select("sample_name", "class_code")
-    tallies = (
+def _tallies(neighbors: DataFrame, members: Matrix) -> DataFrame:
+    """Per target and sample: its nearest neighbour, and how many of its neighbours are positive."""
+    classes = members.rows.select("sample_name", "class_code")
+    return (
         neighbors.join(classes.withColumnRenamed("sample_name", "neighbor_name"), "neighbor_name")
         .groupBy("target_name", "sample_name")
         .agg(
@@ -162,6 +200,11 @@ def _votes(neighbors: DataFrame, split: Matrix) -> DataFrame:
             F.sum(one_vs_rest_label()).alias("n_positive"),
         )
     )
+
+
+def _votes(neighbors: DataFrame, split: Matrix) -> DataFrame:
+    """The :func:`_tallies` of the split's own samples, each with its class and ``label``."""
+    tallies, classes = _tallies(neighbors, split), split.rows.select("sample_name", "class_code")
     labelled = tallies.join(classes, "sample_name").withColumn("label", one_vs_rest_label())
     return labelled.select("target_name", "sample_name", "class_code", "label", *tallies.columns[2:])
 

@@ -1,6 +1,6 @@
 """The results of the jobs in :mod:`panelsmith.plans.maps`, in DuckDB SQL."""
 
-from panelsmith.plans.study_sql import LABEL, SPLIT
+from panelsmith.plans.study_sql import EXTERNAL, LABEL, SPLIT
 
 _PAIRS = f"""{SPLIT},
 listed AS (SELECT *, {LABEL} AS label FROM split_values JOIN panels USING (feature)),
@@ -43,6 +43,25 @@ SELECT *, (2 * n_positive > n_neighbors)::INT AS predicted FROM votes"""
 CONTRADICTED_LABELS = f"""WITH {_votes("true", "true")}
 FROM votes WHERE abs(n_positive / n_neighbors - label) > 0.5"""
 
+EXTERNAL_VOTES = f"""WITH {EXTERNAL}, {_votes("false", "split_name = 'train'")},
+outside AS (
+    SELECT file_path, col_no, target_name, sample_name, count(*) - count(value) AS n_missing,
+           list(coalesce((value - mean) / scale, 0) ORDER BY panel_place) AS point
+    FROM (FROM sample_columns, panels) JOIN scaler USING (feature)
+    LEFT JOIN external_cells USING (file_path, col_no, sample_name, feature)
+    GROUP BY file_path, col_no, target_name, sample_name
+),
+closest AS (
+    SELECT a.file_path, a.col_no, a.target_name, a.sample_name, n_missing, b.sample_name AS neighbor_name,
+           b.label AS vote, list_distance(a.point, b.point) AS distance
+    FROM outside a JOIN points b ON a.target_name = b.target_name AND b.split_name = 'train'
+    QUALIFY row_number() OVER (PARTITION BY a.file_path, a.col_no, a.target_name ORDER BY distance, neighbor_name) <= 5
+)
+SELECT file_path, col_no, target_name, sample_name, n_missing,
+       first(neighbor_name ORDER BY distance, neighbor_name) AS nearest_name, min(distance) AS nearest_distance,
+       count(*) AS n_neighbors, sum(vote)::BIGINT AS n_positive, (2 * sum(vote) > count(*))::INT AS predicted
+FROM closest GROUP BY file_path, col_no, target_name, sample_name, n_missing"""
+
 NEAREST_SAMPLES = f"""WITH {SPLIT},
 scaled AS (
     SELECT *, (value - avg(value) OVER f) / coalesce(nullif(stddev_pop(value) OVER f, 0), 1) AS z

@@ -2,6 +2,7 @@
 
 from panelsmith.plans.study_sql import (
     CONFUSION,
+    EXTERNAL,
     F1_WEIGHTED,
     FOLD_TERMS,
     LABEL,
@@ -12,9 +13,6 @@ from panelsmith.plans.study_sql import (
     SHEET,
     SPLIT,
     ZSCORES,
-    fields,
-    number,
-    sample_id,
 )
 
 _SCORED_SPLIT = f"""{SPLIT}, {MODELS},
@@ -26,29 +24,6 @@ scored AS (
     GROUP BY target_name, sample_name, split_name, class_code, intercept
 )"""
 
-_EXTERNAL = f"""
-lines AS (
-    SELECT file_path, first_col, end_col, line_no, {fields("line", "','")} AS parts
-    FROM (SELECT *, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no
-          FROM (SELECT * EXCLUDE (file_text), regexp_split_to_array(file_text, '\\r?\\n') AS texts FROM external_files))
-),
-usable AS (
-    SELECT file_path, first_col, end_col, parts AS header, list_position(parts, 'Gene names') AS key_place
-    FROM lines WHERE line_no = 1 AND key_place IS NOT NULL
-),
-sample_columns AS (
-    SELECT file_path, i::INT AS col_no, {sample_id("header[i + 1]")} AS sample_name
-    FROM usable, range(len(header)) r(i) WHERE i >= first_col AND i < end_col AND sample_name <> ''
-),
-last_lines AS (
-    SELECT file_path, parts[key_place] AS feature, parts FROM lines JOIN usable USING (file_path)
-    WHERE line_no > 1 AND feature <> '' QUALIFY line_no = max(line_no) OVER (PARTITION BY file_path, feature)
-),
-external_cells AS (
-    SELECT file_path, col_no, feature, sample_name, {number("parts[col_no + 1]")} AS value
-    FROM sample_columns JOIN last_lines USING (file_path)
-)"""
-
 MODEL_FEATURES = f"""WITH {MODELS}
 SELECT target_name, feature, coefficient, intercept, scaler_mean, scaler_var, scaler_scale,
        count(*) OVER (PARTITION BY target_name) AS n_features
@@ -106,16 +81,16 @@ SELECT sample_name, class_code, target_name AS best_target, {PROBABILITY} AS bes
 FROM scored LEFT JOIN samples USING (sample_name)
 WINDOW ranking AS (PARTITION BY sample_name ORDER BY score DESC, target_name) QUALIFY row_number() OVER ranking = 1"""
 
-EXTERNAL_INTENSITIES = f"WITH {_EXTERNAL} SELECT * RENAME (value AS intensity) FROM external_cells"
+EXTERNAL_INTENSITIES = f"WITH {EXTERNAL} SELECT * RENAME (value AS intensity) FROM external_cells"
 
-EXTERNAL_COVERAGE = f"""WITH {_EXTERNAL}, {MODELS}
+EXTERNAL_COVERAGE = f"""WITH {EXTERNAL}, {MODELS}
 SELECT file_path, target_name, count(feature) AS n_model_features, count(parts) AS n_shared,
        n_model_features - n_shared AS n_absent,
        coalesce(string_agg(feature, '|' ORDER BY feature) FILTER (parts IS NULL), '') AS absent_features
 FROM (FROM usable, models) LEFT JOIN model_terms USING (target_name) LEFT JOIN last_lines USING (file_path, feature)
 GROUP BY file_path, target_name"""
 
-EXTERNAL_PROBABILITIES = f"""WITH {_EXTERNAL}, {MODELS},
+EXTERNAL_PROBABILITIES = f"""WITH {EXTERNAL}, {MODELS},
 scored AS (
     SELECT file_path, col_no, target_name, sample_name, count(feature) - count(value) AS n_missing, {SCORE}
     FROM (FROM sample_columns, models) LEFT JOIN model_terms USING (target_name)
@@ -124,7 +99,7 @@ scored AS (
 )
 SELECT * EXCLUDE (score), {PROBABILITY} AS probability, (score > 0)::INT AS predicted FROM scored"""
 
-EXTERNAL_SHIFTS = f"""WITH {_EXTERNAL}, {MODELS}
+EXTERNAL_SHIFTS = f"""WITH {EXTERNAL}, {MODELS}
 SELECT file_path, target_name, feature, count(value) AS n_values, favg(value) AS cohort_mean,
        stddev_pop(value) AS cohort_sd, (cohort_mean - scaler_mean) / scaler_scale AS mean_shift,
        cohort_sd / scaler_scale AS sd_ratio, coefficient * mean_shift AS score_shift

@@ -115,6 +115,29 @@ panels AS (
     FROM target_settings, header WHERE panel_place IS NOT NULL
 )"""
 
+EXTERNAL = f"""
+lines AS (
+    SELECT file_path, first_col, end_col, line_no, {fields("line", "','")} AS parts
+    FROM (SELECT *, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no
+          FROM (SELECT * EXCLUDE (file_text), regexp_split_to_array(file_text, '\\r?\\n') AS texts FROM external_files))
+),
+usable AS (
+    SELECT file_path, first_col, end_col, parts AS header, list_position(parts, 'Gene names') AS key_place
+    FROM lines WHERE line_no = 1 AND key_place IS NOT NULL
+),
+sample_columns AS (
+    SELECT file_path, i::INT AS col_no, {sample_id("header[i + 1]")} AS sample_name
+    FROM usable, range(len(header)) r(i) WHERE i >= first_col AND i < end_col AND sample_name <> ''
+),
+last_lines AS (
+    SELECT file_path, parts[key_place] AS feature, parts FROM lines JOIN usable USING (file_path)
+    WHERE line_no > 1 AND feature <> '' QUALIFY line_no = max(line_no) OVER (PARTITION BY file_path, feature)
+),
+external_cells AS (
+    SELECT file_path, col_no, feature, sample_name, {number("parts[col_no + 1]")} AS value
+    FROM sample_columns JOIN last_lines USING (file_path)
+)"""
+
 MODELS = f"""
 model_terms AS (
     SELECT target_name, term_name AS feature, coalesce({finite("coefficient")}, 0) AS coefficient,
