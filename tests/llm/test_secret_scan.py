@@ -85,7 +85,7 @@ def pattern_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -103,6 +103,15 @@ def test_the_job_reports_the_pattern_spans_of_every_document(spark, sample_study
     assert rows_of(jobs.secret_findings(spark, sample_study)) == sorted(expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_judged_by_its_value(spark, tmp_path):
+    texts = ['🙂 API_key" = "abc123"', "password=short", "token:" + "0a" * 12, None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = ["assign:2:20", "", "assign:0:30,hex:6:30", ""]
+    assert rows_of(jobs.secret_findings(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(listed)
+    ]
+
+
 FRAGMENTS = ["Password", "API_KEY", "to\u212aen", "ſecret", "token", *"=: \"'\n🙂x", "AKIA", "ABCD2345", "0123456789ab"]
 
 
@@ -148,6 +157,6 @@ def test_a_text_full_of_false_openings_is_scanned_in_linear_time():
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     found = rows_of(scan_secrets(documents(spark, [*ODD_ROWS, (1, f"{LONG_TEXT} secret=abcdef")])))
-    at_end = [("assign", len(LONG_TEXT) + 8, len(LONG_TEXT) + 14)]
+    at_end = [("assign", len(LONG_TEXT) + 1, len(LONG_TEXT) + 14)]
     assert found == in_order([(1, at_end), *((doc_id, []) for doc_id, _ in ODD_ROWS)])
     assert scan_secrets(documents(spark, [])).count() == 0
