@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from string import digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +26,13 @@ PLACE = ("batch_id", "line_no", "col_no")
 def _is_identified() -> Column:
     header = F.col("sample_header")
     # No digit is ever cleaned away, so most headers pass without being cleaned for the filter's sake.
-    return (F.col("gene_names") != "") & (header.rlike("[0-9]") | (sample_id(header) != ""))
+    has_digit = reduce(or_, [*map(header.endswith, digits), header.rlike("[0-9]")])
+    return (F.col("gene_names") != "") & (has_digit | (sample_id(header) != ""))
 
 
 def _identified(raw: DataFrame) -> DataFrame:
     names = {"sample_name": sample_id(F.col("sample_header")), "feature": F.col("gene_names")}
-    return raw.where(_is_identified()).withColumns(names).drop("sample_header", "gene_names")
+    return raw.where(_is_identified()).withColumns(names).drop("gene_names")
 
 
 def quant_rows(raw: DataFrame) -> DataFrame:
@@ -70,6 +74,11 @@ def stored_matrix(
 ) -> Matrix:
     """A vector of current values for every measured sample, over the given ``features`` or else all.
 
-    The vectors are assembled at once in one shuffle, and kept in buckets by sample.
+    The vectors are assembled at once in one shuffle, and kept in buckets by sample. Rows that still have their
+    ``sample_header`` are packed by it, so that it is cleaned once per vector and not once per cell.
     """
-    return store_vectors(rows, value, feature_names(rows) if features is None else features, PLACE, also)
+    features = feature_names(rows) if features is None else features
+    if "sample_header" not in rows.columns:
+        return store_vectors(rows, value, features, PLACE, also)
+    by_header = rows.withColumn("sample_name", F.col("sample_header"))
+    return store_vectors(by_header, value, features, PLACE, also, sample_id(F.col("sample_name")))

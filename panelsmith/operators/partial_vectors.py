@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.operators.matrix import Matrix, with_positions
@@ -26,12 +26,18 @@ CHUNK_CELLS = 2**19
 
 
 def store_vectors(
-    cells: DataFrame, value: str, features: Sequence[str], latest_by: Sequence[str], also: Sequence[str] = ()
+    cells: DataFrame,
+    value: str,
+    features: Sequence[str],
+    latest_by: Sequence[str],
+    also: Sequence[str] = (),
+    cleaned_name: Column | None = None,
 ) -> Matrix:
     """The rows of :func:`~panelsmith.operators.matrix.assemble` by ``sample_name``, stored in buckets by that name.
 
     Of a sample's cells for one feature, the last by the columns ``latest_by`` counts, which are integers and never
-    null. A value that is NaN comes back as null.
+    null. A value that is NaN comes back as null. ``cleaned_name``, an expression of ``sample_name``, replaces that
+    name once the cells are packed.
     """
     arrays = ["vector", *also]
     # Cells of unlisted features share one further position, which only records that their sample exists.
@@ -40,6 +46,8 @@ def store_vectors(
         SAMPLE, *(number.cast("bigint") for number in numbers), *(F.col(name).cast("double") for name in (value, *also))
     )
     partials = placed.toDF(SAMPLE, "position", *latest_by, *arrays).mapInArrow(_pack, f"{SAMPLE} string, cells binary")
+    if cleaned_name is not None:
+        partials = partials.withColumn(SAMPLE, cleaned_name)
     gathered = partials.repartition(bucket_count(cells.sparkSession), SAMPLE).sortWithinPartitions(SAMPLE)
     schema = ", ".join([f"{SAMPLE} string", *(f"{name} array<double>" for name in arrays)])
     vectors = gathered.mapInArrow(partial(_complete, len(features), len(numbers), arrays), schema)

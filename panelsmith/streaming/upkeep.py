@@ -33,7 +33,7 @@ def stream_measurement_upsert(
 ) -> DataFrame:
     """Keep ``measurements`` at the newest value of each sample and protein. A late, older batch changes nothing."""
     outputs = Outputs(spark, output_dir, "stream_measurement_upsert")
-    rows = quant_rows(follow(spark, data_dir, "quant_cells", pace))
+    rows = quant_rows(follow(spark, data_dir, "quant_cells", pace)).drop("sample_header")
     flagged = rows.withColumn("detected", is_detected(F.col("peptides")).cast("int")).drop("peptides")
     table = UpsertTable(spark, outputs.path("measurements"), Merge(CELL_KEY, PLACE))
     for_each_increment(flagged, lambda increment, _: table.upsert(increment), outputs, pace)
