@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.operators.spreading import SHARE, spread_by_keys
+
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Keep the row with the greatest ``order`` for each key, nulls and all.
@@ -19,3 +21,8 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ag
     latest = F.expr(f"max(struct({', '.join(dict.fromkeys([*order, *carried]))})) AS latest")
     grouped = rows.groupBy(*keys).agg(latest, *(value.alias(name) for name, value in aggregates.items()))
     return grouped.selectExpr(*keys, *(f"latest.{name}" for name in carried), *aggregates)
+
+
+def keep_latest_in_bulk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """:func:`keep_latest` for long, narrow tables, in tasks of bounded size. The keys of ``rows`` are read twice."""
+    return keep_latest(*spread_by_keys(rows, keys), order, **aggregates).drop(SHARE)

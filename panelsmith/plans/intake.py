@@ -73,7 +73,7 @@ def merge_delivered_batches(spark: SparkSession, data_dir: str, output_dir: str
     only the input files that are new since the last merge are read and written.
     """
     study, outputs = Study(spark, data_dir), Outputs(spark, output_dir, "merge_delivered_batches")
-    newest = Merge(cells.CELL_KEY, ["source_file", *cells.PLACE], {"stored": "bool_or(stored)"})
+    newest = Merge(cells.CELL_KEY, ["source_file", *cells.PLACE], {"stored": "bool_or(stored)"}, bulk=True)
     table = UpsertTable(spark, outputs.path("measurements"), newest)
     measurement = [*cells.CELL_KEY, "intensity", "line_no", "col_no"]
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelsmith.operators.latest import keep_latest
+from panelsmith.operators.latest import keep_latest, keep_latest_in_bulk
 from panelsmith.runtime import concurrently, local_frame, scratch_path, stack
 from panelsmith.sources.filesystem import Folder, literal_glob
 
@@ -47,14 +47,17 @@ class Merge(NamedTuple):
 
     ``aggregates`` are SQL expressions over all of a key's rows, by the column they replace. The outcome must
     not depend on how rows are ordered, grouped or repeated; that is what makes replays and late data harmless.
+    ``bulk`` is for tables with a row per measurement. It changes no result, but sizes the tasks by their rows.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     aggregates: Mapping[str, str] = {}
+    bulk: bool = False
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, self.keys, self.order, **{name: F.expr(sql) for name, sql in self.aggregates.items()})
+        latest = keep_latest_in_bulk if self.bulk else keep_latest
+        return latest(rows, self.keys, self.order, **{name: F.expr(sql) for name, sql in self.aggregates.items()})
 
 
 class Version(NamedTuple):
