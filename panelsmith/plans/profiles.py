@@ -22,6 +22,7 @@ from panelsmith.operators.moments import (
     without_gaps,
 )
 from panelsmith.operators.quantiles import exact_quantiles
+from panelsmith.operators.spreading import spread_by_keys
 from panelsmith.plans.study import Study
 from panelsmith.runtime import local_frame, materialize
 from panelsmith.settings import Imputation
@@ -87,19 +88,28 @@ def approx_detection_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how deeply each sample was measured, counting superseded batches too.
 
-    The pooled control is in every batch, so its median is found by a sort across tasks.
+    The distinct rows are kept as one row per sample and batch. The pooled control is in every batch, so its median is
+    found by a sort across tasks.
     """
     detected = F.when(is_detected(F.col("peptides")), F.col("feature")).alias("detected_feature")
-    distinct = Study(spark, data_dir).quant_rows().select("sample_name", *cells.PLACE, "intensity", detected).distinct()
-    rows = materialize(distinct.drop("line_no", "col_no"))
-    counts = rows.groupBy("sample_name").agg(
-        F.expr("count(DISTINCT batch_id) AS n_batches"),
+    raw = Study(spark, data_dir).quant_rows().select("sample_name", *cells.PLACE, "intensity", detected)
+    rows, keys = spread_by_keys(raw, ["sample_name", "batch_id"])
+    gathered = rows.distinct().groupBy(*keys).agg(
         F.expr("count(*) AS n_rows"),
-        F.expr("count_if(intensity IS NULL) AS n_missing"),
-        F.expr("size(collect_set(detected_feature))").cast("bigint").alias("n_detected_features"),
+        F.expr("collect_list(intensity) AS intensities"),
+        F.expr("collect_list(detected_feature) AS detected"),
     )
-    medians = exact_quantiles(rows, "sample_name", "intensity", {"median_intensity": 0.5})
-    return counts.join(medians, "sample_name", "left")
+    batches = materialize(gathered)
+    counts = batches.groupBy("sample_name").agg(
+        F.expr("count(*) AS n_batches"),
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("sum(n_rows - size(intensities)) AS n_missing"),
+    )
+    features = batches.selectExpr("sample_name", "explode_outer(detected) AS feature").groupBy("sample_name")
+    depths = features.agg(F.expr("bigint(size(collect_set(feature))) AS n_detected_features"))
+    values = batches.selectExpr("sample_name", "explode(intensities) AS intensity")
+    medians = exact_quantiles(values, "sample_name", "intensity", {"median_intensity": 0.5})
+    return counts.join(depths, "sample_name").join(medians, "sample_name", "left")
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

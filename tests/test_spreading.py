@@ -57,3 +57,7 @@ def plan_of(frame):
 
 def test_deliveries_are_merged_in_bounded_tasks(run_in_bulk):
     run_in_bulk(intake.merge_delivered_batches, intake_sql.MERGED_MEASUREMENTS)
+
+
+def test_coverage_is_counted_from_a_row_per_sample_and_batch(run_in_bulk):
+    assert "intensities" in run_in_bulk(profiles.sample_coverage, profiles_sql.SAMPLE_COVERAGE)
