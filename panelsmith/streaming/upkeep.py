@@ -35,7 +35,7 @@ def stream_measurement_upsert(
     outputs = Outputs(spark, output_dir, "stream_measurement_upsert")
     rows = quant_rows(follow(spark, data_dir, "quant_cells", pace)).drop("sample_header")
     flagged = rows.withColumn("detected", is_detected(F.col("peptides")).cast("int")).drop("peptides")
-    table = UpsertTable(spark, outputs.path("measurements"), Merge(CELL_KEY, PLACE))
+    table = UpsertTable(spark, outputs.path("measurements"), Merge(CELL_KEY, PLACE, bulk=True))
     for_each_increment(flagged, lambda increment, _: table.upsert(increment), outputs, pace)
     return table.read(if_absent=flagged.schema).select(*CELL_KEY, "batch_id", "measured_at", "intensity", "detected")
 

@@ -61,3 +61,7 @@ def test_deliveries_are_merged_in_bounded_tasks(run_in_bulk):
 
 def test_coverage_is_counted_from_a_row_per_sample_and_batch(run_in_bulk):
     assert "intensities" in run_in_bulk(profiles.sample_coverage, profiles_sql.SAMPLE_COVERAGE)
+
+
+def test_increments_are_upserted_in_bounded_tasks(run_in_bulk):
+    run_in_bulk(upkeep.stream_measurement_upsert, upkeep_sql.NEWEST_MEASUREMENTS)
