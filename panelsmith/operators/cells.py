@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.numeric import finite_or_null
 from panelsmith.functions.proteomics import peptide_count, sample_id
-from panelsmith.operators.latest import keep_latest
+from panelsmith.operators.latest import keep_latest_in_bulk
 from panelsmith.operators.matrix import Matrix
 from panelsmith.operators.partial_vectors import store_vectors
 from panelsmith.runtime import MAX_FEATURES, collect_bounded
@@ -54,7 +54,7 @@ def unidentified_rows(raw: DataFrame) -> DataFrame:
 def current_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of the last row of each sample and feature, even if its value is missing."""
     needed = dict.fromkeys([*CELL_KEY, *PLACE, *columns])
-    return keep_latest(rows.select(*needed), CELL_KEY, PLACE).select(*CELL_KEY, *columns)
+    return keep_latest_in_bulk(rows.select(*needed), CELL_KEY, PLACE).select(*CELL_KEY, *columns)
 
 
 def measured_ids(raw: DataFrame) -> DataFrame:

@@ -65,3 +65,7 @@ def test_coverage_is_counted_from_a_row_per_sample_and_batch(run_in_bulk):
 
 def test_increments_are_upserted_in_bounded_tasks(run_in_bulk):
     run_in_bulk(upkeep.stream_measurement_upsert, upkeep_sql.NEWEST_MEASUREMENTS)
+
+
+def test_current_measurements_are_found_in_bounded_tasks(run_in_bulk):
+    run_in_bulk(intake.current_measurements, intake_sql.CURRENT_MEASUREMENTS)
