@@ -69,3 +69,8 @@ def test_increments_are_upserted_in_bounded_tasks(run_in_bulk):
 
 def test_current_measurements_are_found_in_bounded_tasks(run_in_bulk):
     run_in_bulk(intake.current_measurements, intake_sql.CURRENT_MEASUREMENTS)
+
+
+def test_zscores_meet_the_split_without_a_second_shuffle(run_in_bulk):
+    plan = run_in_bulk(model_inputs.align_zscores_to_split, model_inputs_sql.SPLIT_ZSCORES)
+    assert plan.count("Exchange") == 2
