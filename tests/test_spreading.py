@@ -74,3 +74,7 @@ def test_current_measurements_are_found_in_bounded_tasks(run_in_bulk):
 def test_zscores_meet_the_split_without_a_second_shuffle(run_in_bulk):
     plan = run_in_bulk(model_inputs.align_zscores_to_split, model_inputs_sql.SPLIT_ZSCORES)
     assert plan.count("Exchange") == 2
+
+
+def test_gaps_are_counted_in_bounded_tasks(run_in_bulk):
+    run_in_bulk(profiles.missing_value_profile, profiles_sql.MISSING_VALUE_PROFILE)
