@@ -15,6 +15,7 @@ from panelsmith.functions import aggregates, metrics
 from panelsmith.functions.numeric import chi_square_tail, finite_or_null
 from panelsmith.operators.evaluation import mcc_interval
 from panelsmith.operators.models import INTERCEPT
+from panelsmith.operators.spreading import SHARE, spread_by_keys
 from panelsmith.settings import Method
 
 MCC_TERM = "MCC_score"
@@ -48,8 +49,9 @@ def metric_terms() -> Column:
 
 
 def distinct_values(terms: DataFrame) -> DataFrame:
-    """Exported fit terms without missing values and without repeated rows."""
-    return terms.where(finite_or_null(F.col("term_value")).isNotNull()).distinct()
+    """Exported fit terms without missing values and without repeated rows, in tasks of bounded size."""
+    present = terms.where(finite_or_null(F.col("term_value")).isNotNull())
+    return spread_by_keys(present, ["run_id", "term_name"]).rows.distinct().drop(SHARE)
 
 
 def term_statistics(terms: DataFrame, run: Sequence[str]) -> DataFrame:

@@ -78,3 +78,8 @@ def test_zscores_meet_the_split_without_a_second_shuffle(run_in_bulk):
 
 def test_gaps_are_counted_in_bounded_tasks(run_in_bulk):
     run_in_bulk(profiles.missing_value_profile, profiles_sql.MISSING_VALUE_PROFILE)
+
+
+def test_repeated_terms_are_dropped_only_after_the_shuffle(run_in_bulk):
+    _, scanning = run_in_bulk(selection.coefficient_stability, selection_sql.COEFFICIENT_STABILITY).split("_BY_NUM")
+    assert "Aggregate" not in scanning
