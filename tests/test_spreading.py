@@ -83,3 +83,7 @@ def test_gaps_are_counted_in_bounded_tasks(run_in_bulk):
 def test_repeated_terms_are_dropped_only_after_the_shuffle(run_in_bulk):
     _, scanning = run_in_bulk(selection.coefficient_stability, selection_sql.COEFFICIENT_STABILITY).split("_BY_NUM")
     assert "Aggregate" not in scanning
+
+
+def test_stable_panels_are_found_in_bounded_tasks(run_in_bulk):
+    run_in_bulk(selection.stability_panel, selection_sql.STABLE_PANELS)
