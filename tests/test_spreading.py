@@ -87,3 +87,7 @@ def test_repeated_terms_are_dropped_only_after_the_shuffle(run_in_bulk):
 
 def test_stable_panels_are_found_in_bounded_tasks(run_in_bulk):
     run_in_bulk(selection.stability_panel, selection_sql.STABLE_PANELS)
+
+
+def test_terms_are_tested_in_bounded_tasks(run_in_bulk):
+    run_in_bulk(selection.wald_fdr_significance, selection_sql.TERM_SIGNIFICANCE)
