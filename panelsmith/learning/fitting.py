@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from typing import Literal, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelsmith.batches import to_column, to_matrix
 from panelsmith.functions import metrics
-from panelsmith.functions.expressions import bind, constant
+from panelsmith.functions.expressions import constant
 from panelsmith.functions.proteomics import one_vs_rest_label
 from panelsmith.learning.newton import Problem, Search
 from panelsmith.learning.passes import POINT_FIELDS, Tiling, solve
@@ -20,7 +22,7 @@ from panelsmith.operators.cohort import label_samples
 from panelsmith.operators.matrix import Matrix, assemble
 from panelsmith.operators.models import INTERCEPT, Model, Term
 from panelsmith.operators.moments import Moments
-from panelsmith.operators.splitting import DEAL_TYPE, LabelCounts, count_labels, deal, plan_deal, shuffle_labels
+from panelsmith.operators.splitting import LabelCounts, count_labels, deal_array, plan_deal, shuffle_labels
 from panelsmith.operators.stability import metric_terms, term_kind
 from panelsmith.runtime import in_groups, local_frame, materialize, stack
 from panelsmith.settings import Solver
@@ -279,23 +281,26 @@ def _tiles(data: TrainingSet, tiling: Tiling, deals: Sequence[Mapping], folding:
     """Spread the rows over tiles, each row with its code in every deal that the tile's lane uses."""
     target_at = {name: at for at, name in enumerate(data.counts)}
 
-    def planned(name: str, repeat: int) -> dict:
-        plans = plan_deal(data.counts[name], folding.hands, data.seed, folding.purpose, repeat)
-        return {"target": target_at[name], "plans": plans}
+    def planned(name: str, repeat: int) -> tuple[int, list[dict]]:
+        return target_at[name], plan_deal(data.counts[name], folding.hands, data.seed, folding.purpose, repeat)
 
-    def code(dealing: Column) -> Column:
-        place = F.col("places")[dealing["target"]]
-        label, position = place % 2, F.shiftright(place, 1)
-        hand = bind(dealing["plans"][label], lambda plan: deal(position, plan, folding.hands))
-        return F.coalesce(2 * hand + label, F.lit(-1)).cast("smallint")
-
-    lane_deals = constant(
-        [[planned(*key) for key in lane] for lane in deals],
-        f"array<array<struct<target: int, plans: array<{DEAL_TYPE}>>>>",
-    )
-    codes = F.transform(lane_deals[F.col("lane")], code)
+    with_codes = partial(_with_codes, [[planned(*key) for key in lane] for lane in deals], folding.hands)
     tiled = _with_tile(data.matrix.rows, tiling).sortWithinPartitions(F.xxhash64("sample_name"), "sample_name")
-    return tiled.select("tile", "vector", codes.alias("codes"))
+    schema = "tile int, vector array<double>, codes array<smallint>"
+    return tiled.select("tile", "lane", F.col("vector").cast("array<double>"), "places").mapInArrow(with_codes, schema)
+
+
+def _with_codes(lanes: Sequence[Sequence], hands: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the ``places`` of a tile's rows into ``codes``. A lane lists the target and the plans of each deal."""
+    for batch in batches:
+        deals, places = lanes[batch["lane"][0].as_py()], np.nan_to_num(to_matrix(batch["places"]), nan=-1)
+        positions, labels = np.divmod(places.T.astype(np.int64, order="C"), 2)
+        codes = np.full((len(deals), len(batch)), -1, np.int16)
+        for own, (target, plans) in zip(codes, deals):
+            for label, plan in enumerate(plans):
+                rows = np.flatnonzero((positions[target] >= 0) & (labels[target] == label))
+                own[rows] = 2 * deal_array(positions[target, rows], plan, hands) + label
+        yield pa.record_batch({"tile": batch["tile"], "vector": batch["vector"], "codes": to_column(codes.T)})
 
 
 def _with_tile(rows: DataFrame, tiling: Tiling) -> DataFrame:

@@ -18,10 +18,16 @@ SPARE_COEFFICIENTS = 128
 # Rows far from the boundary, with under this share of the mean curvature, are left out of the Hessian only.
 NEGLIGIBLE_CURVATURE = 1e-4
 
-# A fit shares its family's Hessian only while its largest violation shrinks to about this share per step. Single steps
+# A fit shares its family's Hessian only while each step shrinks to about this share of the one before. Single steps
 # are uneven, so it may lag behind that pace by a factor.
-SHARED_PROGRESS = 0.6
-SHARED_LAG = 4
+SHARED_PROGRESS = 0.4
+SHARED_LAG = 2
+
+# The fewer its coefficients, the less a fit saves by sharing. With this many, its steps must shrink twice as much.
+FEW_COEFFICIENTS = 16
+
+# A shared Hessian is adapted to a fit by how its own gradient changed over this many of its latest steps.
+REMEMBERED_STEPS = 4
 
 
 class Problem(NamedTuple):
@@ -57,7 +63,8 @@ class Search(NamedTuple):
     """Where a fit stands: the ``point`` to measure next, and the best one so far with its scores.
 
     While ``shares_below`` is positive the fit steps by its family's mean Hessian, and it goes on doing so if the next
-    violation of its optimality conditions is below that.
+    step is shorter than that. Steps are measured by the Hessian, which unlike the gradient does not depend on the
+    features' scales and offsets. Meanwhile ``trail`` holds its latest points, each followed by the gradient there.
     """
 
     point: np.ndarray
@@ -68,6 +75,7 @@ class Search(NamedTuple):
     iterations: int = 0
     converged: bool = False
     shares_below: float = 0.0
+    trail: np.ndarray = np.empty(0)
 
 
 def penalties(problem: Problem) -> tuple[np.ndarray, np.ndarray]:
@@ -130,27 +138,43 @@ def advance(problem: Problem, search: Search, sums: np.ndarray) -> Search:
     search = search._replace(best=point, objective=objective)
     gradient = sums[1 : 1 + len(point)] + l2 * point
     violation = np.where(point != 0, np.abs(gradient + l1 * np.sign(point)), np.abs(gradient) - l1)
-    proposal = point.copy()
+    proposal, length = point.copy(), np.inf
+    trail = np.concatenate([search.trail, point, gradient]).reshape(-1, 2, len(point))
     if len(working) and violation.max() > problem.tolerance:
         hessian, lower = np.empty((len(working), len(working))), np.tri(len(working), dtype=bool)
         hessian[lower] = hessian.T[lower] = sums[1 + len(point) :]
         hessian += np.diag(l2[working] + 1e-12 * (1 + hessian.diagonal()))
+        if search.shares_below:
+            hessian = _adapted(hessian, working, trail)
         proposal[working] = _lasso(hessian, gradient[working], point[working], l1[working])
         step = (proposal - point)[working]
-        if step @ hessian @ step <= 1e-18 * objective:
+        length = np.sqrt(max(0.0, step @ hessian @ step))
+        if length**2 <= 1e-18 * objective:
             # Too small a gain for doubles to show: these coefficients are as good as they can get.
             violation[working] = 0
     if violation.max() <= problem.tolerance:
-        return search._replace(best=proposal, converged=True)
+        return search._replace(best=proposal, converged=True, trail=np.empty(0))
     working = _working_set((point != 0) | (proposal != 0), np.abs(gradient))
-    keeps_pace = violation.max() < search.shares_below
-    shares_below = SHARED_PROGRESS * min(search.shares_below, SHARED_LAG * violation.max()) if keeps_pace else 0.0
+    pace = SHARED_PROGRESS * len(working) / (len(working) + FEW_COEFFICIENTS)
+    shares_below = pace * min(search.shares_below, SHARED_LAG * length) if length < search.shares_below else 0.0
     if len(search.working) and not search.shares_below and violation.max() <= 1000 * problem.tolerance:
         # This step will almost surely do, and confirming that takes no curvature.
         working = working[:0]
+    search = search._replace(trail=trail[-REMEMBERED_STEPS:].ravel() if shares_below else np.empty(0))
     return search._replace(point=proposal, working=working, iterations=search.iterations + 1, shares_below=shares_below)
 
 
+def _adapted(hessian: np.ndarray, working: np.ndarray, trail: np.ndarray) -> np.ndarray:
+    """The Hessian after a BFGS update for each step on the trail that moved only ``working`` coefficients."""
+    for whole_step, whole_change in np.diff(trail, axis=0):
+        step, change = whole_step[working], whole_change[working]
+        foreseen = hessian @ step
+        if np.count_nonzero(step) == np.count_nonzero(whole_step) and step @ change > step @ foreseen / 10 > 0:
+            hessian = hessian + np.outer(change, change / (step @ change))
+            hessian -= np.outer(foreseen, foreseen / (step @ foreseen))
+    return hessian
+
+
 def _working_set(in_use: np.ndarray, pull: np.ndarray) -> np.ndarray:
     if len(in_use) <= SPARE_COEFFICIENTS:
         return np.arange(len(in_use))

@@ -53,12 +53,12 @@ SCORES_AT_ONCE = 2**15
 FAN_IN = 128
 
 # The fields of a search that grow with the number of features.
-POINT_FIELDS = ("point", "working", "best")
+POINT_FIELDS = ("point", "working", "best", "trail")
 
 _SUMS = "fit bigint, sums binary"
 _SEARCHES = (
     "fit bigint, point array<double>, working array<bigint>, best array<double>, objective double, "
-    "confusion array<double>, iterations bigint, converged boolean, shares_below double"
+    "confusion array<double>, iterations bigint, converged boolean, shares_below double, trail array<double>"
 )
 
 
@@ -290,10 +290,11 @@ def _measure_team(
     weights = np.roll([problem.weights for problem in problems], 1, axis=1)
     tested = np.roll([problem.tested for problem in problems], 1, axis=1)
     firsts, step = 1 + weights.shape[1] * np.arange(len(problems))[:, None], max(64, SCORES_AT_ONCE // len(problems))
-    sums, tallies, curvature = 0, 0, np.empty(len(design))
-    for rows in (slice(start, start + step) for start in range(0, len(design), step)):
-        scores, slots = points @ design[rows].T, firsts + codes[:, rows]
-        own, curvature[rows] = measure_many(scores, design[rows], codes[0, rows] & 1, weights.take(slots))
+    sums, tallies, curvature, dealt = 0, 0, np.zeros(len(design)), np.flatnonzero(codes[0] >= 0)
+    for rows in np.split(dealt, range(step, len(dealt), step)):
+        values, slots = design.take(rows, axis=0), firsts + codes.take(rows, axis=1)
+        scores = points @ values.T
+        own, curvature[rows] = measure_many(scores, values, codes[0, rows] & 1, weights.take(slots))
         sums += own
         tallies += np.bincount((2 * slots + (scores > 0)).ravel(), minlength=2 * weights.size)
     counts = [

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import Literal, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ INTERCEPT = "Intercept"
 TERMS_SCHEMA = "target_name string, term_name string, coefficient double, scaler_mean double, scaler_var double"
 TERM_FIELDS = "coefficient: double, mean: double, scale: double"
 
+# Spark interprets the terms of a score one by one. Beyond this many in all, they are added for batches of rows.
+INTERPRETED_TERMS = 256
+
 
 class Term(NamedTuple):
     """A feature's part in a score: coefficient * (value - mean) / scale."""
@@ -121,6 +126,32 @@ def model_scores(matrix: Matrix, models: Sequence[Model]) -> Column:
     return bind("vector", lambda values: F.transform(known, lambda model: scored(model, values)))
 
 
+def _batched_scores(matrix: Matrix, models: Sequence[Model]) -> Column:
+    """:func:`model_scores` for a batch of rows at a time, by the same operations in the same order."""
+    positions = {feature: matrix.index.get(feature, -1) for feature in model_features(models)}
+
+    @F.arrow_udf("array<struct<target_name: string, score: double, n_missing: bigint>>")
+    def scored(vectors: pa.Array) -> pa.Array:
+        sizes, entries, values, gaps = vectors.value_lengths().fill_null(0).to_numpy(), vectors.flatten(), {}, {}
+        starts = np.cumsum(sizes) - sizes
+        for feature, at in positions.items():
+            own = entries.take(pa.array(starts + at, mask=(at < 0) | (sizes <= at)))
+            values[feature], gaps[feature] = (part.to_numpy(zero_copy_only=False) for part in (own, own.is_null()))
+        scores, missing = np.empty((len(models), len(sizes))), np.zeros((len(models), len(sizes)), np.int64)
+        for model, score, n_missing in zip(models, scores, missing):
+            score[:] = model.intercept
+            for term in model.terms:
+                part = term.coefficient * (values[term.feature] - term.mean) / term.scale
+                score += np.where(gaps[term.feature], 0, part)
+                n_missing += gaps[term.feature]
+        names = pa.array([model.name for model in models]).take(np.tile(np.arange(len(models)), len(sizes)))
+        fields = {"target_name": names, "score": scores.T.ravel(), "n_missing": missing.T.ravel()}
+        found = pa.record_batch(fields).to_struct_array()
+        return pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * len(models), found)
+
+    return scored("vector")
+
+
 def score_samples(matrix: Matrix, models: Sequence[Model], absent: Literal["error", "skip"] = "error") -> DataFrame:
     """One row per sample and model, adding ``target_name, score, n_missing, probability, predicted``.
 
@@ -129,7 +160,8 @@ def score_samples(matrix: Matrix, models: Sequence[Model], absent: Literal["erro
     lacking = absent_features(models, matrix.features)
     if lacking and absent == "error":
         raise ValueError(f"The cohort lacks model features: {lacking}")
-    return with_probability(matrix.rows.select("*", F.inline(model_scores(matrix, models))).drop("vector"))
+    scores = _batched_scores if sum(len(model.terms) for model in models) > INTERPRETED_TERMS else model_scores
+    return with_probability(matrix.rows.select("*", F.inline(scores(matrix, models))).drop("vector"))
 
 
 def with_probability(scored: DataFrame) -> DataFrame:

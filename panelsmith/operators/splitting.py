@@ -6,6 +6,7 @@ import random
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,6 +112,28 @@ def deal(position: Column, plan: Column, hands: int) -> Column:
     return F.pmod(hand + plan["start"], F.lit(hands)).cast("int")
 
 
+def deal_array(positions: np.ndarray, plan: Mapping, hands: int) -> np.ndarray:
+    """The hands of :func:`deal` for many positions at once, for tasks that deal each row hundreds of times."""
+    place, width = (positions + plan["turn"]) % plan["size"], plan["width"]
+    line = place // width
+    column = (place + np.take(plan["shifts"], line, mode="clip")) % width
+    hand = np.where(place < plan["in_columns"], line + _murmur3(plan["salt"] + column), place)
+    return (hand + plan["start"]) % hands
+
+
+def _murmur3(numbers: np.ndarray) -> np.ndarray:
+    """The 32-bit MurmurHash3 of 64-bit integers with seed 42, which is what the SQL function ``hash`` gives."""
+    state = np.full(len(numbers), 42, np.uint32)
+    for half in (numbers, numbers >> 32):
+        block = half.astype(np.uint32) * 0xCC9E2D51
+        state ^= (block << 15 | block >> 17) * 0x1B873593
+        state = (state << 13 | state >> 19) * 5 + 0xE6546B64
+    state ^= 8
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor
+    return state.view(np.int32)
+
+
 def shuffle_labels(labelled: DataFrame, seed: int) -> DataFrame:
     """Add each row's random ``position`` among the rows of its target and label."""
     return shuffle_within(labelled, ["target_name", "label"], "sample_name", seed, "folds").drop("group_size")
