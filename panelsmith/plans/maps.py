@@ -192,13 +192,16 @@ def _tallies(neighbors: DataFrame, members: Matrix) -> DataFrame:
     classes = members.rows.select("sample_name", "class_code")
     return (
         neighbors.join(classes.withColumnRenamed("sample_name", "neighbor_name"), "neighbor_name")
-        .groupBy("target_name", "sample_name")
+        # The join scatters a sample's few neighbours, so aggregating before the shuffle would only add a sort.
+        .repartition("sample_name")
+        .groupBy("sample_name", "target_name")
         .agg(
             F.min_by("neighbor_name", "neighbor_rank").alias("nearest_name"),
             F.min("distance").alias("nearest_distance"),
             F.count("*").alias("n_neighbors"),
             F.sum(one_vs_rest_label()).alias("n_positive"),
         )
+        .selectExpr("target_name", "* EXCEPT (target_name)")
     )
 
 

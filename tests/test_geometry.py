@@ -6,7 +6,7 @@ import pytest
 from panelsmith.geometry import forest, neighbors, projection, regions, spatial_join
 from panelsmith.geometry.layout import Umap, fuzzy_graph, similarity_curve, umap_layout
 from panelsmith.geometry.neighbors import nearest_members, nearest_neighbors
-from panelsmith.geometry.pivots import PivotTree
+from panelsmith.geometry.pivots import CellIndex, PivotTree
 from panelsmith.geometry.spatial_join import Effort
 from panelsmith.operators.matrix import Matrix
 from panelsmith.plans import maps
@@ -241,3 +241,22 @@ def test_a_target_without_a_panel_has_no_map(spark, awkward_study, job):
     assert job(spark, awkward_study, "AA_BB").collect() == []
     with pytest.raises(ValueError, match="no row for mistyped"):
         job(spark, awkward_study, "mistyped")
+
+
+@pytest.mark.parametrize(
+    ("scale", "outlier", "precision"),
+    [(0.1, 0, np.float32), (1e-30, 0, np.float64), (1e30, 0, np.float64), (0.1, 1e5, np.float64)],
+)
+def test_screening_in_single_precision_loses_no_member_at_the_radius(scale, outlier, precision):
+    cloud = scale * (1000 + np.random.default_rng(5).integers(0, 7, (800, 6)))
+    cloud[0] += outlier
+    between = np.sqrt(((cloud[:, None] - cloud) ** 2).sum(axis=2))
+    index, radii = CellIndex(cloud), np.sort(between)[:, 5]
+    assert index._screening_rows(cloud, radii).dtype == precision
+    assert list(index.nearest(cloud, radii, 6)[1]) == list(np.argsort(between, kind="stable")[:, :6].ravel())
+
+
+def test_candidate_pairs_are_ranked_in_one_sort(spark, capsys):
+    nearest_neighbors(points_frame(spark, all=np.random.default_rng(6).normal(size=(200, 3))), 5).explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if " Sort [" in line and "distance" in line]
+    assert len(sorts) == 1 and "Sort [sample_name" in sorts[0]
