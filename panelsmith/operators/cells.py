@@ -10,6 +10,7 @@ from string import digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.functions.expressions import computed_once
 from panelsmith.functions.numeric import finite_or_null
 from panelsmith.functions.proteomics import peptide_count, sample_id
 from panelsmith.operators.latest import keep_latest_in_bulk
@@ -60,7 +61,8 @@ def current_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def measured_ids(raw: DataFrame) -> DataFrame:
     """The distinct ``sample_name`` values that have a cell. Each header is cleaned once, not once per row."""
     headers = raw.where("gene_names <> ''").select("sample_header").distinct()
-    return headers.select(sample_id(F.col("sample_header")).alias("sample_name")).where("sample_name <> ''").distinct()
+    names = headers.select(computed_once(sample_id(F.col("sample_header"))).alias("sample_name"))
+    return names.where("sample_name <> ''").distinct()
 
 
 def feature_names(rows: DataFrame) -> tuple[str, ...]:

@@ -25,4 +25,4 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ag
 
 def keep_latest_in_bulk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """:func:`keep_latest` for long, narrow tables, in tasks of bounded size. The keys of ``rows`` are read twice."""
-    return keep_latest(*spread_by_keys(rows, keys), order, **aggregates).drop(SHARE)
+    return keep_latest(*spread_by_keys(rows, keys, bundled=True), order, **aggregates).drop(SHARE)

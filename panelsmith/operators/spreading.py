@@ -3,21 +3,32 @@
 Spark sizes tasks by compressed bytes, and aggregates within each before it shuffles. A long table of measurements
 takes two or three bytes per row, so a task then sorts or hashes tens of millions of rows, spills them, and drops next
 to none. Shuffled first, into as many parts as its rows call for, the table is aggregated once and in memory.
+
+Shuffled one by one, such rows take ten times their stored size. So those with the same first key can travel in
+bundles, with an array per column, which name that key once and compress far better.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.runtime import in_groups
+
 # This many narrow rows take 200 to 300 MB to sort or hash.
 ROWS_PER_TASK = 1_500_000
 SAMPLED_PER_TASK = 128
 
+# The rows that a task sorts into bundles at a time, and so the most that a bundle holds.
+BUNDLED_AT_ONCE = 2**17
+
 SHARE = "_key_share"
 
 
@@ -28,12 +39,14 @@ class Spread(NamedTuple):
     keys: list[str]
 
 
-def spread_by_keys(rows: DataFrame, keys: Sequence[str]) -> Spread:
+def spread_by_keys(rows: DataFrame, keys: Sequence[str], bundled: bool = False) -> Spread:
     """Bring the rows of each key together, in partitions of about :data:`ROWS_PER_TASK`.
 
     Rows that share the first key stay together, and so compress well, unless they are many. Sizes are estimated at
     once from a sample of the keys, which only decides where rows go. Few rows are returned as they are. So are rows
     of which one key would overfill a task, because aggregating before the shuffle is what shrinks such a key.
+
+    With ``bundled`` the same rows arrive, but travel in bundles.
     """
     first, rate = keys[0], min(1.0, SAMPLED_PER_TASK / ROWS_PER_TASK)
     sizes = rows.select(*keys).sample(rate, 0).groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
@@ -49,6 +62,28 @@ def spread_by_keys(rows: DataFrame, keys: Sequence[str]) -> Spread:
     tasks = cores * math.ceil(total.n_rows / ROWS_PER_TASK / cores)
     frequent = [level[first] for level in large if not level.is_total]
     if not frequent:
-        return Spread(rows.repartition(tasks, first), list(keys))
+        return Spread(_shuffled(rows, tasks, [first], bundled), list(keys))
     shared = rows.withColumn(SHARE, F.when(F.xxhash64(first).isin(frequent), F.hash(*keys)))
-    return Spread(shared.repartition(tasks, first, SHARE), [*keys, SHARE])
+    return Spread(_shuffled(shared, tasks, [first, SHARE], bundled), [*keys, SHARE])
+
+
+def _shuffled(rows: DataFrame, tasks: int, by: list[str], bundled: bool) -> DataFrame:
+    """Bundles are opened by Spark itself, so it still knows how the rows are partitioned."""
+    if not bundled:
+        return rows.repartition(tasks, *by)
+    carried = [name for name in rows.columns if name not in by]
+    schema = rows.select(*by, *(F.array(name).alias(name) for name in carried)).schema.toNullable()
+    bundles = rows.mapInArrow(partial(_bundle, by, carried), schema).repartition(tasks, *by)
+    return bundles.select(*by, F.inline(F.arrays_zip(*carried))).select(*rows.columns)
+
+
+def _bundle(by: list[str], carried: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in in_groups(batches, len, BUNDLED_AT_ONCE):
+        for rows in pa.Table.from_batches(chunk).combine_chunks().to_batches():
+            groups = np.zeros(len(rows), np.int64)
+            for name in by:
+                groups = groups * len(rows) + rows[name].dictionary_encode("encode").indices.to_numpy()
+            order = np.argsort(groups, kind="stable")
+            bounds = np.flatnonzero(np.diff(groups[order], prepend=-1, append=-1))
+            arrays = {name: pa.ListArray.from_arrays(bounds, rows[name].take(order)) for name in carried}
+            yield pa.record_batch({**{name: rows[name].take(order[bounds[:-1]]) for name in by}, **arrays})

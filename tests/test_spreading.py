@@ -91,3 +91,22 @@ def test_stable_panels_are_found_in_bounded_tasks(run_in_bulk):
 
 def test_terms_are_tested_in_bounded_tasks(run_in_bulk):
     run_in_bulk(selection.wald_fdr_significance, selection_sql.TERM_SIGNIFICANCE)
+
+
+@pytest.mark.parametrize("every", [1, 4], ids=["even", "frequent_control"])
+def test_bundled_rows_arrive_where_single_ones_would(spark, monkeypatch, every):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    name = f"IF(id % {every} = 1, 'control', nullif(string(id DIV 50), '7')) AS name"
+    values = "IF(id % 7 = 0, NULL, id / 3) AS value", "timestamp_micros(id) AS seen"
+    rows = spark.range(10_000).selectExpr(name, "string(nullif(id % 499, 3)) AS gene", *values)
+    single, bundled = (
+        spreading.spread_by_keys(rows, ["name", "gene"], how).rows.withColumn("task", F.spark_partition_id()).collect()
+        for how in (False, True)
+    )
+    assert len(bundled) == 10_000 and set(bundled) == set(single)
+
+
+def test_zscores_travel_in_bundles_and_are_unpacked_after_the_shuffle(run_in_bulk):
+    plan = run_in_bulk(model_inputs.align_zscores_to_split, model_inputs_sql.SPLIT_ZSCORES)
+    reducing, scanning = plan.split("_BY_NUM")
+    assert "MapInArrow" in scanning and "Generate inline" in reducing
