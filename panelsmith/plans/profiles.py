@@ -116,8 +116,12 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps of each protein in the intensity and z-score matrices, whether absent or stored as missing."""
     study = Study(spark, data_dir)
 
-    def gaps(current: DataFrame, value: str, raw: DataFrame) -> DataFrame:
-        counts = current.groupBy("feature").agg(F.count("*").alias("n_cells"), F.count(value).alias("n_values"))
+    def gaps(rows: DataFrame, value: str, raw: DataFrame) -> DataFrame:
+        # Values hardly compress, so only whether a cell has one travels to where the current cells are found.
+        current = cells.current_cells(rows.withColumn("has_value", F.isnotnull(value)), ["has_value"])
+        counts = current.groupBy("feature").agg(
+            F.expr("count(*) AS n_cells"), F.expr("count_if(has_value) AS n_values")
+        )
         return counts.withColumn("n_samples", cells.measured_ids(raw).agg(F.count("*")).scalar()).selectExpr(
             f"'{value}' AS matrix_name",
             "feature",
@@ -128,8 +132,8 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_values = 0 AS all_missing",
         )
 
-    intensities = gaps(study.intensity_cells(), "intensity", study.table("quant_cells"))
-    return intensities.unionByName(gaps(study.zscore_cells(), "zscore", study.table("zscore_cells")))
+    intensities = gaps(study.quant_rows(), "intensity", study.table("quant_cells"))
+    return intensities.unionByName(gaps(study.zscore_rows(), "zscore", study.table("zscore_cells")))
 
 
 def drop_incomplete_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -89,3 +89,8 @@ def test_a_hot_key_is_joined_in_shares(spark, plan_of):
     joined = spread_join(rows, spark.range(450).selectExpr("id AS key", "-id AS value"), ["key"], "name")
     assert re.search(r"Left keys \[2\]: \[key#\d+L, _share", plan_of(joined))
     assert sorted(joined.collect()) == sorted((key, name, -key) for name, key in rows.collect() if key < 450)
+
+
+def test_gaps_are_counted_without_shuffling_any_value(spark, tiny_study, plan_of):
+    carried = re.findall(r"partial_max\(.*", plan_of(profiles.missing_value_profile(spark, tiny_study)))
+    assert len(carried) == 2 and not re.search("intensity|zscore", " ".join(carried))
