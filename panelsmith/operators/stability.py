@@ -15,6 +15,7 @@ from panelsmith.functions import aggregates, metrics
 from panelsmith.functions.numeric import chi_square_tail, finite_or_null
 from panelsmith.operators.evaluation import mcc_interval
 from panelsmith.operators.models import INTERCEPT
+from panelsmith.operators.ranking import top_per_group
 from panelsmith.operators.spreading import SHARE, spread_by_keys
 from panelsmith.settings import Method
 
@@ -49,9 +50,17 @@ def metric_terms() -> Column:
 
 
 def distinct_values(terms: DataFrame) -> DataFrame:
-    """Exported fit terms without missing values and without repeated rows, in tasks of bounded size."""
+    """Exported fit terms without missing values and without repeated rows, in tasks of bounded size.
+
+    ``distinct`` holds each of a task's rows in two hash tables, so a long table is sorted once instead. Adding zero
+    turns a negative zero into the plain one, as ``distinct`` does.
+    """
     present = terms.where(finite_or_null(F.col("term_value")).isNotNull())
-    return spread_by_keys(present, ["run_id", "term_name"]).rows.distinct().drop(SHARE)
+    rows = spread_by_keys(present, ["run_id", "term_name"]).rows
+    if rows is present:
+        return present.distinct()
+    firsts = top_per_group(rows, rows.columns, ["run_id"], 1, "_copy").drop("_copy", SHARE)
+    return firsts.withColumn("term_value", F.col("term_value") + 0.0)
 
 
 def term_statistics(terms: DataFrame, run: Sequence[str]) -> DataFrame:
