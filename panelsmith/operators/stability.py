@@ -92,9 +92,9 @@ def wald_test(statistics: DataFrame) -> DataFrame:
 
 def adjust_false_discoveries(tests: DataFrame, family: Sequence[str]) -> DataFrame:
     """Add ``p_adjusted``, the Benjamini-Hochberg value of ``p_value`` within each family."""
-    members = Window.partitionBy(*family)
-    from_largest = members.orderBy(F.desc("p_value"))
-    size = F.count("*").over(members)
+    from_largest = Window.partitionBy(*family).orderBy(F.desc("p_value"))
+    # All windows have the same order, so the tests are sorted and held only once.
+    size = F.count("*").over(from_largest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     scaled = tests.withColumn("p_adjusted", F.col("p_value") * size / (size + 1 - F.rank().over(from_largest)))
     return scaled.withColumn("p_adjusted", F.least(F.min("p_adjusted").over(from_largest), F.lit(1.0)))
 

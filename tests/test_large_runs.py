@@ -21,3 +21,11 @@ def test_repeated_terms_of_a_long_table_are_dropped_in_one_sort(spark, monkeypat
     plan = capsys.readouterr().out
     assert "HashAggregate" not in plan and plan.count(" Sort [") == plan.count("Exchange") == 1
     assert repr(rows_of(found)) == repr(rows_of(once))
+
+
+def test_false_discoveries_are_adjusted_in_one_sort(spark, capsys):
+    tests = spark.createDataFrame([(1, 0.01), (1, 0.03), (1, 0.03), (1, 0.5), (2, 0.2)], "run_id int, p_value double")
+    adjusted = stability.adjust_false_discoveries(tests, ["run_id"])
+    adjusted.explain()
+    assert capsys.readouterr().out.count(" Sort [") == 1
+    assert [row[2] for row in rows_of(adjusted)] == pytest.approx([0.04, 0.04, 0.04, 0.5, 0.2])
